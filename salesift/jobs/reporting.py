@@ -6,11 +6,8 @@ from salesift.plans.reports import headline, standard_reports
 
 
 def register_reports(lines: DataFrame) -> DataFrame:
-    """Defines, or redefines, the seven reports as views of the session.
-
-    Returns the headline figures, which are read from those very views.
-    """
+    """Defines, or redefines, the seven reports as views of the session; returns their headline."""
     reports = standard_reports(lines)
     for name, report in reports.items():
         report.createOrReplaceTempView(name)
-    return headline(lines, {name: lines.sparkSession.table(name) for name in reports})
+    return headline(lines, reports)

@@ -1,8 +1,8 @@
 """The expected result of each query, stated independently as DuckDB SQL in the ``sql`` folder.
 
-The statements read the input tables by name. They are written to be obviously right rather than
-fast, and the tests compare the Spark queries with them. ``{{name}}`` stands for the statement of
-that name, so that what several queries share is said once.
+The statements read the input tables by name. They are written to be plainly right rather than
+fast, and the tests compare the Spark queries with them. ``{{name}}`` stands for another query's
+statement or for one in ``sql/shared``, so that common steps are said once.
 """
 
 import re
@@ -18,6 +18,7 @@ def has_sql(name: str) -> bool:
 
 
 def sql(name: str) -> str:
-    """The complete statement for the query of this name."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    """The complete statement of this name."""
+    folder = _FOLDER if has_sql(name) else _FOLDER / "shared"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{sql(include[1])})", text)
