@@ -22,7 +22,9 @@ def bare_line(line: Column) -> Column:
 
 def is_record(line: Column, field_count: int) -> Column:
     """True if the line consists of exactly this many well-quoted fields."""
-    return line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{field_count - 1}}}\z")
+    is_well_quoted = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{field_count - 1}}}\z")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), is_well_quoted).otherwise(commas == field_count - 1)
 
 
 def split_record(line: Column) -> Column:

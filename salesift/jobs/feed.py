@@ -28,5 +28,6 @@ def merge_messages(draft: Draft, messages: DataFrame) -> DataFrame | None:
     if changes.isEmpty():
         return None
     is_old = F.col("change") == SUPERSEDED
-    draft.patch(changes.where(is_old).select("src_row"), export=changes.where(~is_old).drop("change"))
+    old, new = changes.where(is_old), changes.where(~is_old)
+    draft.patch(old.select("src_row"), export=new.drop("change"))
     return changes

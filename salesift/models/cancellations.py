@@ -66,7 +66,9 @@ def _orders(lines: DataFrame, learn_before: datetime) -> DataFrame:
 def _with_customer_record(orders: DataFrame, base_rate: float) -> DataFrame:
     """Adds by how much the customer's other labelled orders were cancelled above the base rate."""
     label = F.col("label")
-    counted = with_group_values(orders, ["customer"], seen=F.count(label), lost=F.count_if(label == 1))
+    counted = with_group_values(
+        orders, ["customer"], seen=F.count(label), lost=F.count_if(label == 1)
+    )
     seen = F.col("seen") - label.isNotNull().cast("int")
     lost = F.col("lost") - F.coalesce(label, F.lit(0))
     excess = (lost - seen * base_rate) / (seen + _PRIOR_ORDERS)

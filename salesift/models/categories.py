@@ -29,8 +29,9 @@ def suggest_category(export: DataFrame, master: DataFrame) -> DataFrame:
 def categorize(products: DataFrame, master: DataFrame) -> DataFrame:
     """Adds ``suggested_category`` and ``confidence`` from ``product_name`` alone."""
     if master.isEmpty():
+        nothing = F.lit(None)
         return products.withColumns(
-            {"suggested_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+            {"suggested_category": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")

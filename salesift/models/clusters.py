@@ -2,17 +2,18 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesift.functions.records import named
 from salesift.plans.reports import customer_summary
 from salesift.sources.scratch import materialize
 
 _FEATURES = ("orders", "revenue", "active_days")
 _POINTS_PER_TASK, _MIN_TASKS = 250_000, 8
-_ATTEMPTS = 10
+_TOLERANCE, _MAX_ITERATIONS, _ATTEMPTS = 0.002, 200, 10
 
 
 def customer_clusters(sales: DataFrame, clusters: int = 3) -> DataFrame:
@@ -20,21 +21,18 @@ def customer_clusters(sales: DataFrame, clusters: int = 3) -> DataFrame:
     active_days = F.datediff("last_order", "first_order").alias("active_days")
     customers = customer_summary(sales).select("customer_email", "orders", "revenue", active_days)
     customers = materialize(customers, "customers")
-    count = customers.count()
-    if count == 0:
+    if customers.isEmpty():
         return customers.withColumn("cluster", F.lit(1))
 
-    placed = customers.withColumn("point", _standardized_point(customers))
-    model = _fit(placed, clusters, tasks=max(_MIN_TASKS, math.ceil(count / _POINTS_PER_TASK)))
-    assigned = model.transform(_with_features(placed))
+    grouped = _with_group(customers.withColumn("point", _standardized_point(customers)), clusters)
     by_revenue = (
-        assigned.groupBy("prediction")
-        .agg(F.avg("revenue").alias("mean"), F.min("point").alias("tie_break"))
+        grouped.groupBy("group")
+        .agg(*named(mean=F.avg("revenue"), tie_break=F.min("point")))
         .orderBy("mean", "tie_break")
         .take(clusters)
     )
-    rank = F.array_position(F.lit([row.prediction for row in by_revenue]), F.col("prediction"))
-    return assigned.select(*customers.columns, rank.cast("int").alias("cluster"))
+    rank = F.array_position(F.lit([row.group for row in by_revenue]), F.col("group"))
+    return grouped.select(*customers.columns, rank.cast("int").alias("cluster"))
 
 
 def _standardized_point(customers: DataFrame) -> Column:
@@ -49,21 +47,22 @@ def _standardized_point(customers: DataFrame) -> Column:
     return F.array(*scaled)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("point")))
-
-
-def _fit(placed: DataFrame, clusters: int, tasks: int) -> KMeansModel:
-    """Fits on the distinct points, and starts over in the rare case that a cluster stays empty.
-
-    The seeded start depends on how the points are laid out, so the layout is made to depend on
-    the data alone.
-    """
+def _with_group(placed: DataFrame, clusters: int) -> DataFrame:
+    """Adds ``group``, by k-means on the distinct points. Too few points each form their own."""
     points = materialize(placed.groupBy("point").agg(F.count("*").alias("weight")), "points")
-    wanted = min(clusters, points.count())
-    laid_out = _with_features(points.repartition(tasks, "point").sortWithinPartitions("point"))
+    count = points.count()
+    if count <= clusters:
+        return placed.withColumn("group", F.col("point"))
+
+    # The seeded start depends on the layout of the points, so that must follow from them alone.
+    tasks = max(_MIN_TASKS, math.ceil(count / _POINTS_PER_TASK))
+    features = array_to_vector(F.col("point"))
+    laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
+    k_means = KMeans(
+        k=clusters, initMode="random", weightCol="weight", predictionCol="group", tol=_TOLERANCE
+    ).setMaxIter(_MAX_ITERATIONS)
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, weightCol="weight", tol=1e-3, maxIter=200).fit(laid_out)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return model
-    raise RuntimeError(f"k-means found fewer than {wanted} clusters in {_ATTEMPTS} attempts")
+        model = k_means.setSeed(seed).fit(laid_out.withColumn("features", features))
+        if all(model.summary.clusterSizes):
+            return model.transform(placed.withColumn("features", features))
+    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -27,8 +27,8 @@ def revenue_forecast(sales: DataFrame, first_month: date, months: int = 3) -> Da
     Only earlier months are learnt from, and only categories that sold in them are forecast.
     """
     start = F.lit(first_month.replace(day=1))
-    monthly = materialize(sales.groupBy("category", order_month()).agg(*measures("revenue")), "months")
-    series = materialize(_series(monthly, start, months), "series")
+    monthly = sales.groupBy("category", order_month()).agg(*measures("revenue"))
+    series = materialize(_series(materialize(monthly, "months"), start, months), "series")
 
     shop_index = F.lit(1.0)
     for _ in range(_FITTING_PASSES):
@@ -76,7 +76,8 @@ def _with_trend(series: DataFrame, index: Column) -> DataFrame:
     adjusted, step = F.try_divide("observed", index), F.col("step")
     has_history = F.count(adjusted).over(category) >= _MONTHS_FOR_A_SLOPE
     slope = F.when(has_history, F.regr_slope(adjusted, step).over(category)).otherwise(0.0)
-    line = F.avg(adjusted).over(category) + slope * (step - F.regr_avgx(adjusted, step).over(category))
+    mean_step = F.regr_avgx(adjusted, step).over(category)
+    line = F.avg(adjusted).over(category) + slope * (step - mean_step)
     return series.withColumn("trend", F.greatest(line, F.lit(0.0)))
 
 

@@ -40,10 +40,7 @@ def link_similar_customers(export: DataFrame, max_namesakes: float = 0.05) -> Da
     Name and city alone link spellings if fewer than ``max_namesakes`` other customers are
     expected to share them.
     """
-    spellings = export.groupBy(*SPELLING).agg(*named(row_count=F.count("*"), first=F.min("src_row")))
-    spellings = materialize(spellings.withColumns(_profile_columns()), "spellings")
-    spellings = materialize(with_group_values(spellings, _PROFILE, profile=F.min("first")), "profiled")
-
+    spellings = _spellings(export)
     profiles = spellings.groupBy("profile", *_PROFILE).agg(F.sum("row_count").alias("rows"))
     profiles = materialize(profiles, "profiles")
     keys = (
@@ -69,6 +66,14 @@ def link_similar_customers(export: DataFrame, max_namesakes: float = 0.05) -> Da
     ).drop("first")
 
 
+def _spellings(export: DataFrame) -> DataFrame:
+    """The distinct spellings. Those that differ by noise only share a ``profile`` number."""
+    usage = named(row_count=F.count("*"), first=F.min("src_row"))
+    spellings = export.groupBy(*SPELLING).agg(*usage).withColumns(_profile_columns())
+    spellings = materialize(spellings, "spellings")
+    return materialize(with_group_values(spellings, _PROFILE, profile=F.min("first")), "spellings")
+
+
 def _profile_columns() -> dict[str, Column]:
     """Name, mailbox and place without the noise that doesn't tell people apart; empty if absent."""
     # Left out: nicknames in quotes, "c/o" lines, notes after "//" and spelt-out nulls.
@@ -141,9 +146,8 @@ def _rare_name_keys(profiles: DataFrame, max_namesakes: float) -> DataFrame:
     people = materialize(located.select("name", "place").distinct(), "people")
     count = people.count()
     traits = F.array_append(F.split("name", " "), F.concat(F.lit("in "), "place"))
-    shares = with_group_values(
-        people.withColumn("trait", F.explode(F.array_distinct(traits))), ["trait"], holders=F.count("*")
-    )
+    by_trait = people.withColumn("trait", F.explode(F.array_distinct(traits)))
+    shares = with_group_values(by_trait, ["trait"], holders=F.count("*"))
     namesakes = count * F.exp(F.sum(F.log(F.col("holders") / count)))
     rare = shares.groupBy("name", "place").agg((namesakes < max_namesakes).alias("is_rare"))
     person = F.concat_ws("|", "name", "place").alias("person")

@@ -3,19 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesift.operators.sizing import can_broadcast, shuffle_width
 from salesift.operators.skew import find_hot_keys
-from salesift.session import shuffle_width
 
 # The key filter of rows_matching has at most this many 64-bit words, whatever the number of keys.
 _FILTER_WORDS = 2**21
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, *, spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -25,7 +19,7 @@ def lookup(
     ``spread_by``, a column with many values, and the table's row for that key goes to each of them.
     A stream can't be sampled, so its micro-batches are joined as they are.
     """
-    if is_small(table):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming or not (hot := find_hot_keys(rows, [key])):
         return rows.join(table, key, how)
@@ -48,7 +42,7 @@ def rows_matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFr
     join, so that most of the unwanted rows are never shuffled.
     """
     (key,) = keys.columns
-    if not is_small(keys):
+    if not can_broadcast(keys):
         word, bits = _filter_position(key)
         words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

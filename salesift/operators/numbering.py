@@ -31,6 +31,22 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
     return ranged.select(*rows.columns, total.alias(name))
 
 
+def number_in_blocks(
+    rows: DataFrame, block: Column, order: Sequence[str | Column], name: str
+) -> DataFrame:
+    """:func:`number_rows` by ``block`` and then ``order``, for callers that can bound a block.
+
+    With the cuts given, only the blocks' sizes are written out, not the rows; in return ``rows``
+    is read twice.
+    """
+    blocked = rows.withColumn("_block", block)
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
+    ends = running_total(sizes, ["_block"], "_size", "_end")
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    number = F.col("_end") - F.col("_size") + in_block
+    return blocked.join(ends, "_block").select(number.alias(name), *rows.columns)
+
+
 def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranges.withColumn("_range", F.spark_partition_id())

@@ -1,6 +1,6 @@
 """Putting small results together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def side_by_side(*figures: DataFrame) -> DataFrame:
-    """Merges one-row tables with different columns into one row, without a cross join."""
+def side_by_side(*figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merges tables that have different columns and one row per ``by``, or one row in all."""
     stacked = stack(figures)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    values = [F.max(name).alias(name) for name in stacked.columns if name not in by]
+    return stacked.groupBy(*by).agg(*values)

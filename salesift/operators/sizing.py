@@ -1,0 +1,33 @@
+"""How large a table is, measured against the session's own settings.
+
+Sizes are the optimizer's estimates: true for stored tables, and on the safe side for filters and
+aggregates of them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the broadcast limit."""
+    return _is_within(table, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether the whole table is no larger than the smallest partition that Spark would form."""
+    return _is_within(table, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def _is_within(table: DataFrame, setting: str) -> bool:
+    spark = table.sparkSession
+    limit = spark.conf.get(setting)
+    if limit.startswith("-"):
+        return False
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    java_utils = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return int(str(size)) <= java_utils.byteStringAsBytes(limit)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesift.functions.records import named
-from salesift.session import shuffle_width
+from salesift.operators.sizing import fits_one_task, shuffle_width
 
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 1
@@ -46,6 +46,8 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 
 def find_hot_key_sets(rows: DataFrame, *column_sets: Sequence[str]) -> list[HotKeys]:
     """:func:`find_hot_keys` for several keys in one scan."""
+    if fits_one_task(rows):
+        return [HotKeys(tuple(columns), ()) for columns in column_sets]
     half_tasks = 2 * shuffle_width(rows.sparkSession)
     hashes = [F.xxhash64(*columns) for columns in column_sets]
     whole_sample = F.lit(0)

@@ -3,17 +3,19 @@
 Every check looks at all rows, copies included, and a row can fail several.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesift.functions.numbers import PLAIN_NUMBER, POSITIVE_INTEGER
+from salesift.functions.numbers import PLAIN_NUMBER, POSITIVE_INTEGER, percent
 from salesift.functions.records import named
 from salesift.functions.text import is_blank, is_outside, is_untidy_email
 from salesift.functions.times import ISO_SHAPE, month_of, parse_time, time_literal
 from salesift.operators.duplicates import number_copies
-from salesift.operators.reshape import stack
+from salesift.operators.reshape import side_by_side
 from salesift.operators.rules import Check, checks_hit, count_flags, flags
 from salesift.plans.cleanup import as_texts, is_kept, line_columns
 from salesift.plans.master import is_unknown_sku, with_master
@@ -25,7 +27,8 @@ TOTAL_ROWS = 1
 EXACT_DUPLICATES = 2
 
 
-def audit_checks(as_of: datetime, without: tuple[int, ...] = ()) -> list[Check]:
+@cache
+def audit_checks(as_of: datetime, without: tuple[int, ...] = ()) -> tuple[Check, ...]:
     """The fifteen checks on the rows of :func:`auditable`, less the numbers in ``without``."""
     email, date = F.col("customer_email"), F.col("order_date")
     price, quantity = F.col("unit_price"), F.col("quantity")
@@ -46,8 +49,8 @@ def audit_checks(as_of: datetime, without: tuple[int, ...] = ()) -> list[Check]:
         "product name differs from master": F.col("product_name") != F.col("master_name"),
         "category missing": is_blank(F.col("category")),
     }
-    numbered = enumerate(hits.items(), start=1)
-    return [Check(number, name, hit) for number, (name, hit) in numbered if number not in without]
+    checks = (Check(number, name, hit) for number, (name, hit) in enumerate(hits.items(), start=1))
+    return tuple(check for check in checks if check.number not in without)
 
 
 def auditable(export: DataFrame, master: DataFrame, *, copies: bool = True) -> DataFrame:
@@ -65,7 +68,7 @@ def audit_report(export: DataFrame, master: DataFrame, as_of: datetime) -> DataF
     return report_flags(auditable(export, master).select(*flags(checks)), checks)
 
 
-def report_flags(flagged: DataFrame, checks: list[Check]) -> DataFrame:
+def report_flags(flagged: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The audit report from rows that already carry the flags of the checks."""
     return count_flags(flagged, checks).drop("row_count").orderBy("check_no")
 
@@ -84,6 +87,27 @@ def audit_by_month(export: DataFrame, master: DataFrame, as_of: datetime) -> Dat
     return count_flags(flagged, checks, by=["month"]).drop("check_name", "row_count")
 
 
+def audit_spikes(monthly_audit: DataFrame, factor: int = 2, sigmas: int = 4) -> DataFrame:
+    """The months of :func:`audit_by_month` in which a check hit far more rows than in the others.
+
+    A spike is at least ``factor`` times the rows that the other months' rate predicts, and exceeds
+    them by more than chance would: by ``sigmas`` times the root of one more than that number.
+    """
+    hits, rows = F.col("rows_affected"), F.col("month_rows")
+    month, check = Window.partitionBy("month"), Window.partitionBy("check_no")
+    month_rows = F.max(F.when(F.col("check_no") == TOTAL_ROWS, hits)).over(month)
+    other_hits, other_rows = (F.sum(count).over(check) - count for count in (hits, rows))
+    expected = F.try_divide(other_hits, other_rows) * rows
+    is_spike = (hits >= factor * expected) & (hits - expected > sigmas * F.sqrt(expected + 1))
+    return (
+        monthly_audit.dropna(subset="month")
+        .withColumn("month_rows", month_rows)
+        .withColumns({"usual_pct": percent(other_hits, other_rows), "is_spike": is_spike})
+        .where("is_spike")
+        .drop("month_rows", "is_spike")
+    )
+
+
 def sampled_audit(
     export: DataFrame, master: DataFrame, as_of: datetime, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
@@ -111,8 +135,8 @@ def audit_before_after(judged: DataFrame, master: DataFrame, as_of: datetime) ->
         "rows_rejected": before.where(~is_kept()),
         "rows_after": auditable(cleaned, master).select(*flags(checks)),
     }
-    counts = stack(
+    counts = [
         count_flags(flagged, checks).select("check_no", F.col("rows_affected").alias(side))
         for side, flagged in sides.items()
-    )
-    return counts.groupBy("check_no").agg(*[F.sum(side).alias(side) for side in sides])
+    ]
+    return side_by_side(*counts, by=["check_no"])

@@ -5,6 +5,7 @@ Every raw row ends up in exactly one of the clean lines and the rejects.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,13 +52,14 @@ class CleanTables(NamedTuple):
     changes: DataFrame
 
 
-def reject_rules(as_of: datetime) -> list[RejectRule]:
+@cache
+def reject_rules(as_of: datetime) -> tuple[RejectRule, ...]:
     """What makes a staged row unusable, most important first."""
     time, status = F.col("ordered_at"), F.col("clean_status")
     quantity, price = F.col("clean_quantity"), F.col("clean_price")
     total_overflows = quantity.isNotNull() & price.isNotNull() & F.col("line_total").isNull()
     no_email = F.col("clean_email").isNull()
-    return [
+    return (
         RejectRule(DUPLICATE, F.col("copy_no") > 1),
         RejectRule("order date not parseable", time.isNull()),
         RejectRule(IN_FUTURE, time > time_literal(as_of)),
@@ -71,14 +73,15 @@ def reject_rules(as_of: datetime) -> list[RejectRule]:
         RejectRule("status not recognized", status.isNull()),
         RejectRule("line total out of range", total_overflows),
         RejectRule("order id missing", F.col("order_id").isNull()),
-    ]
+    )
 
 
-def repairs() -> list[Repair]:
+@cache
+def repairs() -> tuple[Repair, ...]:
     """The corrections that are logged. Trimming a customer's name isn't one of them."""
     email_rule = F.when(F.col("email_recovered"), EMAIL_RECOVERED).otherwise("trim, lowercase")
     price = F.col("clean_price").cast("string")
-    return [
+    return (
         Repair("status", F.col("clean_status"), "trim, lowercase, canceled -> cancelled"),
         Repair("customer_email", F.col("clean_email"), email_rule),
         Repair("country", F.col("clean_country"), "mapped to standard country name"),
@@ -87,12 +90,18 @@ def repairs() -> list[Repair]:
         Repair("unit_price", price, "removed currency symbol / decimal comma"),
         Repair("product_name", F.col("master_name"), "replaced with product master name"),
         Repair("category", F.col("master_category"), "filled from product master"),
-    ]
+    )
 
 
-def judge(staged: DataFrame, as_of: datetime) -> DataFrame:
+@cache
+def log_entries() -> Column:
+    """A staged row's entries for the change log, as an array."""
+    return changed_cells(repairs())
+
+
+def judge(staged: DataFrame, as_of: datetime, extra_rules: Sequence[RejectRule] = ()) -> DataFrame:
     """Adds each staged row's ``reason`` for rejection, null if it is kept."""
-    return staged.withColumn("reason", first_reason(reject_rules(as_of)))
+    return staged.withColumn("reason", first_reason([*reject_rules(as_of), *extra_rules]))
 
 
 def is_kept() -> Column:
@@ -104,9 +113,10 @@ def is_lost() -> Column:
     return F.col("reason").isNotNull() & (F.col("reason") != DUPLICATE)
 
 
-def line_columns() -> list[Column]:
+@cache
+def line_columns() -> tuple[Column, ...]:
     """A staged row's candidate values under the names of the clean lines."""
-    return [F.col(_STAGED_AS.get(name, name)).alias(name) for name in LINES.names]
+    return tuple(F.col(_STAGED_AS.get(name, name)).alias(name) for name in LINES.names)
 
 
 def as_texts() -> dict[str, Column]:
@@ -119,7 +129,7 @@ def as_texts() -> dict[str, Column]:
 
 def outcomes(judged: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """All that the three tables need of each judged row, so that it is judged only once."""
-    changes = F.when(is_kept(), changed_cells(repairs())).alias("changes")
+    changes = F.when(is_kept(), log_entries()).alias("changes")
     return judged.select(*line_columns(), "reason", changes, *extra)
 
 
@@ -144,13 +154,13 @@ def reject_rows(judged: DataFrame) -> DataFrame:
 
 def change_log(judged: DataFrame) -> DataFrame:
     """One entry per corrected cell of a kept row."""
-    return judged.where(is_kept()).select("src_row", F.inline(changed_cells(repairs())))
+    return judged.where(is_kept()).select("src_row", F.inline(log_entries()))
 
 
 def export_violations(export: DataFrame) -> DataFrame:
     """Everything is traced by ``src_row``, so an export must have a unique one on each row."""
-    key = ["src_row"]
-    return count_violations(export, [UniqueKey("export_key", key), not_null("export_not_null", key)])
+    constraints = [UniqueKey("export_key", ["src_row"]), not_null("export_not_null", ["src_row"])]
+    return count_violations(export, constraints)
 
 
 def clean_violations(tables: CleanTables, master: DataFrame) -> DataFrame:
@@ -165,6 +175,9 @@ def clean_violations(tables: CleanTables, master: DataFrame) -> DataFrame:
         RowConstraint("line_total_derived", F.expr("line_total = quantity * unit_price")),
         ForeignKey("sku_reference", "sku", master),
     ]
-    on_rejects = [UniqueKey("rejects_key", ["src_row"]), not_null("rejects_not_null", REJECTS.names)]
+    on_rejects = [
+        UniqueKey("rejects_key", ["src_row"]),
+        not_null("rejects_not_null", REJECTS.names),
+    ]
     on_changes = [not_null("changes_not_null", ["src_row", "column_name", "rule"])]
     return stack(map(count_violations, tables, (on_lines, on_rejects, on_changes)))

@@ -4,8 +4,10 @@ Defects follow from the rows' keys, not from random draws, so the same tables al
 same export on any cluster.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 from salesift.functions.records import named, record
 from salesift.functions.text import mapped
 from salesift.functions.times import dotted_text, iso_text
-from salesift.operators.numbering import number_rows
+from salesift.operators.numbering import number_in_blocks
+from salesift.operators.sizing import shuffle_width
 from salesift.plans.cleanup import as_texts, is_kept, line_columns
+from salesift.sources.scratch import materialize
 from salesift.vocabulary import CANCELLED, COUNTRY_CODES
 
 REPEAT_EVERY = 83
@@ -40,10 +44,11 @@ class Defect:
     text: Column | str | None
 
 
-def standard_defects() -> list[Defect]:
+@cache
+def standard_defects() -> tuple[Defect, ...]:
     """The mistakes of a typical shop export, each on every n-th order, customer or line."""
 
-    def every(key: str):
+    def every(key: str) -> Callable[[int], Column]:
         return lambda n: F.col(key) % n == 0
 
     def suffixed(text: Column | str, suffix: str) -> Column:
@@ -53,7 +58,7 @@ def standard_defects() -> list[Defect]:
     years_ahead = F.when(order(4999), 3).otherwise(0)
     time = F.col("ordered_at") + F.make_ym_interval(years_ahead)
     price = F.col("unit_price").cast("string")
-    return [
+    return (
         Defect("order_date", order(19), dotted_text(time)),
         Defect("order_date", years_ahead > 0, iso_text(time)),
         Defect("status", order(5) & (F.col("status") == CANCELLED), "canceled"),
@@ -76,7 +81,7 @@ def standard_defects() -> list[Defect]:
         Defect("quantity", line(1499), ""),
         Defect("unit_price", line(33), F.translate(price, ".", ",")),
         Defect("unit_price", line(97), F.concat(F.lit("$"), price)),
-    ]
+    )
 
 
 def inject_defects(flat: DataFrame, defects: Sequence[Defect] | None = None) -> DataFrame:
@@ -97,12 +102,16 @@ def inject_duplicates(rows: DataFrame, every: int = REPEAT_EVERY) -> DataFrame:
 
 def hash_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds ``src_row`` in an order that looks random and depends on ``keys`` alone."""
-    return number_rows(rows, [F.md5(F.concat_ws("-", *keys)), *keys], "src_row")
+    digest = F.md5(F.concat_ws("-", *keys))
+    # Digests are uniform, so their first digits cut the rows evenly, into 16 or more blocks a task.
+    digits = 1 + math.ceil(math.log(shuffle_width(rows.sparkSession), 16))
+    return number_in_blocks(rows, digest.substr(1, digits), [digest, *keys], "src_row")
 
 
 def dirty_export(flat: DataFrame, defects: Sequence[Defect] | None = None) -> DataFrame:
     """A scrambled export with defects and copies; ``line_no`` leads back to the tidy line."""
-    return hash_shuffle(inject_duplicates(inject_defects(flat, defects)), ["line_no", "copy_no"])
+    rows = inject_duplicates(inject_defects(flat, defects))
+    return materialize(hash_shuffle(rows, ["line_no", "copy_no"]), "dirty-export")
 
 
 def defect_recovery(flat: DataFrame, judged: DataFrame) -> DataFrame:
@@ -119,8 +128,9 @@ def defect_recovery(flat: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
     def entry(name: str) -> Column:
-        kept, equal = F.count("*"), F.count_if(F.col("clean")[name].eqNullSafe(F.col("tidy")[name]))
-        return record(column_name=name, kept_rows=kept, equal_rows=equal, different_rows=kept - equal)
+        is_restored = F.col("clean")[name].eqNullSafe(F.col("tidy")[name])
+        return record(column_name=name, kept_rows=F.count("*"), equal_rows=F.count_if(is_restored))
 
     counts = pairs.agg(F.array(*map(entry, RESTORABLE_COLUMNS)).alias("entries"))
-    return counts.select(F.inline("entries"))
+    different = F.col("kept_rows") - F.col("equal_rows")
+    return counts.select(F.inline("entries")).withColumn("different_rows", different)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesift.functions.records import named, record
+from salesift.operators.sizing import shuffle_width
 from salesift.plans.reports import order_month
-from salesift.session import shuffle_width
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -77,9 +77,8 @@ def approx_frequent_values(
         .agg(*named(rows=F.count("*"), sketches=F.array(*sketches)))
         .select("rows", F.inline("sketches"))
     )
-    merged = partial.groupBy("column_name").agg(
-        *named(rows=F.sum("rows"), sketch=F.call_function("approx_top_k_combine", "sketch", tracked))
-    )
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    merged = partial.groupBy("column_name").agg(*named(rows=F.sum("rows"), sketch=combined))
     most_values = F.lit(math.ceil(2 / min_share))
     top = F.call_function("approx_top_k_estimate", "sketch", most_values)
     return (

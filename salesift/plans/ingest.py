@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from salesift.functions.csv import bare_line, is_record, split_record, unquote
 from salesift.functions.records import named
-from salesift.operators.numbering import number_rows, running_total
+from salesift.operators.numbering import number_in_blocks, running_total
 from salesift.schemas import FILE_LINES, TEXT_COLUMNS
 
 HEADER = ",".join(TEXT_COLUMNS)
 _ORIGIN = ("file_name", "byte_offset")
+# Files are numbered a mebibyte at a time, so a large one is shared by many tasks.
+_BLOCK_BITS = 20
 
 
 def _classified(file_lines: DataFrame) -> DataFrame:
@@ -30,7 +32,8 @@ def _classified(file_lines: DataFrame) -> DataFrame:
 def export_records(file_lines: DataFrame) -> DataFrame:
     """One export row per record, with the file name and byte offset that it came from."""
     records = _classified(file_lines).where(F.col("kind") == "record").select(*_ORIGIN, "line")
-    numbered = number_rows(records, _ORIGIN, "src_row")
+    block = F.struct("file_name", F.shiftright("byte_offset", _BLOCK_BITS))
+    numbered = number_in_blocks(records, block, ["byte_offset"], "src_row")
     texts = [unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(TEXT_COLUMNS)]
     with_fields = numbered.withColumn("fields", split_record(F.col("line")))
     return with_fields.select("src_row", *_ORIGIN, *texts)

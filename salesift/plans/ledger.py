@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from salesift.functions.numbers import money_sum, percent
 from salesift.functions.records import named, record
 from salesift.operators.reshape import side_by_side, stack
-from salesift.operators.rules import changed_cells
-from salesift.plans.cleanup import EMAIL_RECOVERED, CleanTables, is_kept, is_lost, repairs
+from salesift.plans.cleanup import EMAIL_RECOVERED, CleanTables, is_kept, is_lost, log_entries
 from salesift.vocabulary import CANCELLED
 
 # Positions in the cleanup summary: where its two lists start, and its last row.
@@ -53,14 +52,10 @@ def cleanup_summary(export: DataFrame, tables: CleanTables) -> DataFrame:
 
 def _ranked_counts(rows: DataFrame, prefix: str, label: str, after: int) -> DataFrame:
     """The window sees one row per rule of the cleanup, not the data."""
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), label))
-    return (
-        rows.groupBy(label)
-        .count()
-        .select(
-            *named(position=rank + after, metric=F.concat(F.lit(prefix), label), value=F.col("count"))
-        )
-    )
+    counts = rows.groupBy(label).agg(F.count("*").alias("value"))
+    rank = F.row_number().over(Window.orderBy(F.desc("value"), label))
+    metric = F.concat(F.lit(prefix), label)
+    return counts.select(*named(position=rank + after, metric=metric), "value")
 
 
 def reject_breakdown(judged: DataFrame) -> DataFrame:
@@ -74,7 +69,7 @@ def reject_breakdown(judged: DataFrame) -> DataFrame:
 def change_breakdown(judged: DataFrame) -> DataFrame:
     """Corrected cells per column and rule, also as a percentage of the kept rows."""
     entries = judged.where(is_kept()).select(
-        F.posexplode_outer(changed_cells(repairs())).alias("index", "entry")
+        F.posexplode_outer(log_entries()).alias("index", "entry")
     )
     starts_row = F.coalesce("index", F.lit(0)) == 0
     per_rule = entries.groupBy("entry.column_name", "entry.rule").agg(
@@ -142,7 +137,8 @@ def row_states(tables: CleanTables) -> DataFrame:
     """Where each raw row stands: its reason, or its main clean values and number of corrections."""
     logged = tables.changes.groupBy("src_row").agg(F.count("*").cast("int").alias("changed_cells"))
     lines = tables.lines.select("src_row", "status", "customer_email", "line_total")
-    return stack([tables.rejects, lines]).join(logged, "src_row", "left").fillna({"changed_cells": 0})
+    rows = stack([tables.rejects, lines])
+    return rows.join(logged, "src_row", "left").fillna({"changed_cells": 0})
 
 
 def changed_products(old: CleanTables, new: CleanTables) -> DataFrame:

@@ -10,6 +10,7 @@ from salesift.operators.duplicates import one_row_per_key
 from salesift.operators.edit_distance import near_matches
 from salesift.operators.joins import lookup
 from salesift.schemas import MASTER
+from salesift.sources.scratch import materialize
 
 
 def with_master(rows: DataFrame, master: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ def suggest_sku_matches(export: DataFrame, master: DataFrame, max_edits: int = 2
         .agg(F.count("*").alias("row_count"))
         .join(master, "sku", "left_anti")
     )
+    unknown = materialize(unknown, "unknown-skus")
     folded = F.upper(F.trim("sku")).alias("text")
     matches = near_matches(
         unknown.select("sku", folded),

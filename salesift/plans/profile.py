@@ -15,6 +15,7 @@ from salesift.operators.duplicates import number_copies
 from salesift.operators.reshape import stack
 from salesift.plans.staging import own_email
 from salesift.schemas import TEXT_COLUMNS
+from salesift.sources.scratch import materialize
 from salesift.vocabulary import STATUSES
 
 FORMATTED_COLUMNS = ("order_id", "order_date", "sku", "quantity", "unit_price")
@@ -49,18 +50,21 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Da
 
 
 def value_shapes(export: DataFrame, columns: Sequence[str] = FORMATTED_COLUMNS) -> DataFrame:
-    """The formats in which values arrive, such as ``99.99.9999 99:99``, with a first example."""
-    return (
+    """The formats in which values arrive, such as ``99.99.9999 99:99``, with a first example.
+
+    Examples are fetched afterwards: an aggregate over text would make Spark sort every cell.
+    """
+    shapes = (
         cells(export, columns, keep=["src_row"])
         .dropna(subset="value")
         .groupBy("column_name", shape_of(F.col("value")).alias("shape"))
-        .agg(
-            *named(
-                row_count=F.count("*"),
-                first_src_row=F.min("src_row"),
-                example=F.min_by("value", "src_row"),
-            )
-        )
+        .agg(*named(row_count=F.count("*"), first_src_row=F.min("src_row")))
+    )
+    example = F.coalesce(*[F.when(F.col("column_name") == name, F.col(name)) for name in columns])
+    return (
+        materialize(shapes, "shapes")
+        .join(export, F.col("first_src_row") == F.col("src_row"))
+        .select(*shapes.columns, example.alias("example"))
     )
 
 
@@ -81,8 +85,8 @@ def read_times(export: DataFrame, as_of: datetime) -> DataFrame:
     """Each row's date format, the time that it gives, and whether that is after ``as_of``."""
     text = F.col("order_date")
     in_future = F.coalesce(F.col("ordered_at") > time_literal(as_of), F.lit(False))
-    read = export.select("src_row", *named(date_format=time_format(text), ordered_at=parse_time(text)))
-    return read.withColumn("in_future", in_future)
+    readings = named(date_format=time_format(text), ordered_at=parse_time(text))
+    return export.select("src_row", *readings).withColumn("in_future", in_future)
 
 
 def read_amounts(export: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 from salesift.functions.numbers import PERCENT, percent, ratio
 from salesift.functions.records import named, record
 from salesift.functions.times import month_of
+from salesift.operators.cubes import cube_distinct_count
 from salesift.operators.reshape import side_by_side
 from salesift.schemas import MONEY
 from salesift.vocabulary import CANCELLED
@@ -20,6 +21,12 @@ from salesift.vocabulary import CANCELLED
 SHARE = DecimalType(9, 2)
 GROWTH = DecimalType(26, 1)
 MONTHLY_FIGURES = ("revenue", "orders", "units", "customers")
+_MEASURES = {
+    "revenue": (F.sum, "line_total"),
+    "units": (F.sum, "quantity"),
+    "orders": (F.count_distinct, "order_id"),
+    "customers": (F.count_distinct, "customer_email"),
+}
 
 
 def is_valid_sale() -> Column:
@@ -37,13 +44,8 @@ def order_month() -> Column:
 
 def measures(*names: str) -> list[Column]:
     """The aggregates that all reports share, by name."""
-    known = {
-        "revenue": F.sum("line_total"),
-        "units": F.sum("quantity"),
-        "orders": F.count_distinct("order_id"),
-        "customers": F.count_distinct("customer_email"),
-    }
-    return [known[name].alias(name) for name in names]
+    wanted = {name: _MEASURES[name] for name in names}
+    return [aggregate(column).alias(name) for name, (aggregate, column) in wanted.items()]
 
 
 def monthly_figures(sales: DataFrame) -> DataFrame:
@@ -177,10 +179,15 @@ def headline(lines: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def revenue_breakdown(sales: DataFrame) -> DataFrame:
     """Month, category and country with all subtotals; a dimension that is summed over is null."""
-    by_month = sales.withColumn("month", order_month())
-    return by_month.cube("month", "category", "country").agg(
-        *measures("revenue", "units", "orders", "customers")
-    )
+    dimensions = ("month", "category", "country")
+    dated = sales.withColumn("month", order_month())
+    sums = named(revenue=F.sum("revenue").cast(MONEY), units=F.sum("units"))
+    parts = [
+        dated.groupBy(*dimensions).agg(*measures("revenue", "units")).cube(*dimensions).agg(*sums),
+        cube_distinct_count(dated, dimensions, "order_id", "orders"),
+        cube_distinct_count(dated, dimensions, "customer_email", "customers"),
+    ]
+    return side_by_side(*parts, by=dimensions)
 
 
 def customer_cohorts(sales: DataFrame) -> DataFrame:

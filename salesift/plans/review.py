@@ -9,7 +9,6 @@ from salesift.functions.records import named
 from salesift.functions.text import is_blank
 from salesift.functions.times import minute_text, parse_time, time_literal
 from salesift.operators.components import connected_groups
-from salesift.operators.duplicates import number_copies
 from salesift.operators.joins import lookup
 from salesift.operators.medians import lower_medians
 from salesift.operators.rules import all_reasons, first_reason

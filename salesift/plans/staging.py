@@ -5,6 +5,8 @@ A staged row keeps its raw texts under their own names and gains ``copy_no``, ``
 each repaired text.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,9 @@ def stage(export: DataFrame, master: DataFrame) -> DataFrame:
     hot_orders, hot_copies = find_hot_key_sets(export, ["order_id"], TEXT_COLUMNS)
     order_is_whole = F.col("order_id").isNotNull() & ~hot_orders.has_row
     lane = F.when(order_is_whole, F.xxhash64("order_id"))
-    rows = _with_own_values(number_copies(export, TEXT_COLUMNS, "src_row", hot=hot_copies, lane=lane))
+    rows = number_copies(export, TEXT_COLUMNS, "src_row", hot=hot_copies, lane=lane)
+    # Ahead of the second window, so that later filters can't inline the parsing and repeat it.
+    rows = rows.withColumns(_own_values())
 
     # Letting only first copies vote changes no result, but it keeps Spark from swapping the two
     # windows, which would cost a second sort.
@@ -68,23 +72,23 @@ def stage_some(rows: DataFrame, export: DataFrame, master: DataFrame) -> DataFra
     """
     in_need = rows.where(own_email().isNull()).select("order_id")
     emails = order_emails(rows_matching(export, in_need, spread_by="src_row"))
-    numbered = _with_own_values(number_copies(rows, TEXT_COLUMNS, "src_row"))
+    numbered = number_copies(rows, TEXT_COLUMNS, "src_row").withColumns(_own_values())
     return _completed(lookup(numbered, emails, "order_id", spread_by="src_row"), master)
 
 
-def _with_own_values(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "ordered_at": parse_time(F.col("order_date")),
-            "own_email": own_email(),
-            "clean_status": normalize_status(F.col("status")),
-            "clean_name": F.trim("customer_name"),
-            "clean_country": standardize_country(F.col("country")),
-            "clean_city": blank_to_null(F.col("city")),
-            "clean_quantity": parse_quantity(F.col("quantity")),
-            "clean_price": parse_price(F.col("unit_price")),
-        }
-    )
+@cache
+def _own_values() -> dict[str, Column]:
+    """The candidates that follow from the row alone."""
+    return {
+        "ordered_at": parse_time(F.col("order_date")),
+        "own_email": own_email(),
+        "clean_status": normalize_status(F.col("status")),
+        "clean_name": F.trim("customer_name"),
+        "clean_country": standardize_country(F.col("country")),
+        "clean_city": blank_to_null(F.col("city")),
+        "clean_quantity": parse_quantity(F.col("quantity")),
+        "clean_price": parse_price(F.col("unit_price")),
+    }
 
 
 def _completed(rows: DataFrame, master: DataFrame) -> DataFrame:

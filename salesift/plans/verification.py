@@ -15,15 +15,22 @@ from salesift.functions.times import iso_text, month_of, time_literal
 from salesift.operators.consensus import disagrees
 from salesift.operators.joins import rows_matching
 from salesift.operators.reshape import side_by_side, stack
-from salesift.plans.cleanup import CleanTables, as_texts, repairs
+from salesift.plans.cleanup import CleanTables, as_texts, line_columns, repairs
 from salesift.plans.master import with_master
-from salesift.schemas import CONTROL_TOTAL, MONEY
+from salesift.schemas import CONTROL_TOTAL, MONEY, TEXT_COLUMNS
 from salesift.sources.scratch import materialize
 from salesift.vocabulary import COUNTRIES
 
 # What all lines of an order must share, and what makes two lines the same sale.
 ORDER_FACTS = ("ordered_at", "status", "customer_email")
 SALE = ("order_id", *ORDER_FACTS, "sku", "quantity", "unit_price")
+_CHECK_OF_COLUMN = {
+    "customer_email": 4,
+    "country": 5,
+    "ordered_at": 6,
+    "product_name": 7,
+    "category": 7,
+}
 
 
 def verification_report(
@@ -94,11 +101,10 @@ def repeated_sales(lines: DataFrame) -> DataFrame:
 def offending_cells(lines: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
     """The cells that break checks 4 to 7."""
     offences = _offences(as_of)
-    check_of = {"customer_email": 4, "country": 5, "ordered_at": 6, "product_name": 7, "category": 7}
 
     def entry(column: str) -> Column:
         found = iso_text(F.col(column)) if column == "ordered_at" else F.col(column)
-        return record(column_name=column, check_no=check_of[column], found_value=found)
+        return record(column_name=column, check_no=_CHECK_OF_COLUMN[column], found_value=found)
 
     found = those_that_apply((offends, entry(column)) for column, offends in offences.items())
     return with_master(lines, master).select("src_row", F.inline(found))
@@ -133,9 +139,8 @@ def revenue_gaps(lines: DataFrame, export: DataFrame) -> DataFrame:
 def unexplained_cells(export: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Replays the change log over the raw texts and lists the stored cells that don't result."""
     logged = [repair.column for repair in repairs()]
-    texts = as_texts()
-    raw = export.select("src_row", F.struct(*logged).alias("raw"))
-    stored = lines.select("src_row", record(**{name: texts[name] for name in logged}).alias("stored"))
+    raw = export.select("src_row", F.array(*logged).alias("raw"))
+    stored = lines.select("src_row", F.array(*map(as_texts().get, logged)).alias("stored"))
     entry = F.struct("old_value", "new_value")
     log = (
         changes.where(F.col("column_name").isin(logged))
@@ -144,21 +149,53 @@ def unexplained_cells(export: DataFrame, lines: DataFrame, changes: DataFrame) -
         .groupBy("src_row")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "cell"))).alias("log"))
     )
+    position, cell = F.col("position"), F.col("cell")
+    before, after = F.col("raw")[position], F.col("stored")[position]
+    problem = (
+        F.when(cell.isNull(), F.when(~before.eqNullSafe(after), "unlogged change"))
+        .when(cell["conflict"], "conflicting entries")
+        .when(~cell["entry"]["old_value"].eqNullSafe(before), "wrong old value")
+        .when(~cell["entry"]["new_value"].eqNullSafe(after), "wrong new value")
+    )
+    findings = named(raw_value=before, stored_value=after, problem=problem)
+    return (
+        raw.join(stored, "src_row")
+        .join(log, "src_row", "left")
+        .where(F.col("log").isNotNull() | (F.col("raw") != F.col("stored")))
+        .select("*", F.posexplode(F.lit(logged)).alias("position", "column_name"))
+        .withColumn("cell", F.try_element_at("log", "column_name"))
+        .select("src_row", "column_name", *findings)
+        .dropna(subset="problem")
+    )
 
-    def finding(name: str) -> tuple[Column, Column]:
-        before, after = F.col("raw")[name], F.col("stored")[name]
-        cell = F.try_element_at("log", F.lit(name))
-        problem = (
-            F.when(cell.isNull(), F.when(~before.eqNullSafe(after), "unlogged change"))
-            .when(cell["conflict"], "conflicting entries")
-            .when(~cell["entry"]["old_value"].eqNullSafe(before), "wrong old value")
-            .when(~cell["entry"]["new_value"].eqNullSafe(after), "wrong new value")
-        )
-        details = record(column_name=name, raw_value=before, stored_value=after, problem=problem)
-        return problem.isNotNull(), details
 
-    rows = raw.join(stored, "src_row").join(log, "src_row", "left")
-    return rows.select("src_row", F.inline(those_that_apply(map(finding, logged))))
+def cleanup_differences(stored: CleanTables, judged: DataFrame) -> DataFrame:
+    """Where a stored cleanup departs from what today's rules make of the same export.
+
+    A row whose ``outcome`` differs (``kept``, a reject reason, both, or null for neither) is listed
+    once. For a row that both sides keep, every differing cell is listed.
+    """
+    values = F.array(*as_texts().values())
+    kept = stored.lines.select("src_row", F.lit("kept").alias("kept"), values.alias("stored"))
+    before = kept.join(stored.rejects, "src_row", "full").select(
+        "src_row", "stored", F.concat_ws(" and ", "kept", "reason").alias("stored_outcome")
+    )
+    after = judged.select(*line_columns(), "reason").select(
+        "src_row", *named(fresh=values, fresh_outcome=F.coalesce("reason", F.lit("kept")))
+    )
+    same_outcome = F.col("stored_outcome").eqNullSafe(F.col("fresh_outcome"))
+
+    def compared(side: str) -> Column:
+        return F.when(same_outcome, F.col(side)).otherwise(F.array(f"{side}_outcome"))
+
+    names = F.when(same_outcome, F.lit(list(TEXT_COLUMNS))).otherwise(F.lit(["outcome"]))
+    cells = F.arrays_zip(names, compared("stored"), compared("fresh"))
+    return (
+        before.join(after, "src_row", "full")
+        .where(~same_outcome | (F.col("stored") != F.col("fresh")))
+        .select("src_row", F.inline(cells).alias("column_name", "stored_value", "fresh_value"))
+        .where(~F.col("stored_value").eqNullSafe(F.col("fresh_value")))
+    )
 
 
 def _occurrences(export: DataFrame, tables: CleanTables) -> DataFrame:
@@ -168,8 +205,8 @@ def _occurrences(export: DataFrame, tables: CleanTables) -> DataFrame:
         rows.select("src_row", F.lit(index).alias("source"))
         for index, rows in enumerate(sources.values())
     )
-    counts = [F.count_if(F.col("source") == index).alias(name) for index, name in enumerate(sources)]
-    return tagged.groupBy("src_row").agg(*counts)
+    counts = {name: F.count_if(F.col("source") == index) for index, name in enumerate(sources)}
+    return tagged.groupBy("src_row").agg(*named(**counts))
 
 
 def _offences(as_of: datetime) -> dict[str, Column]:

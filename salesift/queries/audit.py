@@ -22,6 +22,11 @@ def audit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_by_month(*export_and_master(spark, data_dir), CUT_OFF)
 
 
+def audit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Singles out the months in which a problem was far more common than usual."""
+    return audit.audit_spikes(audit_by_month(spark, data_dir))
+
+
 def audit_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which problems the cleanup rejects and which remain after it."""
     products = table(spark, data_dir, "product_master")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesift.jobs.cleanup import clean_tables, run_cleanup
 from salesift.plans import verification
-from salesift.plans.cleanup import clean_violations
+from salesift.plans.cleanup import clean_violations, judge
+from salesift.plans.staging import stage
 from salesift.queries.inputs import CUT_OFF, archive, export_and_master, output_store, table
 
 
@@ -61,3 +62,10 @@ def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the archived cells that the archived change log fails to explain."""
     export, stored = table(spark, data_dir, "archive_export"), archive(spark, data_dir)
     return verification.unexplained_cells(export, stored.lines, stored.changes)
+
+
+def compare_stored_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the archived export afresh and lists where the archived result departs from that."""
+    export = table(spark, data_dir, "archive_export")
+    judged = judge(stage(export, table(spark, data_dir, "product_master")), CUT_OFF)
+    return verification.cleanup_differences(archive(spark, data_dir), judged)

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and reading the settings that size the work."""
+"""Creating a Spark session."""
 
 from collections.abc import Mapping
 
@@ -18,9 +18,3 @@ def build_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -80,6 +80,7 @@ def _encode(text: Column) -> Column:
 
 
 def _decode(text: Column) -> Column:
+    decoded = text
     for character, escape in reversed(_ESCAPES.items()):
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return text
+        decoded = F.replace(decoded, F.lit(escape), F.lit(character))
+    return F.when(text.contains("%"), decoded).otherwise(text)

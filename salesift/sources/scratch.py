@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
-    folder = TemporaryFolder(Location(spark, _shared_root(spark)), f"salesift-{label}")
+    folder = TemporaryFolder(Location(spark, shared_root(spark)), f"salesift-{label}")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder.uri
@@ -49,7 +49,8 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return root

@@ -1,8 +1,10 @@
 """Streams in which every message counts, also one that a later version replaces."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,8 +17,12 @@ from salesift.streaming.runtime import StreamTarget
 
 
 def land_distinct_lines(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Appends each combination of the twelve texts once, however late its copies arrive."""
-    lines = feed.select(*TEXT_COLUMNS).dropDuplicates()
+    """Appends each combination of the twelve texts once, however late its copies arrive.
+
+    Every line has to be remembered for good, so the state holds its digest, not its texts.
+    """
+    texts = _thinned(feed.select(*TEXT_COLUMNS))
+    lines = texts.withColumn("digest", _digest()).dropDuplicates(["digest"]).drop("digest")
     return target.start(lines.writeStream.format("parquet").option("path", _lines_path(target)))
 
 
@@ -33,14 +39,36 @@ def keep_daily_audit(
     checks = audit_checks(as_of, without=(EXACT_DUPLICATES,))
     day = F.col("exported_at").cast("date").alias("export_day")
     flagged = auditable(feed, master, copies=False).select("message_id", day, *flags(checks))
-    counts = count_flags(flagged.dropDuplicates(["message_id"]), checks, by=["export_day"])
+    first_deliveries = _thinned(flagged).dropDuplicates(["message_id"])
+    counts = count_flags(first_deliveries, checks, by=["export_day"])
 
-    def publish(all_days: DataFrame, _batch_id: int) -> None:
+    def publish(all_days: DataFrame) -> None:
         draft = target.store.draft()
         draft.write(daily_audit=all_days.drop("check_name", "row_count"))
         draft.publish(as_of=as_of.isoformat())
 
-    return target.start(counts.writeStream.outputMode("complete").foreachBatch(publish))
+    return target.start_batches(counts, publish, output_mode="complete")
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drops the copies within each Arrow batch.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` doesn't combine before the shuffle, so a
+    flood of copies would otherwise land in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def _digest() -> Column:
+    """SHA-256 of the twelve texts. Their lengths keep the columns, and null and empty, apart."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in TEXT_COLUMNS]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *TEXT_COLUMNS), 256))
 
 
 def _lines_path(target: StreamTarget) -> str:

@@ -39,21 +39,21 @@ def keep_cleanup(
     """
     store = target.store
 
-    def apply(messages: DataFrame, _batch_id: int) -> None:
+    def apply(messages: DataFrame) -> None:
         if store.is_empty():
             start_cleanup(latest_versions(messages), master, store, as_of, monthly=monthly)
         else:
             apply_delivery(messages, store)
 
-    return target.start(feed.writeStream.foreachBatch(apply))
+    return target.start_batches(feed, apply)
 
 
 def keep_order_conflicts(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keeps the table ``conflicts``: orders whose current rows disagree on email, status or time."""
+    """Keeps ``conflicts``: the orders whose current rows disagree on email, status or time."""
     store = target.store
 
     @scratch_scope()
-    def apply(messages: DataFrame, _batch_id: int) -> None:
+    def apply(messages: DataFrame) -> None:
         if store.is_empty():
             draft = store.draft()
             draft.write(export=latest_versions(messages))
@@ -67,7 +67,7 @@ def keep_order_conflicts(feed: DataFrame, target: StreamTarget) -> StreamingQuer
             draft.patch(orders, conflicts=_conflicts(rows))
         draft.publish()
 
-    return target.start(feed.writeStream.foreachBatch(apply))
+    return target.start_batches(feed, apply)
 
 
 def _conflicts(export: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the feed as a stream, and starting jobs so that they resume where they stopped."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,13 @@ class StreamTarget:
     def store(self) -> Store:
         return Store(self.spark, self.folder)
 
+    def start_batches(
+        self, rows: DataFrame, apply: Callable[[DataFrame], object], output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Starts a job that publishes through ``apply``, which may see a batch twice."""
+        writer = rows.writeStream.outputMode(output_mode)
+        return self.start(writer.foreachBatch(lambda batch, _batch_id: apply(batch)))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Starts or resumes the job. State settings that the session has made are respected."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -12,12 +12,12 @@ FREE_TEXTS = [None, "", "  ", " x ", "\tx", "x\xa0", 'a,"b"', "\\N", "NULL", "a\
 SPELLINGS = {
     "order_id": [None, "", " ", "ORD-A", "ord-a ", "ORD-B", "ORD-C"],
     "order_date": [
-        *(None, "", "2025-03-04", "2025-03-04 10:20:30 ", "2025-03-04 10:20:30\n", "4.3.2025 10:20"),
+        *(None, "", "2025-03-04", "2025-03-04 10:20:30 ", "2025-03-04 10:20:30\n"),
         *("04.03.2025 10:20", "31.03.2024 02:30", "2024-03-31 02:30:00", "29.02.2024 00:00"),
         *("2025-02-30 10:00:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "01.13.2025 00:00"),
         *("0000-01-01 00:00:00", "01.01.0000 00:00", "0001-01-01 00:00:00", "10.10.1582 12:00"),
         *("2026-10-01 00:00:00", "2026-10-01 00:00:01", "01.01.2027 00:00", "9999-12-31 23:59:59"),
-        *("２０２５-03-04 10:20:30", "2026-05-05 05:05:05"),
+        *("２０２５-03-04 10:20:30", "4.3.2025 10:20", "2026-05-05 05:05:05"),
     ],
     "status": [None, "", " ", "CANCELED ", "cancelled", " Paid", "new", "lost", "paid\t"],
     "customer_email": [None, "", "  ", "ADA@example.com ", "Żak@example.com", "bo@example.com\t"],
@@ -63,9 +63,9 @@ def tangled_texts(draw):
 def sales_export(draw):
     all_null = dict.fromkeys(TEXT_COLUMNS)
     chain = [
-        raw_row(3000 + 2 * n + step, order_id=f"ORD-L{n}", customer_email=f"{(n + step) * 7 % 13}@x")
+        raw_row(3000 + 2 * n + end, order_id=f"ORD-L{n}", customer_email=f"{(n + end) * 7 % 13}@x")
         for n in range(11)
-        for step in (0, 1)
+        for end in (0, 1)
     ]
     return [
         *one_fault_each(),
@@ -94,11 +94,11 @@ def export_csv_lines():
     header, record = ",".join(TEXT_COLUMNS), ",".join("abcdefghijkl")
     long_field = '"' + 'x"",' * 20_000 + '"'
     files = {
-        "b.csv": ["﻿" + header + "\r", record + "\r", "", "\r", header, record, record + "\r\r"],
+        "b.csv": [f"\ufeff{header}\r", record + "\r", "", "\r", header, record, record + "\r\r"],
         "B.csv": ["," * 11, '"",' * 11 + '""', '"a,b","""",\\,' + " ," * 8, long_field + "," * 11],
-        "é.csv": ["﻿﻿" + record, "﻿", header.upper(), record + " ", "#" + record],
+        "é.csv": ["\ufeff\ufeff" + record, "\ufeff", header.upper(), record + " ", "#" + record],
         "🌻.csv": [record],
-        "￮.csv": [record],
+        "\uffee.csv": [record],
         "bad.csv": [record + ",", record[2:], 'a"' + record, '"' + record, '"a" ' + "," * 11, " "],
         "header only.csv": [header],
     }
@@ -227,7 +227,9 @@ def skewed_tables():
         *(message(1000 + n, -30_000 - n, order_id="ORD-COPIED", city=None) for n in many),
         *(message(5000 + n, 7000, order_id="ORD-TILL", customer_email=f"{n}@x") for n in many),
     ]
-    tables["archive_lines"] += [line(10_000 + n, order_id="ORD-BIG", status=str(n % 2)) for n in many]
+    tables["archive_lines"] += [
+        line(10_000 + n, order_id="ORD-BIG", status=str(n % 2)) for n in many
+    ]
     tables["archive_changes"] += [(20, "city", str(n), None, "x") for n in many]
     tables["shop_orders"] += [(10_000 + n, datetime(2025, 1, 1), 7, "paid") for n in many]
     tables["shop_order_lines"] += [(10_000 + n, 10_000 + n, "SKU-1", 1, Decimal(1)) for n in many]

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from salesift.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from salesift.sources.store import Store
+from tests.awkward_tables import awkward_tables, skewed_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +31,26 @@ def cluster_like(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def input_folders(data_root, tmp_path_factory):
+    """Folders of input tables, by kind."""
+    built = {"awkward": awkward_tables(), "skewed": skewed_tables(), "empty": {}}
+    return {
+        "sample": str(data_root / "sf0.001"),
+        "larger sample": str(data_root / "sf0.01"),
+        **{kind: write_inputs(tmp_path_factory.mktemp(kind), **built[kind]) for kind in built},
+    }
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from salesift import schemas
@@ -87,6 +88,10 @@ def write_inputs(folder, **tables):
     return str(folder)
 
 
+def read_rows(data_dir, name):
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def bag(table):
     """The rows of a DataFrame or Arrow table, without their order."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
@@ -110,15 +115,34 @@ def assert_matches_sql(result, name, data_dir):
     assert (missing, surplus) == ([], [])
 
 
-def start_queries(spark, calls):
-    """Runs (query, data_dir) pairs side by side and returns futures of their Arrow tables.
+def assert_equals_rebuild(version, folder, rows, messages, products=PRODUCTS):
+    """The version's tables are those that SQL gives for the rows with the messages merged in."""
+    write_inputs(folder, sales_export=rows, export_feed=messages)
+    merged = run_sql(expected.sql("upsert_export_feed"), folder).to_pylist()
+    write_inputs(folder, sales_export=merged, product_master=products)
+    statements = {
+        "lines": "clean_lines",
+        "rejects": "reject_rows",
+        "changes": "change_log",
+        "monthly_kpis": "export_to_reports",
+    }
+    for table, name in statements.items():
+        assert_matches_sql(version[table].toArrow(), name, folder)
+
+
+def run_side_by_side(function, keys):
+    """Calls the function for each key in threads, and returns the finished futures by key.
 
     On small tables nearly all the time goes into planning, which one thread can't spread out.
     """
-    pool = ThreadPoolExecutor(max_workers=6)
-    futures = {
-        key: pool.submit(lambda query, folder: query(spark, folder).toArrow(), *call)
-        for key, call in calls.items()
-    }
-    pool.shutdown()
-    return futures
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {key: pool.submit(function, key) for key in keys}
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(rows):
+    sizes = bag(rows.select(F.spark_partition_id())).values()
+    return max(sizes) / sum(sizes)

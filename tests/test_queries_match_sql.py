@@ -1,33 +1,37 @@
 """Every query with a fixed result returns exactly what its SQL states, on four kinds of input."""
 
+import re
+
 import pytest
 
 from salesift.queries import expected
 from salesift.queries.catalog import QUERIES
-from tests.awkward_tables import awkward_tables, skewed_tables
-from tests.support import assert_matches_sql, start_queries, write_inputs
+from tests.support import assert_matches_sql, physical_plan, run_side_by_side
 
 EXACT_QUERIES = [name for name in QUERIES if expected.has_sql(name)]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "skewed", "empty"])
-def finished(request, spark, cluster_like, data_root, tmp_path_factory):
-    """A folder of inputs, and the results on it of the queries that were selected for testing."""
-    if request.param == "sample":
-        data_dir = str(data_root / "sf0.001")
-    else:
-        tables = {"awkward": awkward_tables, "skewed": skewed_tables, "empty": dict}[request.param]()
-        data_dir = write_inputs(tmp_path_factory.mktemp(request.param), **tables)
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module and item.callspec.params["finished"] == request.param
-    ]
-    session = cluster_like if request.param == "skewed" else spark
-    return data_dir, start_queries(session, {name: (QUERIES[name], data_dir) for name in selected})
+def kind(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(request, kind, spark, cluster_like, input_folders):
+    """The rows and the plan of each query that was selected for testing on this kind of input."""
+    session = cluster_like if kind == "skewed" else spark
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+
+    def run(name):
+        result = QUERIES[name](session, input_folders[kind])
+        return result.toArrow(), physical_plan(result)
+
+    return run_side_by_side(run, [case["name"] for case in cases if case["kind"] == kind])
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql(finished, name):
-    data_dir, results = finished
-    assert_matches_sql(results[name].result(), name, data_dir)
+def test_query_matches_its_sql_without_python_or_cross_joins(runs, input_folders, kind, name):
+    rows, plan = runs[name].result()
+    assert_matches_sql(rows, name, input_folders[kind])
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
