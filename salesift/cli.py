@@ -20,7 +20,7 @@ from salesift.operators.constraints import ConstraintViolation
 from salesift.plans.audit import audit_report
 from salesift.plans.ledger import cleanup_summary
 from salesift.queries.catalog import QUERIES
-from salesift.session import build_session
+from salesift.session import build_session, local_session
 from salesift.sources.csv import read_file_lines
 from salesift.sources.store import NothingPublished, Store, Version
 from salesift.sources.tables import read_table
@@ -120,8 +120,8 @@ _COMMANDS = {
 
 class _ListQueries(argparse.Action):
     def __call__(self, parser: argparse.ArgumentParser, *_: object) -> None:
-        for name, function in QUERIES.items():
-            print(f"{name:30}{inspect.getdoc(function)}")
+        lines = (f"{name:30}{inspect.getdoc(function)}\n" for name, function in QUERIES.items())
+        sys.stdout.write("".join(lines))
         parser.exit()
 
 
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="salesift")
     parser.add_argument("--list", action=_ListQueries, nargs=0, help="list the queries and exit")
+    parser.add_argument("--local", type=int, metavar="CORES", help="tune Spark for this machine")
     parser.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, names in _COMMANDS.items():
@@ -164,8 +165,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Runs one command and returns the process's exit status."""
     args = _parser().parse_args(argv)
+    spark = local_session(args.local) if args.local else build_session()
     try:
-        args.command(build_session(), args)
+        args.command(spark, args)
     except (AnalysisException, ConstraintViolation, NothingPublished) as error:
         print(f"salesift: {error}", file=sys.stderr)
         return 1

@@ -1,7 +1,8 @@
 """Monthly revenue forecasts: a straight trend per category times a seasonal index.
 
-A few years give each category only two or three samples of a calendar month, so its index is
-pulled towards that of the whole shop.
+A few years hold only two or three samples of each calendar month. So exceptionally large lines
+are spread over all months, lest one bulk order pass for a yearly peak, and each category's index
+is pulled towards that of the whole shop.
 """
 
 from datetime import date
@@ -9,11 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesift.functions.numbers import money_sum
 from salesift.functions.records import named
 from salesift.plans.reports import measures, order_month
 from salesift.sources.scratch import materialize
 
 _HISTORY_MONTHS = 48
+# At most this share of a category's lines, the largest ones, counts as exceptional.
+_EXCEPTIONAL_LINES = 0.02
 # With a shorter history, trend and season can't be told apart, and the trend is taken as flat.
 _MONTHS_FOR_A_SLOPE = 12
 # The shop's index counts as this many years of a category's own.
@@ -27,45 +31,53 @@ def revenue_forecast(sales: DataFrame, first_month: date, months: int = 3) -> Da
     Only earlier months are learnt from, and only categories that sold in them are forecast.
     """
     start = F.lit(first_month.replace(day=1))
-    monthly = sales.groupBy("category", order_month()).agg(*measures("revenue"))
-    series = materialize(_series(materialize(monthly, "months"), start, months), "series")
-
-    shop_index = F.lit(1.0)
-    for _ in range(_FITTING_PASSES):
-        shop_index = _shop_index(_with_trend(series, shop_index))
+    magnitude = F.ceil(F.log2(F.greatest("line_total", F.lit(1)))).alias("magnitude")
+    totals = sales.groupBy("category", order_month(), magnitude).agg(
+        *measures("revenue"), F.count("*").alias("lines")
+    )
+    totals = materialize(totals, "monthly-totals")
+    history = _smoothed(totals.where(F.col("month") < start))
+    series = materialize(_series(history, start, months), "series")
 
-    season = Window.partitionBy("category", F.month("month"))
-    years = F.count("observed").over(season)
-    own_index = F.try_divide(F.sum("observed").over(season), F.sum(_fitted()).over(season))
-    weighted = F.coalesce(own_index, shop_index) * years + shop_index * _SHOP_INDEX_WEIGHT
-    forecast = F.round(F.col("trend") * weighted / (years + _SHOP_INDEX_WEIGHT), 2)
+    actual = totals.groupBy("category", "month").agg(money_sum("revenue").alias("actual_revenue"))
     return (
-        _with_trend(series, shop_index)
-        .withColumn("forecast_revenue", forecast)
+        _with_forecast(series)
         .where(F.col("month") >= start)
-        .select("category", "month", F.col("revenue").alias("actual_revenue"), "forecast_revenue")
+        .join(actual, ["category", "month"], "left")
+        .fillna(0, "actual_revenue")
+        .select("category", "month", "actual_revenue", "forecast_revenue")
+    )
+
+
+def _smoothed(totals: DataFrame) -> DataFrame:
+    """Monthly revenue of the ordinary lines, scaled up to the category's whole revenue."""
+    category = Window.partitionBy("category")
+    as_large = F.sum("lines").over(category.orderBy(F.desc("magnitude")))
+    is_ordinary = as_large > F.sum("lines").over(category) * _EXCEPTIONAL_LINES
+    scale = F.try_divide(F.sum("revenue").over(category), F.sum("ordinary").over(category))
+    return (
+        totals.withColumn("ordinary", F.when(is_ordinary, F.col("revenue")))
+        .withColumn("smoothed", F.col("ordinary") * F.coalesce(scale, F.lit(1)))
+        .groupBy("category", "month")
+        .agg(F.sum("smoothed").cast("double").alias("revenue"))
     )
 
 
-def _series(monthly: DataFrame, start: Column, months: int) -> DataFrame:
-    """Each category's months up to the end of the forecast; ``observed`` is what may be learnt.
+def _series(history: DataFrame, start: Column, months: int) -> DataFrame:
+    """Each category's months up to the end of the forecast, with ``step`` 0 at its start.
 
-    A month without sales counts as zero, unless the whole shop took nothing and so was closed.
+    A past month without sales is ``observed`` as zero, unless the whole shop took nothing in it.
     """
-    past = monthly.where(F.col("month") < start)
     first = F.greatest(F.min("month"), F.add_months(start, -_HISTORY_MONTHS))
     steps = F.sequence(F.months_between(first, start).cast("int"), F.lit(months - 1))
-    calendar = (
-        past.groupBy("category")
+    shop = history.groupBy("month").agg(*named(was_open=F.max("revenue") > 0))
+    return (
+        history.groupBy("category")
         .agg(steps.alias("steps"))
         .select("category", F.explode("steps").alias("step"))
         .withColumn("month", F.add_months(start, F.col("step")))
-    )
-    shop = past.groupBy("month").agg((F.sum("revenue") > 0).alias("was_open"))
-    return (
-        calendar.join(monthly, ["category", "month"], "left")
+        .join(history, ["category", "month"], "left")
         .join(shop, "month", "left")
-        .fillna({"revenue": 0})
         .withColumn("observed", F.when(F.col("was_open"), F.greatest("revenue", F.lit(0.0))))
     )
 
@@ -81,14 +93,21 @@ def _with_trend(series: DataFrame, index: Column) -> DataFrame:
     return series.withColumn("trend", F.greatest(line, F.lit(0.0)))
 
 
-def _fitted() -> Column:
-    return F.when(F.col("observed").isNotNull(), F.col("trend"))
-
+def _with_forecast(series: DataFrame) -> DataFrame:
+    """Fits the trends and the shop's twelve indices in turn, then adds ``forecast_revenue``."""
+    actual = F.sum("observed")
+    fitted = F.sum(F.when(F.col("observed").isNotNull(), F.col("trend")))
+    calendar_month = F.month("month")
+    shop_index = F.lit(1.0)
+    for _ in range(_FITTING_PASSES):
+        by_month = _with_trend(series, shop_index).groupBy(calendar_month)
+        known = dict(by_month.agg(F.try_divide(actual, fitted).alias("index")).dropna().collect())
+        twelve = F.lit([known.get(month, 1.0) for month in range(1, 13)])
+        shop_index = F.element_at(twelve, calendar_month)
 
-def _shop_index(with_trend: DataFrame) -> Column:
-    """Revenue relative to trend over all categories, looked up by calendar month."""
-    per_month = with_trend.groupBy(F.month("month")).agg(
-        *named(index=F.try_divide(F.sum("observed"), F.sum(_fitted())))
-    )
-    known = dict(per_month.dropna(subset="index").collect())
-    return F.element_at(F.lit([known.get(month, 1.0) for month in range(1, 13)]), F.month("month"))
+    season = Window.partitionBy("category", calendar_month)
+    years = F.count("observed").over(season)
+    own_index = F.coalesce(F.try_divide(actual.over(season), fitted.over(season)), shop_index)
+    index = (own_index * years + shop_index * _SHOP_INDEX_WEIGHT) / (years + _SHOP_INDEX_WEIGHT)
+    forecast = F.round(F.col("trend") * index, 2)
+    return _with_trend(series, shop_index).withColumn("forecast_revenue", forecast)

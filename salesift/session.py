@@ -1,20 +1,42 @@
-"""Creating a Spark session."""
+"""Creating a Spark session. Results don't depend on these settings; any session will do."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Jobs build many small plans, so what Spark spends on each plan is kept low.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_LOCAL_JAVA_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xmn512m",
+)
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session for the command line. Results don't depend on it; any session will do."""
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on whatever cluster ``spark-submit`` names."""
     builder = SparkSession.builder.appName("salesift")
-    if master:
-        builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        # Recording the Python call site of every expression slows down plan building.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, where tasks are short and shouldn't each claim large buffers."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
     }
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return build_session({**local, **(settings or {})})

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from salesift.session import build_session
+from salesift.session import local_session
 from salesift.sources.store import Store
 from tests.awkward_tables import awkward_tables, skewed_tables
 from tests.support import write_inputs
@@ -16,13 +16,8 @@ def spark():
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
-        "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(8, settings=settings)
 
 
 @pytest.fixture(scope="session")
