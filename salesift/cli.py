@@ -38,12 +38,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Count an export's quality problems without changing anything."""
-    _show(audit_report(*_inputs(spark, args, "export", "master"), args.as_of), args)
+    _show(audit_report(*_inputs(spark, args, "export", "master"), _cut_off(args)), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Audit, clean, verify and report on an export."""
-    result = run_all(*_inputs(spark, args, "export", "master"), args.output, args.as_of)
+    result = run_all(*_inputs(spark, args, "export", "master"), args.output, _cut_off(args))
     _show(result.audit["audit"].orderBy("check_no"), args)
     for name in ("summary", "verification", "headline"):
         _show(result.reports[name].orderBy(1), args)
@@ -53,13 +53,15 @@ def start(spark: SparkSession, args: Namespace) -> None:
     """Publish a cleanup that the commands below can keep current."""
     export, master = _inputs(spark, args, "export", "master")
     store = Store(spark, args.store)
-    _show_summary(incremental.start_cleanup(export, master, store, args.as_of, monthly=True), args)
+    started = incremental.start_cleanup(export, master, store, _cut_off(args), monthly=True)
+    _show_summary(started, args)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge one delivery of messages into a started cleanup."""
     (messages,) = _inputs(spark, args, "feed")
-    _show_summary(incremental.apply_delivery(messages, Store(spark, args.store)), args)
+    store = Store(spark, args.store)
+    _show_summary(incremental.apply_delivery(messages, store, _cut_off(args)), args)
 
 
 def replace_master(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +72,7 @@ def replace_master(spark: SparkSession, args: Namespace) -> None:
 
 def move_cut_off(spark: SparkSession, args: Namespace) -> None:
     """Revise a started cleanup for a new cut-off, releasing rows that are no longer ahead."""
-    _show_summary(incremental.move_cut_off(args.as_of, Store(spark, args.store)), args)
+    _show_summary(incremental.move_cut_off(_cut_off(args), Store(spark, args.store)), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -131,15 +133,14 @@ def _parser() -> argparse.ArgumentParser:
 
     arguments = {
         "--files": required("delivered CSV files: a file, folder or pattern"),
-        "--export": required("the raw export: Parquet, or a store that holds one"),
-        "--master": required("the product master: Parquet, or a store that holds one"),
+        "--export": required("the raw export: Parquet, a .csv file, or a store"),
+        "--master": required("the product master: Parquet, a .csv file, or a store"),
         "--feed": required("Parquet files of export messages"),
         "--store": required("the folder of a store"),
         "--output": required("the folder for the stores audit, clean and reports"),
         "--data": required("a folder with the input tables as <name>.parquet"),
         "--as-of": {
             "type": datetime.fromisoformat,
-            "default": datetime.now(),
             "help": "orders after this wall-clock time lie in the future (default: now)",
         },
         "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
@@ -178,12 +179,16 @@ def _inputs(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame
     def read(name: str, path: str) -> DataFrame:
         store, schema = Store(spark, path), _INPUT_SCHEMAS[name]
         if store.is_empty():
-            return read_table(spark, path, schema)
+            return read_table(spark, path, schema, "csv" if path.endswith(".csv") else "parquet")
         return store.current()[name].select(*schema.names)
 
     return [read(name, getattr(args, name)) for name in names]
 
 
+def _cut_off(args: Namespace) -> datetime:
+    return args.as_of or datetime.now()
+
+
 def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
 

@@ -40,7 +40,8 @@ def compute_outcomes(export: DataFrame, master: DataFrame, as_of: datetime) -> D
 
 def write_clean_tables(draft: Draft, row_outcomes: DataFrame, master: DataFrame) -> None:
     """Writes the three tables, and raises unless what was written meets their constraints."""
-    draft.write(**split_outcomes(row_outcomes)._asdict())
+    lines, rejects, changes = split_outcomes(row_outcomes)
+    draft.write(lines=lines, rejects=rejects.hint("rebalance"), changes=changes)
     enforce(clean_violations(clean_tables(draft), master))
 
 

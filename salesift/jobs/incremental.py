@@ -16,7 +16,13 @@ from salesift.jobs.feed import merge_messages
 from salesift.operators.constraints import enforce
 from salesift.operators.joins import rows_matching
 from salesift.plans import reports
-from salesift.plans.cleanup import clean_violations, judge, outcomes, split_outcomes
+from salesift.plans.cleanup import (
+    clean_violations,
+    export_violations,
+    judge,
+    outcomes,
+    split_outcomes,
+)
 from salesift.plans.feed import INSERTED, versioned
 from salesift.plans.master import master_violations, redescribed_skus
 from salesift.plans.staging import own_email, stage_some
@@ -32,32 +38,32 @@ def start_cleanup(
     """Publishes a full cleanup with its inputs and, if ``monthly``, the monthly report."""
     draft = store.draft()
     draft.write(export=versioned(export), master=master)
-    write_clean_tables(draft, compute_outcomes(draft["export"], draft["master"], as_of), master)
+    export, master = draft["export"], draft["master"]
+    enforce(export_violations(export), master_violations(master))
+    write_clean_tables(draft, compute_outcomes(export, master, as_of), master)
     if monthly:
         draft.write(monthly_kpis=reports.monthly_kpis(reports.valid_sales(draft["lines"])))
     return draft.publish(as_of=as_of.isoformat())
 
 
 @scratch_scope()
-def apply_delivery(messages: DataFrame, store: Store) -> Version:
+def apply_delivery(messages: DataFrame, store: Store, as_of: datetime | None = None) -> Version:
     """Merges messages into the export and revises the cleanup. Repeating it changes nothing.
 
-    A message reaches beyond its own row: its old and new text can each be the first of several
-    copies, and it can supply or contradict the email that other rows of its order borrow.
+    ``as_of`` moves the cut-off in the same step; without it, the stored one applies.
     """
     draft = store.amend()
+    as_of = as_of or cut_off(draft)
     changes = merge_messages(draft, messages)
     if changes is None:
-        return store.current()
+        return move_cut_off(as_of, store)
 
-    # A row listens to its order if it borrows an email, and else to its own text; all copies of a
-    # row listen to the same. Changed rows signal both. A hash collision only adds rows.
-    order, text = F.xxhash64("order_id"), F.xxhash64(*TEXT_COLUMNS)
-    borrows = own_email().isNull() & F.col("order_id").isNotNull()
-    listeners = draft["export"].withColumn("signal", F.when(borrows, order).otherwise(text))
-    signals = changes.select(order.alias("signal")).union(changes.select(text))
-    affected = rows_matching(listeners, signals, spread_by="src_row").drop("signal")
-    return _revise(draft, affected, cut_off(draft), changes)
+    export = draft["export"]
+    affected = _within_reach(export, changes)
+    if as_of != cut_off(draft):
+        crosses = _is_dated_between(cut_off(draft), as_of)
+        affected = affected.where(~crosses).unionByName(export.where(crosses))
+    return _revise(draft, affected, as_of, changes)
 
 
 @scratch_scope()
@@ -75,8 +81,29 @@ def apply_master(master: DataFrame, store: Store) -> Version:
 def move_cut_off(as_of: datetime, store: Store) -> Version:
     """Moves the future cut-off and revises the rows dated between the old and the new one."""
     draft = store.amend()
-    earlier, later = map(time_literal, sorted([cut_off(draft), as_of]))
-    return _revise(draft, draft["export"].where(_order_time().between(earlier, later)), as_of)
+    if as_of == cut_off(draft):
+        return store.current()
+    return _revise(draft, draft["export"].where(_is_dated_between(cut_off(draft), as_of)), as_of)
+
+
+def _within_reach(export: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of the merged export whose outcome the changed rows can have altered.
+
+    A changed row's old and new text can each be the first of several copies, and the row can
+    supply or contradict the email that others of its order borrow. So it signals its text and its
+    order. A row listens to its order if it borrows an email, and else to its own text; all copies
+    of a row listen to the same. A hash collision only adds rows.
+    """
+    order, text = F.xxhash64("order_id"), F.xxhash64(*TEXT_COLUMNS)
+    borrows = own_email().isNull() & F.col("order_id").isNotNull()
+    listeners = export.withColumn("signal", F.when(borrows, order).otherwise(text))
+    signals = changes.select(order.alias("signal")).union(changes.select(text))
+    return rows_matching(listeners, signals, spread_by="src_row").drop("signal")
+
+
+def _is_dated_between(*limits: datetime) -> Column:
+    earlier, later = map(time_literal, sorted(limits))
+    return F.coalesce(_order_time().between(earlier, later), F.lit(False))
 
 
 def _order_time() -> Column:
@@ -87,7 +114,7 @@ def _revise(
     draft: Draft, affected: DataFrame, as_of: datetime, changes: DataFrame | None = None
 ) -> Version:
     """Judges the ``affected`` rows of the draft's export again and publishes the draft."""
-    affected = materialize(affected, "affected")
+    affected = materialize(affected, "affected", sparse=True)
     replaced, dates = affected.select("src_row"), affected.select("order_date")
     if changes is not None:
         replaced = replaced.join(changes.where(F.col("change") == INSERTED), "src_row", "left_anti")

@@ -30,7 +30,8 @@ def write_export(export: DataFrame, store: Store, file_format: str = "parquet")
 def ingest_csv_lines(file_lines: DataFrame, store: Store) -> Version:
     """Publishes delivered records as ``export`` and the malformed lines as ``quarantine``."""
     draft = store.draft()
-    draft.write(export=export_records(file_lines), quarantine=malformed_lines(file_lines))
+    quarantine = malformed_lines(file_lines).hint("rebalance")
+    draft.write(export=export_records(file_lines), quarantine=quarantine)
     return draft.publish()
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesift.functions.records import named
-from salesift.operators.sizing import shuffle_width
 from salesift.operators.skew import HotKeys, find_hot_keys
+from salesift.sizing import shuffle_width
 from salesift.sources.scratch import materialize
 
 LANE = "lane"

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesift.operators.sizing import can_broadcast, shuffle_width
 from salesift.operators.skew import find_hot_keys
+from salesift.sizing import can_broadcast, shuffle_width
 
 # The key filter of rows_matching has at most this many 64-bit words, whatever the number of keys.
 _FILTER_WORDS = 2**21

@@ -6,12 +6,13 @@ key that is missed or wrongly suspected still gets the exact answer.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesift.functions.records import named
-from salesift.operators.sizing import fits_one_task, shuffle_width
+from salesift.sizing import fits_one_task, shuffle_width
 
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 1
@@ -33,7 +34,7 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
+    @cached_property
     def has_row(self) -> Column:
         """True for the rows of a hot key, false for all others."""
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)

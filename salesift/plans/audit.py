@@ -28,8 +28,12 @@ EXACT_DUPLICATES = 2
 
 
 @cache
-def audit_checks(as_of: datetime, without: tuple[int, ...] = ()) -> tuple[Check, ...]:
-    """The fifteen checks on the rows of :func:`auditable`, less the numbers in ``without``."""
+def audit_checks(as_of: datetime | str, without: tuple[int, ...] = ()) -> tuple[Check, ...]:
+    """The fifteen checks on the rows of :func:`auditable`, less the numbers in ``without``.
+
+    The future begins after ``as_of``: a time, or the name of a column that holds one.
+    """
+    cut_off = F.col(as_of) if isinstance(as_of, str) else time_literal(as_of)
     email, date = F.col("customer_email"), F.col("order_date")
     price, quantity = F.col("unit_price"), F.col("quantity")
     hits = {
@@ -42,7 +46,7 @@ def audit_checks(as_of: datetime, without: tuple[int, ...] = ()) -> tuple[Check,
         "status not in standard list": is_outside(F.col("status"), STATUSES),
         "order date not parseable": F.col("ordered_at").isNull(),
         "order date not in ISO format": ~date.rlike(ISO_SHAPE),
-        "order date in the future": F.col("ordered_at") > time_literal(as_of),
+        "order date in the future": F.col("ordered_at") > cut_off,
         "unit price not a plain number": price.isNull() | ~price.rlike(PLAIN_NUMBER),
         "quantity missing or not positive": quantity.isNull() | ~quantity.rlike(POSITIVE_INTEGER),
         "SKU not in product master": is_unknown_sku(),

@@ -16,8 +16,8 @@ from salesift.functions.records import named, record
 from salesift.functions.text import mapped
 from salesift.functions.times import dotted_text, iso_text
 from salesift.operators.numbering import number_in_blocks
-from salesift.operators.sizing import shuffle_width
 from salesift.plans.cleanup import as_texts, is_kept, line_columns
+from salesift.sizing import shuffle_width
 from salesift.sources.scratch import materialize
 from salesift.vocabulary import CANCELLED, COUNTRY_CODES
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesift.functions.records import named, record
-from salesift.operators.sizing import shuffle_width
 from salesift.plans.reports import order_month
+from salesift.sizing import shuffle_width
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14

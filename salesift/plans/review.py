@@ -42,7 +42,7 @@ def release_future_rows(
 ) -> DataFrame:
     """The rows rejected as future-dated, with their reason under a later cut-off (null: kept)."""
     is_ahead = parse_time(F.col("order_date")) > time_literal(as_of)
-    ahead = materialize(export.where(is_ahead), "future-rows")
+    ahead = materialize(export.where(is_ahead), "future-rows", sparse=True)
     new_reason = first_reason(reject_rules(new_as_of)).alias("new_reason")
     return (
         judge(stage_some(ahead, export, master), as_of)

@@ -39,7 +39,8 @@ def verification_report(
     """One row per check, which passes with 0 violations. Control totals fail without any lines."""
     figures = side_by_side(
         _row_figures(export, tables),
-        _order_figures(tables.lines),
+        repeated_sales(tables.lines).agg(F.count("*").alias("repeated_sales")),
+        _inconsistent_ids(tables.lines).agg(F.count("*").alias("inconsistent_orders")),
         _value_figures(tables.lines, master, as_of),
         _rollup_figures(tables.lines),
         _recomputed_totals(tables.lines, export).agg(F.sum("gap").alias("revenue_gap")),
@@ -115,8 +116,7 @@ def inconsistent_orders(lines: DataFrame) -> DataFrame:
 
     Few orders do, so the costly distinct counts are taken only after finding those.
     """
-    verdicts = lines.groupBy("order_id").agg(_is_inconsistent().alias("inconsistent"))
-    suspects = materialize(verdicts.where("inconsistent").select("order_id"), "inconsistent")
+    suspects = materialize(_inconsistent_ids(lines), "inconsistent-orders", sparse=True)
     return (
         rows_matching(lines, suspects, spread_by="src_row")
         .groupBy("order_id")
@@ -220,8 +220,9 @@ def _offences(as_of: datetime) -> dict[str, Column]:
     }
 
 
-def _is_inconsistent() -> Column:
-    return F.greatest(*map(disagrees, ORDER_FACTS))
+def _inconsistent_ids(lines: DataFrame) -> DataFrame:
+    on_any_fact = F.greatest(*map(disagrees, ORDER_FACTS)).alias("inconsistent")
+    return lines.groupBy("order_id").agg(on_any_fact).where("inconsistent").select("order_id")
 
 
 def _recomputed_totals(lines: DataFrame, export: DataFrame) -> DataFrame:
@@ -243,17 +244,6 @@ def _row_figures(export: DataFrame, tables: CleanTables) -> DataFrame:
     )
 
 
-def _order_figures(lines: DataFrame) -> DataFrame:
-    sales = lines.groupBy(*SALE).count()
-    orders = lines.groupBy("order_id").agg(_is_inconsistent().alias("inconsistent"))
-    return stack(
-        [
-            sales.agg(F.count_if(F.col("count") > 1).alias("repeated_sales")),
-            orders.agg(F.count_if("inconsistent").alias("inconsistent_orders")),
-        ]
-    )
-
-
 def _value_figures(lines: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
     offences = _offences(as_of)
     return with_master(lines, master).agg(

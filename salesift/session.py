@@ -12,12 +12,6 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
-_LOCAL_JAVA_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions",
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-Xmn512m",
-)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,7 +27,6 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",

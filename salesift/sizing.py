@@ -1,7 +1,7 @@
 """How large a table is, measured against the session's own settings.
 
-Sizes are the optimizer's estimates: true for stored tables, and on the safe side for filters and
-aggregates of them.
+A size is the optimizer's: the bytes of the files that the table comes from, in proportion to the
+columns that it keeps. Filters and aggregates get no credit for dropping rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -37,10 +37,11 @@ class Location:
         """Bytes of the file, or of everything in the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The folder's entries in sorted order; none if it doesn't exist."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, last: int | None = None) -> list[str]:
+        """The folder's entries in sorted order, or the ``last`` few; none if it doesn't exist."""
+        entries = self._file_system.globStatus((self / "*")._path) if self.exists() else []
+        wanted = range(len(entries))[-last if last else 0 :]
+        return [entries[index].getPath().getName() for index in wanted]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -28,11 +28,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Computes ``rows`` now and returns them as a scan of a scratch table."""
+def materialize(rows: DataFrame, label: str, *, sparse: bool = False) -> DataFrame:
+    """Computes ``rows`` now and returns them as a scan of a scratch table.
+
+    ``sparse`` says that they are few rows picked from many. They are then gathered into files of
+    a useful size, instead of one nearly empty file per task.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    (rows.hint("rebalance") if sparse else rows).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

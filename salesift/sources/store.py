@@ -12,11 +12,13 @@ import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesift.sizing import can_broadcast
 from salesift.sources.files import Location, unique_name
 from salesift.sources.tables import read_table, write_table
 
@@ -53,12 +55,12 @@ class Store:
         self.data = self.root / "data"
         self._manifests = self.root / "versions"
 
-    def version_numbers(self) -> list[int]:
-        """The numbers of the published versions, oldest first."""
-        return [int(name.removesuffix(".json")) for name in self._manifests.names()]
+    def version_numbers(self, last: int | None = None) -> list[int]:
+        """The numbers of the published versions, or of the ``last`` few, oldest first."""
+        return [int(name.removesuffix(".json")) for name in self._manifests.names(last)]
 
     def is_empty(self) -> bool:
-        return not self.version_numbers()
+        return not self.version_numbers(last=1)
 
     def version(self, number: int) -> Version:
         manifest = json.loads(self.manifest(number).read_text())
@@ -67,14 +69,14 @@ class Store:
 
     def current(self) -> Version:
         """The latest version. Its tables stay as they are when later versions are published."""
-        numbers = self.version_numbers()
+        numbers = self.version_numbers(last=1)
         if not numbers:
             raise NothingPublished(f"nothing has been published at {self.root.uri}")
         return self.version(numbers[-1])
 
     def draft(self) -> Draft:
         """Starts the next version without any tables."""
-        return Draft(self, max(self.version_numbers(), default=0) + 1)
+        return Draft(self, max(self.version_numbers(last=1), default=0) + 1)
 
     def amend(self) -> Draft:
         """Starts the next version from the tables and settings of the current one."""
@@ -87,7 +89,7 @@ class Store:
             raise ValueError("at least the current version must be kept")
         used = {
             folder
-            for number in self.version_numbers()[-keep_versions:]
+            for number in self.version_numbers(last=keep_versions)
             for files in self.version(number).files.values()
             for folder in (files.base, files.hidden, files.patch)
         }
@@ -138,43 +140,16 @@ class Draft(Version):
 
     def write(self, *, file_format: str = "parquet", **tables: DataFrame) -> None:
         """Adds or replaces whole tables."""
-
-        def write_one(name: str) -> TableFiles:
-            rows = tables[name]
-            folder = self._save(name, rows, file_format)
-            return TableFiles(rows.schema.jsonValue(), file_format, folder)
-
-        self._update(list(tables), write_one)
+        self._update(tables, partial(self._write_whole, file_format=file_format))
 
     def patch(self, keys: DataFrame, **tables: DataFrame) -> None:
         """In each table, drops the rows with these keys and adds the given rows.
 
         ``keys`` has one column, named like the tables' key. Only the accumulated differences are
-        written, so the cost of a small correction doesn't depend on the size of the table.
+        written, so the cost of a small correction doesn't depend on the size of the table. The
+        table is written afresh once they are large, or once reading it would take a shuffle.
         """
-        (key,) = keys.columns
-
-        def patch_one(name: str) -> TableFiles:
-            files = self.files[name]
-            if files.key not in (None, key):
-                raise ValueError(f"{name} is patched by {files.key}, not by {key}")
-
-            def merged_into(old: DataFrame) -> DataFrame:
-                kept = old.join(keys, key, "left_anti").select(*old.columns)
-                return kept.unionByName(tables[name])
-
-            if self._has_outgrown_base(files):
-                base = self._save(name, merged_into(self[name]), files.file_format)
-                return TableFiles(files.schema, files.file_format, base)
-            if files.patch is None:
-                rows, hidden = tables[name].select(*StructType.fromJson(files.schema).names), keys
-            else:
-                rows = merged_into(self._read(files, files.patch))
-                hidden = self._hidden_keys(files).unionByName(keys).distinct()
-            patch = self._save(f"{name}-patch", rows, files.file_format)
-            return replace(files, key=key, patch=patch, hidden=self._save(f"{name}-hidden", hidden))
-
-        self._update(list(tables), patch_one)
+        self._update(tables, partial(self._write_patch, keys=keys))
 
     def publish(self, **settings: str | int) -> Version:
         """Makes every table of the draft visible at once."""
@@ -186,23 +161,45 @@ class Draft(Version):
             raise PublishConflict(f"version {self.number} of {self.store.root.uri} exists already")
         return Version(self.store, self.number, dict(self.files), settings)
 
-    def _save(self, label: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        folder = unique_name(label)
-        write_table(rows, (self.store.data / folder).uri, file_format)
-        return folder
+    def _update(
+        self, tables: dict[str, DataFrame], write: Callable[[str, DataFrame], TableFiles]
+    ) -> None:
+        """Writes the tables side by side, so that a small one doesn't leave the cluster idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.store.spark)(write), name, rows)
+                for name, rows in tables.items()
+            }
+        self.files.update({name: written.result() for name, written in writes.items()})
+
+    def _write_whole(self, name: str, rows: DataFrame, file_format: str) -> TableFiles:
+        return TableFiles(rows.schema.jsonValue(), file_format, self._save(name, rows, file_format))
+
+    def _write_patch(self, name: str, rows: DataFrame, keys: DataFrame) -> TableFiles:
+        old, (key,) = self.files[name], keys.columns
+        if old.key not in (None, key):
+            raise ValueError(f"{name} is patched by {old.key}, not by {key}")
+        columns = StructType.fromJson(old.schema).names
+
+        def merged_into(earlier: DataFrame) -> DataFrame:
+            return earlier.join(keys, key, "left_anti").unionByName(rows).select(*columns)
+
+        if not self._has_outgrown_base(old):
+            hidden = keys.union(self._hidden_keys(old)).distinct() if old.patch else keys
+            new = replace(old, key=key, hidden=self._save(f"{name}-hidden", hidden))
+            if can_broadcast(self._hidden_keys(new)):
+                patch = merged_into(self._read(old, old.patch)) if old.patch else rows
+                folder = self._save(f"{name}-patch", patch.select(*columns), old.file_format)
+                return replace(new, patch=folder)
+        return self._write_whole(name, merged_into(self[name]), old.file_format)
 
     def _has_outgrown_base(self, files: TableFiles) -> bool:
         if files.patch is None:
             return False
-        data = self.store.data
-        patch_size = (data / files.patch).size() + (data / files.hidden).size()
-        return patch_size > MAX_PATCH_SHARE * (data / files.base).size()
+        patch, base = (self.store.data / folder for folder in (files.patch, files.base))
+        return patch.size() > MAX_PATCH_SHARE * base.size()
 
-    def _update(self, names: list[str], write_one: Callable[[str], TableFiles]) -> None:
-        """Writes the tables side by side, so that a small one doesn't leave the cluster idle."""
-        with ThreadPoolExecutor(len(names)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.store.spark)(write_one), name)
-                for name in names
-            }
-        self.files.update({name: write.result() for name, write in writes.items()})
+    def _save(self, label: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        folder = unique_name(label)
+        write_table(rows, (self.store.data / folder).uri, file_format)
+        return folder

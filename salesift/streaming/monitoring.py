@@ -33,10 +33,13 @@ def landed_lines(target: StreamTarget) -> DataFrame:
 
 
 def keep_daily_audit(
-    feed: DataFrame, master: DataFrame, target: StreamTarget, as_of: datetime
+    feed: DataFrame, master: DataFrame, target: StreamTarget, as_of: datetime | None = None
 ) -> StreamingQuery:
-    """Keeps the table ``daily_audit``: the audit per day of export, each message counted once."""
-    checks = audit_checks(as_of, without=(EXACT_DUPLICATES,))
+    """Keeps the table ``daily_audit``: the audit per day of export, each message counted once.
+
+    Without a fixed ``as_of``, an order lies in the future if it is dated after its own message.
+    """
+    checks = audit_checks(as_of or "exported_at", without=(EXACT_DUPLICATES,))
     day = F.col("exported_at").cast("date").alias("export_day")
     flagged = auditable(feed, master, copies=False).select("message_id", day, *flags(checks))
     first_deliveries = _thinned(flagged).dropDuplicates(["message_id"])
@@ -45,7 +48,7 @@ def keep_daily_audit(
     def publish(all_days: DataFrame) -> None:
         draft = target.store.draft()
         draft.write(daily_audit=all_days.drop("check_name", "row_count"))
-        draft.publish(as_of=as_of.isoformat())
+        draft.publish()
 
     return target.start_batches(counts, publish, output_mode="complete")
 

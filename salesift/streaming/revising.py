@@ -28,22 +28,24 @@ def keep_cleanup(
     feed: DataFrame,
     master: DataFrame,
     target: StreamTarget,
-    as_of: datetime,
+    as_of: datetime | None = None,
     *,
     monthly: bool = False,
 ) -> StreamingQuery:
     """Keeps ``lines``, ``rejects``, ``changes`` and, if ``monthly``, ``monthly_kpis`` current.
 
-    If the target already holds a cleanup, from an earlier run or from ``start_cleanup``, the
-    stream continues it with the master and cut-off that are stored there.
+    Without a fixed ``as_of``, each batch moves the cut-off to the time at which it runs. If the
+    target already holds a cleanup, from an earlier run or from ``start_cleanup``, the stream
+    continues it with the master that is stored there.
     """
     store = target.store
 
     def apply(messages: DataFrame) -> None:
+        cut_off = as_of or datetime.now()
         if store.is_empty():
-            start_cleanup(latest_versions(messages), master, store, as_of, monthly=monthly)
+            start_cleanup(latest_versions(messages), master, store, cut_off, monthly=monthly)
         else:
-            apply_delivery(messages, store)
+            apply_delivery(messages, store, cut_off)
 
     return target.start_batches(feed, apply)
 

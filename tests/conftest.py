@@ -17,7 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
     }
-    return local_session(8, settings=settings)
+    return local_session(8, "2g", settings)
 
 
 @pytest.fixture(scope="session")

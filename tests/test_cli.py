@@ -6,7 +6,7 @@ import pytest
 from salesift import schemas
 from salesift.cli import main
 from salesift.plans.ingest import HEADER
-from tests.support import PRODUCTS, arrow_table, message, raw_row
+from tests.support import arrow_table, message, raw_row
 
 
 @pytest.fixture
@@ -26,17 +26,18 @@ def test_from_csv_files_to_reports_and_on_to_a_correction(command, tmp_path):
     rows = [raw_row(1), raw_row(2, quantity="0")]
     records = [",".join(row[name] for name in schemas.TEXT_COLUMNS) for row in rows]
     (tmp_path / "branch.csv").write_text("\r\n".join([HEADER, *records, "2 rows in all"]))
-    pq.write_table(arrow_table(PRODUCTS, schemas.MASTER), tmp_path / "master")
-    pq.write_table(arrow_table([message(1, 2, quantity="3")], schemas.FEED), tmp_path / "feed")
-    inputs = "--export @/raw --master @/master --as-of 2026-01-01"
+    (tmp_path / "m.csv").write_text("sku,product_name,category,list_price\nSKU-1,Kettle,Kitchen,10")
+    after_first_cut_off = message(1, 2, quantity="3", order_date="2025-03-06 08:00:00")
+    pq.write_table(arrow_table([after_first_cut_off], schemas.FEED), tmp_path / "feed")
+    inputs = "--export @/raw --master @/m.csv --as-of 2025-03-05"
     revenue = "SELECT revenue FROM country_sales"
 
-    assert "2records,1malformed" in command("ingest --files @/*.csv --store @/raw")
+    assert "2records,1malformed" in command("ingest --files @/branch* --store @/raw")
     assert command(f"run {inputs} --output @/out").count("PASS") == 11
     assert "|20.00|" in command("sql --store @/out/clean", revenue)
 
     assert "|rejectedrows|1|" in command(f"start {inputs} --store @/live")
-    assert "|rejectedrows|0|" in command("stream --feed @/feed --master @/master --store @/live")
+    assert "|rejectedrows|0|" in command("stream --feed @/feed --master @/m.csv --store @/live")
     assert "|50.00|" in command("sql --store @/live", revenue)
 
 

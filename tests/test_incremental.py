@@ -7,7 +7,7 @@ import pytest
 
 from salesift import schemas
 from salesift.jobs import feed, incremental
-from salesift.plans.cleanup import DUPLICATE
+from salesift.plans.cleanup import DUPLICATE, IN_FUTURE
 from salesift.sources.store import Draft
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -27,8 +27,8 @@ def start(spark, store, rows, **options):
     return incremental.start_cleanup(export, master_of(spark), store, AS_OF, **options)
 
 
-def deliver(spark, store, *messages):
-    return incremental.apply_delivery(frame(spark, messages, schemas.FEED), store)
+def deliver(spark, store, *messages, as_of=None):
+    return incremental.apply_delivery(frame(spark, messages, schemas.FEED), store, as_of)
 
 
 def test_a_delivery_revises_rows_that_it_does_not_contain(spark, store):
@@ -74,14 +74,21 @@ def test_any_sequence_of_revisions_equals_a_rebuild(spark, store, tmp_path):
 
     incremental.move_cut_off(datetime(2025, 1, 1), store)
     assert store.current()["lines"].where("year(ordered_at) >= 2025").isEmpty()
-    deliver(spark, store, *messages[80:])
-    incremental.move_cut_off(AS_OF, store)
+    deliver(spark, store, *messages[80:], as_of=AS_OF)
     assert_equals_rebuild(store.current(), tmp_path, rows, messages)
 
     incremental.apply_master(master_of(spark, products), store)
     assert_equals_rebuild(store.current(), tmp_path, rows, messages, products)
 
 
+def test_a_later_cut_off_releases_the_rows_that_it_has_passed(spark, store):
+    dates = ["2026-10-01 00:00:01", "01.01.2027 00:00", "2027-01-01 00:00:01"]
+    start(spark, store, [raw_row(n, order_date=date) for n, date in enumerate(dates)])
+    moved = incremental.move_cut_off(datetime(2027, 1, 1), store)
+    assert sorted(moved["lines"].select("src_row").collect()) == [(0,), (1,)]
+    assert moved["rejects"].collect() == [(2, IN_FUTURE)]
+
+
 def test_a_stopped_delivery_is_invisible_and_can_be_repeated(spark, store, tmp_path, monkeypatch):
     rows = [raw_row(1), raw_row(2, order_date="2025-04-01 00:00:00")]
     moved = message(1, 1, order_date="2025-05-01 00:00:00")

@@ -14,7 +14,7 @@ from salesift.schemas import TEXT_COLUMNS
 from salesift.sources import scratch
 from salesift.sources.csv import read_file_lines
 from salesift.sources.store import NothingPublished, PublishConflict, Store
-from tests.support import bag, export_of, raw_row
+from tests.support import bag, export_of, physical_plan, raw_row
 
 
 def publish(store, **tables):
@@ -49,6 +49,13 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
     assert store.unused_paths(keep_versions=2) == []
 
 
+def test_the_current_version_is_the_last_of_many(store):
+    for edition in range(1, 13):
+        store.draft().publish(edition=edition)
+    assert store.version_numbers() == list(range(1, 13))
+    assert store.current().settings == {"edition": 12}
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     slower = store.draft()
     publish(store, numbers=spark.range(1))
@@ -74,6 +81,16 @@ def test_patches_accumulate_and_are_folded_in_once_they_are_large(spark, store):
     assert [base == bases[0] for base in bases] == [True, True, True, True, False]
 
 
+def test_a_table_is_rewritten_rather_than_read_through_a_shuffle(cluster_like, tmp_path):
+    store = Store(cluster_like, str(tmp_path))
+    publish(store, table=cluster_like.range(5))
+    draft = store.amend()
+    draft.patch(cluster_like.range(2), table=cluster_like.range(7, 8))
+    patched = draft.publish()["table"]
+    assert sorted(row.id for row in patched.collect()) == [2, 3, 4, 7]
+    assert "Exchange" not in physical_plan(patched)
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     outside = Path(scratch.scratch_folder(spark, "outside"))
     with scratch.scratch_scope():

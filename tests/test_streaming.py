@@ -9,13 +9,14 @@ import pytest
 from salesift import schemas
 from salesift.queries.catalog import QUERIES
 from salesift.queries.inputs import table_path
-from salesift.streaming.monitoring import land_distinct_lines, landed_lines
+from salesift.streaming.monitoring import keep_daily_audit, land_distinct_lines, landed_lines
 from salesift.streaming.runtime import StreamTarget, read_feed
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     PRODUCTS,
     arrow_table,
     assert_matches_sql,
+    master_of,
     message,
     run_side_by_side,
     write_inputs,
@@ -94,3 +95,12 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
         query.stop()
     assert sorted(row.order_id for row in landed_lines(target).collect()) == ["ORD-1", "ORD-2"]
     assert spark.conf.getAll == settings
+
+
+def test_without_a_cut_off_an_order_is_in_the_future_of_its_own_message(spark, tmp_path):
+    dates = {1: "2026-08-01 00:00:30", 2: "2026-08-01 12:00:00"}
+    drop_file(tmp_path / "feed", "only", [message(n, n, order_date=dates[n]) for n in dates])
+    target = StreamTarget(spark, str(tmp_path / "output"))
+    feed = read_feed(spark, str(tmp_path / "feed"))
+    keep_daily_audit(feed, master_of(spark), target).awaitTermination()
+    assert target.store.current()["daily_audit"].where("check_no = 10").first().rows_affected == 1
