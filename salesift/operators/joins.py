@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from salesift.operators.skew import find_hot_keys
 from salesift.sizing import can_broadcast, shuffle_width
 
+_STREAM_SALTS = 16
 # The key filter of rows_matching has at most this many 64-bit words, whatever the number of keys.
+# With twenty million keys, it lets about one unwanted row in fifteen through.
 _FILTER_WORDS = 2**21
 
 
@@ -17,22 +19,22 @@ def lookup(
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt out over all tasks by
     ``spread_by``, a column with many values, and the table's row for that key goes to each of them.
-    A stream can't be sampled, so its micro-batches are joined as they are.
+    A stream can't be sampled, so all of its keys are dealt out, over fewer tasks each.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if rows.isStreaming or not (hot := find_hot_keys(rows, [key])):
+    if rows.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    elif hot := find_hot_keys(rows, [key]):
+        salts = F.when(hot.has_row, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
+    else:
         return rows.join(table, key, how)
-    salts = 4 * shuffle_width(rows.sparkSession)
-    row_salt = F.when(hot.has_row, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(hot.has_row, salts - 1).otherwise(0))
+
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     # Equal keys must hash alike on both sides, which they only do if they have the same type.
-    table = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(table.withColumn("_salt", F.explode(table_salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    same_type = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+    salted_table = same_type.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [key, "_salt"], how).drop("_salt")
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:

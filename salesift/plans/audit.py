@@ -5,13 +5,13 @@ Every check looks at all rows, copies included, and a row can fail several.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesift.functions.numbers import PLAIN_NUMBER, POSITIVE_INTEGER, percent
 from salesift.functions.records import named
+from salesift.functions.reuse import built_once
 from salesift.functions.text import is_blank, is_outside, is_untidy_email
 from salesift.functions.times import ISO_SHAPE, month_of, parse_time, time_literal
 from salesift.operators.duplicates import number_copies
@@ -27,7 +27,7 @@ TOTAL_ROWS = 1
 EXACT_DUPLICATES = 2
 
 
-@cache
+@built_once
 def audit_checks(as_of: datetime | str, without: tuple[int, ...] = ()) -> tuple[Check, ...]:
     """The fifteen checks on the rows of :func:`auditable`, less the numbers in ``without``.
 

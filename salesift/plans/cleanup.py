@@ -5,12 +5,12 @@ Every raw row ends up in exactly one of the clean lines and the rejects.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesift.functions.reuse import built_once
 from salesift.functions.times import iso_text, time_literal
 from salesift.operators.constraints import (
     ForeignKey,
@@ -52,7 +52,7 @@ class CleanTables(NamedTuple):
     changes: DataFrame
 
 
-@cache
+@built_once
 def reject_rules(as_of: datetime) -> tuple[RejectRule, ...]:
     """What makes a staged row unusable, most important first."""
     time, status = F.col("ordered_at"), F.col("clean_status")
@@ -76,7 +76,7 @@ def reject_rules(as_of: datetime) -> tuple[RejectRule, ...]:
     )
 
 
-@cache
+@built_once
 def repairs() -> tuple[Repair, ...]:
     """The corrections that are logged. Trimming a customer's name isn't one of them."""
     email_rule = F.when(F.col("email_recovered"), EMAIL_RECOVERED).otherwise("trim, lowercase")
@@ -93,7 +93,7 @@ def repairs() -> tuple[Repair, ...]:
     )
 
 
-@cache
+@built_once
 def log_entries() -> Column:
     """A staged row's entries for the change log, as an array."""
     return changed_cells(repairs())
@@ -113,7 +113,7 @@ def is_lost() -> Column:
     return F.col("reason").isNotNull() & (F.col("reason") != DUPLICATE)
 
 
-@cache
+@built_once
 def line_columns() -> tuple[Column, ...]:
     """A staged row's candidate values under the names of the clean lines."""
     return tuple(F.col(_STAGED_AS.get(name, name)).alias(name) for name in LINES.names)

@@ -7,12 +7,12 @@ same export on any cluster.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesift.functions.records import named, record
+from salesift.functions.reuse import built_once
 from salesift.functions.text import mapped
 from salesift.functions.times import dotted_text, iso_text
 from salesift.operators.numbering import number_in_blocks
@@ -44,7 +44,7 @@ class Defect:
     text: Column | str | None
 
 
-@cache
+@built_once
 def standard_defects() -> tuple[Defect, ...]:
     """The mistakes of a typical shop export, each on every n-th order, customer or line."""
 

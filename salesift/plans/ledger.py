@@ -87,32 +87,30 @@ def _total(name: str) -> Column:
     return F.sum(name).over(Window.partitionBy())
 
 
-def _order_losses(judged: DataFrame) -> DataFrame:
-    total = F.col("line_total")
-    return (
-        judged.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            *named(
-                kept_lines=F.count_if(is_kept()),
-                lost_lines=F.count_if(is_lost()),
-                unpriced_lines=F.count_if(is_lost() & total.isNull()),
-                kept_total=money_sum(F.when(is_kept(), total)),
-                lost_total=money_sum(F.when(is_lost(), total)),
-            )
-        )
-    )
+def _per_order(rows: DataFrame, **more: Column) -> DataFrame:
+    counts = named(kept_lines=F.count_if(is_kept()), lost_lines=F.count_if(is_lost()), **more)
+    return rows.dropna(subset="order_id").groupBy("order_id").agg(*counts)
 
 
 def understated_orders(judged: DataFrame) -> DataFrame:
     """The orders that lost a line, with the lines and amounts kept and lost."""
-    return _order_losses(judged).where(F.col("lost_lines") > 0)
+    total = F.col("line_total")
+    orders = _per_order(
+        judged,
+        unpriced_lines=F.count_if(is_lost() & total.isNull()),
+        kept_total=money_sum(F.when(is_kept(), total)),
+        lost_total=money_sum(F.when(is_lost(), total)),
+    )
+    return orders.where(F.col("lost_lines") > 0)
+
 
+def rejection_impact(rows: DataFrame) -> DataFrame:
+    """One row: how many orders lost some lines, all of them, or none.
 
-def rejection_impact(judged: DataFrame) -> DataFrame:
-    """One row: how many orders lost some lines, all of them, or none."""
+    ``rows`` are judged rows, or an export that is left-joined with its published rejects.
+    """
     kept, lost = F.col("kept_lines"), F.col("lost_lines")
-    return _order_losses(judged).agg(
+    return _per_order(rows).agg(
         *named(
             partial_orders=F.count_if((kept > 0) & (lost > 0)),
             lost_orders=F.count_if(kept == 0),

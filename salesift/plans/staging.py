@@ -5,12 +5,11 @@ A staged row keeps its raw texts under their own names and gains ``copy_no``, ``
 each repaired text.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesift.functions.numbers import line_total, parse_price, parse_quantity
+from salesift.functions.reuse import built_once
 from salesift.functions.text import (
     blank_to_null,
     normalize_email,
@@ -26,6 +25,7 @@ from salesift.plans.master import with_master
 from salesift.schemas import TEXT_COLUMNS
 
 
+@built_once
 def own_email() -> Column:
     """A raw row's own email, normalized; null if it has none."""
     return normalize_email(F.col("customer_email"))
@@ -76,7 +76,7 @@ def stage_some(rows: DataFrame, export: DataFrame, master: DataFrame) -> DataFra
     return _completed(lookup(numbered, emails, "order_id", spread_by="src_row"), master)
 
 
-@cache
+@built_once
 def _own_values() -> dict[str, Column]:
     """The candidates that follow from the row alone."""
     return {
