@@ -14,14 +14,13 @@ from salesift import schemas
 from salesift.jobs import incremental
 from salesift.jobs.cleanup import clean_tables
 from salesift.jobs.full_run import run_all
-from salesift.jobs.loading import ingest_csv_lines
+from salesift.jobs.loading import ingest_csv_files
 from salesift.jobs.reporting import register_reports
 from salesift.operators.constraints import ConstraintViolation
 from salesift.plans.audit import audit_report
 from salesift.plans.ledger import cleanup_summary
 from salesift.queries.catalog import QUERIES
 from salesift.session import build_session, local_session
-from salesift.sources.csv import read_file_lines
 from salesift.sources.store import NothingPublished, Store, Version
 from salesift.sources.tables import read_table
 from salesift.streaming.revising import keep_cleanup
@@ -32,7 +31,7 @@ _INPUT_SCHEMAS = {"export": schemas.EXPORT, "master": schemas.MASTER, "feed": sc
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn delivered CSV files into an export, and quarantine malformed lines."""
-    version = ingest_csv_lines(read_file_lines(spark, args.files), Store(spark, args.store))
+    version = ingest_csv_files(args.files, Store(spark, args.store))
     print(f"{version['export'].count()} records, {version['quarantine'].count()} malformed lines")
 
 
@@ -43,7 +42,8 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Audit, clean, verify and report on an export."""
-    result = run_all(*_inputs(spark, args, "export", "master"), args.output, _cut_off(args))
+    export, master = _inputs(spark, args, "export", "master")
+    result = run_all(export, master, args.output, _cut_off(args), by_month=args.by_month)
     _show(result.audit["audit"].orderBy("check_no"), args)
     for name in ("summary", "verification", "headline"):
         _show(result.reports[name].orderBy(1), args)
@@ -108,7 +108,7 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     ingest: ["--files", "--store"],
     audit: ["--export", "--master", "--as-of"],
-    run: ["--export", "--master", "--output", "--as-of"],
+    run: ["--export", "--master", "--output", "--as-of", "--by-month"],
     start: ["--export", "--master", "--store", "--as-of"],
     deliver: ["--feed", "--store"],
     replace_master: ["--master", "--store"],
@@ -143,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
             "type": datetime.fromisoformat,
             "help": "orders after this wall-clock time lie in the future (default: now)",
         },
+        "--by-month": {"action": "store_true", "help": "partition the clean lines by month"},
         "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
         "--keep": {"type": int, "default": 2, "help": "versions to keep readable (default: 2)"},
         "statement": {"help": "a Spark SQL statement"},

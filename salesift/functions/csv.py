@@ -15,9 +15,10 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def bare_line(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
-    is_marked = line.startswith(_BYTE_ORDER_MARK) | line.endswith("\r")
-    unmarked = F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
-    return F.when(is_marked, unmarked).otherwise(line)
+    mark, carriage_return = line.startswith(_BYTE_ORDER_MARK), line.endswith("\r")
+    skipped = mark.cast("int")
+    rest = line.substr(skipped + 1, F.length(line) - skipped - carriage_return.cast("int"))
+    return F.when(mark | carriage_return, rest).otherwise(line)
 
 
 def is_record(line: Column, field_count: int) -> Column:

@@ -10,6 +10,7 @@ from salesift.functions.records import named
 from salesift.operators.constraints import enforce
 from salesift.operators.reshape import side_by_side, stack
 from salesift.plans.cleanup import CleanTables, clean_violations, judge, outcomes, split_outcomes
+from salesift.plans.reports import order_month
 from salesift.plans.staging import stage
 from salesift.sources.scratch import materialize, scratch_scope
 from salesift.sources.store import Draft, Store, Version
@@ -26,10 +27,12 @@ def cut_off(version: Version) -> datetime:
 
 
 @scratch_scope()
-def run_cleanup(export: DataFrame, master: DataFrame, store: Store, as_of: datetime) -> Version:
+def run_cleanup(
+    export: DataFrame, master: DataFrame, store: Store, as_of: datetime, *, by_month: bool = False
+) -> Version:
     """Cleans a whole export and publishes the result in place of the store's previous one."""
     draft = store.draft()
-    write_clean_tables(draft, compute_outcomes(export, master, as_of), master)
+    write_clean_tables(draft, compute_outcomes(export, master, as_of), master, by_month=by_month)
     return draft.publish(as_of=as_of.isoformat())
 
 
@@ -38,10 +41,20 @@ def compute_outcomes(export: DataFrame, master: DataFrame, as_of: datetime) -> D
     return materialize(outcomes(judge(stage(export, master), as_of)), "outcomes")
 
 
-def write_clean_tables(draft: Draft, row_outcomes: DataFrame, master: DataFrame) -> None:
-    """Writes the three tables, and raises unless what was written meets their constraints."""
+def write_clean_tables(
+    draft: Draft, row_outcomes: DataFrame, master: DataFrame, *, by_month: bool = False
+) -> None:
+    """Writes the three tables, and raises unless what was written meets their constraints.
+
+    ``by_month`` partitions the lines by an added column ``month``. That costs a shuffle once, and
+    lets every reader that filters on it skip the other months.
+    """
     lines, rejects, changes = split_outcomes(row_outcomes)
-    draft.write(lines=lines, rejects=rejects.hint("rebalance"), changes=changes)
+    if by_month:
+        # Unlike repartition, this splits a month that is too large for one task.
+        lines = lines.select("*", order_month()).hint("rebalance", "month")
+    rejects = rejects.hint("rebalance")
+    draft.write(lines=lines, rejects=rejects, changes=changes, partition_by=["month"])
     enforce(clean_violations(clean_tables(draft), master))
 
 

@@ -32,7 +32,9 @@ class FullRun:
 
 
 @scratch_scope()
-def run_all(export: DataFrame, master: DataFrame, output: str, as_of: datetime) -> FullRun:
+def run_all(
+    export: DataFrame, master: DataFrame, output: str, as_of: datetime, *, by_month: bool = False
+) -> FullRun:
     """Runs every stage with one cut-off, and defines the report views in the session.
 
     Each stage publishes all or nothing, so a run that stopped anywhere is simply started again.
@@ -51,7 +53,7 @@ def run_all(export: DataFrame, master: DataFrame, output: str, as_of: datetime)
     audit = draft.publish(**settings)
 
     draft = Store(spark, f"{output}/clean").draft()
-    write_clean_tables(draft, row_outcomes, master)
+    write_clean_tables(draft, row_outcomes, master, by_month=by_month)
     clean = draft.publish(**settings)
 
     tables = clean_tables(clean)

@@ -7,7 +7,8 @@ from salesift.plans.cleanup import export_violations
 from salesift.plans.ingest import export_records, malformed_lines
 from salesift.plans.master import is_valid_update, master_violations, updated_master
 from salesift.schemas import EXPORT
-from salesift.sources.scratch import scratch_scope
+from salesift.sources.csv import read_file_lines
+from salesift.sources.scratch import materialize, scratch_scope
 from salesift.sources.store import Store, Version
 
 
@@ -26,6 +27,12 @@ def write_export(export: DataFrame, store: Store, file_format: str = "parquet")
     return draft.publish()
 
 
+@scratch_scope()
+def ingest_csv_files(path: str, store: Store) -> Version:
+    """:func:`ingest_csv_lines` for a file, a folder or a pattern."""
+    return ingest_csv_lines(materialize(read_file_lines(store.spark, path), "file-lines"), store)
+
+
 @scratch_scope()
 def ingest_csv_lines(file_lines: DataFrame, store: Store) -> Version:
     """Publishes delivered records as ``export`` and the malformed lines as ``quarantine``."""

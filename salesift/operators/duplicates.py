@@ -43,7 +43,7 @@ def number_copies(
     The rows are shuffled once, by the added column ``lane``. A hot group is cut into blocks of
     consecutive positions that are numbered in different tasks and then shifted. A caller that
     needs a window over larger groups can save its own shuffle by choosing the ``lane`` of some
-    rows; the choice must depend on ``columns`` only, and null leaves it open.
+    rows; null leaves it open. Both ``lane`` and ``hot`` must depend on ``columns`` only.
     """
     hot = find_hot_keys(rows, columns) if hot is None else hot
     blocked = _cut_into_blocks(rows, position, hot)
@@ -86,17 +86,17 @@ def _cut_into_blocks(rows: DataFrame, position: str, hot: HotKeys) -> DataFrame:
 
 
 def _block_shifts(hot_rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
-    """What a block, identified by its first position, needs to know about its whole group."""
+    """What a block, identified by its first position, needs to know about the rest of its group."""
     group = Window.partitionBy(*columns)
-    blocks = hot_rows.groupBy(*columns, "_block").agg(
-        *named(first_copy=F.min(position), _size=F.count("*"))
+    facts = {
+        "_earlier": F.sum("_size").over(group.orderBy("_block")) - F.col("_size"),
+        "_group_first": F.min("first_copy").over(group),
+        "_group_size": F.sum("_size").over(group),
+    }
+    shifts = (
+        hot_rows.groupBy(*columns, "_block")
+        .agg(*named(first_copy=F.min(position), _size=F.count("*")))
+        .withColumns(facts)
+        .where(F.col("_group_size") > F.col("_size"))
     )
-    shifts = blocks.select(
-        "first_copy",
-        *named(
-            _earlier=F.sum("_size").over(group.orderBy("_block")) - F.col("_size"),
-            _group_first=F.min("first_copy").over(group),
-            _group_size=F.sum("_size").over(group),
-        ),
-    )
-    return materialize(shifts, "block-shifts")
+    return materialize(shifts.select("first_copy", *facts), "block-shifts")

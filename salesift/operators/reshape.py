@@ -1,11 +1,13 @@
-"""Putting small results together."""
+"""Putting tables and columns together."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesift.functions.records import record
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables. A column that a table lacks is null in its rows."""
@@ -17,3 +19,12 @@ def side_by_side(*figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     stacked = stack(figures)
     values = [F.max(name).alias(name) for name in stacked.columns if name not in by]
     return stacked.groupBy(*by).agg(*values)
+
+
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``withColumns`` for expressions that must be computed only once per row.
+
+    Spark copies a column's expression into every place where a later filter uses it, unless the
+    column comes from a generator.
+    """
+    return rows.select("*", F.inline(F.array(record(**columns))))

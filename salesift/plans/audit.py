@@ -14,12 +14,11 @@ from salesift.functions.records import named
 from salesift.functions.reuse import built_once
 from salesift.functions.text import is_blank, is_outside, is_untidy_email
 from salesift.functions.times import ISO_SHAPE, month_of, parse_time, time_literal
-from salesift.operators.duplicates import number_copies
 from salesift.operators.reshape import side_by_side
 from salesift.operators.rules import Check, checks_hit, count_flags, flags
 from salesift.plans.cleanup import as_texts, is_kept, line_columns
 from salesift.plans.master import is_unknown_sku, with_master
-from salesift.schemas import TEXT_COLUMNS
+from salesift.plans.staging import mark_copies
 from salesift.sources.scratch import materialize
 from salesift.vocabulary import COUNTRIES, STATUSES
 
@@ -62,7 +61,7 @@ def auditable(export: DataFrame, master: DataFrame, *, copies: bool = True) -> D
 
     Only finding ``copies`` takes a shuffle.
     """
-    rows = number_copies(export, TEXT_COLUMNS, "src_row") if copies else export
+    rows = mark_copies(export) if copies else export
     return with_master(rows, master).withColumn("ordered_at", parse_time(F.col("order_date")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesift.functions.csv import bare_line, is_record, split_record, unquote
 from salesift.functions.records import named
 from salesift.operators.numbering import number_in_blocks, running_total
+from salesift.operators.reshape import with_costly_columns
 from salesift.schemas import FILE_LINES, TEXT_COLUMNS
 
 HEADER = ",".join(TEXT_COLUMNS)
@@ -26,7 +27,8 @@ def _classified(file_lines: DataFrame) -> DataFrame:
         .when(is_record(line, len(TEXT_COLUMNS)), "record")
         .otherwise("malformed")
     )
-    return file_lines.withColumn("line", bare_line(F.col("line_text"))).withColumn("kind", kind)
+    bare = with_costly_columns(file_lines, line=bare_line(F.col("line_text")))
+    return bare.withColumn("kind", kind)
 
 
 def export_records(file_lines: DataFrame) -> DataFrame:

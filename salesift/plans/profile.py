@@ -11,9 +11,8 @@ from salesift.functions.records import named
 from salesift.functions.text import normalize_status, shape_of, standardize_country
 from salesift.functions.times import parse_time, time_format, time_literal
 from salesift.operators.consensus import agreed
-from salesift.operators.duplicates import number_copies
 from salesift.operators.reshape import stack
-from salesift.plans.staging import own_email
+from salesift.plans.staging import mark_copies, own_email
 from salesift.schemas import TEXT_COLUMNS
 from salesift.sources.scratch import materialize
 from salesift.vocabulary import STATUSES
@@ -102,7 +101,7 @@ def read_amounts(export: DataFrame) -> DataFrame:
 def exact_copies(export: DataFrame) -> DataFrame:
     """Every row that occurs more than once, traced to the first copy, which survives."""
     return (
-        number_copies(export, TEXT_COLUMNS, "src_row")
+        mark_copies(export)
         .where(F.col("copies") > 1)
         .select("src_row", "copy_no", F.col("first_copy").alias("first_src_row"), "copies")
     )

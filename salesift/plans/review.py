@@ -14,7 +14,7 @@ from salesift.operators.medians import lower_medians
 from salesift.operators.rules import all_reasons, first_reason
 from salesift.operators.skew import with_group_values
 from salesift.plans.cleanup import IN_FUTURE, clean_lines, is_kept, is_lost, judge, reject_rules
-from salesift.plans.staging import own_email, stage_some
+from salesift.plans.staging import own_email, stage_alone, stage_some
 from salesift.schemas import TEXT_COLUMNS
 from salesift.sources.scratch import materialize
 
@@ -22,11 +22,17 @@ from salesift.sources.scratch import materialize
 _PRICE_BAND = 100
 
 
-def reject_review_list(judged: DataFrame, as_of: datetime) -> DataFrame:
-    """Each faulty row's raw texts with all of its faults, so that it can be fixed in one go."""
+def reject_review_list(export: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
+    """Each faulty row's raw texts with all of its faults, so that it can be fixed in one go.
+
+    Other rows can excuse a row but never fault it, so only the rows that fail alone are shuffled.
+    """
+    failing_alone = judge(stage_alone(export, master), as_of).where(~is_kept())
+    suspects = materialize(failing_alone.select(*export.columns), "suspects", sparse=True)
     faults = F.col("faults")
     return (
-        judged.where(is_lost())
+        judge(stage_some(suspects, export, master), as_of)
+        .where(is_lost())
         .withColumn("faults", all_reasons(reject_rules(as_of)))
         .select(
             "src_row",

@@ -20,10 +20,15 @@ from salesift.functions.times import parse_time
 from salesift.operators.consensus import agreed, group_consensus
 from salesift.operators.duplicates import LANE, number_copies
 from salesift.operators.joins import lookup, rows_matching
-from salesift.operators.skew import find_hot_key_sets
+from salesift.operators.reshape import with_costly_columns
+from salesift.operators.skew import HotKeys, find_hot_key_sets
 from salesift.plans.master import with_master
 from salesift.schemas import TEXT_COLUMNS
 
+# Copies agree on these as on all columns, and other rows rarely do. Looking for hot groups of
+# copies here saves reading the whole export a second time.
+_TELLING_COLUMNS = ("order_id", "order_date", "sku")
+
 
 @built_once
 def own_email() -> Column:
@@ -36,25 +41,27 @@ def order_emails(export: DataFrame) -> DataFrame:
     return group_consensus(export, "order_id", own_email(), "order_email")
 
 
+def mark_copies(export: DataFrame) -> DataFrame:
+    """Adds ``copy_no``, ``first_copy`` and ``copies`` among rows equal in all twelve texts."""
+    return _shuffled_by_order(export)[0].drop(LANE)
+
+
 def stage(export: DataFrame, master: DataFrame) -> DataFrame:
     """Stages a whole export with a single shuffle.
 
     Two things depend on other rows: whether a row is a copy, and its order's email. Copies share
-    their order, so shuffling by order answers both. A crowded order is instead spread over all
-    tasks by the rows' texts, and its email comes from an aggregate of its own.
+    their order, so shuffling by order answers both. A hot order is instead spread over all tasks
+    by the rows' texts, and its email comes from an aggregate of its own.
     """
-    hot_orders, hot_copies = find_hot_key_sets(export, ["order_id"], TEXT_COLUMNS)
-    order_is_whole = F.col("order_id").isNotNull() & ~hot_orders.has_row
-    lane = F.when(order_is_whole, F.xxhash64("order_id"))
-    rows = number_copies(export, TEXT_COLUMNS, "src_row", hot=hot_copies, lane=lane)
+    rows, hot_orders = _shuffled_by_order(export)
     # Ahead of the second window, so that later filters can't inline the parsing and repeat it.
     rows = rows.withColumns(_own_values())
 
     # Letting only first copies vote changes no result, but it keeps Spark from swapping the two
     # windows, which would cost a second sort.
     vote = F.when(F.col("copy_no") == 1, F.col("own_email"))
-    order_email = F.when(order_is_whole, agreed(vote, Window.partitionBy(LANE, "order_id")))
-    rows = rows.withColumn("order_email", order_email)
+    order_email = agreed(vote, Window.partitionBy(LANE, "order_id"))
+    rows = rows.withColumn("order_email", F.when(_order_is_whole(hot_orders), order_email))
     if hot_orders:
         hot_emails = order_emails(export.where(hot_orders.has_row)).toDF("order_id", "hot_email")
         rows = (
@@ -72,10 +79,27 @@ def stage_some(rows: DataFrame, export: DataFrame, master: DataFrame) -> DataFra
     """
     in_need = rows.where(own_email().isNull()).select("order_id")
     emails = order_emails(rows_matching(export, in_need, spread_by="src_row"))
-    numbered = number_copies(rows, TEXT_COLUMNS, "src_row").withColumns(_own_values())
+    numbered = with_costly_columns(mark_copies(rows), **_own_values())
     return _completed(lookup(numbered, emails, "order_id", spread_by="src_row"), master)
 
 
+def stage_alone(export: DataFrame, master: DataFrame) -> DataFrame:
+    """Stages each row as if there were no others, which takes no shuffle."""
+    no_context = {"copy_no": F.lit(1), "order_email": F.lit(None).cast("string")}
+    return _completed(with_costly_columns(export, **_own_values()).withColumns(no_context), master)
+
+
+def _shuffled_by_order(export: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The export with its copies numbered, and the orders that didn't stay in one lane."""
+    hot_orders, hot_copies = find_hot_key_sets(export, ["order_id"], _TELLING_COLUMNS)
+    lane = F.when(_order_is_whole(hot_orders), F.xxhash64("order_id"))
+    return number_copies(export, TEXT_COLUMNS, "src_row", hot=hot_copies, lane=lane), hot_orders
+
+
+def _order_is_whole(hot_orders: HotKeys) -> Column:
+    return F.col("order_id").isNotNull() & ~hot_orders.has_row
+
+
 @built_once
 def _own_values() -> dict[str, Column]:
     """The candidates that follow from the row alone."""

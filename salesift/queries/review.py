@@ -14,7 +14,7 @@ _NEXT_CUT_OFF = datetime(2027, 1, 1)
 def reject_review_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores each faulty row with its raw texts and all of its faults."""
     draft = output_store(spark, output).draft()
-    draft.write(review_list=review.reject_review_list(judged_export(spark, data_dir), CUT_OFF))
+    draft.write(review_list=review.reject_review_list(*export_and_master(spark, data_dir), CUT_OFF))
     return draft.publish()["review_list"]
 
 

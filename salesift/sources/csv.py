@@ -1,6 +1,6 @@
 """CSV files: a lossless format for our own exports, and the raw lines of delivered files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -19,14 +19,14 @@ _IMPOSSIBLE_VALUE = "%null"
 _BYTE_ORDER_MARK_SIZE = 3
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Writes a new folder of CSV files. Null is an empty field and empty text is ``""``."""
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of CSV files in which null is an empty field and empty text is ``""``."""
     encoded = rows.withColumns({name: _encode(F.col(name)) for name in _texts(rows.schema)})
-    encoded.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
+    return encoded.write.format("csv").options(**_DIALECT, nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads what :func:`write_csv` wrote, and fails on a wrong header or a damaged record."""
+    """Reads what :func:`csv_writer` wrote, and fails on a wrong header or a damaged record."""
     rows = (
         spark.read.schema(schema)
         .options(**_DIALECT, nullValue=_IMPOSSIBLE_VALUE, mode="FAILFAST", enforceSchema=False)

@@ -9,7 +9,7 @@ Nothing is overwritten or deleted. A store has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -40,6 +40,7 @@ class TableFiles:
 
     schema: dict
     file_format: str
+    partition_by: list[str]
     base: str
     key: str | None = None
     hidden: str | None = None
@@ -138,9 +139,17 @@ class Version:
 class Draft(Version):
     """A version that its writer can read and check, and nobody else sees until it is published."""
 
-    def write(self, *, file_format: str = "parquet", **tables: DataFrame) -> None:
-        """Adds or replaces whole tables."""
-        self._update(tables, partial(self._write_whole, file_format=file_format))
+    def write(
+        self, *, file_format: str = "parquet", partition_by: Sequence[str] = (), **tables: DataFrame
+    ) -> None:
+        """Adds or replaces whole tables, each partitioned by those of the columns that it has."""
+
+        def write_one(name: str, rows: DataFrame) -> TableFiles:
+            partitions = [column for column in partition_by if column in rows.columns]
+            folder = self._save(name, rows, file_format, partitions)
+            return TableFiles(rows.schema.jsonValue(), file_format, partitions, folder)
+
+        self._update(tables, write_one)
 
     def patch(self, keys: DataFrame, **tables: DataFrame) -> None:
         """In each table, drops the rows with these keys and adds the given rows.
@@ -172,9 +181,6 @@ class Draft(Version):
             }
         self.files.update({name: written.result() for name, written in writes.items()})
 
-    def _write_whole(self, name: str, rows: DataFrame, file_format: str) -> TableFiles:
-        return TableFiles(rows.schema.jsonValue(), file_format, self._save(name, rows, file_format))
-
     def _write_patch(self, name: str, rows: DataFrame, keys: DataFrame) -> TableFiles:
         old, (key,) = self.files[name], keys.columns
         if old.key not in (None, key):
@@ -191,7 +197,8 @@ class Draft(Version):
                 patch = merged_into(self._read(old, old.patch)) if old.patch else rows
                 folder = self._save(f"{name}-patch", patch.select(*columns), old.file_format)
                 return replace(new, patch=folder)
-        return self._write_whole(name, merged_into(self[name]), old.file_format)
+        folder = self._save(name, merged_into(self[name]), old.file_format, old.partition_by)
+        return replace(old, base=folder, key=None, hidden=None, patch=None)
 
     def _has_outgrown_base(self, files: TableFiles) -> bool:
         if files.patch is None:
@@ -199,7 +206,13 @@ class Draft(Version):
         patch, base = (self.store.data / folder for folder in (files.patch, files.base))
         return patch.size() > MAX_PATCH_SHARE * base.size()
 
-    def _save(self, label: str, rows: DataFrame, file_format: str = "parquet") -> str:
+    def _save(
+        self,
+        label: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> str:
         folder = unique_name(label)
-        write_table(rows, (self.store.data / folder).uri, file_format)
+        write_table(rows, (self.store.data / folder).uri, file_format, partition_by)
         return folder

@@ -1,9 +1,11 @@
 """Reading and writing single tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesift.sources.csv import read_csv, write_csv
+from salesift.sources.csv import csv_writer, read_csv
 
 
 def read_table(
@@ -15,9 +17,9 @@ def read_table(
     return spark.read.schema(schema).format(file_format).load(path)
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
     """Writes a new folder and fails if it exists. Tables are replaced through a store."""
-    if file_format == "csv":
-        write_csv(rows, path)
-    else:
-        rows.write.format(file_format).save(path)
+    writer = csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
+    writer.save(path, partitionBy=list(partition_by) or None)

@@ -33,7 +33,7 @@ def test_from_csv_files_to_reports_and_on_to_a_correction(command, tmp_path):
     revenue = "SELECT revenue FROM country_sales"
 
     assert "2records,1malformed" in command("ingest --files @/branch* --store @/raw")
-    assert command(f"run {inputs} --output @/out").count("PASS") == 11
+    assert command(f"run {inputs} --output @/out --by-month").count("PASS") == 11
     assert "|20.00|" in command("sql --store @/out/clean", revenue)
 
     assert "|rejectedrows|1|" in command(f"start {inputs} --store @/live")

@@ -1,5 +1,6 @@
 """What the batch jobs store, and when they refuse to."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,7 +13,17 @@ from salesift.operators.constraints import ConstraintViolation
 from salesift.plans.ingest import HEADER
 from salesift.sources.store import Store
 from tests.awkward_tables import one_fault_each, product_updates
-from tests.support import AS_OF, PRODUCTS, bag, export_of, frame, master_of, raw_row
+from tests.support import (
+    AS_OF,
+    PRODUCTS,
+    bag,
+    export_of,
+    frame,
+    line,
+    master_of,
+    physical_plan,
+    raw_row,
+)
 
 
 def test_raw_tables_equal_their_inputs(spark, store):
@@ -54,6 +65,15 @@ def test_a_cleanup_that_breaks_a_key_leaves_the_last_one_in_place(spark, store):
     assert (store.current()["lines"].count(), cleanup.cut_off(store.current())) == (1, AS_OF)
 
 
+def test_lines_that_are_stored_by_month_are_read_by_month(spark, store):
+    export = export_of(spark, [raw_row(1), raw_row(2, order_date="09.04.2025 08:00")])
+    lines = cleanup.run_cleanup(export, master_of(spark), store, AS_OF, by_month=True)["lines"]
+    march = lines.where("month = DATE '2025-03-01'")
+    assert re.search(r"PartitionFilters: \[.*month#\d+ = 2025-03-01", physical_plan(march))
+    assert [row.asDict() for row in march.drop("month").collect()] == [line(1)]
+    assert lines.count() == 2
+
+
 def test_faulty_values_are_caught_before_publishing(spark, store):
     master = master_of(spark)
     outcomes = cleanup.compute_outcomes(export_of(spark, [raw_row(1)]), master, AS_OF)
