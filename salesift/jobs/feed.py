@@ -1,13 +1,22 @@
 """Keeping a stored ``export`` up to date with the feed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesift.plans.feed import SUPERSEDED, row_changes, versioned
+from salesift.plans.feed import row_changes, versioned
 from salesift.sources.scratch import materialize, scratch_scope
 from salesift.sources.store import Draft, Store, Version
 
 
+class RowChanges(NamedTuple):
+    """The row versions that a merge took out of an export, and those that it put in."""
+
+    removed: DataFrame
+    added: DataFrame
+
+
 def start_export(export: DataFrame, store: Store) -> Version:
     """Publishes a copy of the export that messages can be merged into."""
     draft = store.draft()
@@ -22,12 +31,12 @@ def upsert_messages(messages: DataFrame, store: Store) -> Version:
     return store.current() if merge_messages(draft, messages) is None else draft.publish()
 
 
-def merge_messages(draft: Draft, messages: DataFrame) -> DataFrame | None:
-    """Patches the draft's export and returns the ``row_changes``, or None if there are none."""
-    changes = materialize(row_changes(draft["export"], messages), "row-changes")
-    if changes.isEmpty():
+def merge_messages(draft: Draft, messages: DataFrame) -> RowChanges | None:
+    """Patches the draft's export and returns what changed, or None if nothing did."""
+    rows = materialize(row_changes(draft["export"], messages), "row-changes")
+    if rows.isEmpty():
         return None
-    is_old = F.col("change") == SUPERSEDED
-    old, new = changes.where(is_old), changes.where(~is_old)
-    draft.patch(old.select("src_row"), export=new.drop("change"))
+    is_stored = F.col("is_stored")
+    changes = RowChanges(*(rows.where(side).drop("is_stored") for side in (is_stored, ~is_stored)))
+    draft.patch(changes.removed.select("src_row"), export=changes.added)
     return changes

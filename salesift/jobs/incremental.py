@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from salesift.functions.times import month_of, parse_time, time_literal
 from salesift.jobs.cleanup import compute_outcomes, cut_off, write_clean_tables
-from salesift.jobs.feed import merge_messages
+from salesift.jobs.feed import RowChanges, merge_messages
 from salesift.operators.constraints import enforce
 from salesift.operators.joins import rows_matching
+from salesift.operators.reshape import stack
 from salesift.plans import reports
 from salesift.plans.cleanup import (
     clean_violations,
@@ -23,7 +24,7 @@ from salesift.plans.cleanup import (
     outcomes,
     split_outcomes,
 )
-from salesift.plans.feed import INSERTED, versioned
+from salesift.plans.feed import versioned
 from salesift.plans.master import master_violations, redescribed_skus
 from salesift.plans.staging import own_email, stage_some
 from salesift.schemas import TEXT_COLUMNS
@@ -53,17 +54,15 @@ def apply_delivery(messages: DataFrame, store: Store, as_of: datetime | None = N
     ``as_of`` moves the cut-off in the same step; without it, the stored one applies.
     """
     draft = store.amend()
-    as_of = as_of or cut_off(draft)
+    export, as_of = draft["export"], as_of or cut_off(draft)
     changes = merge_messages(draft, messages)
     if changes is None:
         return move_cut_off(as_of, store)
 
-    export = draft["export"]
-    affected = _within_reach(export, changes)
+    reached = _within_reach(export, stack(changes))
     if as_of != cut_off(draft):
-        crosses = _is_dated_between(cut_off(draft), as_of)
-        affected = affected.where(~crosses).unionByName(export.where(crosses))
-    return _revise(draft, affected, as_of, changes)
+        reached = reached.unionByName(_dated_between(export, cut_off(draft), as_of))
+    return _revise(draft, reached.join(changes.removed, "src_row", "left_anti"), as_of, changes)
 
 
 @scratch_scope()
@@ -83,11 +82,11 @@ def move_cut_off(as_of: datetime, store: Store) -> Version:
     draft = store.amend()
     if as_of == cut_off(draft):
         return store.current()
-    return _revise(draft, draft["export"].where(_is_dated_between(cut_off(draft), as_of)), as_of)
+    return _revise(draft, _dated_between(draft["export"], cut_off(draft), as_of), as_of)
 
 
-def _within_reach(export: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of the merged export whose outcome the changed rows can have altered.
+def _within_reach(export: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of the export whose outcome the ``changed`` row versions can alter.
 
     A changed row's old and new text can each be the first of several copies, and the row can
     supply or contradict the email that others of its order borrow. So it signals its text and its
@@ -97,13 +96,12 @@ def _within_reach(export: DataFrame, changes: DataFrame) -> DataFrame:
     order, text = F.xxhash64("order_id"), F.xxhash64(*TEXT_COLUMNS)
     borrows = own_email().isNull() & F.col("order_id").isNotNull()
     listeners = export.withColumn("signal", F.when(borrows, order).otherwise(text))
-    signals = changes.select(order.alias("signal")).union(changes.select(text))
+    signals = changed.select(order.alias("signal")).union(changed.select(text))
     return rows_matching(listeners, signals, spread_by="src_row").drop("signal")
 
 
-def _is_dated_between(*limits: datetime) -> Column:
-    earlier, later = map(time_literal, sorted(limits))
-    return F.coalesce(_order_time().between(earlier, later), F.lit(False))
+def _dated_between(export: DataFrame, *limits: datetime) -> DataFrame:
+    return export.where(_order_time().between(*map(time_literal, sorted(limits))))
 
 
 def _order_time() -> Column:
@@ -111,21 +109,24 @@ def _order_time() -> Column:
 
 
 def _revise(
-    draft: Draft, affected: DataFrame, as_of: datetime, changes: DataFrame | None = None
+    draft: Draft, affected: DataFrame, as_of: datetime, changes: RowChanges | None = None
 ) -> Version:
-    """Judges the ``affected`` rows of the draft's export again and publishes the draft."""
-    affected = materialize(affected, "affected", sparse=True)
-    replaced, dates = affected.select("src_row"), affected.select("order_date")
+    """Judges the changed rows and the unchanged, ``affected`` ones, and publishes the draft.
+
+    Of several unchanged copies only the first is judged; the others stay duplicates regardless.
+    """
+    first_copies = affected.groupBy(*TEXT_COLUMNS).agg(F.min("src_row").alias("src_row"))
+    before = after = materialize(first_copies, "affected")
     if changes is not None:
-        replaced = replaced.join(changes.where(F.col("change") == INSERTED), "src_row", "left_anti")
-        dates = dates.union(changes.select("order_date"))
+        before, after = stack([before, changes.removed]), stack([after, changes.added])
 
-    judged = judge(stage_some(affected, draft["export"], draft["master"]), as_of)
+    judged = judge(stage_some(after, draft["export"], draft["master"]), as_of)
     revised = split_outcomes(materialize(outcomes(judged), "outcomes"))
     enforce(clean_violations(revised, draft["master"]))
-    draft.patch(replaced, **revised._asdict())
+    draft.patch(before.select("src_row"), **revised._asdict())
     if "monthly_kpis" in draft:
-        _refresh_months(draft, dates.select(month_of(_order_time()).alias("month")))
+        dated = stack([before, after])
+        _refresh_months(draft, dated.select(month_of(_order_time()).alias("month")))
     return draft.publish(as_of=as_of.isoformat())
 
 

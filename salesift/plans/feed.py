@@ -11,7 +11,6 @@ from salesift.operators.duplicates import one_row_per_key
 from salesift.operators.joins import rows_matching
 from salesift.schemas import FEED
 
-INSERTED, UPDATED, SUPERSEDED = "inserted", "updated", "superseded"
 _VERSION = ("exported_at", "message_id")
 
 
@@ -26,25 +25,20 @@ def latest_versions(messages: DataFrame) -> DataFrame:
 
 
 def row_changes(export: DataFrame, messages: DataFrame) -> DataFrame:
-    """What the messages do to a versioned export, as rows with a ``change`` column.
+    """The messages that are news to a versioned export, and the rows that they supersede.
 
-    A new row is ``inserted``. A replaced one appears twice, ``updated`` and ``superseded``.
-    Messages that are no newer than the stored row have no effect and don't appear.
+    ``is_stored`` tells the two apart. A message that is no newer than the stored row is left out.
     """
-    is_stored = F.col("is_stored")
     stored = rows_matching(export, messages.select("src_row"), spread_by="order_id")
     rivals = stored.withColumn("is_stored", F.lit(True)).unionByName(
         latest_versions(messages).withColumn("is_stored", F.lit(False))
     )
-    pair = Window.partitionBy("src_row")
-    stored_wins = F.max_by(is_stored, F.struct(*_VERSION, is_stored)).over(pair)
-    change = (
-        F.when(stored_wins, None)
-        .when(is_stored, SUPERSEDED)
-        .when(F.max(is_stored).over(pair), UPDATED)
-        .otherwise(INSERTED)
+    stored_wins = F.max_by("is_stored", F.struct(*_VERSION, "is_stored"))
+    return (
+        rivals.withColumn("stored_wins", stored_wins.over(Window.partitionBy("src_row")))
+        .where(~F.col("stored_wins"))
+        .drop("stored_wins")
     )
-    return rivals.withColumn("change", change).dropna(subset="change").drop("is_stored")
 
 
 def in_deliveries(messages: DataFrame, count: int) -> list[DataFrame]:

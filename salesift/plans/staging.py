@@ -75,7 +75,8 @@ def stage(export: DataFrame, master: DataFrame) -> DataFrame:
 def stage_some(rows: DataFrame, export: DataFrame, master: DataFrame) -> DataFrame:
     """What :func:`stage` gives for some ``rows`` of an export, without shuffling the others.
 
-    ``rows`` must contain all copies of each of its rows, and should be cheap to scan.
+    ``rows`` must contain the first copy of each of its rows, and should be cheap to scan.
+    ``copy_no`` counts only the copies that are given.
     """
     in_need = rows.where(own_email().isNull()).select("order_id")
     emails = order_emails(rows_matching(export, in_need, spread_by="src_row"))

@@ -17,6 +17,7 @@ from salesift.functions.times import parse_time
 from salesift.jobs.feed import merge_messages
 from salesift.jobs.incremental import apply_delivery, start_cleanup
 from salesift.operators.joins import rows_matching
+from salesift.operators.reshape import stack
 from salesift.plans.feed import latest_versions
 from salesift.plans.staging import own_email
 from salesift.plans.verification import inconsistent_orders
@@ -64,7 +65,7 @@ def keep_order_conflicts(feed: DataFrame, target: StreamTarget) -> StreamingQuer
             draft = store.amend()
             if (changes := merge_messages(draft, messages)) is None:
                 return
-            orders = changes.select("order_id").dropna().distinct()
+            orders = stack(changes).select("order_id").dropna().distinct()
             rows = rows_matching(draft["export"], orders, spread_by="src_row")
             draft.patch(orders, conflicts=_conflicts(rows))
         draft.publish()

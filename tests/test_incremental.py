@@ -61,6 +61,15 @@ def test_a_delivery_revises_rows_that_it_does_not_contain(spark, store):
     assert after.files["lines"].base == before.files["lines"].base
 
 
+def test_one_more_copy_does_not_revise_all_the_others(spark, store):
+    start(spark, store, [raw_row(number, order_id="copied") for number in range(10, 500)])
+    after = deliver(spark, store, message(1, 5, order_id="copied"))
+    assert after["lines"].select("src_row").collect() == [(5,)]
+    assert after["rejects"].count() == 490
+    patch = spark.read.parquet((store.data / after.files["rejects"].patch).uri)
+    assert patch.collect() == [(10, DUPLICATE)]
+
+
 def test_any_sequence_of_revisions_equals_a_rebuild(spark, store, tmp_path):
     tables = awkward_tables()
     rows, messages = tables["sales_export"], tables["export_feed"]
