@@ -110,7 +110,7 @@ _COMMANDS = {
     audit: ["--export", "--master", "--as-of"],
     run: ["--export", "--master", "--output", "--as-of", "--by-month"],
     start: ["--export", "--master", "--store", "--as-of"],
-    deliver: ["--feed", "--store"],
+    deliver: ["--feed", "--store", "--as-of"],
     replace_master: ["--master", "--store"],
     move_cut_off: ["--store", "--as-of"],
     stream: ["--feed", "--master", "--store", "--as-of", "--every"],

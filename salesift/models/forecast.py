@@ -101,6 +101,7 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     shop_index = F.lit(1.0)
     for _ in range(_FITTING_PASSES):
         by_month = _with_trend(series, shop_index).groupBy(calendar_month)
+        # Twelve rows at most.
         known = dict(by_month.agg(F.try_divide(actual, fitted).alias("index")).dropna().collect())
         twelve = F.lit([known.get(month, 1.0) for month in range(1, 13)])
         shop_index = F.element_at(twelve, calendar_month)

@@ -35,6 +35,7 @@ def audit_checks(as_of: datetime | str, without: tuple[int, ...] = ()) -> tuple[
     cut_off = F.col(as_of) if isinstance(as_of, str) else time_literal(as_of)
     email, date = F.col("customer_email"), F.col("order_date")
     price, quantity = F.col("unit_price"), F.col("quantity")
+    # The checks' published names, in the order of their numbers, and the rows that each hits.
     hits = {
         "total rows in export": F.lit(True),
         "exact duplicate rows (extra copies)": F.col("copy_no") > 1,

@@ -21,6 +21,7 @@ from salesift.sizing import shuffle_width
 from salesift.sources.scratch import materialize
 from salesift.vocabulary import CANCELLED, COUNTRY_CODES
 
+# Every so many lines, one is exported twice.
 REPEAT_EVERY = 83
 RESTORABLE_COLUMNS = (
     "ordered_at",

@@ -159,6 +159,7 @@ def headline(lines: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
             for name in reconciled.values()
         ],
     )
+    # The metrics' published names, in the order of their positions.
     values = {
         "revenue (excl. cancelled)": F.col("revenue"),
         "orders": F.col("orders"),

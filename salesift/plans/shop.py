@@ -20,6 +20,7 @@ from salesift.operators.reshape import stack
 from salesift.schemas import LINE_TOTAL
 from salesift.vocabulary import STATUSES
 
+# An order id is this prefix and the order's number, padded with zeros to at least this width.
 _ORDER_ID_PREFIX, _ORDER_ID_DIGITS = "ORD-", 6
 # Neighbouring customers get places this far apart in the list.
 _PLACE_STRIDE = 7

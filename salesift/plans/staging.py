@@ -63,6 +63,7 @@ def stage(export: DataFrame, master: DataFrame) -> DataFrame:
     order_email = agreed(vote, Window.partitionBy(LANE, "order_id"))
     rows = rows.withColumn("order_email", F.when(_order_is_whole(hot_orders), order_email))
     if hot_orders:
+        # One row per hot order, and there are fewer of those than two per shuffle partition.
         hot_emails = order_emails(export.where(hot_orders.has_row)).toDF("order_id", "hot_email")
         rows = (
             rows.join(F.broadcast(hot_emails), "order_id", "left")

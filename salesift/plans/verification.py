@@ -45,6 +45,7 @@ def verification_report(
         _rollup_figures(tables.lines),
         _recomputed_totals(tables.lines, export).agg(F.sum("gap").alias("revenue_gap")),
     )
+    # The checks' published names, in the order of their numbers, and the figure behind each.
     checks = {
         "row count: raw = clean + rejected": "unbalanced_rows",
         "no row is both clean and rejected": "clean_and_rejected",
@@ -142,6 +143,7 @@ def unexplained_cells(export: DataFrame, lines: DataFrame, changes: DataFrame) -
     raw = export.select("src_row", F.array(*logged).alias("raw"))
     stored = lines.select("src_row", F.array(*map(as_texts().get, logged)).alias("stored"))
     entry = F.struct("old_value", "new_value")
+    # A cell's entries are reduced first, so each map holds one item per logged column at most.
     log = (
         changes.where(F.col("column_name").isin(logged))
         .groupBy("src_row", "column_name")

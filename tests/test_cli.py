@@ -6,7 +6,8 @@ import pytest
 from salesift import schemas
 from salesift.cli import main
 from salesift.plans.ingest import HEADER
-from tests.support import arrow_table, message, raw_row
+from salesift.queries.catalog import QUERIES
+from tests.support import PRODUCTS, arrow_table, message, raw_row
 
 
 @pytest.fixture
@@ -33,12 +34,25 @@ def test_from_csv_files_to_reports_and_on_to_a_correction(command, tmp_path):
     revenue = "SELECT revenue FROM country_sales"
 
     assert "2records,1malformed" in command("ingest --files @/branch* --store @/raw")
+    assert "notpositive|1|50.00|" in command(f"audit {inputs}")
     assert command(f"run {inputs} --output @/out --by-month").count("PASS") == 11
     assert "|20.00|" in command("sql --store @/out/clean", revenue)
 
     assert "|rejectedrows|1|" in command(f"start {inputs} --store @/live")
     assert "|rejectedrows|0|" in command("stream --feed @/feed --master @/m.csv --store @/live")
     assert "|50.00|" in command("sql --store @/live", revenue)
+    assert "|cleanrows|1|" in command("deliver --feed @/feed --store @/live --as-of 2025-03-05")
+
+    pq.write_table(arrow_table(PRODUCTS[1:], schemas.MASTER), tmp_path / "without_kettle")
+    assert "|cleanrows|0|" in command("replace-master --master @/without_kettle --store @/live")
+    assert "/live/data/master-" in command("unused --store @/live --keep 1")
+
+
+def test_queries_are_listed_and_run_by_name(command, capsys, input_folders):
+    with pytest.raises(SystemExit):
+        main(["--list"])
+    assert [entry.split()[0] for entry in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert "|country|pl|Poland|" in command("query value_mappings --data", input_folders["awkward"])
 
 
 def test_a_missing_store_is_reported_without_a_traceback(command):
