@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesift.functions.records import named, record
 from salesift.operators.skew import find_hot_keys, with_group_values
-from salesift.sources.scratch import materialize
+from salesift.sources.scratch import iterate, materialize
 
 
 def connected_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -21,9 +21,7 @@ def connected_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     members = materialize(memberships.select(node, link).distinct(), "memberships")
     linked = with_group_values(members.dropna(), [link], parent=F.min(node))
     edges = linked.select(F.col(node).alias("child"), "parent").where("child != parent").distinct()
-    edges = materialize(edges, "edges")
-    while not _are_stars(edges):
-        edges = materialize(_contract(edges), "edges")
+    edges = iterate(edges, _contract, _are_stars, "edges")
     stars = with_group_values(edges, ["parent"], size=F.count("*"))
     placed = stars.select(
         F.explode(F.array("child", "parent")).alias(node),

@@ -40,18 +40,23 @@ def lookup(
 def rows_matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
     """The rows whose key is in ``keys``, a table of one column. Meant for picking few of many.
 
-    If the keys are too many to broadcast, a Bloom filter of fixed size goes ahead of the exact
-    join, so that most of the unwanted rows are never shuffled.
+    If the keys are too many to broadcast, :func:`likely_matches` goes ahead of the exact join, so
+    that most of the unwanted rows are never shuffled.
     """
     (key,) = keys.columns
-    if not can_broadcast(keys):
-        word, bits = _filter_position(key)
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        rows = rows.join(F.broadcast(words), may_match, "left_semi")
+    rows = rows if can_broadcast(keys) else likely_matches(rows, keys)
     return lookup(rows, keys.distinct(), key, spread_by=spread_by, how="left_semi")
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows whose key is in ``keys`` and some others, by a Bloom filter of fixed size."""
+    (key,) = keys.columns
+    word, bits = _filter_position(key)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def _filter_position(key: str) -> tuple[Column, Column]:
     """The key's word in the Bloom filter, and the three bits that it sets there."""
     hashed = F.xxhash64(key)

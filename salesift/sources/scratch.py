@@ -4,7 +4,7 @@ A written table outlives any executor, cuts the lineage, and gives the optimizer
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -22,10 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
-    folder = TemporaryFolder(Location(spark, shared_root(spark)), f"salesift-{label}")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    return folder.uri
+    return _new_folder(spark, label).uri
 
 
 def materialize(rows: DataFrame, label: str, *, sparse: bool = False) -> DataFrame:
@@ -34,10 +31,31 @@ def materialize(rows: DataFrame, label: str, *, sparse: bool = False) -> DataFra
     ``sparse`` says that they are few rows picked from many. They are then gathered into files of
     a useful size, instead of one nearly empty file per task.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    (rows.hint("rebalance") if sparse else rows).write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, label)
+    return _written(rows.hint("rebalance") if sparse else rows, folder)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materializes what ``build`` returns, then frees the scratch tables that it needed for that."""
+    folder = _new_folder(spark, label)
+    with scratch_scope():
+        return _written(build(), folder)
+
+
+def iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Applies ``step`` until the table is done. Each pass is freed once the next is written."""
+    folder = _new_folder(start.sparkSession, label)
+    rows = _written(start, folder)
+    while not is_done(rows):
+        previous, folder = folder, _new_folder(start.sparkSession, label)
+        rows = _written(step(rows), folder)
+        previous.remove()
+    return rows
 
 
 @contextmanager
@@ -61,3 +79,15 @@ def shared_root(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(Location(spark, shared_root(spark)), f"salesift-{label}")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
