@@ -24,13 +24,14 @@ _BOILERPLATE_TAGS = frozenset("nav menu header footer aside form dialog".split()
 _BOILERPLATE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
     "contentinfo copyright sidebar complementary widget related share social notice alert cookie "
-    "cookies consent popup modal dialog ad ads advert adverts advertisement sponsor sponsored promo "
-    "newsletter subscribe signup login search comment comments reply replies".split()
+    "cookies consent popup modal dialog ad ads advert adverts advertisement sponsor sponsored "
+    "promo newsletter subscribe signup login search comment comments reply replies".split()
 )
 _CONTENT_TAGS = frozenset("article main".split())
 _CONTENT_WORDS = frozenset("article main content post entry story".split())
 # Names such as has-sidebar describe a layout, not the element.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -43,6 +44,7 @@ class Element:
     region: "Element | None" = None
     is_boilerplate: bool = False
     is_invisible: bool = False
+    classes: str = ""
 
 
 @dataclass
@@ -55,8 +57,9 @@ class Block:
 def parse_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    # The standard parser gives up on unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<!-["))
+    # The standard parser gives up on endless numbers, and on unknown marked sections, which
+    # browsers read as comments.
+    parser.feed(_ENDLESS_REFERENCE.sub("&#0", html).replace("<![", "<!-["))
     parser.close()
     parser.end_block()
     return parser.blocks
@@ -110,22 +113,31 @@ class _BlockParser(HTMLParser):
 
 
 def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    words = _name_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
+    child = Element(tag, parent, parent.region, parent.is_boilerplate)
+    child.classes = attributes.get("class") or ""
     style = (attributes.get("style") or "").replace(" ", "").lower()
     is_hidden = tag in _INVISIBLE or "hidden" in attributes or "display:none" in style
-    child = Element(tag, parent, parent.region, parent.is_boilerplate, parent.is_invisible or is_hidden)
-
-    is_title = tag in HEADINGS and parent.tag == "header" and parent.region is not None
+    child.is_invisible = parent.is_invisible or is_hidden
+
+    names = _names(attributes) if attributes and tag not in ("html", "body") else []
+    suspect = [words for words in names if words & _BOILERPLATE_WORDS]
+    says_content = any(words & _CONTENT_WORDS for words in names if words not in suspect)
+    # Beside a name for content, "comment" still counts and "comments-open" doesn't.
+    says_boilerplate = any(len(words) == 1 or not says_content for words in suspect)
+    is_title = parent.region and (tag == "h1" or (tag in HEADINGS and parent.tag == "header"))
     if tag == "main" or (is_title and not parent.parent.is_boilerplate):
         child.is_boilerplate = False
-    elif tag in _BOILERPLATE_TAGS or words & _BOILERPLATE_WORDS:
+    elif tag in _BOILERPLATE_TAGS or says_boilerplate:
         child.is_boilerplate = True
-    in_article = parent.region is not None and parent.region.tag == "article"
-    if (tag in _CONTENT_TAGS and not in_article) or (words & _CONTENT_WORDS and not parent.region):
+
+    in_article = parent.region and parent.region.tag == "article"
+    if (tag in _CONTENT_TAGS or says_content) and not in_article and not child.is_boilerplate:
         child.region = child
     return child
 
 
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", names)))
+def _names(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class, id and role."""
+    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    names = _LAYOUT_NAME.sub("", given).split()
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]

@@ -33,7 +33,8 @@ _PRIOR_EXAMPLES = 200
 # Evidence, as log odds.
 _MAX_TEXT_ODDS = 3.0
 _IN_DECLARED_REGION = 4.0
-_IN_DENSEST_ELEMENT = 2.0
+_IN_DENSEST_ELEMENT = 2.5
+_ELSEWHERE = -4.0
 _DECLARED_BOILERPLATE = -20.0
 _MOSTLY_LINKS = -3.0
 # The capacity between neighbours in one element or in sibling elements.
@@ -115,32 +116,51 @@ def _untrained_odds(kind: Features) -> float:
 
 
 def _place_odds(blocks: list[Block]) -> list[float]:
-    """Favours the element that holds the most prose, or the declared content around it."""
+    """Favours the blocks in the main element and the headline just before it."""
+    if (main := _main_element(blocks)) is None:
+        return [_DECLARED_BOILERPLATE * block.element.is_boilerplate for block in blocks]
+    is_whole_page = main.tag in ("", "html", "body")
+    inside = _IN_DECLARED_REGION if main.region else _IN_DENSEST_ELEMENT / (1 + is_whole_page)
+
+    wider_region = main.parent and main.parent.region
+    known, odds = {wider_region: _ELSEWHERE / 2} | {None: _ELSEWHERE, main: inside}, []
+    for block in blocks:
+        path = [block.element]
+        while (element := path[-1]) not in known:
+            if element.parent is main.parent and _look_alike(element, main):
+                known[element] = 0.0 if main.classes or main.region else _ELSEWHERE / 2
+            else:
+                path.append(element.parent)
+        known.update(dict.fromkeys(path, known[element]))
+        odds.append(_DECLARED_BOILERPLATE if block.element.is_boilerplate else known[element])
+
+    before = [index for index in range(odds.index(inside)) if odds[index] != _DECLARED_BOILERPLATE]
+    has_own = any(block.element.tag == "h1" and own == inside for block, own in zip(blocks, odds))
+    if before and not has_own and (headline := blocks[before[-1]].element).tag == "h1":
+        odds[before[-1]] = inside if main.parent in _ancestors(headline)[:3] else _ELSEWHERE
+    return odds
+
+
+def _main_element(blocks: list[Block]) -> Element | None:
+    """The element with the most prose close below it, or the declared content around that."""
     prose: Counter[Element] = Counter()
+    headed = set()
     for block in blocks:
         if not block.element.is_boilerplate:
-            size = len(block.text) * (1 - block.link_share)
             for ancestor, share in zip(_ancestors(block.element)[1:], (1.0, 0.7, 0.4)):
-                prose[ancestor] += size * share * (3 if ancestor.region else 1)
-    densest = max(prose, key=prose.get, default=None)
-    main = densest and (densest.region or densest)
-    strength = _IN_DECLARED_REGION if main and main.region else _IN_DENSEST_ELEMENT
+                prose[ancestor] += len(block.text) * (1 - block.link_share) * share
+            if block.element.tag == "h1":
+                headed.add(block.element.parent)
 
-    is_inside = {None: False, main: True}
-    odds = []
-    for block in blocks:
-        path = [block.element]
-        while path[-1] not in is_inside:
-            path.append(path[-1].parent)
-        is_inside.update(dict.fromkeys(path, is_inside[path[-1]]))
-        if block.element.is_boilerplate:
-            odds.append(_DECLARED_BOILERPLATE)
-        elif is_inside[block.element]:
-            odds.append(strength)
-        else:
-            is_peer = block.element.region and block.element.region.parent is main.parent
-            odds.append(0.0 if is_peer else -strength)
-    return odds
+    def weight(element: Element) -> float:
+        return prose[element] * (3 if element.region else 1) * (1.4 if element in headed else 1)
+
+    densest = max(prose, key=weight, default=None)
+    return densest and (densest.region or densest)
+
+
+def _look_alike(first: Element, second: Element) -> bool:
+    return (first.tag, first.classes) == (second.tag, second.classes)
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:

@@ -31,9 +31,14 @@ LAYOUTS = {
     f"<div class='ad'>{NOISE}</div><p>Short<form><p>{NOISE}</p><button>Go</button></form>"
     f"<p hidden>{NOISE}</p><p>{SECOND}<script>var a = '</p>';</script></p>{LINKS}</article>",
     "page in a form": f"<title>Tab</title><form><main>{BODY}</main><input name=q></form>",
+    "opaque names": f"<div class=a1>{LINKS}</div><div class=b2><div class=c3>{BODY}</div>"
+    f"<div class=d4><p>{NOISE}</p></div><div class=e5>" + f"<div><p>{NOISE}</p></div>" * 5,
+    "title outside": f"<div id=content><h1>Title</h1><div class='post-text comments-open'>"
+    f"<p>{FIRST}<p>Short<p>{SECOND}</div><div class='post comment'><p>{NOISE}</div></div>",
     "sections": f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{FIRST}</p><p>Short</p></div>"
     f"<div><p>{SECOND}</p></div></div><div>Contact</div>",
 }
+SCRAPS = ["<", "</", "<!", "<![", "<?", "&", "&#xd800;", "\x00", *["word ", NOISE] * 20]
 
 
 def pages(spark, htmls):
@@ -50,7 +55,8 @@ def test_the_cut_is_the_cheapest_labelling(data):
         unary = sum(abs(gain) for gain, label in zip(gains, labels) if label != (gain > 0))
         return unary + sum(c for a, b, c in edges if labels[a] != labels[b]), sum(labels)
 
-    assert cost(label_by_min_cut(gains, edges)) == min(map(cost, product([0, 1], repeat=len(gains))))
+    cheapest = min(map(cost, product([False, True], repeat=len(gains))))
+    assert cost(label_by_min_cut(gains, edges)) == cheapest
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +70,12 @@ def test_the_article_is_found_whatever_the_classifier_has_seen(classifiers, layo
     assert [main_text(LAYOUTS[layout], classifier) for classifier in classifiers] == [ARTICLE] * 3
 
 
+@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + SCRAPS)))
+def test_any_soup_of_tags_gives_tidy_text(pieces):
+    text = main_text("".join(pieces), {})
+    assert text == " ".join(text.split())
+
+
 def test_neighbours_decide_on_a_doubtful_block():
     link = "<p><a href='/x'>Read the source</a></p>"
     page = f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p><div>{link * 3}</div></article>"
@@ -83,7 +95,8 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><!-- {NOISE} -->": "",
         FIRST: FIRST,
-        "<article><p> a&amp;b &lt;p&gt;\n\tca<b>f</i>&#233;<br>1 < 2</div></p>": "a&b <p> café 1 < 2",
+        f"<p>a &#{'9' * 5000}; b": "a \ufffd b",
+        "<main><p> a&amp;b &lt;p&gt;\n\tca<b>f</i>&#233;<br>1 < 2</div></p>": "a&b <p> café 1 < 2",
         f"<![odd]><![if IE]><p>{FIRST}<![endif]>": FIRST,
         "<div>" * 20_000 + f"<p>{FIRST}": FIRST,
         "<article>" + f"<p>{FIRST}" * 10_000: " ".join([FIRST] * 10_000),
