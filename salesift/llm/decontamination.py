@@ -24,7 +24,7 @@ from salesift.sources.scratch import materialize
 
 # A word is a run of digits, ASCII letters and anything beyond ASCII; A to Z count as a to z.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_NORMAL_FORM = bytes(code if _WORD.match(bytes([code])) else ord(" ") for code in range(256)).lower()
+_NORMAL_FORM = bytes(n if _WORD.match(bytes([n])) else ord(" ") for n in range(256)).lower()
 _FINDINGS_SCHEMA = (
     "struct<n_words: long, hit_spans: array<struct<start: int, end: int>>, "
     "item_ids: array<string>, cut_text: string>"
@@ -90,7 +90,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: int)
         if shared:
             rows = materialize(rows, "searched")
             shared.destroy()
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(_Matcher.of(items.collect(), window)))
+        matcher = _Matcher.of(items.collect(), window)
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(matcher))
         rows = rows.withColumn("found", _findings(shared))
     return rows.select("row", "found.*").withColumn("n_hit", covered(F.col("hit_spans")))
 
@@ -193,4 +194,5 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
     words = [word.span() for word in _WORD.finditer(text)]
     resumes = [0, *(words[end - 1][1] for _, end in spans)]
     stops = [*(words[start][0] for start, _ in spans), len(text)]
-    return b"".join(text[start:stop] for start, stop in zip(resumes, stops)).decode(errors="replace")
+    kept = b"".join(text[start:stop] for start, stop in zip(resumes, stops))
+    return kept.decode(errors="replace")

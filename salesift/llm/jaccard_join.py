@@ -18,7 +18,7 @@ from salesift.functions.records import named
 from salesift.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, disclose, enclose_with_key, stored
 from salesift.llm.minhash import MinHasher
 from salesift.operators.components import connected_groups
-from salesift.operators.joins import likely_matches
+from salesift.operators.joins import likely_matches, lookup
 from salesift.operators.skew import with_group_values
 from salesift.sources.scratch import materialize_result
 
@@ -47,7 +47,7 @@ class JaccardJoin:
     block_ngrams: int = 250_000
 
     def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the most rows, so the fewest false candidates, that still fit."""
+        """Bands and rows per band: the most rows, so the fewest false candidates, that fit."""
         if self.ngram < 1 or not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("ngram must be positive, and threshold and recall between 0 and 1")
         for rows in range(self.max_hashes, 0, -1):
@@ -89,8 +89,8 @@ class JaccardJoin:
         return MinHasher(self.ngram, self.threshold, *self.banding())
 
     def _with_classes(self, docs: DataFrame) -> DataFrame:
-        rows = enclose_with_key(docs)
-        linked = materialize_result(docs.sparkSession, lambda: self._linked(_texts(rows)), "classes")
+        rows, spark = enclose_with_key(docs), docs.sparkSession
+        linked = materialize_result(spark, lambda: self._linked(_texts(rows)), "classes")
         has_id = F.col("row.doc_id").isNotNull()
         results = {name: F.when(has_id, F.col(name)) for name in ("class_id", "n_links")}
         return rows.join(linked, ROW_KEY, "left").withColumns(results)
@@ -109,7 +109,8 @@ class JaccardJoin:
         by_set = nodes.join(groups.join(links, "doc_key"), "doc_key", "left").select(
             "digest", *named(class_id=F.coalesce("root", "doc_key"), n_links=n_links)
         )
-        members = signatures.join(by_set.where("n_links > 0"), "digest")
+        linked = by_set.where("n_links > 0")
+        members = lookup(signatures, linked, "digest", spread_by="doc_key", how="inner")
         return members.select(*ROW_KEY, "class_id", "n_links")
 
     def _signatures(self, texts: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ class JaccardJoin:
             self._hasher().sign, f"{ROW_KEY_SCHEMA}, digest binary, size long, bands array<long>"
         )
         signature = F.min(F.struct("text_hash", "digest", "size", "bands")).alias("first")
-        return stored(signed.groupBy("doc_key").agg(signature).select("doc_key", "first.*"), "signed")
+        one_per_id = signed.groupBy("doc_key").agg(signature).select("doc_key", "first.*")
+        return stored(one_per_id, "signatures")
 
     def _tiles(self, nodes: DataFrame, texts: DataFrame) -> GroupedData:
         load = F.greatest("size", F.lit(self.block_ngrams // _BLOCK_NODES)).alias("load")
@@ -131,6 +133,7 @@ class JaccardJoin:
         blocks = homes.select("doc_key", F.xxhash64("home", part).alias("block"))
         placed = stored(met.select("doc_key", "band").join(blocks, "doc_key"), "blocks")
 
+        # A node meets each block of its buckets, not each member. Spark splits a skewed bucket.
         present = placed.groupBy("band", F.col("block").alias("other")).count()
         seats = placed.join(present, "band").where("other != block or count > 1")
         seats = seats.select("doc_key", "block", "other").distinct()

@@ -13,7 +13,8 @@ def label_by_min_cut(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]
     excess = list(gains)
     residual: list[dict[int, int]] = [{} for _ in gains]
     for first, second, capacity in edges:
-        residual[first][second] = residual[second][first] = residual[first].get(second, 0) + capacity
+        total = residual[first].get(second, 0) + capacity
+        residual[first][second] = residual[second][first] = total
     while True:
         sources = [node for node, left in enumerate(excess) if left > 0]
         level = _distances(sources, residual)
@@ -37,7 +38,7 @@ def _distances(sources: list[int], residual: list[dict[int, int]]) -> dict[int,
 def _drain(
     source: int, excess: list[int], residual: list[dict[int, int]], level: dict[int, int]
 ) -> None:
-    """Sends flow from this node to the sink along rising levels, and takes dead ends out of them."""
+    """Sends flow from this node to the sink along rising levels, and takes dead ends out."""
     path = [source]
     while path and excess[source] > 0:
         node = path[-1]

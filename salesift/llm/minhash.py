@@ -29,7 +29,7 @@ class MinHasher:
         words = Words(texts, lower_case=True)
         hashes = words.window_hashes(self.ngram)
         sizes = np.maximum(words.counts - self.ngram + 1, words.counts > 0)
-        ordered = (np.sort(hashes[first : first + size]) for first, size in zip(words.bounds, sizes))
+        ordered = (np.sort(hashes[at : at + size]) for at, size in zip(words.bounds, sizes))
         return [ngrams[run_starts(ngrams)] for ngrams in ordered]
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

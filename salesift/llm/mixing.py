@@ -59,7 +59,7 @@ class SourceMix:
         seed: int = 0,
     ) -> None:
         if not budgets or min(budgets) < 0 or max_repeats < 1:
-            raise ValueError("a budget is needed, none may be negative, and max_repeats not below 1")
+            raise ValueError("budgets must be given and not negative, and max_repeats positive")
         self._budgets = list(dict.fromkeys(map(float, budgets)))
         self._keys = {
             "source": null_safe_key("source"),
@@ -71,7 +71,7 @@ class SourceMix:
         )
 
     def annotate(self, docs: DataFrame, budget: float | None = None) -> DataFrame:
-        """Adds ``size``, its source's ``source_size`` and ``target``, and the ``copies`` to take."""
+        """Adds ``size``, its source's ``source_size`` and ``target``, and ``copies`` to take."""
         return disclose(self._with_copies(docs, budget), "size", "source_size", "target", "copies")
 
     def take(self, docs: DataFrame, budget: float | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ class SourceMix:
 
 
 def _targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
-    """Raises the size per unit of weight until the sources that aren't exhausted fill the budget."""
+    """Raises the size per unit of weight until the unexhausted sources fill the budget."""
     weight, most = F.col("weight"), F.col("source_size") * max_repeats
     level = 0.0
     while True:

@@ -110,7 +110,8 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     of the rates is what true differences cause plus what sampling does; only the first counts.
     """
     rate = F.col("failures") / F.col("docs")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("docs"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("docs")))
+    mean, variance, noise = moments.first()
     weakest, strongest = _PRIOR_STRENGTH
     if not variance or noise == 1:
         return (mean or 0) * strongest, (1 - (mean or 0)) * strongest

@@ -130,7 +130,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """A listed rule labels its URLs. Others take the label of the document that their path numbers."""
+    """A listed rule labels its URLs. Others take the label of the document in their path."""
     host, path = url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url"))
     listed = url_filter.listed_rule(host, path, LISTED_URL_RULES)["verdict"] == "block"
     doc_id = F.regexp_extract(path, r"/(\d+)[^/\d]*/?$", 1).try_cast("long")

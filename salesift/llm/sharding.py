@@ -53,7 +53,7 @@ class HashRing:
         result doesn't depend on how the input is partitioned. An empty table stays empty.
         """
         rows = enclose(docs, place=F.xxhash64(key)).withColumns(
-            # Identical rows are interchangeable, so their input partition may split a flood of them.
+            # Identical rows are interchangeable, so the input's partitions may split a flood.
             {"tie": F.xxhash64(F.col("row").cast("string")), "split": F.spark_partition_id()}
         )
         ranked = number_rows(rows, ["place", "tie", "split"], "rank")

@@ -46,7 +46,7 @@ def remove_repeated_bytes(
     All occurrences go, be they in one document or overlapping; no string crosses documents. Adds
     ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal runs, as half-open UTF-8 offsets),
     ``kept_bytes``, and ``kept_text``, in which a character that was cut through becomes U+FFFD.
-    ``max_group`` is the most suffixes of one bucket that a task sorts; it doesn't change the result.
+    ``max_group`` is the size from which a bucket is split; it doesn't change the result.
 
     A null text is empty, and long texts are read whole. Every row is a text of its own, whether or
     not its id is null or repeated, so repeated rows remove each other. An empty table gives an

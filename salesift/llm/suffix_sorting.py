@@ -64,17 +64,20 @@ def _partition(
 
 @dataclass
 class _Branch:
-    """Knows only where its subtrees first differ, and by which byte. A leaf lists equal suffixes."""
+    """Knows only where its subtrees first differ, and by which byte. Leaves list copies."""
 
     depth: int
-    children: dict[bytes, "_Branch | list[int]"]
+    children: dict[bytes, "_Node"]
 
     def label(self, suffix: bytes) -> bytes:
         return suffix[self.depth : self.depth + 1]
 
 
+_Node = _Branch | list[int]
+
+
 def _blind_sort(suffixes: Sequence[bytes], group: list[int]) -> list[int]:
-    root: _Branch | list[int] = group[:1]
+    root: _Node = group[:1]
     for index in group[1:]:
         root = _insert(root, suffixes, index)
     order, pending = [], [root]
@@ -86,7 +89,7 @@ def _blind_sort(suffixes: Sequence[bytes], group: list[int]) -> list[int]:
     return order
 
 
-def _insert(root: _Branch | list[int], suffixes: Sequence[bytes], index: int) -> _Branch | list[int]:
+def _insert(root: _Node, suffixes: Sequence[bytes], index: int) -> _Node:
     """Descends blindly to a leaf, compares with that one suffix, and branches where they differ."""
     suffix, leaf = suffixes[index], root
     while isinstance(leaf, _Branch):

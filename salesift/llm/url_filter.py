@@ -79,10 +79,10 @@ class RuleMiner:
     tokens_per_url: int = 8
 
     def mine(self, labelled: DataFrame) -> DataFrame:
-        """Rules (``tokens``, rarest first, ``support``, ``confidence``) from ``url`` and ``blocked``.
+        """Rules with their ``tokens``, rarest first, their ``support`` and their ``confidence``.
 
-        Rows where either is null are ignored. A URL counts once, and as blocked if any of its rows
-        is. Without labels there are no rules.
+        ``labelled`` has ``url`` and ``blocked``; rows where either is null are ignored. A URL
+        counts once, and as blocked if any of its rows is. Without labels there are no rules.
         """
         return materialize_result(labelled.sparkSession, lambda: self._mine(labelled), "rules")
 
@@ -122,7 +122,7 @@ class RuleMiner:
             minSupport=(ceil(min_count) - 0.5) / n_baskets,
             numPartitions=shuffle_width(baskets.sparkSession),
         )
-        members = growth.fit(baskets).freqItemsets.select("items", F.explode("items").alias("token"))
+        members = growth.fit(baskets).freqItemsets.withColumn("token", F.explode("items"))
         rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
         combinations = lookup(materialize(members, "members"), tokens, "token", spread_by="items")
         combinations = combinations.groupBy("items").agg(rarest_first.alias("tokens"))

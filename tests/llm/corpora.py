@@ -40,10 +40,10 @@ def patchwork(seed, count, piece_words):
         start = chance.randrange(len(pool))
         return " ".join(pool[start : start + chance.randint(1, piece_words)])
 
-    return [
-        (doc_id, chance.choice([" ", "\n", "  é "]).join(piece() for _ in range(chance.randint(1, 4))))
-        for doc_id in chance.sample(range(-count, 2 * count), count)
-    ]
+    def text():
+        return chance.choice([" ", "\n", "  é "]).join(piece() for _ in range(chance.randint(1, 4)))
+
+    return [(doc_id, text()) for doc_id in chance.sample(range(-count, 2 * count), count)]
 
 
 def odd_rows():
@@ -72,7 +72,7 @@ def odd_rows():
 def documents(spark, rows, columns=("doc_id", "text", "source")):
     """Rows of an id and texts as a table of three partitions."""
     width = len(rows[0]) if rows else len(columns)
-    schema = pa.schema([(name, pa.string() if i else pa.int64()) for i, name in enumerate(columns[:width])])
+    schema = pa.schema({columns[0]: pa.int64()} | dict.fromkeys(columns[1:width], pa.string()))
     table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(3)
 

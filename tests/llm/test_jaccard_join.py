@@ -74,10 +74,11 @@ def test_pairs_list_every_link_between_different_sets_once(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     at_threshold = [(1, "a b c d e f g h i"), (2, "a b c d e f g h"), (3, "a b c d e f g")]
-    docs = corpora.with_clashing_columns(documents(spark, corpora.odd_rows() + at_threshold), "n_links")
+    docs = documents(spark, corpora.odd_rows() + at_threshold)
+    docs = corpora.with_clashing_columns(docs, "n_links")
     found = records(JaccardJoin().classes(docs))
     corpora.assert_clashing_columns_survive(found)
-    linked = sorted((row["doc_id"], row["class_id"], row["n_links"]) for row in found if row["n_links"])
+    linked = sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found if r["n_links"])
     assert linked == [(1, 1, 1), (2, 1, 1), *[(n, 9004, 2) for n in (9004, 9004, 9005, 9006)]]
     assert all(row["class_id"] == row["doc_id"] for row in found if not row["n_links"])
 

@@ -21,7 +21,7 @@ class ExactModel:
 
     def __init__(self, texts, order, prior_strength):
         self.order, self.prior_strength = order, prior_strength
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        self.counts = Counter(gram for text in texts for some in self.grams(text) for gram in some)
         tokens = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.total, self.distinct = sum(tokens), len(tokens)
 
@@ -78,7 +78,8 @@ def test_word_order_counts_and_the_model_grows_with_the_corpus(spark):
     sentence = prose(1, 30)
     few = LanguageModel(documents(spark, [(i, sentence) for i in range(200)]))
     turned = " ".join(reversed(sentence.split()))
-    usual, unusual = records(few.score(documents(spark, [(1, sentence), (2, turned)])).sort("doc_id"))
+    both = documents(spark, [(1, sentence), (2, turned)])
+    usual, unusual = records(few.score(both).orderBy("doc_id"))
     assert usual["base_score"] == pytest.approx(unusual["base_score"])
     assert usual["score"] > usual["base_score"] + 10 > unusual["score"]
     many = LanguageModel(documents(spark, [(i, prose(i, 30)) for i in range(200)]))

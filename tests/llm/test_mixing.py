@@ -16,7 +16,7 @@ def shared_out(sizes, budget):
     weights = {source: (5, 2, 1)[index % 3] for index, source in enumerate(ordered)}
     targets, left = {}, budget * sum(sizes.values())
     while weights:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         if not (capped := [source for source in shares if shares[source] > 3 * sizes[source]]):
             return targets | shares
         for source in capped:
@@ -46,7 +46,7 @@ def test_budgets_meet_their_targets_and_nest_with_a_hot_source(cluster_like):
     source = F.when(doc_id < 5, "a").when(doc_id < 3000, "Z").when(doc_id < 9000, "é")
     source = source.when(doc_id < 9100, "empty").when(doc_id < 55_000, "hot")
     size = F.when(source == "empty", 0).otherwise(doc_id % 37)
-    docs = cluster_like.range(60_000).select(doc_id.alias("doc_id"), source.alias("source"), size.alias("n"))
+    docs = cluster_like.range(60_000).withColumns({"doc_id": doc_id, "source": source, "n": size})
     budgets = (0.2, 1.0, 4.0)
     mix = SourceMix(docs, cycled_weights(docs, (5, 2, 1)), budgets, size=F.col("n"))
     results = [records(mix.annotate(docs, budget).orderBy("doc_id")) for budget in budgets]
@@ -72,7 +72,7 @@ def test_odd_rows_are_mixed_alike_in_every_run(spark):
 
 def test_a_source_without_a_weight_is_left_out_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, [(1, "a b", "kept"), (2, "c d", "other")])
-    weights = spark.createDataFrame([("kept", 1.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("kept", 1), ("absent", 9)], "source string, weight int")
     assert bag(SourceMix(docs, weights).take(docs)) == {(1, "a b", "kept"): 2}
     nothing = documents(spark, [])
     assert records(SourceMix(nothing, cycled_weights(nothing, (1,))).annotate(nothing)) == []
@@ -81,6 +81,7 @@ def test_a_source_without_a_weight_is_left_out_and_an_empty_table_stays_empty(sp
 def test_query_meets_the_targets_of_the_sample(spark, data_root):
     texts = dict(corpora.sample_table(data_root, "documents", "doc_id", "text"))
     found = records(queries.source_mix(spark, str(data_root / "sf0.01")))
-    assert {row["doc_id"]: row["size"] for row in found} == {i: len(words_of(texts[i])) for i in texts}
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: row["size"] for row in found} == sizes
     assert all(row["taken"] == row["size"] * row["copies"] for row in found)
     assert_meets_targets(found, 1)

@@ -27,7 +27,8 @@ def numbered(spark, count):
 
 def test_a_row_passes_only_full_shards_on_its_way_round_the_ring(cluster_like):
     ring = HashRing(5, virtual_nodes=4, slack=0.1)
-    found = records(ring.assign(numbered(cluster_like, 3000)).withColumn("at", F.xxhash64("doc_id")))
+    docs = numbered(cluster_like, 3000).withColumn("at", F.xxhash64("doc_id"))
+    found = records(ring.assign(docs))
     places, owners = zip(*ring.nodes)
     loads = [sum(row["shard"] == shard for row in found) for shard in range(5)]
     assert max(loads) in (660, 661)
@@ -74,4 +75,4 @@ def test_query_shards_the_whole_sample(spark, data_root):
     found = records(queries.document_shards(spark, str(data_root / "sf0.01")))
     assert_balanced_and_gapless(found, 16)
     wanted = [(doc_id, len(text.encode()) + 1, crc32(text.encode())) for doc_id, text in rows]
-    assert sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in found) == sorted(wanted)
+    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == sorted(wanted)

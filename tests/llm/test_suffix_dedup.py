@@ -15,7 +15,8 @@ from tests.llm.corpora import documents, prose, records
 from tests.support import bag
 
 # Long pieces make suffixes agree beyond the shallow depth.
-BYTES = st.lists(st.sampled_from([b"\x00", b"a", b"b", b"\xff", b"ab" * 20]), max_size=8).map(b"".join)
+PIECES = st.sampled_from([b"\x00", b"a", b"b", b"\xff", b"ab" * 20])
+BYTES = st.lists(PIECES, max_size=8).map(b"".join)
 
 
 def brute_force(rows, width):
@@ -58,7 +59,8 @@ def test_suffixes_are_sorted_and_their_intervals_share_their_depth(first, second
 
 @pytest.mark.parametrize("width, piece_words", [(400, 200), (30, 14), (9, 3)])
 def test_result_equals_brute_force(cluster_like, width, piece_words):
-    assert_exact(cluster_like, corpora.patchwork(width, 120, piece_words) + corpora.odd_rows(), width)
+    rows = corpora.patchwork(width, 120, piece_words) + corpora.odd_rows()
+    assert_exact(cluster_like, rows, width)
 
 
 def test_splitting_crowded_buckets_changes_nothing(spark):
@@ -70,7 +72,8 @@ def test_splitting_crowded_buckets_changes_nothing(spark):
 def test_strings_do_not_cross_documents_and_a_cut_character_is_replaced(spark):
     rows = [(1, "abcde"), (2, "fghij"), (3, "abcdefghij"), (4, "0123456789é"), (5, "0123456789è!")]
     found = records(remove_repeated_bytes(documents(spark, rows).coalesce(1), 10).orderBy("doc_id"))
-    assert [row["kept_text"] for row in found] == ["abcde", "fghij", "abcdefghij", "\ufffd", "\ufffd!"]
+    kept = [row["kept_text"] for row in found]
+    assert kept == ["abcde", "fghij", "abcdefghij", "\ufffd", "\ufffd!"]
 
 
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):

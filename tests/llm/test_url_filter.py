@@ -23,7 +23,7 @@ def labelled(spark, rows):
 
 
 def planted(seed, count):
-    """URLs that are bad on a casino host, or with both "free" in the host and "bets" in the path."""
+    """URLs that are bad on a casino host, or with "free" in the host and "bets" in the path."""
     chance = random.Random(seed)
     for number in range(count):
         first, second, path = (chance.choice(WORDS) for _ in range(3))
