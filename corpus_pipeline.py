@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops contaminated documents, and cuts the few hits out of others. Clean rows don't change."""
+    """Drops contaminated documents, and cuts the hits out of others. Clean rows don't change."""
     marked = docs.select(F.struct("*").alias("doc"), "text")
     clean = decontaminate(marked, read_table(spark, sf_dir, "benchmark"))
     was_cut = F.col("text") != F.col("doc.text")
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is written out and read by the next stage."""
+    """Applies the stages to ``documents``. Each result is stored and read by the next stage."""
 
     def all_stages() -> DataFrame:
         docs = read_table(spark, sf_dir, "documents")
