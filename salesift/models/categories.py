@@ -11,6 +11,8 @@ from salesift.functions.text import is_blank
 from salesift.plans.master import is_unknown_sku, with_master
 
 _WORD_BUCKETS = 2**15
+# The model has a weight for every bucket and category, and is held in memory: 256 MB at this limit.
+_MAX_CATEGORIES = 1024
 # Light smoothing, because one telling word ("kennel") should outweigh brand and size words.
 _SMOOTHING = 0.01
 
@@ -36,6 +38,8 @@ def categorize(products: DataFrame, master: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc")
     labels = labels.fit(master)
+    if len(labels.labels) > _MAX_CATEGORIES:
+        raise ValueError(f"the master has more than {_MAX_CATEGORIES} categories")
     steps = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),

@@ -63,6 +63,8 @@ def _with_group(placed: DataFrame, clusters: int) -> DataFrame:
     ).setMaxIter(_MAX_ITERATIONS)
     for seed in range(_ATTEMPTS):
         model = k_means.setSeed(seed).fit(laid_out.withColumn("features", features))
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not converge in {_MAX_ITERATIONS} iterations")
         if all(model.summary.clusterSizes):
             return model.transform(placed.withColumn("features", features))
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -1,91 +1,115 @@
 """Monthly revenue forecasts: a straight trend per category times a seasonal index.
 
-A few years hold only two or three samples of each calendar month. So exceptionally large lines
-are spread over all months, lest one bulk order pass for a yearly peak, and each category's index
-is pulled towards that of the whole shop.
+A few years hold only two or three samples of each calendar month, so each category's index is
+pulled towards that of the whole shop. Exceptionally large lines may also be spread over all months,
+lest one bulk order pass for a yearly peak. How many count as such is chosen by backtests: every
+choice forecasts the four quarters before the start, each from the months before it.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesift.functions.numbers import money_sum
-from salesift.functions.records import named
+from salesift.functions.records import named, record
 from salesift.plans.reports import measures, order_month
-from salesift.sources.scratch import materialize
+from salesift.sources.scratch import materialize, scratch_scope
 
-_HISTORY_MONTHS = 48
-# At most this share of a category's lines, the largest ones, counts as exceptional.
-_EXCEPTIONAL_LINES = 0.02
+# The shares of a category's lines, the largest ones, that may count as exceptional.
+_BULK_SHARES = (0.0, 0.005, 0.02, 0.05)
+_BACKTEST_QUARTERS = 4
 # With a shorter history, trend and season can't be told apart, and the trend is taken as flat.
 _MONTHS_FOR_A_SLOPE = 12
 # The shop's index counts as this many years of a category's own.
 _SHOP_INDEX_WEIGHT = 2
 _FITTING_PASSES = 3
+# A trial is one forecast. Several are fitted side by side.
+_TRIAL = ("start", "bulk_share")
 
 
 def revenue_forecast(sales: DataFrame, first_month: date, months: int = 3) -> DataFrame:
     """(category, month, actual_revenue, forecast_revenue) for ``months`` from ``first_month`` on.
 
-    Only earlier months are learnt from, and only categories that sold in them are forecast.
+    It learns from all earlier months and no others, and covers the categories that sold in them.
     """
-    start = F.lit(first_month.replace(day=1))
+    start = first_month.replace(day=1)
     magnitude = F.ceil(F.log2(F.greatest("line_total", F.lit(1)))).alias("magnitude")
     totals = sales.groupBy("category", order_month(), magnitude).agg(
         *measures("revenue"), F.count("*").alias("lines")
     )
     totals = materialize(totals, "monthly-totals")
-    history = _smoothed(totals.where(F.col("month") < start))
-    series = materialize(_series(history, start, months), "series")
-
+    return _forecasts(totals, start, [0], [_best_bulk_share(totals, start)], months).drop(*_TRIAL)
+
+
+@scratch_scope()
+def _best_bulk_share(totals: DataFrame, start: date) -> float:
+    """The share whose backtests miss by least, or 0 if there is no history to test on."""
+    months_back = [3 * quarter for quarter in range(1, _BACKTEST_QUARTERS + 1)]
+    backtests = _forecasts(totals, start, months_back, _BULK_SHARES, 3)
+    error = F.round(F.sum(F.abs(F.col("actual_revenue") - F.col("forecast_revenue"))))
+    errors = backtests.groupBy("bulk_share").agg(error.alias("error"))
+    best = errors.orderBy("error", "bulk_share").first()
+    return best.bulk_share if best else 0.0
+
+
+def _forecasts(
+    totals: DataFrame, start: date, months_back: Sequence[int], shares: Sequence[float], months: int
+) -> DataFrame:
+    """Forecast and outcome of one trial for each bulk share and each step back from the start."""
+    trials = [
+        record(start=F.add_months(F.lit(start), -back), bulk_share=share)
+        for back in months_back
+        for share in shares
+    ]
+    history = _smoothed(totals.select("*", F.inline(F.array(*trials))).where("month < start"))
     actual = totals.groupBy("category", "month").agg(money_sum("revenue").alias("actual_revenue"))
     return (
-        _with_forecast(series)
-        .where(F.col("month") >= start)
+        _with_forecast(materialize(_series(history, months), "series"))
+        .where("month >= start")
         .join(actual, ["category", "month"], "left")
         .fillna(0, "actual_revenue")
-        .select("category", "month", "actual_revenue", "forecast_revenue")
+        .select(*_TRIAL, "category", "month", "actual_revenue", "forecast_revenue")
     )
 
 
 def _smoothed(totals: DataFrame) -> DataFrame:
     """Monthly revenue of the ordinary lines, scaled up to the category's whole revenue."""
-    category = Window.partitionBy("category")
+    category = Window.partitionBy(*_TRIAL, "category")
     as_large = F.sum("lines").over(category.orderBy(F.desc("magnitude")))
-    is_ordinary = as_large > F.sum("lines").over(category) * _EXCEPTIONAL_LINES
+    is_ordinary = as_large > F.sum("lines").over(category) * F.col("bulk_share")
     scale = F.try_divide(F.sum("revenue").over(category), F.sum("ordinary").over(category))
     return (
         totals.withColumn("ordinary", F.when(is_ordinary, F.col("revenue")))
         .withColumn("smoothed", F.col("ordinary") * F.coalesce(scale, F.lit(1)))
-        .groupBy("category", "month")
+        .groupBy(*_TRIAL, "category", "month")
         .agg(F.sum("smoothed").cast("double").alias("revenue"))
     )
 
 
-def _series(history: DataFrame, start: Column, months: int) -> DataFrame:
-    """Each category's months up to the end of the forecast, with ``step`` 0 at its start.
+def _series(history: DataFrame, months: int) -> DataFrame:
+    """Each category's months from its first to the end of the forecast; ``step`` 0 is the start.
 
     A past month without sales is ``observed`` as zero, unless the whole shop took nothing in it.
     """
-    first = F.greatest(F.min("month"), F.add_months(start, -_HISTORY_MONTHS))
-    steps = F.sequence(F.months_between(first, start).cast("int"), F.lit(months - 1))
-    shop = history.groupBy("month").agg(*named(was_open=F.max("revenue") > 0))
+    steps = F.sequence(F.months_between(F.min("month"), "start").cast("int"), F.lit(months - 1))
+    shop = history.groupBy(*_TRIAL, "month").agg(*named(was_open=F.max("revenue") > 0))
     return (
-        history.groupBy("category")
+        history.groupBy(*_TRIAL, "category")
         .agg(steps.alias("steps"))
-        .select("category", F.explode("steps").alias("step"))
-        .withColumn("month", F.add_months(start, F.col("step")))
-        .join(history, ["category", "month"], "left")
-        .join(shop, "month", "left")
+        .select(*_TRIAL, "category", F.explode("steps").alias("step"))
+        .withColumn("month", F.add_months("start", F.col("step")))
+        .join(history, [*_TRIAL, "category", "month"], "left")
+        .join(shop, [*_TRIAL, "month"], "left")
         .withColumn("observed", F.when(F.col("was_open"), F.greatest("revenue", F.lit(0.0))))
     )
 
 
-def _with_trend(series: DataFrame, index: Column) -> DataFrame:
-    """Adds each category's least-squares line through its seasonally adjusted revenue."""
-    category = Window.partitionBy("category")
-    adjusted, step = F.try_divide("observed", index), F.col("step")
+def _with_trend(series: DataFrame) -> DataFrame:
+    """Adds each category's least-squares line through its revenue, adjusted by ``shop_index``."""
+    category = Window.partitionBy(*_TRIAL, "category")
+    adjusted, step = F.try_divide("observed", "shop_index"), F.col("step")
     has_history = F.count(adjusted).over(category) >= _MONTHS_FOR_A_SLOPE
     slope = F.when(has_history, F.regr_slope(adjusted, step).over(category)).otherwise(0.0)
     mean_step = F.regr_avgx(adjusted, step).over(category)
@@ -97,18 +121,14 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     """Fits the trends and the shop's twelve indices in turn, then adds ``forecast_revenue``."""
     actual = F.sum("observed")
     fitted = F.sum(F.when(F.col("observed").isNotNull(), F.col("trend")))
-    calendar_month = F.month("month")
-    shop_index = F.lit(1.0)
+    shop = Window.partitionBy(*_TRIAL, F.month("month"))
+    refitted = F.coalesce(F.try_divide(actual.over(shop), fitted.over(shop)), F.lit(1.0))
+    series = series.withColumn("shop_index", F.lit(1.0))
     for _ in range(_FITTING_PASSES):
-        by_month = _with_trend(series, shop_index).groupBy(calendar_month)
-        # Twelve rows at most.
-        known = dict(by_month.agg(F.try_divide(actual, fitted).alias("index")).dropna().collect())
-        twelve = F.lit([known.get(month, 1.0) for month in range(1, 13)])
-        shop_index = F.element_at(twelve, calendar_month)
-
-    season = Window.partitionBy("category", calendar_month)
-    years = F.count("observed").over(season)
+        series = _with_trend(series).withColumn("shop_index", refitted)
+
+    season = Window.partitionBy(*_TRIAL, "category", F.month("month"))
+    years, shop_index = F.count("observed").over(season), F.col("shop_index")
     own_index = F.coalesce(F.try_divide(actual.over(season), fitted.over(season)), shop_index)
     index = (own_index * years + shop_index * _SHOP_INDEX_WEIGHT) / (years + _SHOP_INDEX_WEIGHT)
-    forecast = F.round(F.col("trend") * index, 2)
-    return _with_trend(series, shop_index).withColumn("forecast_revenue", forecast)
+    return _with_trend(series).withColumn("forecast_revenue", F.round(F.col("trend") * index, 2))
