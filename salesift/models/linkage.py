@@ -3,7 +3,8 @@
 Spellings are never compared in pairs. Each gets match keys, those that share a key are linked,
 and chains of links form a customer. Two things are learnt from the export: whom each mailbox
 belongs to, so that a shop counter or a marketplace relay doesn't merge strangers, and how common
-each name and city is, so that only names unlikely to have a namesake are linked by city.
+names, cities and ways of naming a mailbox are, so that a likeness counts only where a namesake is
+unlikely to share it.
 """
 
 import unicodedata
@@ -13,16 +14,15 @@ from pyspark.sql import functions as F
 
 from salesift.functions.records import named
 from salesift.operators.components import connected_groups
-from salesift.operators.edit_distance import deletions
 from salesift.operators.joins import lookup
-from salesift.operators.skew import with_group_values
-from salesift.sources.scratch import materialize
+from salesift.operators.skew import find_hot_keys, with_group_values
+from salesift.sources.scratch import materialize, materialize_result
 
 SPELLING = ("customer_name", "customer_email", "city")
-_PROFILE = ("name", "mailbox", "place")
-_NAME_TYPOS = 2
-# No mailbox or city has a longer name. Longer texts are matched exactly, without allowing a typo.
-_LONGEST_WITH_TYPO = 64
+_PROFILE = ("name", "initials", "mailbox", "place")
+_NAME_TYPOS, _LETTERS_PER_TYPO = 2, 4
+# A household can share a mailbox that still has one owner. More names make it a public one.
+_MAX_GUESTS = 5
 
 # Latin letters with an accent or a stroke, and their plain forms.
 _PLAIN_LETTERS = {"ł": "l", "ø": "o", "đ": "d"} | {
@@ -37,16 +37,21 @@ def link_similar_customers(export: DataFrame, max_namesakes: float = 0.05) -> Da
 
     ``customer_no`` is the customer's first ``src_row``, ``spellings`` counts their rows in this
     result, and ``main_name`` and ``main_email`` come from their most used spelling that has one.
-    Name and city alone link spellings if fewer than ``max_namesakes`` other customers are
-    expected to share them.
+    A name links spellings with a like city or mailbox if fewer than ``max_namesakes`` other
+    customers are expected to share the two.
     """
+    return materialize_result(export.sparkSession, lambda: _link(export, max_namesakes), "linked")
+
+
+def _link(export: DataFrame, max_namesakes: float) -> DataFrame:
     spellings = _spellings(export)
     profiles = spellings.groupBy("profile", *_PROFILE).agg(F.sum("row_count").alias("rows"))
     profiles = materialize(profiles, "profiles")
+    owners = materialize(_mailbox_owners(profiles), "owners")
     keys = (
-        _owned_mailbox_keys(profiles)
-        .unionByName(_similar_mailbox_keys(profiles))
-        .unionByName(_rare_name_keys(profiles, max_namesakes))
+        owners.select("profile", _key("mailbox", F.col("mailbox")))
+        .unionByName(_similar_mailbox_keys(owners, max_namesakes))
+        .unionByName(_similar_place_keys(profiles, max_namesakes))
     )
     groups = connected_groups(keys, "profile", "key").select("profile", "root")
     linked = lookup(spellings, groups, "profile", spread_by="first").select(
@@ -85,10 +90,16 @@ def _profile_columns() -> dict[str, Column]:
         return F.regexp_replace(folded, rf"{noise}|\p{{M}}", "")
 
     def words(column: str) -> Column:
-        return F.regexp_extract_all(plain(column, remarks), F.lit(r"[\p{L}\p{N}]{2,}"), 0)
+        return F.regexp_extract_all(plain(column, remarks), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+    def is_initial(word: Column) -> Column:
+        """Only alphabets have case. Elsewhere one character can be a whole name."""
+        return word.rlike(r"\A\p{Ll}\z")
 
+    name = F.sort_array(words("customer_name"))
     return {
-        "name": F.array_join(F.sort_array(words("customer_name")), " "),
+        "name": F.array_join(F.filter(name, lambda word: ~is_initial(word)), " "),
+        "initials": F.array_join(F.filter(name, is_initial), " "),
         "mailbox": F.regexp_extract(plain("customer_email", r"[\s\h]|\+[^@]*"), r"\A.+@.+\z", 0),
         "place": F.array_join(words("city"), " "),
     }
@@ -98,72 +109,87 @@ def _has_full_name() -> Column:
     return F.col("name").contains(" ")
 
 
-def _owned_mailbox_keys(profiles: DataFrame) -> DataFrame:
-    """A mailbox links the spellings of its owner, the full name that uses it most.
+def _mailbox_owners(profiles: DataFrame) -> DataFrame:
+    """The profiles that use a personal mailbox under a spelling of its owner's name.
 
-    Missing and shortened names count as the owner's only if most of the mailbox's use is theirs.
+    The owner is the full name that uses the mailbox most. It is personal if that makes up half of
+    its use and few other names occur. A shortened name must fit the owner's, initials included.
     """
     names = profiles.where(F.col("mailbox") != "").withColumn(
         "weight", F.when(_has_full_name(), F.col("rows")).otherwise(0)
     )
-    names = with_group_values(names, ["mailbox", "name"], name_weight=F.sum("weight"))
-    owned = with_group_values(
-        names,
-        ["mailbox"],
-        owner=F.max(F.struct("name_weight", "name")),
-        mailbox_weight=F.sum("weight"),
+    names = with_group_values(
+        names, ["mailbox", "name"], name_weight=F.sum("weight"), first=F.min("profile")
     )
+    hot = find_hot_keys(profiles, ["mailbox"])
+    owned = with_group_values(names, ["mailbox"], hot, owner=F.max(F.struct("name_weight", "name")))
     name, owner = F.col("name"), F.col("owner.name")
-    is_misspelt = F.levenshtein(name, owner, _NAME_TYPOS) >= 0
-    is_shortened = (name == "") | F.array_contains(F.split(owner, " "), name)
+    typos = F.levenshtein(name, owner, _NAME_TYPOS)
+    is_misspelt = typos.between(0, F.length(owner) / _LETTERS_PER_TYPO)
+    is_guest = _has_full_name() & ~is_misspelt & (F.col("profile") == F.col("first"))
+    owned = with_group_values(
+        owned, ["mailbox"], hot, guests=F.count_if(is_guest), mailbox_weight=F.sum("weight")
+    )
     is_personal = 2 * F.col("owner.name_weight") >= F.col("mailbox_weight")
-    return owned.where(is_misspelt | (is_shortened & is_personal)).select(
-        "profile", _key("mailbox", F.col("mailbox"))
+    is_personal &= F.col("guests") <= _MAX_GUESTS
+
+    words = F.split(owner, " ")
+    initials_fit = F.forall(
+        F.split("initials", " "), lambda letter: F.exists(words, lambda w: w.startswith(letter))
     )
+    is_shortened = ((name == "") | F.array_contains(words, name)) & initials_fit
+    return owned.where(is_personal & (is_misspelt | is_shortened)).select(*profiles.columns)
 
 
-def _similar_mailbox_keys(profiles: DataFrame) -> DataFrame:
-    """The same full name links mailboxes that are a letter apart, at any provider.
+def _similar_mailbox_keys(owners: DataFrame, max_namesakes: float) -> DataFrame:
+    """The same full name links its personal mailboxes that are a letter apart, at any provider.
 
-    Digits must agree, since namesakes tell their mailboxes apart by numbers.
+    Digits must agree, since namesakes tell their mailboxes apart by numbers. Namesakes do spell
+    their name alike, so only what else a mailbox holds makes it rare.
     """
     local_part = F.substring_index("mailbox", "@", 1)
     letters, digits = (F.regexp_replace(local_part, drop, "") for drop in (r"\P{L}", r"\D"))
-    return (
-        profiles.where(_has_full_name() & (F.col("mailbox") != ""))
-        .select("profile", "name", digits.alias("digits"), _with_typo(letters).alias("letters"))
-        .select("profile", _key("alike", F.col("name"), F.col("digits"), F.col("letters")))
+    name = F.split("name", " ")
+    beside_name = F.aggregate(name, letters, lambda rest, word: F.replace(rest, word))
+    mailboxes = owners.withColumns(
+        {"letters": letters, "digits": digits, "detail": F.concat(beside_name, digits)}
     )
+    return _typo_keys(_without_namesakes(mailboxes, "mailbox", max_namesakes), "letters", "digits")
+
 
+def _similar_place_keys(profiles: DataFrame, max_namesakes: float) -> DataFrame:
+    """The same full name links places that are a letter apart."""
+    located = profiles.where(F.col("place") != "").withColumn("detail", F.col("place"))
+    return _typo_keys(_without_namesakes(located, "place", max_namesakes), "place")
 
-def _rare_name_keys(profiles: DataFrame, max_namesakes: float) -> DataFrame:
-    """The same full name links places that are a letter apart, if the two together are rare.
+
+def _without_namesakes(profiles: DataFrame, told_apart_by: str, max_namesakes: float) -> DataFrame:
+    """The profiles whose full name and ``detail`` are rare together.
 
     The expected number of namesakes is the number of people times the share of them that have
-    each word of the name and the place, as in Fellegi and Sunter's frequency weights.
+    each word of the name and the detail, as in Fellegi and Sunter's frequency weights.
     """
-    located = profiles.where(_has_full_name() & (F.col("place") != ""))
-    people = materialize(located.select("name", "place").distinct(), "people")
-    count = people.count()
-    traits = F.array_append(F.split("name", " "), F.concat(F.lit("in "), "place"))
-    by_trait = people.withColumn("trait", F.explode(F.array_distinct(traits)))
-    shares = with_group_values(by_trait, ["trait"], holders=F.count("*"))
+    kind = F.concat_ws("|", "name", "detail")
+    profiles = profiles.where(_has_full_name()).withColumn("kind", kind)
+    people = profiles.select("kind", "name", "detail", told_apart_by).distinct()
+    kinds = materialize(people.groupBy("kind", "name", "detail").count(), "people")
+    count = kinds.agg(F.sum("count")).first()[0] or 1
+    traits = F.array_append(F.split("name", " "), F.concat(F.lit("with "), "detail"))
+    by_trait = kinds.withColumn("trait", F.explode(F.array_distinct(traits)))
+    shares = with_group_values(by_trait, ["trait"], holders=F.sum("count"))
     namesakes = count * F.exp(F.sum(F.log(F.col("holders") / count)))
-    rare = shares.groupBy("name", "place").agg((namesakes < max_namesakes).alias("is_rare"))
-    person = F.concat_ws("|", "name", "place").alias("person")
-    rare = rare.where("is_rare").select(person)
-    return (
-        lookup(located.select("*", person), rare, "person", spread_by="profile", how="left_semi")
-        .select("profile", "name", _with_typo(F.col("place")).alias("place"))
-        .select("profile", _key("rare", F.col("name"), F.col("place")))
-    )
+    rare = shares.groupBy("kind").agg((namesakes < max_namesakes).alias("is_rare")).where("is_rare")
+    return lookup(profiles, rare.select("kind"), "kind", spread_by="profile", how="left_semi")
 
 
-def _with_typo(text: Column) -> Column:
-    """One row per variant of the text; texts that are one edit apart have a variant in common."""
-    is_short = F.length(text) <= _LONGEST_WITH_TYPO
-    return F.explode(F.when(is_short, deletions(text, 1)).otherwise(F.array(text)))
+def _typo_keys(profiles: DataFrame, text: str, *exact: str) -> DataFrame:
+    """A key for the text and for each deletion from it; texts one edit apart have one in common."""
+    positions = F.explode(F.sequence(F.lit(1), F.length(text) + 1))
+    variant = F.overlay(text, F.lit(""), "position", 1)
+    key = _key(text, F.col("name"), *map(F.col, exact), variant)
+    return profiles.withColumn("position", positions).select("profile", key)
 
 
 def _key(kind: str, *parts: Column) -> Column:
-    return F.concat_ws("|", F.lit(kind), *parts).alias("key")
+    """A digest, so that a long text's keys are as short as any."""
+    return F.unhex(F.md5(F.concat_ws("|", F.lit(kind), *parts))).alias("key")

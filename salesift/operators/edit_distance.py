@@ -5,12 +5,21 @@ that share a key are measured. Short texts are indexed by what is left after del
 (Mor and Fraenkel, 1982), which stays selective when all texts have a common prefix. Long texts
 would have too many such keys, so they are cut into more pieces than edits can touch, and one
 piece must survive (Li et al., 2011).
+
+A piece that many targets have, such as a common prefix, selects nothing. Texts that it survives in
+are just as near without it, so it is cut out of them and the rest is indexed in the same way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesift.functions.records import named, record
+from salesift.operators.joins import lookup
+from salesift.operators.reshape import stack
+from salesift.sources.scratch import materialize
+
 _LONGEST_SHORT_TEXT = 24
+_MAX_TARGETS_PER_PIECE = 32
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
@@ -18,28 +27,61 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataF
 
     The other columns of the two tables identify their rows, and are returned with ``distance``.
     """
-    text, length = F.col("text"), F.length("text")
-    probe_keys = F.concat(
-        _keys_if(length <= _LONGEST_SHORT_TEXT + max_edits, _deletion_keys(text, max_edits)),
-        _keys_if(length > _LONGEST_SHORT_TEXT - max_edits, _moved_piece_keys(text, max_edits)),
-    )
-    target_keys = F.when(length <= _LONGEST_SHORT_TEXT, _deletion_keys(text, max_edits)).otherwise(
-        _piece_keys(text, length, F.lit(0), max_edits)
-    )
-    left = probes.withColumn("key", F.explode(probe_keys)).withColumnRenamed("text", "probe")
-    right = targets.withColumn("key", F.explode(target_keys)).withColumnRenamed("text", "target")
+    distance = F.levenshtein("probe.text", "target.text", max_edits).alias("distance")
+    pairs = candidate_pairs(probes, targets, max_edits).select("probe.*", "target.*", distance)
+    return pairs.where(F.col("distance").between(0, max_edits)).drop("text").distinct()
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, max_edits: int) -> DataFrame:
+    """The rows that share a key, as structs ``probe`` and ``target``, once for each such key."""
+    whole = named(row=F.struct("*"), rest=F.col("text"), scope=F.lit(0).cast("long"))
+    probes, targets = probes.select(*whole), targets.select(*whole)
+    pairs = []
+    while True:
+        left = probes.select("row", "rest", F.inline(_probe_keys(max_edits)))
+        right = targets.select("row", "rest", F.inline(_target_keys(max_edits)))
+        pieces = right.where(F.length("rest") > _LONGEST_SHORT_TEXT).groupBy("key").count()
+        crowded = pieces.where(F.col("count") > _MAX_TARGETS_PER_PIECE).select("key")
+        crowded = materialize(crowded, "crowded-pieces", sparse=True)
+        if crowded.isEmpty():
+            return stack([*pairs, _sharing_a_key(left, right)])
+        sides = (left, right)
+        selective = (lookup(side, crowded, "key", spread_by="rest", how="anti") for side in sides)
+        pairs.append(_sharing_a_key(*selective))
+        probes, targets = (_without_piece(side, crowded) for side in sides)
+
+
+def _sharing_a_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    probes = left.select("key", F.col("row").alias("probe"))
+    targets = right.select("key", F.col("row").alias("target"))
     # The optimizer underestimates exploded tables and would broadcast one that is too large.
-    return (
-        left.join(right.hint("merge"), "key")
-        .withColumn("distance", F.levenshtein("probe", "target", max_edits))
-        .where(F.col("distance").between(0, max_edits))
-        .drop("key", "probe", "target")
-        .distinct()
+    return probes.join(targets.hint("merge"), "key").drop("key")
+
+
+def _without_piece(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """What is left of the texts with a crowded piece. Only those with the same piece can meet."""
+    rest = F.overlay("rest", F.lit(""), "start", "size")
+    holders = lookup(keyed, crowded, "key", spread_by="rest", how="semi")
+    shortened = holders.select("row", *named(rest=rest, scope=F.col("key")))
+    return materialize(shortened.distinct(), "shortened")
+
+
+def _probe_keys(max_edits: int) -> Column:
+    beyond_short = F.length("rest") - _LONGEST_SHORT_TEXT
+    return F.concat(
+        F.when(beyond_short <= max_edits, _deletion_keys(max_edits)).otherwise(F.array()),
+        F.when(beyond_short > -max_edits, _moved_piece_keys(max_edits)).otherwise(F.array()),
     )
 
 
-def deletions(text: Column, count: int) -> Column:
-    """The distinct texts that deleting up to ``count`` characters leaves, the text included."""
+def _target_keys(max_edits: int) -> Column:
+    length = F.length("rest")
+    pieces = _piece_keys(length, F.lit(0), max_edits)
+    return F.when(length <= _LONGEST_SHORT_TEXT, _deletion_keys(max_edits)).otherwise(pieces)
+
+
+def _deletion_keys(max_edits: int) -> Column:
+    """Keys of the distinct texts that deleting up to so many characters leaves."""
 
     def with_one_less(whole: Column) -> Column:
         return F.transform(
@@ -47,37 +89,33 @@ def deletions(text: Column, count: int) -> Column:
             lambda position: F.overlay(whole, F.lit(""), position, 1),
         )
 
-    variants = F.array(text)
-    for _ in range(count):
+    variants = F.array("rest")
+    for _ in range(max_edits):
         variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
-    return variants
-
-
-def _keys_if(condition: Column, keys: Column) -> Column:
-    return F.when(condition, keys).otherwise(F.array())
+    return F.transform(
+        variants, lambda text: record(key=F.xxhash64("scope", text), start=0, size=0)
+    )
 
 
-def _deletion_keys(text: Column, max_edits: int) -> Column:
-    return F.transform(deletions(text, max_edits), lambda variant: F.xxhash64(variant))
+def _piece_keys(target_length: Column, shift: Column, max_edits: int) -> Column:
+    """Keys of what the text holds, ``shift`` away from where a target of that length is cut."""
+    size = F.floor(target_length / (max_edits + 1)).cast("int")
 
+    def piece(number: int) -> Column:
+        start = size * number + 1 + shift
+        key = F.xxhash64("scope", target_length, F.lit(number), F.substring("rest", start, size))
+        return record(key=key, start=start, size=size)
 
-def _piece_keys(text: Column, target_length: Column, shift: Column, max_edits: int) -> Column:
-    """Keys of what ``text`` holds, ``shift`` away from where a target of that length is cut."""
-    size = F.floor(target_length / (max_edits + 1)).cast("int")
-    return F.array(
-        *[
-            F.xxhash64(target_length, F.lit(piece), text.substr(size * piece + 1 + shift, size))
-            for piece in range(max_edits + 1)
-        ]
-    )
+    return F.array(*map(piece, range(max_edits + 1)))
 
 
-def _moved_piece_keys(text: Column, max_edits: int) -> Column:
+def _moved_piece_keys(max_edits: int) -> Column:
     """Piece keys for every target length and every displacement that the edits can cause."""
     steps = F.sequence(F.lit(-max_edits), F.lit(max_edits))
 
     def for_length(growth: Column) -> Column:
-        length = F.length(text) + growth
-        return F.flatten(F.transform(steps, lambda by: _piece_keys(text, length, by, max_edits)))
+        length = F.length("rest") + growth
+        return F.flatten(F.transform(steps, lambda by: _piece_keys(length, by, max_edits)))
 
-    return F.array_distinct(F.flatten(F.transform(steps, for_length)))
+    pieces = F.flatten(F.transform(steps, for_length))
+    return F.filter(pieces, lambda piece: piece["start"] > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesift.operators.components import connected_groups
 from salesift.operators.cubes import cube_distinct_count
 from salesift.operators.duplicates import number_copies, one_row_per_key
-from salesift.operators.edit_distance import near_matches
+from salesift.operators.edit_distance import candidate_pairs, near_matches
 from salesift.operators.joins import lookup, rows_matching
 from salesift.operators.medians import lower_medians
 from salesift.operators.numbering import number_in_blocks, number_rows, running_total
@@ -154,3 +154,19 @@ def test_near_matches_are_those_of_comparing_all_pairs(spark):
     right = spark.createDataFrame([(text, text) for text in targets], "t string, text string")
     all_pairs = left.crossJoin(right).select("p", "t", F.levenshtein("p", "t").alias("distance"))
     assert bag(near_matches(left, right, 2)) == bag(all_pairs.where("distance <= 2"))
+
+
+@pytest.mark.parametrize("prefix", ["WAREHOUSE-NORTH-SHELF-", "CATALOGUE/HOME/KITCHEN/SMALL-WARE/"])
+def test_a_common_prefix_does_not_make_all_pairs_candidates(spark, prefix):
+    draw = random.Random(4)
+    targets = [prefix + "".join(draw.choices("ABCDEFGH0123", k=8)) for _ in range(400)]
+    probes = set()
+    for text in targets:
+        for at in draw.sample(range(len(text)), draw.randrange(4)):
+            text = text[:at] + draw.choice(["", "x"]) + text[at + draw.randrange(2) :]
+        probes.add(text)
+    left = spark.createDataFrame([(text, text) for text in probes], "p string, text string")
+    right = spark.createDataFrame([(text, text) for text in targets], "t string, text string")
+    all_pairs = left.crossJoin(right).select("p", "t", F.levenshtein("p", "t").alias("distance"))
+    assert bag(near_matches(left, right, 2)) == bag(all_pairs.where("distance <= 2"))
+    assert candidate_pairs(left, right, 2).distinct().count() < 2 * len(targets)
