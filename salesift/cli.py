@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesift import schemas
 from salesift.jobs import incremental
-from salesift.jobs.cleanup import clean_tables
-from salesift.jobs.full_run import run_all
+from salesift.jobs.appending import append_csv_files
+from salesift.jobs.cleanup import clean_tables, run_cleanup
+from salesift.jobs.full_run import run_all, run_audit
 from salesift.jobs.loading import ingest_csv_files
-from salesift.jobs.reporting import register_reports
+from salesift.jobs.reporting import publish_report_schema, register_reports
+from salesift.jobs.strict import run_strict_cleanup
 from salesift.operators.constraints import ConstraintViolation
-from salesift.plans.audit import audit_report
 from salesift.plans.ledger import cleanup_summary
 from salesift.queries.catalog import QUERIES
 from salesift.session import build_session, local_session
+from salesift.sources.csv import read_ordinary_csv
 from salesift.sources.store import NothingPublished, Store, Version
-from salesift.sources.tables import read_table
+from salesift.sources.tables import read_table, write_table
 from salesift.streaming.revising import keep_cleanup
 from salesift.streaming.runtime import StreamTarget, read_feed
 
@@ -37,7 +39,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Count an export's quality problems without changing anything."""
-    _show(audit_report(*_inputs(spark, args, "export", "master"), _cut_off(args)), args)
+    _show(run_audit(*_inputs(spark, args, "export", "master"), _cut_off(args)), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -49,6 +51,14 @@ def run(spark: SparkSession, args: Namespace) -> None:
         _show(result.reports[name].orderBy(1), args)
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Publish the clean lines, rejects and change log of an export."""
+    export, master = _inputs(spark, args, "export", "master")
+    job = run_strict_cleanup if args.strict else run_cleanup
+    version = job(export, master, Store(spark, args.store), _cut_off(args), by_month=args.by_month)
+    _show(cleanup_summary(export, clean_tables(version)), args)
+
+
 def start(spark: SparkSession, args: Namespace) -> None:
     """Publish a cleanup that the commands below can keep current."""
     export, master = _inputs(spark, args, "export", "master")
@@ -64,6 +74,11 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
     _show_summary(incremental.apply_delivery(messages, store, _cut_off(args)), args)
 
 
+def append(spark: SparkSession, args: Namespace) -> None:
+    """Add the CSV files that a started cleanup hasn't loaded yet."""
+    _show_summary(append_csv_files(args.files, Store(spark, args.store)), args)
+
+
 def replace_master(spark: SparkSession, args: Namespace) -> None:
     """Revise a started cleanup for a new product master."""
     (master,) = _inputs(spark, args, "master")
@@ -78,12 +93,18 @@ def move_cut_off(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Merge the files that arrive in a feed folder into a cleanup, started if need be."""
     (master,) = _inputs(spark, args, "master")
-    target = StreamTarget(spark, args.store, args.every)
+    target = StreamTarget(spark, args.store, args.every, args.keep)
     feed = read_feed(spark, args.feed)
     keep_cleanup(feed, master, target, args.as_of, monthly=True).awaitTermination()
     _show_summary(target.store.current(), args)
 
 
+def publish_reports(spark: SparkSession, args: Namespace) -> None:
+    """Define the seven reports in a schema of the catalog, where they follow the store."""
+    for name in publish_report_schema(Store(spark, args.store), args.schema):
+        print(f"{args.schema}.{name}")
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on a store's tables and, if it holds clean lines, on the seven reports."""
     version = Store(spark, args.store).current()
@@ -91,17 +112,17 @@ def sql(spark: SparkSession, args: Namespace) -> None:
         register_reports(version["lines"])
     for name in version.files:
         version[name].createOrReplaceTempView(name)
-    _show(spark.sql(args.statement), args)
+    _show_or_save(spark.sql(args.statement), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of input tables."""
-    _show(QUERIES[args.name](spark, args.data), args)
+    _show_or_save(QUERIES[args.name](spark, args.data), args)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a store that its recent versions don't need."""
-    for path in Store(spark, args.store).unused_paths(args.keep):
+    """List the files and folders of a store that its recent versions don't need."""
+    for path in Store(spark, args.store, args.keep).unused_paths():
         print(path)
 
 
@@ -109,13 +130,16 @@ _COMMANDS = {
     ingest: ["--files", "--store"],
     audit: ["--export", "--master", "--as-of"],
     run: ["--export", "--master", "--output", "--as-of", "--by-month"],
+    clean: ["--export", "--master", "--store", "--as-of", "--by-month", "--strict"],
     start: ["--export", "--master", "--store", "--as-of"],
     deliver: ["--feed", "--store", "--as-of"],
+    append: ["--files", "--store"],
     replace_master: ["--master", "--store"],
     move_cut_off: ["--store", "--as-of"],
-    stream: ["--feed", "--master", "--store", "--as-of", "--every"],
-    sql: ["--store", "statement"],
-    query: ["name", "--data"],
+    stream: ["--feed", "--master", "--store", "--as-of", "--every", "--keep"],
+    publish_reports: ["--store", "--schema"],
+    sql: ["--store", "--save", "statement"],
+    query: ["name", "--data", "--save"],
     unused: ["--store", "--keep"],
 }
 
@@ -144,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
             "help": "orders after this wall-clock time lie in the future (default: now)",
         },
         "--by-month": {"action": "store_true", "help": "partition the clean lines by month"},
+        "--strict": {"action": "store_true", "help": "also reject lines that fail a check"},
+        "--schema": {"default": "reports", "help": "the schema's name (default: reports)"},
+        "--save": {"metavar": "PATH", "help": "write all rows to this new folder, as Parquet"},
         "--every": {"help": 'keep running at this interval, such as "5 minutes"'},
         "--keep": {"type": int, "default": 2, "help": "versions to keep readable (default: 2)"},
         "statement": {"help": "a Spark SQL statement"},
@@ -179,9 +206,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _inputs(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
     def read(name: str, path: str) -> DataFrame:
         store, schema = Store(spark, path), _INPUT_SCHEMAS[name]
-        if store.is_empty():
-            return read_table(spark, path, schema, "csv" if path.endswith(".csv") else "parquet")
-        return store.current()[name].select(*schema.names)
+        if not store.is_empty():
+            return store.current()[name].select(*schema.names)
+        return (read_ordinary_csv if path.endswith(".csv") else read_table)(spark, path, schema)
 
     return [read(name, getattr(args, name)) for name in names]
 
@@ -194,5 +221,12 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _show_or_save(rows: DataFrame, args: Namespace) -> None:
+    if args.save:
+        write_table(rows, args.save)
+    else:
+        _show(rows, args)
+
+
 def _show_summary(version: Version, args: Namespace) -> None:
     _show(cleanup_summary(version["export"], clean_tables(version)), args)

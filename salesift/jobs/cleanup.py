@@ -3,17 +3,27 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from salesift.functions.numbers import money_sum
-from salesift.functions.records import named
+from salesift.jobs.reporting import redirect_report_schemas
 from salesift.operators.constraints import enforce
-from salesift.operators.reshape import side_by_side, stack
-from salesift.plans.cleanup import CleanTables, clean_violations, judge, outcomes, split_outcomes
+from salesift.plans.cleanup import (
+    CleanTables,
+    clean_violations,
+    export_violations,
+    judge,
+    outcomes,
+    split_outcomes,
+)
+from salesift.plans.master import master_violations
 from salesift.plans.reports import order_month
 from salesift.plans.staging import stage
 from salesift.sources.scratch import materialize, scratch_scope
-from salesift.sources.store import Draft, Store, Version
+from salesift.sources.store import Blocks, Draft, Store, Version
+
+
+def check_inputs(export: DataFrame, master: DataFrame) -> None:
+    """Raises, naming the constraints, if a key is repeated or null or the master has a null."""
+    enforce(export_violations(export), master_violations(master))
 
 
 def clean_tables(version: Version) -> CleanTables:
@@ -31,9 +41,10 @@ def run_cleanup(
     export: DataFrame, master: DataFrame, store: Store, as_of: datetime, *, by_month: bool = False
 ) -> Version:
     """Cleans a whole export and publishes the result in place of the store's previous one."""
+    check_inputs(export, master)
     draft = store.draft()
     write_clean_tables(draft, compute_outcomes(export, master, as_of), master, by_month=by_month)
-    return draft.publish(as_of=as_of.isoformat())
+    return publish_cleanup(draft, as_of)
 
 
 def compute_outcomes(export: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
@@ -42,7 +53,12 @@ def compute_outcomes(export: DataFrame, master: DataFrame, as_of: datetime) -> D
 
 
 def write_clean_tables(
-    draft: Draft, row_outcomes: DataFrame, master: DataFrame, *, by_month: bool = False
+    draft: Draft,
+    row_outcomes: DataFrame,
+    master: DataFrame,
+    *,
+    by_month: bool = False,
+    blocks: Blocks | None = None,
 ) -> None:
     """Writes the three tables, and raises unless what was written meets their constraints.
 
@@ -53,38 +69,14 @@ def write_clean_tables(
     if by_month:
         # Unlike repartition, this splits a month that is too large for one task.
         lines = lines.select("*", order_month()).hint("rebalance", "month")
-    rejects = rejects.hint("rebalance")
-    draft.write(lines=lines, rejects=rejects, changes=changes, partition_by=["month"])
+    tables = CleanTables(lines, rejects.hint("rebalance"), changes)
+    draft.write(**tables._asdict(), partition_by=["month"], blocks=blocks)
     enforce(clean_violations(clean_tables(draft), master))
 
 
-def restart_drill(
-    export: DataFrame, master: DataFrame, store: Store, first_as_of: datetime, as_of: datetime
-) -> DataFrame:
-    """Rehearses a crash, to confirm on a new cluster or file system that readers are safe.
-
-    One cleanup completes, a second is abandoned between its writes, and a third repeats the
-    second. Returns the counts and the total that a reader sees after each.
-    """
-    run_cleanup(export, master, store, first_as_of)
-    seen = {"first_run": store.current()}
-    with scratch_scope():
-        tables = split_outcomes(compute_outcomes(export, master, as_of))
-        store.draft().write(lines=tables.lines, rejects=tables.rejects)
-    seen["after_stop"] = store.current()
-    run_cleanup(export, master, store, as_of)
-    seen["after_restart"] = store.current()
-    return stack(
-        _sizes(clean_tables(version)).select(F.lit(moment).alias("moment"), "*")
-        for moment, version in seen.items()
-    )
-
-
-def _sizes(tables: CleanTables) -> DataFrame:
-    rows = F.count("*")
-    figures = side_by_side(
-        tables.lines.agg(*named(clean_rows=rows, clean_total=money_sum("line_total"))),
-        tables.rejects.agg(rows.alias("rejected_rows")),
-        tables.changes.agg(rows.alias("log_entries")),
-    )
-    return figures.select("clean_rows", "rejected_rows", "log_entries", "clean_total")
+def publish_cleanup(draft: Draft, as_of: datetime) -> Version:
+    """Publishes the draft, and lets report schemas follow before older versions are retired."""
+    version = draft.commit(as_of=as_of.isoformat())
+    redirect_report_schemas(version)
+    version.store.retire()
+    return version

@@ -5,9 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesift.plans.feed import row_changes, versioned
+from salesift.operators.joins import rows_matching
+from salesift.plans.feed import row_changes, stored_form
 from salesift.sources.scratch import materialize, scratch_scope
-from salesift.sources.store import Draft, Store, Version
+from salesift.sources.store import Blocks, Draft, Store, Version
 
 
 class RowChanges(NamedTuple):
@@ -20,10 +21,17 @@ class RowChanges(NamedTuple):
 def start_export(export: DataFrame, store: Store) -> Version:
     """Publishes a copy of the export that messages can be merged into."""
     draft = store.draft()
-    draft.write(export=versioned(export))
+    write_revisable_export(draft, export)
     return draft.publish()
 
 
+def write_revisable_export(draft: Draft, export: DataFrame, **companions: DataFrame) -> Blocks:
+    """Writes ``export`` in blocks of ``src_row``, and returns those for tables that follow it."""
+    blocks = Blocks.fitting(export, "src_row")
+    draft.write(export=stored_form(export), **companions, blocks=blocks)
+    return blocks
+
+
 @scratch_scope()
 def upsert_messages(messages: DataFrame, store: Store) -> Version:
     """Merges messages into the stored export. If none is news, nothing is published."""
@@ -32,11 +40,17 @@ def upsert_messages(messages: DataFrame, store: Store) -> Version:
 
 
 def merge_messages(draft: Draft, messages: DataFrame) -> RowChanges | None:
-    """Patches the draft's export and returns what changed, or None if nothing did."""
-    rows = materialize(row_changes(draft["export"], messages), "row-changes")
+    """Patches the export's blocks that the messages name. Returns what changed, if anything."""
+    rows = materialize(row_changes(draft.near("export", messages), messages), "row-changes")
     if rows.isEmpty():
         return None
     is_stored = F.col("is_stored")
     changes = RowChanges(*(rows.where(side).drop("is_stored") for side in (is_stored, ~is_stored)))
-    draft.patch(changes.removed.select("src_row"), export=changes.added)
+    draft.patch(changes.removed, export=changes.added)
     return changes
+
+
+def fetch_rows(version: Version, wanted: DataFrame) -> DataFrame:
+    """The export's whole rows for the ``src_row`` of ``wanted``, read from their blocks only."""
+    keys = materialize(wanted.select("src_row"), "wanted", sparse=True)
+    return rows_matching(version.near("export", keys), keys, spread_by="text_hash")

@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from salesift.jobs.cleanup import clean_tables, write_clean_tables
+from salesift.jobs.cleanup import check_inputs, clean_tables, publish_cleanup, write_clean_tables
 from salesift.jobs.reporting import register_reports
 from salesift.operators.rules import flags
-from salesift.plans.audit import audit_checks, report_flags
+from salesift.plans.audit import audit_checks, audit_report, report_flags
 from salesift.plans.cleanup import judge, outcomes
 from salesift.plans.ledger import cleanup_summary
-from salesift.plans.reports import monthly_kpis, valid_sales
+from salesift.plans.reports import headline, order_reports, order_totals
 from salesift.plans.staging import stage
 from salesift.plans.verification import verification_report
 from salesift.sources.scratch import materialize, scratch_scope
@@ -31,6 +31,12 @@ class FullRun:
     reports: Version
 
 
+def run_audit(export: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
+    """The audit alone. It refuses the same inputs as a full run, whose counts would be wrong."""
+    check_inputs(export, master)
+    return audit_report(export, master, as_of)
+
+
 @scratch_scope()
 def run_all(
     export: DataFrame, master: DataFrame, output: str, as_of: datetime, *, by_month: bool = False
@@ -38,8 +44,10 @@ def run_all(
     """Runs every stage with one cut-off, and defines the report views in the session.
 
     Each stage publishes all or nothing, so a run that stopped anywhere is simply started again.
-    A failed verification check is recorded and doesn't hold back the reports.
+    Broken inputs publish nothing. A failed verification check is recorded and doesn't hold back the
+    reports.
     """
+    check_inputs(export, master)
     spark = export.sparkSession
     settings = {"as_of": as_of.isoformat()}
 
@@ -54,14 +62,16 @@ def run_all(
 
     draft = Store(spark, f"{output}/clean").draft()
     write_clean_tables(draft, row_outcomes, master, by_month=by_month)
-    clean = draft.publish(**settings)
+    clean = publish_cleanup(draft, as_of)
 
     tables = clean_tables(clean)
+    orders = materialize(order_totals(tables.lines), "orders")
+    reports = register_reports(tables.lines) | order_reports(orders)
     draft = Store(spark, f"{output}/reports").draft()
     draft.write(
         verification=verification_report(export, tables, master, as_of),
         summary=cleanup_summary(export, tables),
-        headline=register_reports(tables.lines),
-        monthly_kpis=monthly_kpis(valid_sales(tables.lines)),
+        headline=headline(orders, reports),
+        monthly_kpis=reports["monthly_kpis"],
     )
     return FullRun(audit, clean, draft.publish(**settings, clean_version=clean.number))

@@ -1,8 +1,9 @@
 """A cleanup that is kept current instead of rebuilt.
 
 The store holds the cleanup's inputs (``export``, ``master``, the cut-off) beside its three tables
-and, optionally, ``monthly_kpis``. When an input changes, only the rows that the change can affect
-are judged again, and everything is published as one version that equals a full rebuild.
+and, optionally, ``monthly_kpis``. When an input changes, the rows that it can affect are found from
+a few narrow columns of the export. Only their blocks are then read in full and written again, and
+everything is published as one version that equals a full rebuild.
 """
 
 from datetime import datetime
@@ -10,24 +11,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesift.functions.times import month_of, parse_time, time_literal
-from salesift.jobs.cleanup import compute_outcomes, cut_off, write_clean_tables
-from salesift.jobs.feed import RowChanges, merge_messages
+from salesift.functions.records import named
+from salesift.functions.times import time_literal
+from salesift.jobs.cleanup import (
+    check_inputs,
+    compute_outcomes,
+    cut_off,
+    publish_cleanup,
+    write_clean_tables,
+)
+from salesift.jobs.feed import RowChanges, fetch_rows, merge_messages, write_revisable_export
+from salesift.operators.consensus import agreed
 from salesift.operators.constraints import enforce
 from salesift.operators.joins import rows_matching
 from salesift.operators.reshape import stack
 from salesift.plans import reports
-from salesift.plans.cleanup import (
-    clean_violations,
-    export_violations,
-    judge,
-    outcomes,
-    split_outcomes,
-)
-from salesift.plans.feed import versioned
+from salesift.plans.cleanup import clean_violations, judge, outcomes, split_outcomes
 from salesift.plans.master import master_violations, redescribed_skus
-from salesift.plans.staging import own_email, stage_some
-from salesift.schemas import TEXT_COLUMNS
+from salesift.plans.staging import own_email, stage_with_emails
+from salesift.schemas import EXPORT, TEXT_COLUMNS
 from salesift.sources.scratch import materialize, scratch_scope
 from salesift.sources.store import Draft, Store, Version
 
@@ -36,15 +38,19 @@ from salesift.sources.store import Draft, Store, Version
 def start_cleanup(
     export: DataFrame, master: DataFrame, store: Store, as_of: datetime, *, monthly: bool = False
 ) -> Version:
-    """Publishes a full cleanup with its inputs and, if ``monthly``, the monthly report."""
+    """Publishes a full cleanup with its inputs.
+
+    ``monthly`` adds the monthly report, and partitions each block of lines by ``month`` for it.
+    """
     draft = store.draft()
-    draft.write(export=versioned(export), master=master)
-    export, master = draft["export"], draft["master"]
-    enforce(export_violations(export), master_violations(master))
-    write_clean_tables(draft, compute_outcomes(export, master, as_of), master)
+    blocks = write_revisable_export(draft, export, master=master)
+    export, master = draft["export"].select(*EXPORT.names), draft["master"]
+    check_inputs(export, master)
+    row_outcomes = compute_outcomes(export, master, as_of)
+    write_clean_tables(draft, row_outcomes, master, by_month=monthly, blocks=blocks)
     if monthly:
         draft.write(monthly_kpis=reports.monthly_kpis(reports.valid_sales(draft["lines"])))
-    return draft.publish(as_of=as_of.isoformat())
+    return publish_cleanup(draft, as_of)
 
 
 @scratch_scope()
@@ -54,15 +60,27 @@ def apply_delivery(messages: DataFrame, store: Store, as_of: datetime | None = N
     ``as_of`` moves the cut-off in the same step; without it, the stored one applies.
     """
     draft = store.amend()
-    export, as_of = draft["export"], as_of or cut_off(draft)
+    as_of = as_of or cut_off(draft)
     changes = merge_messages(draft, messages)
-    if changes is None:
-        return move_cut_off(as_of, store)
+    return move_cut_off(as_of, store) if changes is None else follow_changes(draft, changes, as_of)
 
-    reached = _within_reach(export, stack(changes))
+
+def follow_changes(draft: Draft, changes: RowChanges, as_of: datetime) -> Version:
+    """Revises the cleanup for changes that the draft's export has undergone, and publishes it.
+
+    A changed row's old and new text can each be the first of several copies, and the row can
+    supply or contradict the email that others of its order borrow. So it signals its text and its
+    order. A row listens to its order if it borrows an email, and else to its own text; all copies
+    of a row listen to the same. A hash collision only adds rows.
+    """
+    changed, order = stack(changes), F.xxhash64("order_id")
+    signals = changed.select(order.alias("signal")).union(changed.select("text_hash"))
+    signal = F.when(F.col("borrows_email"), order).otherwise(F.col("text_hash"))
+    listeners = _suspects(draft["export"], certain=False).withColumn("signal", signal)
+    suspects = rows_matching(listeners, signals, spread_by="src_row").drop("signal")
     if as_of != cut_off(draft):
-        reached = reached.unionByName(_dated_between(export, cut_off(draft), as_of))
-    return _revise(draft, reached.join(changes.removed, "src_row", "left_anti"), as_of, changes)
+        suspects = suspects.unionByName(_passed_by_cut_off(draft, as_of))
+    return _revise(draft, suspects.join(changes.added, "src_row", "left_anti"), as_of, changes)
 
 
 @scratch_scope()
@@ -73,7 +91,8 @@ def apply_master(master: DataFrame, store: Store) -> Version:
     draft.write(master=master)
     enforce(master_violations(draft["master"]))
     skus = redescribed_skus(old, draft["master"])
-    return _revise(draft, rows_matching(draft["export"], skus, spread_by="src_row"), cut_off(draft))
+    sold = rows_matching(draft["export"], skus, spread_by="src_row")
+    return _revise(draft, _suspects(sold, certain=True), cut_off(draft))
 
 
 @scratch_scope()
@@ -82,59 +101,78 @@ def move_cut_off(as_of: datetime, store: Store) -> Version:
     draft = store.amend()
     if as_of == cut_off(draft):
         return store.current()
-    return _revise(draft, _dated_between(draft["export"], cut_off(draft), as_of), as_of)
-
-
-def _within_reach(export: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of the export whose outcome the ``changed`` row versions can alter.
-
-    A changed row's old and new text can each be the first of several copies, and the row can
-    supply or contradict the email that others of its order borrow. So it signals its text and its
-    order. A row listens to its order if it borrows an email, and else to its own text; all copies
-    of a row listen to the same. A hash collision only adds rows.
-    """
-    order, text = F.xxhash64("order_id"), F.xxhash64(*TEXT_COLUMNS)
-    borrows = own_email().isNull() & F.col("order_id").isNotNull()
-    listeners = export.withColumn("signal", F.when(borrows, order).otherwise(text))
-    signals = changed.select(order.alias("signal")).union(changed.select(text))
-    return rows_matching(listeners, signals, spread_by="src_row").drop("signal")
+    return _revise(draft, _passed_by_cut_off(draft, as_of), as_of)
 
 
-def _dated_between(export: DataFrame, *limits: datetime) -> DataFrame:
-    return export.where(_order_time().between(*map(time_literal, sorted(limits))))
+def _suspects(export: DataFrame, *, certain: bool) -> DataFrame:
+    """The few columns by which a row's need of revision is judged, unless that is ``certain``."""
+    narrow = export.select("src_row", "order_id", "text_hash", "borrows_email")
+    return narrow.withColumn("certain", F.lit(certain))
 
 
-def _order_time() -> Column:
-    return parse_time(F.col("order_date"))
+def _passed_by_cut_off(version: Version, as_of: datetime) -> DataFrame:
+    limits = map(time_literal, sorted([cut_off(version), as_of]))
+    return _suspects(version["export"].where(F.col("ordered_at").between(*limits)), certain=True)
 
 
 def _revise(
-    draft: Draft, affected: DataFrame, as_of: datetime, changes: RowChanges | None = None
+    draft: Draft, suspects: DataFrame, as_of: datetime, changes: RowChanges | None = None
 ) -> Version:
-    """Judges the changed rows and the unchanged, ``affected`` ones, and publishes the draft.
+    """Judges the changed rows and the unchanged ones that they affect, and publishes the draft.
 
     Of several unchanged copies only the first is judged; the others stay duplicates regardless.
     """
-    first_copies = affected.groupBy(*TEXT_COLUMNS).agg(F.min("src_row").alias("src_row"))
-    before = after = materialize(first_copies, "affected")
-    if changes is not None:
-        before, after = stack([before, changes.removed]), stack([after, changes.added])
-
-    judged = judge(stage_some(after, draft["export"], draft["master"]), as_of)
-    revised = split_outcomes(materialize(outcomes(judged), "outcomes"))
+    changes = changes or RowChanges(*[draft["export"].limit(0)] * 2)
+    suspects = materialize(suspects, "suspects", sparse=True)
+    emails = materialize(_order_emails(draft["export"], suspects, changes), "emails")
+    turned = emails.where(~F.col("order_email").eqNullSafe(F.col("earlier_email")))
+    reached = [
+        suspects.where("certain"),
+        rows_matching(suspects, stack(changes).select("text_hash"), spread_by="src_row"),
+        rows_matching(suspects, turned.select("order_id"), spread_by="src_row"),
+    ]
+    copies = fetch_rows(draft, stack(reached)).groupBy(*TEXT_COLUMNS, "ordered_at")
+    affected = materialize(copies.agg(F.min("src_row").alias("src_row")), "affected")
+    before, after = stack([affected, changes.removed]), stack([affected, changes.added])
+
+    staged = stage_with_emails(after.select(*EXPORT.names), emails, draft["master"])
+    revised = split_outcomes(materialize(outcomes(judge(staged, as_of)), "outcomes"))
     enforce(clean_violations(revised, draft["master"]))
-    draft.patch(before.select("src_row"), **revised._asdict())
     if "monthly_kpis" in draft:
-        dated = stack([before, after])
-        _refresh_months(draft, dated.select(month_of(_order_time()).alias("month")))
-    return draft.publish(as_of=as_of.isoformat())
+        revised = revised._replace(lines=revised.lines.select("*", reports.order_month()))
+    draft.patch(before, **revised._asdict())
+    if "monthly_kpis" in draft:
+        _refresh_months(draft, stack([before, after]))
+    return publish_cleanup(draft, as_of)
+
+
+def _order_emails(export: DataFrame, suspects: DataFrame, changes: RowChanges) -> DataFrame:
+    """The email that each order with a borrower agrees on now, and the one before the changes."""
+
+    def votes(rows: DataFrame, now: int, earlier: int) -> DataFrame:
+        weights = named(email=own_email(), now=F.lit(now), earlier=F.lit(earlier))
+        return rows.select("order_id", *weights)
+
+    def winner(moment: str) -> Column:
+        return agreed(F.when(F.col(moment) > 0, F.col("email")))
+
+    in_need = stack([suspects, changes.added]).where("borrows_email").select("order_id")
+    voters = rows_matching(export, in_need, spread_by="src_row")
+    cast = stack([votes(voters, 1, 1), votes(changes.added, 0, -1), votes(changes.removed, 0, 1)])
+    return (
+        cast.dropna()
+        .groupBy("order_id", "email")
+        .agg(*named(now=F.sum("now"), earlier=F.sum("earlier")))
+        .groupBy("order_id")
+        .agg(*named(order_email=winner("now"), earlier_email=winner("earlier")))
+    )
 
 
-def _refresh_months(draft: Draft, months: DataFrame) -> None:
-    """Counts these months again. Growth is redone for all, as it links each month to the next."""
+def _refresh_months(draft: Draft, rows: DataFrame) -> None:
+    """Counts these rows' months again. Growth is redone for all, as it links each to the next."""
     # The calendar bounds the number of months.
-    months = F.broadcast(months.distinct())
-    sales = reports.valid_sales(draft["lines"]).withColumn("month", reports.order_month())
-    recounted = reports.monthly_figures(sales.join(months, "month", "left_semi"))
-    unchanged = draft["monthly_kpis"].join(months, "month", "left_anti").select(*recounted.columns)
+    months = rows.select(reports.order_month()).dropna().distinct().collect()
+    is_touched = F.col("month").isin([month for (month,) in months])
+    recounted = reports.monthly_figures(reports.valid_sales(draft["lines"].where(is_touched)))
+    unchanged = draft["monthly_kpis"].where(~is_touched).select(*recounted.columns)
     draft.write(monthly_kpis=reports.with_monthly_ratios(unchanged.unionByName(recounted)))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from salesift.jobs.cleanup import check_inputs
 from salesift.operators.constraints import enforce
-from salesift.plans.cleanup import export_violations
 from salesift.plans.ingest import export_records, malformed_lines
 from salesift.plans.master import is_valid_update, master_violations, updated_master
-from salesift.schemas import EXPORT
 from salesift.sources.csv import read_file_lines
 from salesift.sources.scratch import materialize, scratch_scope
 from salesift.sources.store import Store, Version
@@ -16,14 +15,14 @@ def load_raw_tables(export: DataFrame, master: DataFrame, store: Store) -> Versi
     """Publishes unchanged copies as ``export`` and ``master``, if their keys are sound."""
     draft = store.draft()
     draft.write(export=export, master=master)
-    enforce(export_violations(draft["export"]), master_violations(draft["master"]))
+    check_inputs(draft["export"], draft["master"])
     return draft.publish()
 
 
 def write_export(export: DataFrame, store: Store, file_format: str = "parquet") -> Version:
-    """Publishes ``src_row`` and the twelve texts as ``export``, in place of the previous one."""
-    draft = store.draft()
-    draft.write(export=export.select(*EXPORT.names), file_format=file_format)
+    """Publishes ``export`` in place of the previous one, which is retired at once."""
+    draft = store.keeping(1).draft()
+    draft.write(export=export, file_format=file_format)
     return draft.publish()
 
 

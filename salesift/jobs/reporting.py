@@ -1,13 +1,70 @@
-"""Offering the reports to SQL users."""
+"""Offering the reports to SQL users: as views of one session, or in a schema for all sessions."""
+
+import re
 
 from pyspark.sql import DataFrame
 
-from salesift.plans.reports import headline, standard_reports
+from salesift.plans.report_views import LINES_VIEW, report_statements
+from salesift.plans.reports import standard_reports
+from salesift.schemas import LINES
+from salesift.sources.files import Location
+from salesift.sources.store import Store, Version
+
+_STORE_PROPERTY = "salesift.store"
 
 
-def register_reports(lines: DataFrame) -> DataFrame:
-    """Defines, or redefines, the seven reports as views of the session; returns their headline."""
+def register_reports(lines: DataFrame) -> dict[str, DataFrame]:
+    """Defines, or redefines, the seven reports as views of the session, and returns them."""
     reports = standard_reports(lines)
     for name, report in reports.items():
         report.createOrReplaceTempView(name)
-    return headline(lines, reports)
+    return reports
+
+
+def publish_report_schema(store: Store, schema: str = "reports") -> list[str]:
+    """Defines the seven reports over the store's lines in the catalog, and returns their names.
+
+    They last as long as the catalog does. All read one further view, ``published_lines``, which
+    every later cleanup of the store redirects, so they follow it together. Views of these names are
+    replaced; everything else in the schema stays.
+    """
+    if not re.fullmatch(r"\w+", schema, re.ASCII):
+        raise ValueError(f"{schema!r} is not a plain schema name")
+    version, statements = store.current(), report_statements(f"`{schema}`")
+    store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    _point_at(version, schema)
+    for name, statement in statements.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {statement}")
+    if not (follower := _followers(store) / schema).exists():
+        follower.write_text("")
+    return list(statements)
+
+
+def redirect_report_schemas(version: Version) -> None:
+    """Points the schemas that follow the store at this version, unless they have left it since."""
+    spark, root = version.store.spark, version.store.root.qualified
+    for schema in _followers(version.store).names():
+        view = f"`{schema}`.{LINES_VIEW}"
+        if spark.catalog.tableExists(view):
+            properties = dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
+            if properties.get(_STORE_PROPERTY) == root:
+                _point_at(version, schema)
+
+
+def _followers(store: Store) -> Location:
+    return store.root / "schemas"
+
+
+def _point_at(version: Version, schema: str) -> None:
+    if version["lines"].isEmpty():
+        nulls = (f"NULL::{field.dataType.simpleString()} AS {field.name}" for field in LINES)
+        rows = f"SELECT {', '.join(nulls)} WHERE false"
+    else:
+        folders = (path.replace("`", "``") for path in version.paths("lines"))
+        columns = ", ".join(LINES.names)
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in folders)
+    root = re.sub(r"['\\]", r"\\\g<0>", version.store.root.qualified)
+    version.store.spark.sql(
+        f"CREATE OR REPLACE VIEW `{schema}`.{LINES_VIEW} "
+        f"TBLPROPERTIES ('{_STORE_PROPERTY}' = '{root}') AS {rows}"
+    )

@@ -1,7 +1,7 @@
 """Key, null, range and foreign-key constraints for tables whose files don't enforce any."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesift.functions.numbers import sum_or_zero
-from salesift.functions.records import record
+from salesift.functions.records import named, record
 from salesift.operators.reshape import stack
 
 
@@ -50,11 +50,14 @@ class ForeignKey:
     column: str
     parent: DataFrame
 
-    def count(self, rows: DataFrame) -> DataFrame:
+    def count(self, rows: DataFrame, per_row: Mapping[str, Column]) -> DataFrame:
+        """Also takes these counts of single rows, which saves them a scan of their own."""
         # Counting first leaves one row per key, so the join can't be skewed.
-        keys = rows.select(self.column).dropna().groupBy(self.column).count()
-        orphans = keys.join(self.parent.select(self.column), self.column, "left_anti")
-        return _counted(orphans, {self.name: sum_or_zero("count")})
+        keys = rows.groupBy(self.column).agg(*named(_rows=F.count(self.column), **per_row))
+        known = self.parent.select(self.column, F.lit(True).alias("_known")).distinct()
+        orphans = sum_or_zero(F.when(F.col("_known").isNull(), F.col("_rows")))
+        counts = {self.name: orphans} | {name: sum_or_zero(name) for name in per_row}
+        return _counted(keys.join(known, self.column, "left"), counts)
 
 
 Constraint = RowConstraint | UniqueKey | ForeignKey
@@ -69,7 +72,10 @@ def not_null(name: str, columns: Sequence[str]) -> RowConstraint:
 def count_violations(rows: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """(constraint_name, violations) for every constraint. All row constraints share one scan."""
     per_row = {c.name: F.count_if(~c.holds) for c in constraints if isinstance(c, RowConstraint)}
-    counts = [c.count(rows) for c in constraints if not isinstance(c, RowConstraint)]
+    counts = [c.count(rows) for c in constraints if isinstance(c, UniqueKey)]
+    for reference in (c for c in constraints if isinstance(c, ForeignKey)):
+        counts.append(reference.count(rows, per_row))
+        per_row = {}
     if per_row:
         counts.append(_counted(rows, per_row))
     return stack(counts)

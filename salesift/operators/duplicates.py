@@ -62,7 +62,7 @@ def number_copies(
         )
     )
     if hot:
-        shifts = _block_shifts(blocked.where(hot.has_row), columns, position)
+        shifts = _block_shifts(hot.pick(blocked), columns, position)
         numbered = numbered.join(shifts, "first_copy", "left").withColumns(
             {
                 "copy_no": F.col("copy_no") + F.coalesce("_earlier", F.lit(0)),
@@ -80,7 +80,7 @@ def _cut_into_blocks(rows: DataFrame, position: str, hot: HotKeys) -> DataFrame:
     blocks = 4 * shuffle_width(rows.sparkSession)
     quantiles = QuantileDiscretizer(
         numBuckets=blocks, relativeError=0.25 / blocks, inputCol=position, outputCol="_block"
-    ).fit(rows.where(hot.has_row))
+    ).fit(hot.pick(rows))
     block = F.when(hot.has_row, F.col("_block").cast("int")).otherwise(0)
     return quantiles.transform(rows).withColumn("_block", block)
 

@@ -10,8 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from salesift.functions.records import named
+from salesift.functions.records import named, record
 from salesift.sizing import fits_one_task, shuffle_width
 
 _SAMPLE_FRACTION = 0.01
@@ -25,11 +26,13 @@ class HotKeys:
     """The values of ``columns`` that would each fill more than half of an average task.
 
     There are fewer than twice as many as shuffle partitions, so a table with one row for each can
-    be broadcast whatever the size of the data.
+    be broadcast whatever the size of the data. If the first column is text, ``leading_values`` are
+    its values.
     """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
+    leading_values: frozenset[str | None] = frozenset()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -39,6 +42,16 @@ class HotKeys:
         """True for the rows of a hot key, false for all others."""
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys. A file scan can't use hashes, so it is given the values."""
+        if self.leading_values:
+            first = F.col(self.columns[0])
+            is_wanted = first.isin(sorted(self.leading_values - {None}))
+            if None in self.leading_values:
+                is_wanted |= first.isNull()
+            rows = rows.where(is_wanted)
+        return rows.where(self.has_row)
+
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Looks for hot values of ``columns``. This runs a job, so ``rows`` should be cheap to scan."""
@@ -48,25 +61,31 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 def find_hot_key_sets(rows: DataFrame, *column_sets: Sequence[str]) -> list[HotKeys]:
     """:func:`find_hot_keys` for several keys in one scan."""
     if fits_one_task(rows):
-        return [HotKeys(tuple(columns), ()) for columns in column_sets]
+        return [HotKeys(tuple(columns)) for columns in column_sets]
     half_tasks = 2 * shuffle_width(rows.sparkSession)
-    hashes = [F.xxhash64(*columns) for columns in column_sets]
-    whole_sample = F.lit(0)
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
+    no_value = F.lit(None).cast("string")
+    keys = [
+        record(hash=F.xxhash64(first, *rest), value=F.col(first) if first in texts else no_value)
+        for first, *rest in column_sets
+    ]
+    whole_sample = record(hash=0, value=no_value)
     commonest = (
         rows.sample(_SAMPLE_FRACTION, _SAMPLE_SEED)
-        .select(F.posexplode(F.array(*hashes, whole_sample)).alias("key_set", "hash"))
-        .groupBy("key_set", "hash")
+        .select(F.posexplode(F.array(*keys, whole_sample)).alias("key_set", "key"))
+        .groupBy("key_set", "key.hash", "key.value")
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("rows"))
         .take(half_tasks * len(column_sets) + 1)
     )
     sample_size = commonest[0].rows if commonest else 0
-    hot = [key for key in commonest if key.rows * half_tasks > sample_size]
-    return [
-        HotKeys(tuple(columns), tuple(key.hash for key in hot if key.key_set == index))
-        for index, columns in enumerate(column_sets)
-    ]
+    found = []
+    for index, columns in enumerate(column_sets):
+        hot = [k for k in commonest if k.key_set == index and k.rows * half_tasks > sample_size]
+        values = frozenset(key.value for key in hot if columns[0] in texts)
+        found.append(HotKeys(tuple(columns), tuple(key.hash for key in hot), values))
+    return found
 
 
 def with_group_values(
@@ -84,6 +103,6 @@ def with_group_values(
     )
     if not hot:
         return ordinary
-    crowded = rows.where(hot.has_row).withColumn("_group", F.struct(*keys))
+    crowded = hot.pick(rows).withColumn("_group", F.struct(*keys))
     values = crowded.groupBy("_group").agg(*named(**aggregates))
     return ordinary.unionByName(crowded.join(F.broadcast(values), "_group").drop("_group"))

@@ -18,7 +18,6 @@ from salesift.functions.times import dotted_text, iso_text
 from salesift.operators.numbering import number_in_blocks
 from salesift.plans.cleanup import as_texts, is_kept, line_columns
 from salesift.sizing import shuffle_width
-from salesift.sources.scratch import materialize
 from salesift.vocabulary import CANCELLED, COUNTRY_CODES
 
 # Every so many lines, one is exported twice.
@@ -112,7 +111,7 @@ def hash_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def dirty_export(flat: DataFrame, defects: Sequence[Defect] | None = None) -> DataFrame:
     """A scrambled export with defects and copies; ``line_no`` leads back to the tidy line."""
     rows = inject_duplicates(inject_defects(flat, defects))
-    return materialize(hash_shuffle(rows, ["line_no", "copy_no"]), "dirty-export")
+    return hash_shuffle(rows, ["line_no", "copy_no"])
 
 
 def defect_recovery(flat: DataFrame, judged: DataFrame) -> DataFrame:

@@ -7,16 +7,28 @@ makes every job on the feed safe to repeat.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesift.functions.times import parse_time
 from salesift.operators.duplicates import one_row_per_key
 from salesift.operators.joins import rows_matching
-from salesift.schemas import FEED
+from salesift.plans.staging import own_email
+from salesift.schemas import FEED, TEXT_COLUMNS
 
 _VERSION = ("exported_at", "message_id")
 
 
-def versioned(export: DataFrame) -> DataFrame:
-    """The export in the feed's columns. Rows without a version are older than any message."""
-    return export.to(FEED)
+def stored_form(rows: DataFrame) -> DataFrame:
+    """Export rows or messages as a revisable export keeps them.
+
+    That is in the feed's columns, where a row without a version is older than any message. Three
+    narrow columns are added, by which related rows can be found without reading their texts.
+    """
+    return rows.to(FEED).withColumns(
+        {
+            "text_hash": F.xxhash64(*TEXT_COLUMNS),
+            "borrows_email": own_email().isNull() & F.col("order_id").isNotNull(),
+            "ordered_at": parse_time(F.col("order_date")),
+        }
+    )
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:
@@ -25,13 +37,13 @@ def latest_versions(messages: DataFrame) -> DataFrame:
 
 
 def row_changes(export: DataFrame, messages: DataFrame) -> DataFrame:
-    """The messages that are news to a versioned export, and the rows that they supersede.
+    """The messages that are news to a stored export, and the rows that they supersede.
 
     ``is_stored`` tells the two apart. A message that is no newer than the stored row is left out.
     """
     stored = rows_matching(export, messages.select("src_row"), spread_by="order_id")
     rivals = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        latest_versions(messages).withColumn("is_stored", F.lit(False))
+        stored_form(latest_versions(messages)).withColumn("is_stored", F.lit(False))
     )
     stored_wins = F.max_by("is_stored", F.struct(*_VERSION, "is_stored"))
     return (

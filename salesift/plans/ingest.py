@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesift.functions.csv import bare_line, is_record, split_record, unquote
 from salesift.functions.records import named
-from salesift.operators.numbering import number_in_blocks, running_total
+from salesift.operators.numbering import number_in_blocks, number_rows, running_total
 from salesift.operators.reshape import with_costly_columns
 from salesift.schemas import FILE_LINES, TEXT_COLUMNS
 
@@ -67,3 +67,13 @@ def file_ledger(file_lines: DataFrame) -> DataFrame:
         F.when(records > 0, last).alias("last_src_row"),
         "first_malformed_offset",
     )
+
+
+def in_file_deliveries(file_lines: DataFrame, count: int) -> list[DataFrame]:
+    """Divides a backlog of whole files, by name, into ``count`` deliveries of equally many."""
+    files = number_rows(file_lines.select("file_name").distinct(), ["file_name"], "number")
+    total = files.count()
+    starts = [total * step // count + 1 for step in range(1, count)]
+    bounds = [row.file_name for row in files.where(F.col("number").isin(starts)).collect()]
+    delivery = sum(((F.col("file_name") >= bound).cast("int") for bound in bounds), F.lit(0))
+    return [file_lines.where(delivery == index) for index in range(count)]

@@ -1,5 +1,7 @@
 """Accounting for a cleanup: what it kept, dropped and changed, and what that does to revenue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,14 +133,24 @@ def revenue_bridge(judged: DataFrame) -> DataFrame:
     )
 
 
-def row_states(tables: CleanTables) -> DataFrame:
-    """Where each raw row stands: its reason, or its main clean values and number of corrections."""
+def row_states(
+    tables: CleanTables, values: Sequence[str] = ("status", "customer_email", "line_total")
+) -> DataFrame:
+    """Where each raw row stands: its reason, or these clean values and how many were mended."""
     logged = tables.changes.groupBy("src_row").agg(F.count("*").cast("int").alias("changed_cells"))
-    lines = tables.lines.select("src_row", "status", "customer_email", "line_total")
+    lines = tables.lines.select("src_row", *values)
     rows = stack([tables.rejects, lines])
     return rows.join(logged, "src_row", "left").fillna({"changed_cells": 0})
 
 
+def released_rows(old: CleanTables, new: CleanTables) -> DataFrame:
+    """The :func:`row_states` of the new cleanup, and if it keeps a row that the old rejected."""
+    states = row_states(new, ("ordered_at", "status", "customer_email", "line_total"))
+    was_rejected = old.rejects.select("src_row", F.lit(True).alias("released"))
+    released = F.col("released").isNotNull() & is_kept()
+    return states.join(was_rejected, "src_row", "left").withColumn("released", released)
+
+
 def changed_products(old: CleanTables, new: CleanTables) -> DataFrame:
     """The rows whose reject reason, product name or category differs between two cleanups."""
     compared = ("reason", "product_name", "category")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salesift.functions.numbers import PERCENT, percent, ratio
+from salesift.functions.numbers import PERCENT, percent, ratio, sum_or_zero
 from salesift.functions.records import named, record
 from salesift.functions.times import month_of
 from salesift.operators.cubes import cube_distinct_count
@@ -21,8 +21,10 @@ from salesift.vocabulary import CANCELLED
 SHARE = DecimalType(9, 2)
 GROWTH = DecimalType(26, 1)
 MONTHLY_FIGURES = ("revenue", "orders", "units", "customers")
+# The customer segments' published names, with the fewest orders that each takes, highest first.
+SEGMENTS = {"3 loyal (6+ orders)": 6, "2 repeat (2-5 orders)": 2, "1 one-time": 0}
 _MEASURES = {
-    "revenue": (F.sum, "line_total"),
+    "revenue": (lambda amount: F.sum(amount).cast(MONEY), "line_total"),
     "units": (F.sum, "quantity"),
     "orders": (F.count_distinct, "order_id"),
     "customers": (F.count_distinct, "customer_email"),
@@ -92,19 +94,14 @@ def country_sales(sales: DataFrame) -> DataFrame:
 
 def customer_summary(sales: DataFrame) -> DataFrame:
     """One row per email. Where name or country vary, the greatest of each is shown."""
-    orders = F.col("orders")
-    segment = (
-        F.when(orders <= 1, "1 one-time")
-        .when(orders <= 5, "2 repeat (2-5 orders)")
-        .otherwise("3 loyal (6+ orders)")
-    )
+    reached = (F.when(F.col("orders") >= least, name) for name, least in SEGMENTS.items())
     day = F.col("ordered_at").cast("date")
     customers = sales.groupBy("customer_email").agg(
         *named(customer_name=F.max("customer_name"), country=F.max("country")),
         *measures("orders", "revenue"),
         *named(first_order=F.min(day), last_order=F.max(day)),
     )
-    return customers.withColumn("segment", segment)
+    return customers.withColumn("segment", F.coalesce(*reached))
 
 
 def customer_segments(customers: DataFrame) -> DataFrame:
@@ -123,12 +120,27 @@ def customer_segments(customers: DataFrame) -> DataFrame:
 def standard_reports(lines: DataFrame) -> dict[str, DataFrame]:
     """The seven reports over clean lines, by the names that SQL users know them by."""
     sales = valid_sales(lines)
-    customers = customer_summary(sales)
     return {
         "valid_sales": sales,
-        "monthly_kpis": monthly_kpis(sales),
         "category_sales": category_sales(sales),
         "product_ranking": product_ranking(sales),
+        **order_reports(lines),
+    }
+
+
+def order_totals(lines: DataFrame) -> DataFrame:
+    """The lines summed over their products: fewer rows, from which all order reports follow."""
+    facts = ("order_id", "ordered_at", "status", "customer_email", "customer_name", "country")
+    sums = named(quantity=F.sum("quantity"), line_total=F.sum("line_total"))
+    return lines.groupBy(*facts).agg(*sums)
+
+
+def order_reports(lines: DataFrame) -> dict[str, DataFrame]:
+    """The reports that don't tell products apart, from lines or their :func:`order_totals`."""
+    sales = valid_sales(lines)
+    customers = customer_summary(sales)
+    return {
+        "monthly_kpis": monthly_kpis(sales),
         "country_sales": country_sales(sales),
         "customer_summary": customers,
         "customer_segments": customer_segments(customers),
@@ -136,7 +148,10 @@ def standard_reports(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def headline(lines: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
-    """(position, metric, value): seven key figures, then four reports reconciled to revenue."""
+    """(position, metric, value): seven key figures, then four reports reconciled to revenue.
+
+    The lines' :func:`order_totals` will do for ``lines``.
+    """
     reconciled = {
         "monthly": "monthly_kpis",
         "category": "category_sales",
@@ -144,18 +159,24 @@ def headline(lines: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
         "segment": "customer_segments",
     }
     orders = lines.groupBy("order_id").agg(
-        *named(valid=F.bool_or(is_valid_sale()), cancelled=F.bool_or(~is_valid_sale()))
+        *named(
+            valid=F.bool_or(is_valid_sale()),
+            cancelled=F.bool_or(~is_valid_sale()),
+            line_total=F.sum(F.when(is_valid_sale(), F.col("line_total"))),
+        )
     )
-    figures = side_by_side(
-        reports["valid_sales"].agg(*measures("revenue")),
-        orders.agg(
-            *named(all=F.count("*"), orders=F.count_if("valid"), cancelled=F.count_if("cancelled"))
-        ),
-        reports["customer_summary"].agg(
-            *named(customers=F.count("*"), repeat=F.count_if(F.col("orders") > 1))
+    counts = named(all=F.count("*"), orders=F.count_if("valid"), cancelled=F.count_if("cancelled"))
+    returning = F.when(F.col("orders") > F.col("customers"), F.col("customers"))
+    further = {
+        "monthly_kpis": named(months=F.count("*")),
+        "customer_segments": named(
+            customers=sum_or_zero("customers"), repeat=sum_or_zero(returning)
         ),
+    }
+    figures = side_by_side(
+        orders.agg(*measures("revenue"), *counts),
         *[
-            reports[name].agg(F.sum("revenue").alias(name), F.count("*").alias(f"{name}_rows"))
+            reports[name].agg(F.sum("revenue").alias(name), *further.get(name, []))
             for name in reconciled.values()
         ],
     )
@@ -167,7 +188,7 @@ def headline(lines: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
         "average order value": _order_value(),
         "repeat customers, % of customers": percent(F.col("repeat"), F.col("customers")),
         "cancelled orders, % of all orders": percent(F.col("cancelled"), F.col("all")),
-        "months covered": F.col("monthly_kpis_rows"),
+        "months covered": F.col("months"),
     }
     for label, name in reconciled.items():
         values[f"check: {label} total - revenue (must be 0)"] = F.col(name) - F.col("revenue")

@@ -64,7 +64,7 @@ def stage(export: DataFrame, master: DataFrame) -> DataFrame:
     rows = rows.withColumn("order_email", F.when(_order_is_whole(hot_orders), order_email))
     if hot_orders:
         # One row per hot order, and there are fewer of those than two per shuffle partition.
-        hot_emails = order_emails(export.where(hot_orders.has_row)).toDF("order_id", "hot_email")
+        hot_emails = order_emails(hot_orders.pick(export)).toDF("order_id", "hot_email")
         rows = (
             rows.join(F.broadcast(hot_emails), "order_id", "left")
             .withColumn("order_email", F.coalesce("order_email", "hot_email"))
@@ -81,7 +81,13 @@ def stage_some(rows: DataFrame, export: DataFrame, master: DataFrame) -> DataFra
     """
     in_need = rows.where(own_email().isNull()).select("order_id")
     emails = order_emails(rows_matching(export, in_need, spread_by="src_row"))
+    return stage_with_emails(rows, emails, master)
+
+
+def stage_with_emails(rows: DataFrame, emails: DataFrame, master: DataFrame) -> DataFrame:
+    """:func:`stage_some`, given the ``order_email`` of each order in which a row needs one."""
     numbered = with_costly_columns(mark_copies(rows), **_own_values())
+    emails = emails.select("order_id", "order_email")
     return _completed(lookup(numbered, emails, "order_id", spread_by="src_row"), master)
 
 

@@ -13,9 +13,10 @@ from salesift.functions.records import named, record, those_that_apply
 from salesift.functions.text import is_untidy_email
 from salesift.functions.times import iso_text, month_of, time_literal
 from salesift.operators.consensus import disagrees
-from salesift.operators.joins import rows_matching
+from salesift.operators.joins import lookup, rows_matching
 from salesift.operators.reshape import side_by_side, stack
-from salesift.plans.cleanup import CleanTables, as_texts, line_columns, repairs
+from salesift.operators.skew import with_group_values
+from salesift.plans.cleanup import CleanTables, as_texts, is_kept, line_columns, repairs
 from salesift.plans.master import with_master
 from salesift.schemas import CONTROL_TOTAL, MONEY, TEXT_COLUMNS
 from salesift.sources.scratch import materialize
@@ -39,11 +40,8 @@ def verification_report(
     """One row per check, which passes with 0 violations. Control totals fail without any lines."""
     figures = side_by_side(
         _row_figures(export, tables),
-        repeated_sales(tables.lines).agg(F.count("*").alias("repeated_sales")),
-        _inconsistent_ids(tables.lines).agg(F.count("*").alias("inconsistent_orders")),
+        _order_figures(tables.lines),
         _value_figures(tables.lines, master, as_of),
-        _rollup_figures(tables.lines),
-        _recomputed_totals(tables.lines, export).agg(F.sum("gap").alias("revenue_gap")),
     )
     # The checks' published names, in the order of their numbers, and the figure behind each.
     checks = {
@@ -112,10 +110,11 @@ def offending_cells(lines: DataFrame, master: DataFrame, as_of: datetime) -> Dat
     return with_master(lines, master).select("src_row", F.inline(found))
 
 
-def inconsistent_orders(lines: DataFrame) -> DataFrame:
+def inconsistent_orders(lines: DataFrame, **further: Column) -> DataFrame:
     """The orders whose lines disagree on email, status or time, ignoring nulls.
 
-    Few orders do, so the costly distinct counts are taken only after finding those.
+    Few orders do, so the costly distinct counts are taken only after finding those. ``further``
+    aggregates are added to them.
     """
     suspects = materialize(_inconsistent_ids(lines), "inconsistent-orders", sparse=True)
     return (
@@ -127,6 +126,7 @@ def inconsistent_orders(lines: DataFrame) -> DataFrame:
                 emails=F.count_distinct("customer_email"),
                 statuses=F.count_distinct("status"),
                 times=F.count_distinct("ordered_at"),
+                **further,
             )
         )
     )
@@ -134,7 +134,8 @@ def inconsistent_orders(lines: DataFrame) -> DataFrame:
 
 def revenue_gaps(lines: DataFrame, export: DataFrame) -> DataFrame:
     """The lines whose total differs from quantity times the unrounded price of the raw text."""
-    return _recomputed_totals(lines, export).where(F.col("gap") != 0)
+    raw, stored = export.select("src_row", raw_total()), lines.select("src_row", "line_total")
+    return stored.join(raw, "src_row", "left").withColumn("gap", _gap()).where("gap != 0")
 
 
 def unexplained_cells(export: DataFrame, lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -200,15 +201,47 @@ def cleanup_differences(stored: CleanTables, judged: DataFrame) -> DataFrame:
     )
 
 
+def raw_total() -> Column:
+    """A raw row's quantity times its unrounded price."""
+    total = parse_unrounded_price(F.col("unit_price")) * parse_quantity(F.col("quantity"))
+    return total.cast(CONTROL_TOTAL).alias("raw_total")
+
+
+def hold_back_failures(row_outcomes: DataFrame) -> DataFrame:
+    """Rejects the kept rows that check 3, 8 or 10 would fail, and drops their log entries.
+
+    The rows are a cleanup's outcomes with their :func:`raw_total`. All three checks look at every
+    kept row; the first that applies gives the reason. A cleanup can't fail any other check.
+    """
+    kept = row_outcomes.where(is_kept()).select("src_row", *SALE)
+    firsts = with_group_values(kept, SALE, first=F.min("src_row"))
+    repeats = firsts.where("src_row > first").select("src_row", F.lit(True).alias("repeats"))
+    torn = _inconsistent_ids(kept).withColumn("is_torn", F.lit(True))
+    marked = row_outcomes.join(materialize(repeats, "repeats", sparse=True), "src_row", "left")
+    marked = lookup(marked, materialize(torn, "torn", sparse=True), "order_id", spread_by="src_row")
+    reason = (
+        F.when(~is_kept(), F.col("reason"))
+        .when(F.col("repeats"), "failed check 3")
+        .when(F.col("is_torn"), "failed check 8")
+        .when(_gap() != 0, "failed check 10")
+    )
+    held = marked.withColumn("reason", reason)
+    return held.withColumn("changes", F.when(is_kept(), F.col("changes"))).select(
+        *row_outcomes.columns
+    )
+
+
 def _occurrences(export: DataFrame, tables: CleanTables) -> DataFrame:
-    """How often each ``src_row`` occurs in each table: one shuffle instead of three joins."""
+    """How often each ``src_row`` occurs in each table, and its totals: one shuffle, no join."""
     sources = {"export": export, **tables._asdict()}
+    amounts = {"export": [raw_total()], "lines": ["line_total"]}
     tagged = stack(
-        rows.select("src_row", F.lit(index).alias("source"))
-        for index, rows in enumerate(sources.values())
+        rows.select("src_row", F.lit(index).alias("source"), *amounts.get(name, []))
+        for index, (name, rows) in enumerate(sources.items())
     )
     counts = {name: F.count_if(F.col("source") == index) for index, name in enumerate(sources)}
-    return tagged.groupBy("src_row").agg(*named(**counts))
+    totals = {"raw_total": F.max("raw_total"), "line_total": F.sum("line_total")}
+    return tagged.groupBy("src_row").agg(*named(**counts, **totals))
 
 
 def _offences(as_of: datetime) -> dict[str, Column]:
@@ -222,53 +255,62 @@ def _offences(as_of: datetime) -> dict[str, Column]:
     }
 
 
+def _is_torn() -> Column:
+    return F.greatest(*map(disagrees, ORDER_FACTS))
+
+
 def _inconsistent_ids(lines: DataFrame) -> DataFrame:
-    on_any_fact = F.greatest(*map(disagrees, ORDER_FACTS)).alias("inconsistent")
-    return lines.groupBy("order_id").agg(on_any_fact).where("inconsistent").select("order_id")
+    return lines.groupBy("order_id").agg(_is_torn().alias("torn")).where("torn").select("order_id")
 
 
-def _recomputed_totals(lines: DataFrame, export: DataFrame) -> DataFrame:
-    raw_total = parse_unrounded_price(F.col("unit_price")) * parse_quantity(F.col("quantity"))
-    raw = export.select("src_row", raw_total.cast(CONTROL_TOTAL).alias("raw_total"))
-    gap = F.col("line_total") - F.coalesce("raw_total", F.lit(0))
-    stored = lines.select("src_row", "line_total")
-    return stored.join(raw, "src_row", "left").withColumn("gap", gap.cast(CONTROL_TOTAL))
+def _gap() -> Column:
+    return (F.col("line_total") - F.coalesce("raw_total", F.lit(0))).cast(CONTROL_TOTAL)
 
 
 def _row_figures(export: DataFrame, tables: CleanTables) -> DataFrame:
+    """Checks 1, 2, 9 and 10."""
     lines, rejects = F.col("lines"), F.col("rejects")
     return _occurrences(export, tables).agg(
         *named(
             unbalanced_rows=sum_or_zero(F.col("export") - lines - rejects),
             clean_and_rejected=F.count_if((lines > 0) & (rejects > 0)),
             stray_entries=sum_or_zero(F.when(lines == 0, F.col("changes"))),
+            revenue_gap=F.sum(F.when(lines > 0, _gap())),
         )
     )
 
 
-def _value_figures(lines: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
-    offences = _offences(as_of)
-    return with_master(lines, master).agg(
-        *named(
-            untidy_emails=F.count_if(offences["customer_email"]),
-            unknown_countries=F.count_if(offences["country"]),
-            future_lines=F.count_if(offences["ordered_at"]),
-            misdescribed_lines=F.count_if(offences["product_name"] | offences["category"]),
-        )
+def _order_figures(lines: DataFrame) -> DataFrame:
+    """Checks 3 and 8."""
+    orders = lines.groupBy(*SALE).count().groupBy("order_id")
+    return orders.agg(*named(repeated=F.count_if(F.col("count") > 1), torn=_is_torn())).agg(
+        *named(repeated_sales=sum_or_zero("repeated"), inconsistent_orders=F.count_if("torn"))
     )
 
 
-def _rollup_figures(lines: DataFrame) -> DataFrame:
-    cells = lines.groupBy(month_of(F.col("ordered_at")).alias("month"), "category").agg(
-        F.sum("line_total").alias("total")
+def _value_figures(lines: DataFrame, master: DataFrame, as_of: datetime) -> DataFrame:
+    """Checks 4 to 7 and 11, from one aggregate by month and category."""
+    offences = _offences(as_of)
+    counts = {
+        "untidy_emails": F.count_if(offences["customer_email"]),
+        "unknown_countries": F.count_if(offences["country"]),
+        "future_lines": F.count_if(offences["ordered_at"]),
+        "misdescribed_lines": F.count_if(offences["product_name"] | offences["category"]),
+    }
+    cells = (
+        with_master(lines, master)
+        .groupBy(month_of(F.col("ordered_at")).alias("month"), "category")
+        .agg(*named(**counts, total=F.sum("line_total")))
     )
+    sums = {name: F.sum(name) for name in counts}
+    subtotals = cells.groupingSets([["month"], ["category"], []], "month", "category").agg(
+        *named(**sums, total=F.sum("total").cast(MONEY), level=F.grouping_id())
+    )
+    by_month, by_category, overall = (F.col("level") == level for level in (0b01, 0b10, 0b11))
 
-    def summed_by(dimension: str) -> DataFrame:
-        subtotals = cells.groupBy(dimension).agg(F.sum("total").cast(MONEY).alias("total"))
-        return subtotals.agg(F.sum("total").alias(dimension))
+    def total(level: Column) -> Column:
+        return F.sum(F.when(level, F.col("total")))
 
-    totals = side_by_side(
-        summed_by("month"), summed_by("category"), lines.agg(F.sum("line_total").alias("overall"))
-    )
-    gaps = [F.abs(F.col(dimension) - F.col("overall")) for dimension in ("month", "category")]
-    return totals.select(sum(gaps).alias("rollup_gap"))
+    gap = F.abs(total(by_month) - total(overall)) + F.abs(total(by_category) - total(overall))
+    found = {name: sum_or_zero(F.when(overall, F.col(name))) for name in counts}
+    return subtotals.agg(*named(**found, rollup_gap=gap))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesift.jobs.full_run import run_audit
 from salesift.plans import audit, estimates, master, profile
 from salesift.queries.inputs import CUT_OFF, export_and_master, judged_export, table
 from salesift.schemas import TEXT_COLUMNS
@@ -9,7 +10,7 @@ from salesift.schemas import TEXT_COLUMNS
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the rows that each of the fifteen quality checks hits."""
-    return audit.audit_report(*export_and_master(spark, data_dir), CUT_OFF)
+    return run_audit(*export_and_master(spark, data_dir), CUT_OFF)
 
 
 def audit_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:

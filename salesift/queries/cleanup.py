@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesift.jobs.cleanup import clean_tables, restart_drill, run_cleanup
+from salesift.jobs.cleanup import clean_tables, run_cleanup
+from salesift.jobs.drills import refusal_drill, restart_drill, retirement_drill
 from salesift.jobs.full_run import run_all
+from salesift.jobs.strict import run_strict_cleanup
 from salesift.plans import cleanup, ledger
 from salesift.plans.staging import stage
 from salesift.queries.inputs import (
@@ -14,6 +16,7 @@ from salesift.queries.inputs import (
     judged_export,
     output_folder,
     output_store,
+    table,
 )
 
 _EARLIER_CUT_OFF = datetime(2026, 1, 1)
@@ -40,6 +43,37 @@ def cleanup_restart(spark: SparkSession, data_dir: str, output: str | None = Non
     return restart_drill(*export_and_master(spark, data_dir), store, _EARLIER_CUT_OFF, CUT_OFF)
 
 
+def refuse_broken_inputs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Shows that a feed or product updates that were appended, not merged, publish nothing."""
+    export, master = export_and_master(spark, data_dir)
+    feed = table(spark, data_dir, "export_feed").select(*export.columns)
+    updates = table(spark, data_dir, "product_updates").select(*master.columns)
+    attempts = {
+        "sound": (export, master),
+        "appended_feed": (export.union(feed), master),
+        "appended_updates": (export, master.union(updates)),
+    }
+    return refusal_drill(attempts, output_folder(spark, output), CUT_OFF)
+
+
+def retire_old_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Shows that each cleanup frees the files of earlier ones, but for as many as are kept."""
+    export, master = export_and_master(spark, data_dir)
+    runs = [(table(spark, data_dir, "archive_export"), 1), (export, 2), (export, 1)]
+    return retirement_drill(runs, master, output_store(spark, output), CUT_OFF)
+
+
+def quarantine_failed_checks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publishes a cleanup that passes every check, by also rejecting the lines that fail one."""
+    export, master = export_and_master(spark, data_dir)
+    published = run_strict_cleanup(export, master, output_store(spark, output), CUT_OFF)
+    return ledger.row_states(clean_tables(published), ["line_total"])
+
+
 def stage_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives every raw row its repaired, typed values, before any is rejected."""
     staged = stage(*export_and_master(spark, data_dir))

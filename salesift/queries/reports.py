@@ -4,10 +4,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesift.jobs.drills import report_schema_drill
 from salesift.jobs.reporting import register_reports
 from salesift.models import cancellations, clusters, forecast
 from salesift.plans import estimates, reports
-from salesift.queries.inputs import archived_sales, table
+from salesift.queries.inputs import CUT_OFF, archived_sales, export_and_master, output_store, table
 
 # The models learn from what comes before these times, and are judged by the rest of the archive.
 _FIRST_SCORED_ORDER = datetime(2023, 7, 1)
@@ -16,7 +17,17 @@ _FIRST_FORECAST_MONTH = date(2023, 10, 1)
 
 def reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defines the seven reports as SQL views and returns the reconciled headline figures."""
-    return register_reports(table(spark, data_dir, "archive_lines"))
+    lines = table(spark, data_dir, "archive_lines")
+    return reports.headline(lines, register_reports(lines))
+
+
+def publish_report_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None, schema: str = "reports"
+) -> DataFrame:
+    """Defines the reports in a schema, and totals them from new sessions after two cleanups."""
+    export, master = export_and_master(spark, data_dir)
+    exports = {"first_cleanup": table(spark, data_dir, "archive_export"), "second_cleanup": export}
+    return report_schema_drill(exports, master, output_store(spark, output), CUT_OFF, schema)
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:

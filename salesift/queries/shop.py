@@ -7,6 +7,7 @@ from salesift.plans import defects, shop
 from salesift.plans.cleanup import judge
 from salesift.plans.staging import stage
 from salesift.queries.inputs import CUT_OFF, output_store, shop_tables, table
+from salesift.sources.scratch import materialize
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_test_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores a scrambled export with known defects and copies, for testing cleaning rules."""
     export = defects.dirty_export(flatten_sales(spark, data_dir))
-    write_export(export, output_store(spark, output))
-    return export
+    return write_export(export, output_store(spark, output))["export"]
 
 
 def defect_recovery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures how many tidy values the cleanup restores from a test export."""
     flat = flatten_sales(spark, data_dir)
-    staged = stage(defects.dirty_export(flat), table(spark, data_dir, "product_master"))
+    export = materialize(defects.dirty_export(flat), "dirty-export")
+    staged = stage(export, table(spark, data_dir, "product_master"))
     return defects.defect_recovery(flat, judge(staged, CUT_OFF))

@@ -35,7 +35,7 @@ def stream_order_conflicts(
     """Keeps a live list of the orders whose current rows disagree."""
     feed, target = _feed_and_target(spark, data_dir, output)
     revising.keep_order_conflicts(feed, target).awaitTermination()
-    return target.store.current()["conflicts"]
+    return target.store.current()["conflicts"].drop("src_row")
 
 
 def stream_cleanup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

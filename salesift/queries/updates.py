@@ -1,15 +1,20 @@
 """Queries that bring stored tables up to date with later messages and product updates."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesift.jobs import feed, incremental, loading
+from salesift.jobs import appending, feed, incremental, loading
 from salesift.jobs.cleanup import clean_tables
 from salesift.plans import ledger, reports
 from salesift.plans.feed import in_deliveries
+from salesift.plans.ingest import in_file_deliveries
 from salesift.plans.master import compare_masters, updated_master
 from salesift.queries.inputs import CUT_OFF, export_and_master, output_store, table
 from salesift.schemas import TEXT_COLUMNS
 
+_LATER_CUT_OFF = datetime(2027, 1, 1)
+
 
 def master_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merges the product updates into a stored master and tells what each SKU underwent."""
@@ -58,3 +63,23 @@ def restate_monthly_kpis(
     old = incremental.start_cleanup(export, master, store, CUT_OFF, monthly=True)
     new = incremental.apply_delivery(table(spark, data_dir, "export_feed"), store)
     return reports.restated_months(old["monthly_kpis"], new["monthly_kpis"])
+
+
+def move_cut_off(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Revises a published cleanup for a later cut-off and shows which rows that releases."""
+    store = output_store(spark, output)
+    old = incremental.start_cleanup(*export_and_master(spark, data_dir), store, CUT_OFF)
+    new = incremental.move_cut_off(_LATER_CUT_OFF, store)
+    return ledger.released_rows(clean_tables(old), clean_tables(new))
+
+
+def append_csv_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Appends the CSV files to a published cleanup, each once, and shows each row's state."""
+    store, file_lines = output_store(spark, output), table(spark, data_dir, "export_csv_lines")
+    incremental.start_cleanup(*export_and_master(spark, data_dir), store, CUT_OFF)
+    for delivery in (*in_file_deliveries(file_lines, deliveries), file_lines):
+        version = appending.append_csv_lines(delivery, store)
+    states = ledger.row_states(clean_tables(version), ("customer_email", "line_total"))
+    return version["origins"].join(states, "src_row", "right")

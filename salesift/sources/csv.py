@@ -1,9 +1,11 @@
-"""CSV files: a lossless format for our own exports, and the raw lines of delivered files."""
+"""CSV files: a lossless format for our own exports, ordinary ones, and their raw lines."""
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from salesift.sources.files import unique_name
+
 # Characters that are percent-encoded in our own files. Without line breaks inside values, a large
 # file can be split between tasks. The percent sign is encoded first and decoded last.
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00"}
@@ -35,6 +37,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return rows.withColumns({name: _decode(F.col(name)) for name in _texts(schema)})
 
 
+def read_ordinary_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads somebody else's CSV files as they are. Only an empty, unquoted field is null.
+
+    A quoted value may span lines, so each file is read by one task.
+    """
+    options = {"nullValue": unique_name("null"), "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.schema(schema).options(**_DIALECT, **options, multiLine=True).csv(path)
+
+
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files at ``path`` as (file_name, byte_offset, line_text).
 

@@ -27,6 +27,11 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def qualified(self) -> str:
+        """The absolute URI, which is the same however the location was spelt."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -64,8 +69,15 @@ class Location:
         return not target.exists() and self._file_system.rename(self._path, target._path)
 
 
-class TemporaryFolder(Location):
-    """A folder that this object creates, and the only kind of location that can be removed."""
+class OwnLocation(Location):
+    """Something that this program has created: the only kind of location that can be removed."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
+class TemporaryFolder(OwnLocation):
+    """A new folder that is removed when the application ends, at the latest."""
 
     def __init__(self, parent: Location, label: str) -> None:
         super().__init__(parent.spark, (parent / unique_name(label)).uri)
@@ -73,8 +85,7 @@ class TemporaryFolder(Location):
         self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Removes the folder now instead of when the application ends."""
-        self._file_system.delete(self._path, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._path)
 
 

@@ -35,8 +35,10 @@ def materialize(rows: DataFrame, label: str, *, sparse: bool = False) -> DataFra
     return _written(rows.hint("rebalance") if sparse else rows, folder)
 
 
-def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Materializes what ``build`` returns, then frees the scratch tables that it needed for that."""
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Materializes what ``build`` returns, then frees the scratch tables that it needed."""
     folder = _new_folder(spark, label)
     with scratch_scope():
         return _written(build(), folder)

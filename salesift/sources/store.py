@@ -3,7 +3,12 @@
 Spark commits one folder at a time. A job therefore writes its tables into new folders under
 ``data/`` and then adds one small manifest to ``versions/`` that names them. Readers follow the
 latest manifest, so they never see a job that stopped halfway, and a restart needs no repair.
-Nothing is overwritten or deleted. A store has one writer at a time.
+
+A table that will be revised is partitioned into blocks of its key. A revision writes only the
+blocks that it touches, and its manifest names the others where they already lie.
+
+Nothing is overwritten. A running program frees what it wrote itself once that is superseded, and
+never anything else. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,18 +17,20 @@ import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesift.sizing import can_broadcast
-from salesift.sources.files import Location, unique_name
+from salesift.operators.reshape import stack
+from salesift.sources.files import Location, OwnLocation, unique_name
 from salesift.sources.tables import read_table, write_table
 
-# A table is written afresh once its patch has grown to this share of its base.
-MAX_PATCH_SHARE = 0.2
+_BLOCK = "block"
+# Block n begins at about this many times n squared rows.
+_FIRST_BLOCK_ROWS = 1024
 
 
 class NothingPublished(LookupError):
@@ -34,28 +41,78 @@ class PublishConflict(RuntimeError):
     """Another writer published while this draft was being written."""
 
 
+class Blocks(NamedTuple):
+    """Ranges of a whole-number ``key`` that widen as it rises.
+
+    Their number and their size both grow with the square root of the table, so one layout serves a
+    table for life: a million rows make 30 blocks, and a trillion 30,000.
+    """
+
+    key: str
+    scale: int
+
+    @classmethod
+    def fitting(cls, rows: DataFrame, key: str) -> Blocks:
+        """Allows for the usual gap between these rows' keys."""
+        lowest, highest, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        gap = max(1, (highest - lowest) // count) if count else 1
+        return cls(key, _FIRST_BLOCK_ROWS * gap)
+
+    def number(self) -> Column:
+        return F.floor(F.sqrt(F.greatest(self.key, F.lit(0)) / float(self.scale)))
+
+    def touched_by(self, *tables: DataFrame) -> set[str]:
+        """The names of the blocks in which these tables have keys."""
+        numbers = stack(rows.select(self.number().alias(_BLOCK)) for rows in tables).distinct()
+        return {f"{_BLOCK}={number}" for (number,) in numbers.collect()}
+
+
 @dataclass(frozen=True)
 class TableFiles:
-    """A table is its ``base`` rows, less those whose ``key`` is ``hidden``, plus its ``patch``."""
+    """Where a table lies below ``data/``: in one folder, or in one for each of its blocks."""
 
     schema: dict
     file_format: str
     partition_by: list[str]
-    base: str
-    key: str | None = None
-    hidden: str | None = None
-    patch: str | None = None
+    blocks: Blocks | None
+    folders: list[str]
+
+    def folders_of(self, blocks: set[str]) -> list[str]:
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in blocks]
+
+
+@dataclass
+class _Written:
+    """What this program has put into one store, starting with version ``since``."""
+
+    since: int
+    data: dict[str, OwnLocation] = field(default_factory=dict)
+    manifests: dict[int, OwnLocation] = field(default_factory=dict)
+
+
+_written: dict[str, _Written] = {}
 
 
 class Store:
-    """A folder with the published versions of a set of tables."""
+    """A folder with the published versions of a set of tables.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Publishing retires all but the last ``keep_versions``. The default leaves the previous version
+    to readers that are still busy with it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int = 2) -> None:
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
         self.spark = spark
+        self.keep_versions = keep_versions
         self.root = Location(spark, path)
         self.data = self.root / "data"
         self._manifests = self.root / "versions"
 
+    def keeping(self, versions: int) -> Store:
+        """The same store with another number of versions to keep."""
+        return Store(self.spark, self.root.uri, versions)
+
     def version_numbers(self, last: int | None = None) -> list[int]:
         """The numbers of the published versions, or of the ``last`` few, oldest first."""
         return [int(name.removesuffix(".json")) for name in self._manifests.names(last)]
@@ -65,11 +122,14 @@ class Store:
 
     def version(self, number: int) -> Version:
         manifest = json.loads(self.manifest(number).read_text())
-        files = {name: TableFiles(**entry) for name, entry in manifest["tables"].items()}
+        files = {
+            name: TableFiles(**entry | {"blocks": entry["blocks"] and Blocks(*entry["blocks"])})
+            for name, entry in manifest["tables"].items()
+        }
         return Version(self, number, files, manifest["settings"])
 
     def current(self) -> Version:
-        """The latest version. Its tables stay as they are when later versions are published."""
+        """The latest version. Its tables stay as they are until it is retired."""
         numbers = self.version_numbers(last=1)
         if not numbers:
             raise NothingPublished(f"nothing has been published at {self.root.uri}")
@@ -84,21 +144,39 @@ class Store:
         current = self.current()
         return Draft(self, current.number + 1, current.files, current.settings)
 
-    def unused_paths(self, keep_versions: int = 1) -> list[str]:
-        """What older versions and stopped jobs left behind; safe to delete while no job runs."""
-        if keep_versions < 1:
-            raise ValueError("at least the current version must be kept")
-        used = {
-            folder
-            for number in self.version_numbers(last=keep_versions)
-            for files in self.version(number).files.values()
-            for folder in (files.base, files.hidden, files.patch)
-        }
-        return [(self.data / name).uri for name in self.data.names() if name not in used]
+    def retire(self) -> None:
+        """Frees the superseded versions and abandoned drafts that this program wrote.
+
+        Manifests go before their data, so a stop leaves every remaining version complete.
+        """
+        if (own := _written.get(self.root.qualified)) is None:
+            return
+        for number in self.version_numbers()[: -self.keep_versions]:
+            if number in own.manifests:
+                own.manifests.pop(number).remove()
+        used = self._used([number for number in self.version_numbers() if number >= own.since])
+        for name in sorted(own.data.keys() - used, reverse=True):
+            own.data.pop(name).remove()
+
+    def unused_paths(self) -> list[str]:
+        """What the kept versions don't need: what earlier programs left, for a retention job."""
+        numbers = self.version_numbers()
+        used = self._used(numbers[-self.keep_versions :])
+        names = self.data.names()
+        for parent in {name.rpartition("/")[0] for name in used} - {""}:
+            names += _block_folders(self.data, parent)
+        old_manifests = [self.manifest(number).uri for number in numbers[: -self.keep_versions]]
+        return old_manifests + [(self.data / name).uri for name in sorted(set(names) - used)]
 
     def manifest(self, number: int) -> Location:
         return self._manifests / f"{number:010d}.json"
 
+    def _used(self, numbers: Sequence[int]) -> set[str]:
+        """The folders of these versions, and those that their blocks lie in."""
+        tables = (files for number in numbers for files in self.version(number).files.values())
+        folders = {folder for files in tables for folder in files.folders}
+        return folders | {folder.partition("/")[0] for folder in folders}
+
 
 @dataclass
 class Version:
@@ -113,61 +191,90 @@ class Version:
         return name in self.files
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._read(self.files[name], self.files[name].folders)
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Only those blocks of a table in which the rows of ``keys`` would lie."""
         files = self.files[name]
-        rows = self._read(files, files.base)
-        if files.patch is None:
-            return rows
-        visible = rows.join(self._hidden_keys(files), files.key, "left_anti")
-        return visible.select(*rows.columns).unionByName(self._read(files, files.patch))
+        return self._read(files, files.folders_of(files.blocks.touched_by(keys)))
 
-    def path(self, name: str) -> str:
-        """The folder of a table, for tools that don't read manifests."""
-        if self.files[name].patch is not None:
-            raise ValueError(f"{name} has been patched, so no single folder holds it")
-        return (self.store.data / self.files[name].base).uri
+    def greatest_key(self, name: str) -> int | None:
+        """Reads the last block of a table only."""
+        files = self.files[name]
+        last = sorted(files.folders, key=lambda folder: int(folder.rpartition("=")[2]))[-1:]
+        return self._read(files, last).agg(F.max(files.blocks.key)).first()[0]
 
-    def _read(self, files: TableFiles, folder: str) -> DataFrame:
-        path = (self.store.data / folder).uri
-        schema = StructType.fromJson(files.schema)
-        return read_table(self.store.spark, path, schema, files.file_format)
+    def paths(self, name: str) -> list[str]:
+        """The folders of a table, for tools that don't read manifests."""
+        return [f"{self.store.data.qualified}/{folder}" for folder in self.files[name].folders]
 
-    def _hidden_keys(self, files: TableFiles) -> DataFrame:
-        schema = StructType([StructType.fromJson(files.schema)[files.key]])
-        return read_table(self.store.spark, (self.store.data / files.hidden).uri, schema)
+    def _read(self, files: TableFiles, folders: list[str]) -> DataFrame:
+        spark, schema = self.store.spark, StructType.fromJson(files.schema)
+        paths = [(self.store.data / folder).uri for folder in folders]
+        if files.blocks is None:
+            return read_table(spark, *paths, schema, files.file_format)
+        reader = spark.read.schema(schema)
+        reader = reader.option("basePath", self.store.data.uri) if paths else reader
+        return reader.parquet(*paths).select(*schema.names)
 
 
 class Draft(Version):
     """A version that its writer can read and check, and nobody else sees until it is published."""
 
     def write(
-        self, *, file_format: str = "parquet", partition_by: Sequence[str] = (), **tables: DataFrame
+        self,
+        *,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        blocks: Blocks | None = None,
+        **tables: DataFrame,
     ) -> None:
-        """Adds or replaces whole tables, each partitioned by those of the columns that it has."""
+        """Adds or replaces whole tables, in blocks and partitions if they have the columns."""
 
         def write_one(name: str, rows: DataFrame) -> TableFiles:
             partitions = [column for column in partition_by if column in rows.columns]
-            folder = self._save(name, rows, file_format, partitions)
-            return TableFiles(rows.schema.jsonValue(), file_format, partitions, folder)
+            own_blocks = blocks if blocks and blocks.key in rows.columns else None
+            files = TableFiles(rows.schema.jsonValue(), file_format, partitions, own_blocks, [])
+            return replace(files, folders=self._save(name, rows, files))
 
         self._update(tables, write_one)
 
-    def patch(self, keys: DataFrame, **tables: DataFrame) -> None:
-        """In each table, drops the rows with these keys and adds the given rows.
+    def patch(self, dropped: DataFrame | None = None, **tables: DataFrame) -> None:
+        """Takes the ``dropped`` keys out of tables with equal blocks, and adds the given rows.
 
-        ``keys`` has one column, named like the tables' key. Only the accumulated differences are
-        written, so the cost of a small correction doesn't depend on the size of the table. The
-        table is written afresh once they are large, or once reading it would take a shuffle.
+        Only the blocks of those keys and rows are read and written, however many the table has.
         """
-        self._update(tables, partial(self._write_patch, keys=keys))
+        (blocks,) = {self.files[name].blocks for name in tables}
+        touched = blocks.touched_by(*tables.values(), *([] if dropped is None else [dropped]))
+
+        def patch_one(name: str, rows: DataFrame) -> TableFiles:
+            files = self.files[name]
+            stale = files.folders_of(touched)
+            kept = self._read(files, stale)
+            columns = kept.columns
+            if dropped is not None:
+                kept = kept.join(dropped.select(blocks.key), blocks.key, "left_anti")
+            fresh = self._save(name, kept.unionByName(rows).select(*columns), files)
+            return replace(files, folders=sorted({*files.folders, *fresh} - {*stale}))
+
+        if touched:
+            self._update(tables, patch_one)
 
     def publish(self, **settings: str | int) -> Version:
-        """Makes every table of the draft visible at once."""
+        """Makes every table of the draft visible at once, and then retires older versions."""
+        version = self.commit(**settings)
+        self.store.retire()
+        return version
+
+    def commit(self, **settings: str | int) -> Version:
+        """:meth:`publish` without retiring, for jobs that have something to do in between."""
         settings = {**self.settings, **settings}
         tables = {name: asdict(files) for name, files in self.files.items()}
-        pending = self.store.data / unique_name("manifest")
+        pending, manifest = self._claim(unique_name("manifest")), self.store.manifest(self.number)
         pending.write_text(json.dumps({"settings": settings, "tables": tables}, indent=1))
-        if not pending.rename(self.store.manifest(self.number)):
-            raise PublishConflict(f"version {self.number} of {self.store.root.uri} exists already")
+        if self.store.draft().number != self.number or not pending.rename(manifest):
+            raise PublishConflict(f"version {self.number} of {self.store.root.uri} was taken")
+        self._own().manifests[self.number] = OwnLocation(manifest.spark, manifest.uri)
         return Version(self.store, self.number, dict(self.files), settings)
 
     def _update(
@@ -181,38 +288,28 @@ class Draft(Version):
             }
         self.files.update({name: written.result() for name, written in writes.items()})
 
-    def _write_patch(self, name: str, rows: DataFrame, keys: DataFrame) -> TableFiles:
-        old, (key,) = self.files[name], keys.columns
-        if old.key not in (None, key):
-            raise ValueError(f"{name} is patched by {old.key}, not by {key}")
-        columns = StructType.fromJson(old.schema).names
-
-        def merged_into(earlier: DataFrame) -> DataFrame:
-            return earlier.join(keys, key, "left_anti").unionByName(rows).select(*columns)
-
-        if not self._has_outgrown_base(old):
-            hidden = keys.union(self._hidden_keys(old)).distinct() if old.patch else keys
-            new = replace(old, key=key, hidden=self._save(f"{name}-hidden", hidden))
-            if can_broadcast(self._hidden_keys(new)):
-                patch = merged_into(self._read(old, old.patch)) if old.patch else rows
-                folder = self._save(f"{name}-patch", patch.select(*columns), old.file_format)
-                return replace(new, patch=folder)
-        folder = self._save(name, merged_into(self[name]), old.file_format, old.partition_by)
-        return replace(old, base=folder, key=None, hidden=None, patch=None)
-
-    def _has_outgrown_base(self, files: TableFiles) -> bool:
-        if files.patch is None:
-            return False
-        patch, base = (self.store.data / folder for folder in (files.patch, files.base))
-        return patch.size() > MAX_PATCH_SHARE * base.size()
-
-    def _save(
-        self,
-        label: str,
-        rows: DataFrame,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ) -> str:
-        folder = unique_name(label)
-        write_table(rows, (self.store.data / folder).uri, file_format, partition_by)
-        return folder
+    def _save(self, name: str, rows: DataFrame, files: TableFiles) -> list[str]:
+        if files.blocks is None:
+            folder = unique_name(name)
+            write_table(rows, self._claim(folder).uri, files.file_format, files.partition_by)
+            return [folder]
+        # Named like a partition, so that Spark reads blocks of different writes in one scan.
+        folder, partitions = unique_name(f"write={name}"), [_BLOCK, *files.partition_by]
+        blocked = rows.withColumn(_BLOCK, files.blocks.number()).hint("rebalance", *partitions)
+        write_table(blocked, self._claim(folder).uri, partition_by=partitions)
+        blocks = _block_folders(self.store.data, folder)
+        for block in blocks:
+            self._claim(block)
+        return blocks
+
+    def _claim(self, name: str) -> OwnLocation:
+        """Notes a new file or folder of this draft, so that it can be freed later."""
+        made = self._own().data[name] = OwnLocation(self.store.spark, (self.store.data / name).uri)
+        return made
+
+    def _own(self) -> _Written:
+        return _written.setdefault(self.store.root.qualified, _Written(self.number))
+
+
+def _block_folders(data: Location, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in (data / folder).names() if name.startswith(_BLOCK)]

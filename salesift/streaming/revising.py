@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesift.functions.records import named
 from salesift.functions.text import blank_to_null, normalize_status
 from salesift.functions.times import parse_time
-from salesift.jobs.feed import merge_messages
+from salesift.jobs.feed import fetch_rows, merge_messages, write_revisable_export
 from salesift.jobs.incremental import apply_delivery, start_cleanup
 from salesift.operators.joins import rows_matching
 from salesift.operators.reshape import stack
@@ -52,22 +52,29 @@ def keep_cleanup(
 
 
 def keep_order_conflicts(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keeps ``conflicts``: the orders whose current rows disagree on email, status or time."""
+    """Keeps ``conflicts``: the orders whose current rows disagree on email, status or time.
+
+    Each is stored under the ``src_row`` of its first row.
+    """
     store = target.store
 
     @scratch_scope()
     def apply(messages: DataFrame) -> None:
         if store.is_empty():
             draft = store.draft()
-            draft.write(export=latest_versions(messages))
-            draft.write(conflicts=_conflicts(draft["export"]))
+            blocks = write_revisable_export(draft, latest_versions(messages))
+            draft.write(conflicts=_conflicts(draft["export"]), blocks=blocks)
         else:
             draft = store.amend()
             if (changes := merge_messages(draft, messages)) is None:
                 return
-            orders = stack(changes).select("order_id").dropna().distinct()
-            rows = rows_matching(draft["export"], orders, spread_by="src_row")
-            draft.patch(orders, conflicts=_conflicts(rows))
+            orders = stack(changes).select("order_id").dropna()
+            mates, outdated = (
+                rows_matching(draft[name], orders, spread_by="src_row").select("src_row")
+                for name in ("export", "conflicts")
+            )
+            conflicts = materialize(_conflicts(fetch_rows(draft, mates)), "conflicts")
+            draft.patch(outdated, conflicts=conflicts)
         draft.publish()
 
     return target.start_batches(feed, apply)
@@ -80,4 +87,5 @@ def _conflicts(export: DataFrame) -> DataFrame:
         status=normalize_status(blank_to_null(F.col("status"))),
         customer_email=own_email(),
     )
-    return inconsistent_orders(export.select("src_row", "order_id", *facts))
+    rows = export.select("src_row", "order_id", *facts)
+    return inconsistent_orders(rows, src_row=F.min("src_row"))

@@ -36,15 +36,17 @@ class StreamTarget:
     """Where one streaming job keeps its tables and its progress.
 
     Without an ``interval`` such as ``"5 minutes"``, the job works off what has arrived and ends.
+    However long it runs, only the last ``keep_versions`` that it published stay stored.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    keep_versions: int = 2
 
     @property
     def store(self) -> Store:
-        return Store(self.spark, self.folder)
+        return Store(self.spark, self.folder, self.keep_versions)
 
     def start_batches(
         self, rows: DataFrame, apply: Callable[[DataFrame], object], output_mode: str = "append"

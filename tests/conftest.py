@@ -10,12 +10,13 @@ from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     return local_session(8, "2g", settings)
 
@@ -32,6 +33,8 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,13 +2,17 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from salesift import schemas
@@ -127,7 +131,8 @@ def assert_equals_rebuild(version, folder, rows, messages, products=PRODUCTS):
         "monthly_kpis": "export_to_reports",
     }
     for table, name in statements.items():
-        assert_matches_sql(version[table].toArrow(), name, folder)
+        rows = version[table].drop("month") if table == "lines" else version[table]
+        assert_matches_sql(rows.toArrow(), name, folder)
 
 
 def run_side_by_side(function, keys):
@@ -143,6 +148,39 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording(describe=physical_plan):
+    """Yields a list that describes every table which is written or collected meanwhile.
+
+    A job's result is often a mere scan of what it wrote, so its own plan tells nothing.
+    """
+    seen = []
+
+    def recorded(action):
+        def run(self, *args, **kwargs):
+            seen.append(describe(self._df if isinstance(self, DataFrameWriter) else self))
+            return action(self, *args, **kwargs)
+
+        return run
+
+    actions = [(DataFrameWriter, "save"), (DataFrameWriter, "parquet"), (DataFrame, "collect")]
+    with ExitStack() as patches:
+        for owner, name in actions:
+            patches.enter_context(patch.object(owner, name, recorded(getattr(owner, name))))
+        yield seen
+
+
+def file_scans(rows):
+    """For each scan of files in the plan: the columns that it reads, and the paths it may read."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return [
+        (set(scan.requiredSchema().names()), scan.relation().location().rootPaths().mkString(" "))
+        for scan in scans
+        if scan.getClass().getSimpleName() == "FileSourceScanExec"
+    ]
+
+
 def largest_partition_share(rows):
     sizes = bag(rows.select(F.spark_partition_id())).values()
     return max(sizes) / sum(sizes)

@@ -7,7 +7,7 @@ from salesift import schemas
 from salesift.cli import main
 from salesift.plans.ingest import HEADER
 from salesift.queries.catalog import QUERIES
-from tests.support import PRODUCTS, arrow_table, message, raw_row
+from tests.support import PRODUCTS, arrow_table, message, raw_row, read_rows
 
 
 @pytest.fixture
@@ -38,6 +38,11 @@ def test_from_csv_files_to_reports_and_on_to_a_correction(command, tmp_path):
     assert command(f"run {inputs} --output @/out --by-month").count("PASS") == 11
     assert "|20.00|" in command("sql --store @/out/clean", revenue)
 
+    assert "|cleanrows|1|" in command(f"clean {inputs} --store @/strict --strict")
+    assert "sales.country_sales" in command("publish-reports --store @/strict --schema sales")
+    command("sql --store @/strict --save @/saved", "SELECT revenue FROM sales.country_sales")
+    assert pq.read_table(tmp_path / "saved").to_pylist() == [{"revenue": 20}]
+
     assert "|rejectedrows|1|" in command(f"start {inputs} --store @/live")
     assert "|rejectedrows|0|" in command("stream --feed @/feed --master @/m.csv --store @/live")
     assert "|50.00|" in command("sql --store @/live", revenue)
@@ -46,6 +51,7 @@ def test_from_csv_files_to_reports_and_on_to_a_correction(command, tmp_path):
     pq.write_table(arrow_table(PRODUCTS[1:], schemas.MASTER), tmp_path / "without_kettle")
     assert "|cleanrows|0|" in command("replace-master --master @/without_kettle --store @/live")
     assert "/live/data/master-" in command("unused --store @/live --keep 1")
+    assert "|rawrows|4|" in command("append --files @/branch* --store @/live")
 
 
 def test_queries_are_listed_and_run_by_name(command, capsys, input_folders):
@@ -55,5 +61,11 @@ def test_queries_are_listed_and_run_by_name(command, capsys, input_folders):
     assert "|country|pl|Poland|" in command("query value_mappings --data", input_folders["awkward"])
 
 
+def test_a_query_saves_all_of_its_rows(command, input_folders, tmp_path):
+    command("query parse_amounts --save @/amounts --data", input_folders["sample"])
+    rows = read_rows(input_folders["sample"], "sales_export")
+    assert len(pq.read_table(tmp_path / "amounts")) == len(rows) > 50
+
+
 def test_a_missing_store_is_reported_without_a_traceback(command):
     assert "nothinghasbeenpublished" in command("move-cut-off --store @/absent", status=1)

@@ -1,24 +1,28 @@
 """After every kind of revision, the stored tables equal a full rebuild."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
 
 from salesift import schemas
-from salesift.jobs import feed, incremental
+from salesift.jobs import appending, feed, incremental
 from salesift.plans.cleanup import DUPLICATE, IN_FUTURE
-from salesift.sources.store import Draft
+from salesift.sources.store import Draft, Store
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     AS_OF,
     PRODUCTS,
     assert_equals_rebuild,
     export_of,
+    file_scans,
     frame,
     master_of,
     message,
+    physical_plan,
     raw_row,
+    recording,
 )
 
 
@@ -31,6 +35,15 @@ def deliver(spark, store, *messages, as_of=None):
     return incremental.apply_delivery(frame(spark, messages, schemas.FEED), store, as_of)
 
 
+def crash(*_, **__):
+    raise OSError("made-up failure")
+
+
+def rewritten_blocks(before, after, table):
+    fresh = set(after.files[table].folders) - set(before.files[table].folders)
+    return {int(folder.rpartition("=")[2]) for folder in fresh}
+
+
 def test_a_delivery_revises_rows_that_it_does_not_contain(spark, store):
     before = start(
         spark,
@@ -58,16 +71,53 @@ def test_a_delivery_revises_rows_that_it_does_not_contain(spark, store):
         7: DUPLICATE,
     }
     assert after["changes"].select("src_row", "new_value").collect() == [(1, "ada@example.com")]
-    assert after.files["lines"].base == before.files["lines"].base
 
 
 def test_one_more_copy_does_not_revise_all_the_others(spark, store):
-    start(spark, store, [raw_row(number, order_id="copied") for number in range(10, 500)])
+    before = start(spark, store, [raw_row(n, order_id="copied") for n in range(10, 5000)])
     after = deliver(spark, store, message(1, 5, order_id="copied"))
     assert after["lines"].select("src_row").collect() == [(5,)]
-    assert after["rejects"].count() == 490
-    patch = spark.read.parquet((store.data / after.files["rejects"].patch).uri)
-    assert patch.collect() == [(10, DUPLICATE)]
+    assert after["rejects"].count() == 4990
+    assert rewritten_blocks(before, after, "rejects") == {0}
+
+
+def test_a_delivery_reads_texts_from_and_rewrites_only_its_blocks(cluster_like, tmp_path):
+    store = Store(cluster_like, str(tmp_path / "store"))
+    till = {"order_id": "till", "order_date": "2025-01-02 10:00:00"}
+    rows = [raw_row(n) if n % 10 else raw_row(n, quantity=str(n), **till) for n in range(30_000)]
+    rows[20_000]["customer_email"] = ""
+    rows[5001] = raw_row(5001, order_id="waits", customer_email="", status="PAID")
+    messages = [message(1, 7, order_id="waits"), message(2, 30_000, **till)]
+    before = start(cluster_like, store, rows, monthly=True)
+    assert len(before.files["export"].folders) == 6
+
+    with recording(lambda step: (file_scans(step), physical_plan(step))) as steps:
+        after = deliver(cluster_like, store, *messages)
+    assert rewritten_blocks(before, after, "export") == {0, 5}
+    assert rewritten_blocks(before, after, "lines") == {0, 2, 5}
+    wide = " ".join(paths for scans, _ in steps for columns, paths in scans if "city" in columns)
+    assert set(re.findall(r"block=(\d+)", wide)) == {"0", "2", "5"}
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(", steps[-1][1])
+    assert_equals_rebuild(after, tmp_path, rows, messages)
+
+
+def test_csv_files_are_appended_once_and_a_stop_changes_no_number(spark, store, monkeypatch):
+    def append(*names):
+        record = ",".join(raw_row(1)[column] for column in schemas.TEXT_COLUMNS)
+        lines = [(name, *line) for name in names for line in [(0, record), (200, "cut,short")]]
+        return appending.append_csv_lines(frame(spark, lines, schemas.FILE_LINES), store)
+
+    start(spark, store, [raw_row(40)])
+    append("b.csv")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
+        patched.setattr(Draft, "commit", crash)
+        append("a.csv", "b.csv")
+    final = append("a.csv", "b.csv")
+    assert append("a.csv") == final
+    assert sorted(final["origins"].collect()) == [(41, "b.csv", 0), (42, "a.csv", 0)]
+    assert final["rejects"].collect() == [(42, DUPLICATE)]
+    quarantined = final["quarantine"].select("file_name", "byte_offset")
+    assert sorted(quarantined.collect()) == [("a.csv", 200), ("b.csv", 200)]
 
 
 def test_any_sequence_of_revisions_equals_a_rebuild(spark, store, tmp_path):
@@ -103,11 +153,8 @@ def test_a_stopped_delivery_is_invisible_and_can_be_repeated(spark, store, tmp_p
     moved = message(1, 1, order_date="2025-05-01 00:00:00")
     first = start(spark, store, rows, monthly=True)
 
-    def crash(*_, **__):
-        raise OSError("made-up failure")
-
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
-        patched.setattr(Draft, "publish", crash)
+        patched.setattr(Draft, "commit", crash)
         deliver(spark, store, moved)
     assert store.current() == first
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesift import schemas
-from salesift.jobs import cleanup, full_run, loading
+from salesift.jobs import cleanup, full_run, loading, strict
 from salesift.operators.constraints import ConstraintViolation
 from salesift.plans.ingest import HEADER
 from salesift.sources.store import Store
@@ -60,11 +60,50 @@ def test_master_updates_set_incomplete_rows_aside_and_can_be_repeated(spark, sto
 def test_a_cleanup_that_breaks_a_key_leaves_the_last_one_in_place(spark, store):
     export = export_of(spark, [raw_row(1)])
     cleanup.run_cleanup(export, master_of(spark), store, AS_OF)
-    with pytest.raises(ConstraintViolation, match="lines_key"):
+    with pytest.raises(ConstraintViolation, match="master_key"):
         cleanup.run_cleanup(export, master_of(spark, PRODUCTS * 2), store, datetime(2030, 1, 1))
     assert (store.current()["lines"].count(), cleanup.cut_off(store.current())) == (1, AS_OF)
 
 
+@pytest.mark.parametrize(
+    ("rows", "products", "broken"),
+    [
+        ([raw_row(1), raw_row(1, quantity="0")], PRODUCTS, "export_key"),
+        ([raw_row(None)], PRODUCTS, "export_not_null"),
+        ([raw_row(1)], [*PRODUCTS, PRODUCTS[1]], "master_key"),
+        ([raw_row(1)], [PRODUCTS[0] | {"list_price": None}], "master_not_null"),
+    ],
+)
+def test_broken_inputs_publish_nothing_at_all(spark, store, tmp_path, rows, products, broken):
+    inputs = export_of(spark, rows), master_of(spark, products)
+    destinations = {
+        full_run.run_all: [str(tmp_path / "run")],
+        full_run.run_audit: [],
+        cleanup.run_cleanup: [store],
+        strict.run_strict_cleanup: [store],
+    }
+    for job, destination in destinations.items():
+        with pytest.raises(ConstraintViolation) as refusal:
+            job(*inputs, *destination, AS_OF)
+        assert refusal.value.violations == {broken: 1}
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_a_strict_cleanup_passes_every_check_or_is_not_published(spark, store, monkeypatch):
+    rows = [raw_row(1), raw_row(2, order_id="ORD-1", status="PAID"), raw_row(3, unit_price="1.005")]
+    rows += [raw_row(4), raw_row(5, order_id="ORD-4", status="new")]
+    arguments = (export_of(spark, rows), master_of(spark), store, AS_OF)
+    published = strict.run_strict_cleanup(*arguments)
+    failed = {2: 3, 3: 10, 4: 8, 5: 8}
+    assert dict(published["rejects"].collect()) == {n: f"failed check {failed[n]}" for n in failed}
+    assert bag(published["verification"].select("result")) == {("PASS",): 11}
+
+    monkeypatch.setattr(strict, "hold_back_failures", lambda outcomes: outcomes)
+    with pytest.raises(ConstraintViolation, match="no duplicate lines"):
+        strict.run_strict_cleanup(*arguments)
+    assert store.current() == published
+
+
 def test_lines_that_are_stored_by_month_are_read_by_month(spark, store):
     export = export_of(spark, [raw_row(1), raw_row(2, order_date="09.04.2025 08:00")])
     lines = cleanup.run_cleanup(export, master_of(spark), store, AS_OF, by_month=True)["lines"]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 from string import ascii_lowercase
 
 import numpy as np
@@ -26,6 +27,7 @@ from tests.support import (
     master_of,
     raw_row,
     run_side_by_side,
+    run_sql,
 )
 
 SPLIT = datetime(2023, 7, 1)
@@ -61,6 +63,46 @@ def test_categories_of_held_out_products_are_found_in_any_case(spark, large_dir)
     assert np.mean([row.suggested_category == row.category for row in suggestions]) > 0.9
 
 
+def assert_columns_equal_sql(result, statement, data_dir):
+    wanted = run_sql(statement, data_dir)
+    assert bag(result.select(wanted.column_names)) == bag(wanted)
+
+
+def test_every_unknown_product_gets_a_suggestion_and_most_are_right(spark, large_dir):
+    unknown = """FROM sales_export ANTI JOIN product_master USING (sku)
+                 WHERE trim(product_name, ' ') <> ''"""
+    result = QUERIES["suggest_category"](spark, large_dir).toArrow()
+    assert_columns_equal_sql(
+        result, f"SELECT product_name, count(*) AS row_count {unknown} GROUP BY 1", large_dir
+    )
+    suggested = {row["product_name"]: row["suggested_category"] for row in result.to_pylist()}
+    stated = run_sql(f"{unknown} AND category IN (SELECT category FROM product_master)", large_dir)
+    matches = [suggested[row["product_name"]] == row["category"] for row in stated.to_pylist()]
+    assert np.mean(matches) > 0.7
+
+
+def test_risks_and_clusters_describe_the_right_orders_and_customers(spark, input_folders):
+    data_dir = input_folders["larger sample"]
+    statements = {
+        "cancellation_risk": f"""
+            SELECT order_id, sum(line_total) AS order_value,
+                   bool_or(status = 'cancelled') AS cancelled
+            FROM archive_lines GROUP BY 1 HAVING min(ordered_at) >= '{SPLIT}'""",
+        "customer_clusters": """
+            SELECT customer_email, count(DISTINCT order_id) AS orders, sum(line_total) AS revenue,
+                   max(ordered_at::DATE) - min(ordered_at::DATE) AS active_days
+            FROM archive_lines WHERE status <> 'cancelled' GROUP BY 1""",
+    }
+    for name, statement in statements.items():
+        assert_columns_equal_sql(QUERIES[name](spark, data_dir), statement, data_dir)
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, input_folders, monkeypatch):
+    monkeypatch.setattr("salesift.models.clusters._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        customer_clusters(archived_sales(spark, input_folders["sample"]))
+
+
 def test_a_master_with_one_category_always_suggests_it(spark):
     names = spark.createDataFrame([("Spade",), ("???",)], "product_name string")
     suggestions = categorize(names, master_of(spark, PRODUCTS[:1])).drop("product_name")
@@ -135,6 +177,53 @@ def test_the_forecast_learns_trend_and_season(spark):
             assert row.forecast_revenue == pytest.approx(float(row.actual_revenue), rel=0.03)
 
 
+def test_a_month_five_years_back_moves_the_forecast(spark):
+    def december_forecast(peak):
+        months = [datetime(2017 + n // 12, n % 12 + 1, 5) for n in range(81)]
+        prices = [peak if month == datetime(2018, 12, 5) else "1000" for month in months]
+        lines = [line(n, 1, prices[n], ordered_at=month) for n, month in enumerate(months)]
+        forecast = revenue_forecast(frame(spark, lines, schemas.LINES), QUARTER)
+        return forecast.where("month(month) = 12").first().forecast_revenue
+
+    assert december_forecast("1000") == 1000
+    assert december_forecast("700") < 975
+
+
+def assert_grouped_as(spark, people):
+    """Links the spellings of all people, each an inner list, and returns the result's rows."""
+    spellings = [spelling for person in people for spelling in person]
+    rows = [raw_row(n, **dict(zip(SPELLING, spelling))) for n, spelling in enumerate(spellings)]
+    linked = link_similar_customers(export_of(spark, rows)).collect()
+    assert {row[:3]: row.customer_no for row in linked} == {
+        spelling: spellings.index(person[0]) for person in people for spelling in person
+    }
+    return linked
+
+
+def test_precision_and_recall_among_many_namesakes(spark):
+    # Invented customers: 3,000 share 400 names and 30 cities, and all use one relay.
+    draw = random.Random(5)
+    words = ["".join(draw.choices(ascii_lowercase, k=7)) for _ in range(70)]
+    owner = {}
+    people = draw.sample(list(product(words[:20], words[20:40], words[40:])), 3000)
+    for person, (first, last, city) in enumerate(people):
+        mailbox = draw.choice(["info", f"{first}.{last}", f"{first}{person}"])
+        owner[f"{first} {last}", f"{mailbox}@home{person}.example", city] = person
+        owner[f"{first[0]}. {last}", f"{mailbox}@home{person}.example", None] = person
+        if mailbox[-1].isdigit():
+            owner[f"{last}, {first}", f"{mailbox}@work.example", city] = person
+        owner[f"{first} {last}", "relay@market.example", f"{city} // door {person}"] = person
+    rows = [raw_row(n, **dict(zip(SPELLING, spelling))) for n, spelling in enumerate(owner)]
+    linked = link_similar_customers(export_of(spark, rows)).collect()
+
+    def pairs(groups):
+        return sum(size * (size - 1) // 2 for size in Counter(groups).values())
+
+    right = pairs((row.customer_no, owner[row[:3]]) for row in linked)
+    assert right / pairs(row.customer_no for row in linked) > 0.999
+    assert right / pairs(owner[s] for s in owner if not s[1].startswith("relay")) > 0.99
+
+
 def test_spellings_of_one_person_are_linked_and_strangers_are_not(spark):
     # Invented people: each inner list holds the spellings of one person.
     people = [
@@ -152,6 +241,17 @@ def test_spellings_of_one_person_are_linked_and_strangers_are_not(spark):
         [("Zofia Wróbel", "zofia.wrobel8@post.example", "Gdansk")],
         [("Jan Nowak", "jan1@post.example", "Warsaw")],
         [("Jan Nowak", "jan2@post.example", "Warsaw")],
+        [("M. Wróbel", "zofia.wrobel7@post.example", None)],
+        [("Jan Nowak", "relay@market.example", "Gdansk")],
+        [("Jan Nowak", "relay@market.example", "Madrid")],
+        [("Jan Nowak", "info@firm-a.example", "Brno")],
+        [("Jan Nowak", "info@firm-b.example", "Berlin")],
+        [("李 明", "lm88@post.example", "津"), ("明 李", "ming@work.example", "津")],
+        [("王 芳", "lm88@post.example", "津")],
+        *(
+            [(name, f"{'ab' * 100:.{size}}{typo}@post.example", None) for typo in ("", "x")]
+            for name, size in [("Ola Short", 65), ("Ola Long", 200)]
+        ),
         [("", "relay@market.example", None)],
         [(None, None, None)],
     ]
@@ -162,11 +262,6 @@ def test_spellings_of_one_person_are_linked_and_strangers_are_not(spark):
         email = f"{word}@post.example" if number % 10 else "relay@market.example"
         people.append([(name, email, "Warsaw")])
 
-    spellings = [spelling for person in people for spelling in person]
-    rows = [raw_row(n, **dict(zip(SPELLING, spelling))) for n, spelling in enumerate(spellings)]
-    linked = link_similar_customers(export_of(spark, rows)).collect()
-    assert {row[:3]: row.customer_no for row in linked} == {
-        spelling: spellings.index(person[0]) for person in people for spelling in person
-    }
+    linked = assert_grouped_as(spark, people)
     first = {(r.spellings, r.main_name, r.main_email) for r in linked if r.customer_no == 0}
     assert first == {(8, "Zofia Wróbel", "zofia.wrobel7@post.example")}

@@ -3,14 +3,45 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from salesift.queries.catalog import QUERIES
-from tests.support import largest_partition_share, physical_plan
+from salesift.schemas import TEXT_COLUMNS
+from salesift.sources.scratch import materialize
+from tests.support import file_scans, largest_partition_share, physical_plan, recording
+
+
+def all_plans(build):
+    """The plans of the result and of every step on the way to it."""
+    with recording() as plans:
+        plans.append(physical_plan(build()))
+    return "\n".join(plans)
 
 
 @pytest.fixture
 def plan_of(spark, input_folders):
-    return lambda name: physical_plan(QUERIES[name](spark, input_folders["sample"]))
+    return lambda name: all_plans(lambda: QUERIES[name](spark, input_folders["sample"]))
+
+
+def test_a_step_behind_a_written_table_is_seen(spark):
+    numbered = spark.range(9).withColumn("number", F.row_number().over(Window.orderBy("id")))
+    assert "SinglePartition" in all_plans(lambda: materialize(numbered, "numbered"))
+
+
+def test_hot_keys_cost_only_narrow_or_filtered_scans(cluster_like, input_folders):
+    with recording(file_scans) as steps:
+        lines = QUERIES["clean_lines"](cluster_like, input_folders["skewed"])
+    sample, *_ = steps[0]
+    assert sample[0] == {"order_id", "order_date", "sku"}
+    assert sum(columns >= set(TEXT_COLUMNS) for columns, _ in file_scans(lines)) == 1
+    assert re.search(r"PushedFilters: \[[^]]*In\(order_id, \[ORD-COPIED", physical_plan(lines))
+
+
+def test_a_full_run_scans_its_published_lines_eight_times(spark, input_folders):
+    with recording(file_scans) as steps:
+        QUERIES["export_to_reports"](spark, input_folders["sample"])
+    assert sum("/data/lines-" in paths for scans in steps for _, paths in scans) == 8
 
 
 @pytest.mark.parametrize("name", ["clean_lines", "reject_rows", "change_log", "audit_row_flags"])

@@ -6,7 +6,7 @@ import pytest
 
 from salesift.queries import expected
 from salesift.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, physical_plan, run_side_by_side
+from tests.support import assert_matches_sql, physical_plan, recording, run_side_by_side
 
 EXACT_QUERIES = [name for name in QUERIES if expected.has_sql(name)]
 
@@ -18,20 +18,28 @@ def kind(request):
 
 @pytest.fixture(scope="module")
 def runs(request, kind, spark, cluster_like, input_folders):
-    """The rows and the plan of each query that was selected for testing on this kind of input."""
+    """The rows of the queries that were selected for this kind of input, and all their plans."""
     session = cluster_like if kind == "skewed" else spark
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
 
     def run(name):
         result = QUERIES[name](session, input_folders[kind])
-        return result.toArrow(), physical_plan(result)
+        plans.append(physical_plan(result))
+        return result.toArrow()
 
-    return run_side_by_side(run, [case["name"] for case in cases if case["kind"] == kind])
+    names = [case["name"] for case in cases if case["kind"] == kind and "name" in case]
+    with recording() as plans:
+        return run_side_by_side(run, names), plans
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql_without_python_or_cross_joins(runs, input_folders, kind, name):
-    rows, plan = runs[name].result()
-    assert_matches_sql(rows, name, input_folders[kind])
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+def test_query_matches_its_sql(runs, input_folders, kind, name):
+    results, _ = runs
+    assert_matches_sql(results[name].result(), name, input_folders[kind])
+
+
+def test_no_step_of_any_query_has_a_cross_join_or_a_python_udf(runs):
+    _, plans = runs
+    forbidden = re.compile("CartesianProduct|NestedLoop|EvalPython|InPandas")
+    assert [plan for plan in plans if forbidden.search(plan)] == []

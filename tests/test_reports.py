@@ -4,10 +4,16 @@ from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 
+from pyspark.sql import functions as F
+
 from salesift import schemas
-from salesift.jobs.reporting import register_reports
+from salesift.jobs.cleanup import run_cleanup
+from salesift.jobs.incremental import start_cleanup
+from salesift.jobs.reporting import publish_report_schema, register_reports
 from salesift.plans import reports
-from tests.support import frame, line
+from salesift.queries.inputs import table
+from salesift.sources.store import Store
+from tests.support import AS_OF, bag, export_of, frame, line, master_of, raw_row
 
 
 def sales(spark, lines):
@@ -58,3 +64,38 @@ def test_registering_again_points_the_views_at_the_new_lines(spark):
     register_reports(frame(session, [line(1), line(2)], schemas.LINES))
     assert len(session.sql("SHOW VIEWS").collect()) == 7
     assert session.sql("SELECT revenue FROM customer_segments").collect() == [(40,)]
+
+
+def test_the_headline_shows_by_how_much_each_damaged_report_is_off(spark):
+    lines = frame(spark, [line(1), line(2)], schemas.LINES)
+    damaged = reports.standard_reports(lines)
+    gaps = {"monthly_kpis": 1, "category_sales": -2, "country_sales": 3, "customer_segments": -4}
+    for name, gap in gaps.items():
+        damaged[name] = damaged[name].withColumn("revenue", F.col("revenue") + gap)
+    checks = reports.headline(lines, damaged).where("position > 7").orderBy("position")
+    assert [row.value for row in checks.collect()] == list(gaps.values())
+
+
+def test_the_views_of_a_schema_equal_the_reports_and_follow_their_store(
+    spark, input_folders, tmp_path
+):
+    lines = table(spark, input_folders["awkward"], "archive_lines")
+    lines = lines.union(table(spark, input_folders["sample"], "archive_lines"))
+    first, second = (Store(spark, str(tmp_path / name), 1) for name in ("first", "it's second"))
+    draft = first.draft()
+    draft.write(lines=lines)
+    draft.publish()
+    assert len(publish_report_schema(first, "shop")) == 7
+    reader = spark.newSession()
+    for name, report in reports.standard_reports(lines).items():
+        view = reader.table(f"shop.{name}")
+        assert (view.dtypes, bag(view)) == (report.dtypes, bag(report))
+
+    spark.sql("CREATE VIEW shop.other AS SELECT 1 AS one")
+    run_cleanup(export_of(spark, []), master_of(spark), second, AS_OF, by_month=True)
+    publish_report_schema(second, "shop")
+    assert reader.table("shop.monthly_kpis").count() == 0
+    start_cleanup(export_of(spark, [raw_row(1)]), master_of(spark), second, AS_OF, monthly=True)
+    run_cleanup(export_of(spark, []), master_of(spark), first, AS_OF)
+    assert reader.sql("SELECT revenue FROM shop.monthly_kpis").collect() == [(20,)]
+    assert reader.table("shop.other").collect() == [(1,)]

@@ -10,11 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from salesift.jobs.loading import write_export
-from salesift.schemas import TEXT_COLUMNS
+from salesift.schemas import MASTER, TEXT_COLUMNS
 from salesift.sources import scratch
-from salesift.sources.csv import read_file_lines
-from salesift.sources.store import NothingPublished, PublishConflict, Store
-from tests.support import bag, export_of, physical_plan, raw_row
+from salesift.sources.csv import read_file_lines, read_ordinary_csv
+from salesift.sources.store import Blocks, NothingPublished, PublishConflict, Store
+from tests.support import bag, export_of, raw_row
 
 
 def publish(store, **tables):
@@ -45,50 +45,80 @@ def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, store):
     old = publish(store, numbers=spark.range(1))
     publish(store, numbers=spark.range(2))
     assert (old["numbers"].count(), store.current()["numbers"].count()) == (1, 2)
-    assert store.unused_paths() == [old.path("numbers")]
-    assert store.unused_paths(keep_versions=2) == []
+    assert store.unused_paths() == []
 
 
 def test_the_current_version_is_the_last_of_many(store):
     for edition in range(1, 13):
         store.draft().publish(edition=edition)
-    assert store.version_numbers() == list(range(1, 13))
+    assert store.version_numbers() == [11, 12]
     assert store.current().settings == {"edition": 12}
 
 
 def test_the_slower_of_two_writers_is_refused(spark, store):
     slower = store.draft()
-    publish(store, numbers=spark.range(1))
+    for _ in range(3):
+        publish(store, numbers=spark.range(1))
     with pytest.raises(PublishConflict):
         slower.publish()
     assert "numbers" in store.current()
 
 
-def test_patches_accumulate_and_are_folded_in_once_they_are_large(spark, store):
+def test_publishing_frees_its_own_old_versions_and_drafts_and_nothing_else(spark, tmp_path):
+    store = Store(spark, str(tmp_path), keep_versions=1)
+    publish(store, numbers=spark.range(1))
+    theirs = [tmp_path / "notes.txt", tmp_path / "data" / "numbers-0123456789abcdef"]
+    for file in theirs:
+        file.write_text("not ours")
+    store.draft().write(numbers=spark.range(2))
+    current = publish(store, numbers=spark.range(3))
+    assert store.version_numbers() == [2]
+    assert set(store.data.names()) == {theirs[1].name, *current.files["numbers"].folders}
+    assert all(file.exists() for file in theirs)
+
+
+def test_what_an_earlier_program_wrote_is_listed_but_left(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path), keep_versions=1)
+    earlier = publish(store, numbers=spark.range(1))
+    monkeypatch.setattr("salesift.sources.store._written", {})
+    for size in (2, 3):
+        publish(store, numbers=spark.range(size))
+    assert (store.version_numbers(), earlier["numbers"].count()) == ([1, 3], 1)
+    (folder,) = earlier.files["numbers"].folders
+    assert store.unused_paths() == [store.manifest(1).uri, (store.data / folder).uri]
+
+
+def test_patches_rewrite_their_blocks_only_and_old_blocks_are_freed(cluster_like, tmp_path):
     def rows(start, end, edition):
-        ids = spark.range(start, end, numPartitions=1)
-        return ids.select(F.lit(edition).alias("edition"), "id")
-
-    expected = dict.fromkeys(range(20_000), 0)
-    bases = [publish(store, table=rows(0, 20_000, 0)).files["table"].base]
-    for edition, (start, end) in enumerate([(0, 9), (5, 20), (10, 15_000), (19_990, 20_010)], 1):
-        draft = store.amend()
-        draft.patch(spark.range(start, end), table=rows(start + 1, end, edition))
-        bases.append(draft.publish().files["table"].base)
+        return cluster_like.range(start, end).select(F.lit(edition).alias("edition"), "id")
+
+    store = Store(cluster_like, str(tmp_path), keep_versions=1)
+    draft = store.draft()
+    draft.write(table=rows(-5, 100, 0), blocks=Blocks("id", 4))
+    version, expected = draft.publish(), dict.fromkeys(range(-5, 100), 0)
+    for edition, (start, end, rewritten) in enumerate([(-9, 2, 1), (15, 17, 2), (99, 150, 3)], 1):
+        draft, before = store.amend(), set(version.files["table"].folders)
+        draft.patch(cluster_like.range(start, end), table=rows(start + 1, end, edition))
+        version = draft.publish()
         expected |= dict.fromkeys(range(start, end), edition)
         del expected[start]
         assert bag(store.current()["table"]) == Counter((e, key) for key, e in expected.items())
-    assert [base == bases[0] for base in bases] == [True, True, True, True, False]
+        assert len(set(version.files["table"].folders) - before) == rewritten
+    assert len(list(tmp_path.glob("data/*/block=*"))) == 7
+    assert version.greatest_key("table") == 149
 
 
-def test_a_table_is_rewritten_rather_than_read_through_a_shuffle(cluster_like, tmp_path):
-    store = Store(cluster_like, str(tmp_path))
-    publish(store, table=cluster_like.range(5))
-    draft = store.amend()
-    draft.patch(cluster_like.range(2), table=cluster_like.range(7, 8))
-    patched = draft.publish()["table"]
-    assert sorted(row.id for row in patched.collect()) == [2, 3, 4, 7]
-    assert "Exchange" not in physical_plan(patched)
+def test_sparse_keys_do_not_make_a_block_of_every_row(spark):
+    scattered = spark.range(5000).select(F.xxhash64("id").alias("id"))
+    assert len(Blocks.fitting(scattered, "id").touched_by(scattered)) <= 3
+
+
+def test_an_iteration_keeps_only_its_last_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    last = scratch.iterate(
+        spark.range(8), lambda rows: rows.limit(rows.count() // 2), lambda r: r.count() == 1, "pass"
+    )
+    assert (last.count(), len(list(tmp_path.iterdir()))) == (1, 1)
 
 
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
@@ -126,6 +156,15 @@ def test_csv_gives_back_every_cell_even_from_split_files(spark, tmp_path):
     write_export(export_of(session, [raw_row(-1)]), store, "csv")
     write_export(export, store, "csv")
     assert bag(store.current()["export"]) == bag(export)
+    assert len({file.parent for file in tmp_path.rglob("*.csv")}) == 1
+
+
+def test_somebody_elses_csv_is_read_unchanged(spark, tmp_path):
+    names = ["Cotton 100%25cm", "5%0A", "%null", "two\nlines", 'Lamp 12", red', " pad ", "\\", ""]
+    records = [f'S,"{name.replace(chr(34), 2 * chr(34))}",,1' for name in names]
+    (tmp_path / "master.csv").write_text("\n".join([",".join(MASTER.names), *records]))
+    read = read_ordinary_csv(spark, str(tmp_path / "master.csv"), MASTER)
+    assert bag(read) == Counter(("S", name, None, 1) for name in names)
 
 
 def test_file_lines_have_their_true_byte_offsets(spark, tmp_path):

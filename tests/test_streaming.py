@@ -10,6 +10,7 @@ from salesift import schemas
 from salesift.queries.catalog import QUERIES
 from salesift.queries.inputs import table_path
 from salesift.streaming.monitoring import keep_daily_audit, land_distinct_lines, landed_lines
+from salesift.streaming.revising import keep_order_conflicts
 from salesift.streaming.runtime import StreamTarget, read_feed
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -104,3 +105,23 @@ def test_without_a_cut_off_an_order_is_in_the_future_of_its_own_message(spark, t
     feed = read_feed(spark, str(tmp_path / "feed"))
     keep_daily_audit(feed, master_of(spark), target).awaitTermination()
     assert target.store.current()["daily_audit"].where("check_no = 10").first().rows_affected == 1
+
+
+def test_a_long_stream_keeps_only_its_last_versions(spark, tmp_path):
+    for n in range(4):
+        drop_file(tmp_path / "feed", str(n), [message(n, n, order_id="torn", status=str(n))])
+    target = StreamTarget(spark, str(tmp_path / "output"), keep_versions=2)
+    keep_order_conflicts(read_feed(spark, str(tmp_path / "feed"), 1), target).awaitTermination()
+    assert target.store.version_numbers() == [3, 4]
+    assert len(target.store.data.names()) == 4
+    assert target.store.current()["conflicts"].first().statuses == 4
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    drop_file(tmp_path / "feed", "flood", [message(1, 1)] * 50_000)
+    target = StreamTarget(spark, str(tmp_path / "output"))
+    query = land_distinct_lines(read_feed(spark, str(tmp_path / "feed")), target)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
