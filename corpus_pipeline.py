@@ -5,8 +5,6 @@ tables. All but the last return the columns that they were given, extra ones inc
 table stays empty. Each operator's own documentation says how it treats odd rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is stored and read by the next stage."""
+    """Applies the stages to ``documents``.
+
+    Each result is written to the shared scratch folder, and freed once the next one is there.
+    """
 
-    def all_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        for name, stage in STAGES[:-1]:
-            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
-        return STAGES[-1][1](spark, docs, sf_dir)
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return materialize_result(spark, lambda: stage(spark, after(count - 1), sf_dir), name)
 
-    return materialize_result(spark, all_stages, "corpus")
+    return after(len(STAGES))
