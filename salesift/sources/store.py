@@ -86,8 +86,8 @@ class _Written:
     """What this program has put into one store, starting with version ``since``."""
 
     since: int
-    data: dict[str, OwnLocation] = field(default_factory=dict)
-    manifests: dict[int, OwnLocation] = field(default_factory=dict)
+    data: set[str] = field(default_factory=set)
+    versions: set[int] = field(default_factory=set)
 
 
 _written: dict[str, _Written] = {}
@@ -151,12 +151,13 @@ class Store:
         """
         if (own := _written.get(self.root.qualified)) is None:
             return
-        for number in self.version_numbers()[: -self.keep_versions]:
-            if number in own.manifests:
-                own.manifests.pop(number).remove()
+        for number in own.versions.intersection(self.version_numbers()[: -self.keep_versions]):
+            OwnLocation(self.spark, self.manifest(number).uri).remove()
+            own.versions.remove(number)
         used = self._used([number for number in self.version_numbers() if number >= own.since])
-        for name in sorted(own.data.keys() - used, reverse=True):
-            own.data.pop(name).remove()
+        for name in own.data - used:
+            OwnLocation(self.spark, (self.data / name).uri).remove()
+            own.data.remove(name)
 
     def unused_paths(self) -> list[str]:
         """What the kept versions don't need: what earlier programs left, for a retention job."""
@@ -274,7 +275,7 @@ class Draft(Version):
         pending.write_text(json.dumps({"settings": settings, "tables": tables}, indent=1))
         if self.store.draft().number != self.number or not pending.rename(manifest):
             raise PublishConflict(f"version {self.number} of {self.store.root.uri} was taken")
-        self._own().manifests[self.number] = OwnLocation(manifest.spark, manifest.uri)
+        self._own().versions.add(self.number)
         return Version(self.store, self.number, dict(self.files), settings)
 
     def _update(
@@ -302,13 +303,15 @@ class Draft(Version):
             self._claim(block)
         return blocks
 
-    def _claim(self, name: str) -> OwnLocation:
+    def _claim(self, name: str) -> Location:
         """Notes a new file or folder of this draft, so that it can be freed later."""
-        made = self._own().data[name] = OwnLocation(self.store.spark, (self.store.data / name).uri)
-        return made
+        self._own().data.add(name)
+        return self.store.data / name
 
     def _own(self) -> _Written:
-        return _written.setdefault(self.store.root.qualified, _Written(self.number))
+        own = _written.setdefault(self.store.root.qualified, _Written(self.number))
+        own.since = min(own.since, self.number)
+        return own
 
 
 def _block_folders(data: Location, folder: str) -> list[str]:

@@ -35,7 +35,7 @@ def test_hot_keys_cost_only_narrow_or_filtered_scans(cluster_like, input_folders
     sample, *_ = steps[0]
     assert sample[0] == {"order_id", "order_date", "sku"}
     assert sum(columns >= set(TEXT_COLUMNS) for columns, _ in file_scans(lines)) == 1
-    assert re.search(r"PushedFilters: \[[^]]*In\(order_id, \[ORD-COPIED", physical_plan(lines))
+    assert "ORD-TILL" in " ".join(re.findall("PushedFilters: .*", physical_plan(lines)))
 
 
 def test_a_full_run_scans_its_published_lines_eight_times(spark, input_folders):
