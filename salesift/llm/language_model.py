@@ -9,6 +9,7 @@ travel to the shards instead, which gives the same scores.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +90,15 @@ class _Smoothing:
             context = np.roll(shorter, 1) * exists
             # No n-gram is more frequent than its parts, which cancels many false positives.
             shorter = np.minimum(found, np.minimum(context, shorter))
-            prior = self.prior_strength * probability
-            probability = (shorter + prior) / (context + self.prior_strength)
+            weight = self.prior_strength + context**self._heaps_exponent
+            probability = (shorter + weight * probability) / (context + weight)
         per_token = (1, exact > 0, np.log10(self._alone(exact)), np.log10(probability))
         return pa.StructArray.from_arrays(list(map(ngrams.text_sums, per_token)), list(_SCORES))
 
+    @property
+    def _heaps_exponent(self) -> float:
+        return log(self.distinct_tokens + 2) / log(self.train_tokens + 2)
+
     def _alone(self, counts: np.ndarray) -> np.ndarray:
         total = self.train_tokens + _PSEUDO_COUNT * (self.distinct_tokens + 1)
         return (counts + _PSEUDO_COUNT) / total
@@ -103,9 +108,12 @@ class LanguageModel:
     """An interpolated n-gram model over the texts of ``docs``.
 
     Tokens are a text's words, with A to Z in lower case, and then its end. Each order is smoothed
-    towards the next lower one by a Dirichlet prior:
+    towards the next lower one:
+
+        P(w | h) = (count(h w) + weight(h) * P(w | shorter h)) / (count(h) + weight(h))
 
-        P(w | h) = (count(h w) + prior_strength * P(w | shorter h)) / (count(h) + prior_strength)
+    The weight is ``prior_strength`` plus the number of distinct tokens that follow h, as with
+    Witten and Bell. That number isn't stored, but estimated from count(h) by Heaps' law.
 
     A null or empty text is just an end, long texts are read whole, and repeated rows count as often
     as they occur. A model of no rows gives every text the log probability 0.

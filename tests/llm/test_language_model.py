@@ -1,5 +1,5 @@
 from collections import Counter
-from math import log10
+from math import log, log10
 from zlib import crc32
 
 import numpy as np
@@ -36,8 +36,9 @@ class ExactModel:
             chance = (self.counts[token] + 0.1) / (self.total + 0.1 * (self.distinct + 1))
             found.update(n_tokens=1, n_known=int(token in self.counts), base_score=log10(chance))
             for gram in longer:
-                weighted = self.counts[gram] + self.prior_strength * chance
-                chance = weighted / (self.counts[gram[:-1]] + self.prior_strength)
+                context = self.counts[gram[:-1]]
+                weight = self.prior_strength + context ** log(self.distinct + 2, self.total + 2)
+                chance = (self.counts[gram] + weight * chance) / (context + weight)
             found["score"] += log10(chance)
         return found
 
