@@ -170,9 +170,9 @@ def _order_emails(export: DataFrame, suspects: DataFrame, changes: RowChanges) -
 
 def _refresh_months(draft: Draft, rows: DataFrame) -> None:
     """Counts these rows' months again. Growth is redone for all, as it links each to the next."""
-    # The calendar bounds the number of months.
-    months = rows.select(reports.order_month()).dropna().distinct().collect()
-    is_touched = F.col("month").isin([month for (month,) in months])
+    # The calendar bounds the number of months. As text, even those of the year 1 get back to Spark.
+    months = rows.select(reports.order_month().cast("string")).dropna().distinct().collect()
+    is_touched = F.col("month").isin([F.lit(month).cast("date") for (month,) in months])
     recounted = reports.monthly_figures(reports.valid_sales(draft["lines"].where(is_touched)))
     unchanged = draft["monthly_kpis"].where(~is_touched).select(*recounted.columns)
     draft.write(monthly_kpis=reports.with_monthly_ratios(unchanged.unionByName(recounted)))
