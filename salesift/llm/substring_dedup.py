@@ -37,6 +37,8 @@ from salesift.sources.scratch import materialize_result
 _TEXT_BYTES_PER_BUCKET = 2**23
 # A block is crowded if one task's buffer holds it more often than this.
 _MAX_IN_BUFFER = 8
+_MAX_REMEMBERED = 250_000
+_CONTEXT_SCHEMA = f"{ROW_KEY_SCHEMA}, key long, position int, before int, known int, text binary"
 # A mark is a 30-bit fingerprint followed by these two flags.
 _ANCHOR, _CROWDED = np.uint32(1), np.uint32(2)
 
@@ -89,7 +91,7 @@ def _repeats(texts: DataFrame, search: "_AnchorSearch") -> DataFrame:
     )
     hits = stored(hits.groupBy("doc_key").agg(F.collect_set("mark").alias("hits")), "hits")
     contexts = texts.join(hits, "doc_key").sortWithinPartitions(*ROW_KEY).mapInArrow(
-        search.contexts, f"{ROW_KEY_SCHEMA}, key long, position int, before int, text binary"
+        search.contexts, _CONTEXT_SCHEMA
     )
     spans = map_groups(contexts, ["doc_key"], search.extend, SPAN_SCHEMA, search.max_group)
     return stored(merged_spans(spans), "spans")
@@ -161,6 +163,7 @@ class _AnchorSearch:
 
     def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each hit with the words around it, keyed so that hits which could extend alike meet."""
+        first_docs: dict[bytes, int] = {}
         for batch in small_batches(batches):
             words = Words(batch["text"])
             blocks = words.window_hashes(self.block)
@@ -170,36 +173,52 @@ class _AnchorSearch:
                 words.remaining >= self.block, words.row << 32 | _fingerprints(blocks), -1
             )
             at = np.flatnonzero(is_in(marks, hits))
-            yield self._context_rows(batch, words, at, blocks[at], self.reach)
+            yield self._context_rows(batch, words, at, blocks[at], back=self.reach)
             if len(at := np.flatnonzero(is_in(marks | _CROWDED, hits))):
-                at, keys = self._split_crowd(words, batch["doc_key"].to_numpy(), at)
-                yield self._context_rows(batch, words, at, keys, 0)
+                yield from self._split_crowd(batch, words, at, first_docs)
+            if len(first_docs) > _MAX_REMEMBERED:
+                first_docs.clear()
 
     def _split_crowd(
-        self, words: Words, docs: np.ndarray, hits: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Where each shortest extension of these hits starts, and keys that tell those apart.
+        self, batch: pa.RecordBatch, words: Words, hits: np.ndarray, first_docs: dict[bytes, int]
+    ) -> Iterator[pa.RecordBatch]:
+        """Every shortest extension of these hits, under a key of its own.
 
-        Equal extensions meet within their batch, which is sorted by document. Only those of the
-        first document that has them go on to meet the other batches'.
+        Those that the task has just seen in an earlier document need no partner. Each run of them
+        becomes one row that is ``known`` to repeat, so a task sends a common passage only once.
         """
-        starts = np.unique(np.maximum(hits[:, None] - np.arange(self.reach + 1), 0))
-        starts = starts[words.remaining[starts] >= self.min_words]
-        keys = words.window_hashes(self.min_words)[starts]
-        _, first, group, sizes = np.unique_all(keys)
-        leads, shared = words.row[starts] == words.row[starts[first]][group], sizes[group] > 1
-        salted = mix(keys[shared] + docs[:1].view(np.uint64))
-        return np.append(starts[leads], starts[shared]), np.append(keys[leads], salted)
+        is_start = np.zeros(len(words), bool)
+        is_start[np.maximum(hits[:, None] - np.arange(self.reach + 1), 0)] = True
+        starts = np.flatnonzero(is_start & (words.remaining >= self.min_words))
+        docs = batch["doc_key"].to_numpy()[words.row[starts]]
+        extensions = words.passages(starts, starts + self.min_words)
+        earliest = map(first_docs.setdefault, extensions, docs.tolist())
+        is_new = docs <= np.fromiter(earliest, np.int64)
+        new, seen = starts[is_new], starts[~is_new]
+        yield self._context_rows(batch, words, new, words.window_hashes(self.min_words)[new])
+
+        runs = run_starts(seen - np.arange(len(seen)) + words.row[seen])
+        lengths = np.diff(runs, append=len(seen)) + self.min_words - 1
+        keys = mix(docs[~is_new][runs].view(np.uint64))
+        yield self._context_rows(batch, words, seen[runs], keys, known=lengths)
 
     def _context_rows(
-        self, batch: pa.RecordBatch, words: Words, at: np.ndarray, keys: np.ndarray, back: int
+        self,
+        batch: pa.RecordBatch,
+        words: Words,
+        at: np.ndarray,
+        keys: np.ndarray,
+        back: int = 0,
+        known: np.ndarray | int = 0,
     ) -> pa.RecordBatch:
         before = np.minimum(words.position[at], back)
+        texts = words.passages(at - before, at + np.minimum(words.remaining[at], self.min_words))
         columns = {name: batch[name].take(words.row[at]) for name in ROW_KEY} | {
             "key": keys.view(np.int64),
             "position": words.position[at].astype(np.int32),
             "before": before.astype(np.int32),
-            "text": words.passages(at - before, at + words.remaining[at].clip(0, self.min_words)),
+            "known": np.full(len(at), known, np.int32),
+            "text": pa.array(texts, pa.binary()),
         }
         return pa.record_batch(columns)
 
@@ -234,10 +253,11 @@ class _AnchorSearch:
             repeats = doc > earliest[classes]
             most_left[repeats] = left
             most_right[repeats & (most_right < 0)] = self.reach - left
-        position = hits["position"].to_numpy()
-        spans = {"start": position - most_left, "end": position + self.block + most_right}
+        position, known = hits["position"].to_numpy(), hits["known"].to_numpy()
+        ahead = np.maximum(known, (self.block + most_right) * (most_right >= 0))
+        spans = {"start": position - most_left.clip(0), "end": position + ahead}
         found = pa.record_batch({name: hits[name] for name in ROW_KEY} | spans)
-        return found.filter(most_left >= 0)
+        return found.filter(ahead > 0)
 
 
 def _fingerprints(hashes: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of some texts, in one sequence. Text ``i`` has ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of some texts, end to end. Text ``i`` has ``bounds[i]`` to ``bounds[i + 1]``."""
 
     def __init__(self, texts: pa.Array, *, lower_case: bool = False) -> None:
         data, self.offsets = flat_bytes(texts)
@@ -105,8 +105,8 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
         return codes(words_and_gaps.take(np.arange(0, 2 * len(self), 2)))
 
-    def passages(self, first: np.ndarray, end: np.ndarray) -> pa.Array:
+    def passages(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The bytes from each word in ``first`` up to, but without, the word in ``end``."""
         data = self.data.tobytes()
         ranges = zip(self.starts[first].tolist(), self.ends[end - 1].tolist())
-        return pa.array([data[start:stop] for start, stop in ranges], pa.binary())
+        return [data[start:stop] for start, stop in ranges]

@@ -17,7 +17,7 @@ def test_words_hashes_and_codes_agree_with_the_pattern(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:], lower_case=True)
     wanted = [word.encode() for text in texts for word in words_of(lower_ascii(text))]
     every = np.arange(len(words))
-    assert words.passages(every, every + 1).to_pylist() == wanted
+    assert words.passages(every, every + 1) == wanted
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     for names in (words.hashes, words.codes()):
         assert len(set(zip(wanted, names))) == len(set(wanted)) == len(set(names))
@@ -45,7 +45,8 @@ def test_only_oversized_groups_arrive_in_parts_and_each_part_has_their_first_row
         groups = pa.table(batch).group_by("key").aggregate([("id", "min"), ("id", "count")])
         return groups.combine_chunks().to_batches()[0]
 
-    parts = records(map_groups(rows, ["id"], summarize, "key long, id_min long, id_count long", 9000))
+    schema = "key long, id_min long, id_count long"
+    parts = records(map_groups(rows, ["id"], summarize, schema, max_group=9000))
     large = [part for part in parts if part["key"] == 3]
     assert len(parts) - len(large) == 6 and len(large) > 2
     assert {part["id_min"] for part in large} == {1}
