@@ -11,8 +11,8 @@ import numpy as np
 
 from salesift.llm.arrays import mix, scale
 
-# An entry sets five bits in one 64-bit word, so a probe reads memory once. With ten bits of room
-# for each entry, about one probe in fifty is a false positive.
+# An entry sets five bits in one 64-bit word, and a key's levels lie in consecutive words, so its
+# probes miss the cache about once. With ten bits of room each, one in fifty is a false positive.
 _BITS_SET = 5
 _BITS_PER_ENTRY = 10
 _MAX_LEVEL = 63
@@ -31,11 +31,11 @@ class Shards(NamedTuple):
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key's count; 0 for keys that were never inserted."""
         shard = scale(keys, self.total) - self.first
-        start, size = self.bounds[shard], np.diff(self.bounds)[shard]
+        home = self.bounds[shard] + scale(mix(keys), np.diff(self.bounds)[shard] - _MAX_LEVEL)
         levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, _MAX_LEVEL + 1):
-            word, mask = _place(keys[present], level, size[present])
-            present = present[self.bits[start[present] + word] & mask == mask]
+            mask = _mask(keys[present], level)
+            present = present[self.bits[home[present] + level] & mask == mask]
             if not len(present):
                 break
             levels[present] = level
@@ -52,10 +52,11 @@ class Shards(NamedTuple):
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of one shard, which is sized for these keys."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros(levels.sum() * _BITS_PER_ENTRY // 64 + 1, np.uint64)
+    homes = levels.sum() * _BITS_PER_ENTRY // 64 + 1
+    bits = np.zeros(homes + _MAX_LEVEL, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(bits, *_place(keys, level, len(bits)))
+        np.bitwise_or.at(bits, scale(mix(keys), homes) + level, _mask(keys, level))
     return bits
 
 
@@ -65,10 +66,10 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
     return np.append(0, np.sqrt(lowest * (2 * lowest - 1)))[levels]
 
 
-def _place(keys: np.ndarray, level: int, words: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word that holds each key's entry for this level, and its bits there."""
+def _mask(keys: np.ndarray, level: int) -> np.ndarray:
+    """The bits of each key's entry for this level."""
     hashed = mix(keys + np.uint64(level))
     mask = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):
         mask |= np.uint64(1) << (hashed >> 6 * bit & 63)
-    return scale(hashed, words), mask
+    return mask
