@@ -23,7 +23,7 @@ from salesift.jobs.cleanup import (
 from salesift.jobs.feed import RowChanges, fetch_rows, merge_messages, write_revisable_export
 from salesift.operators.consensus import agreed
 from salesift.operators.constraints import enforce
-from salesift.operators.joins import rows_matching
+from salesift.operators.joins import rows_matching, scan_for
 from salesift.operators.reshape import stack
 from salesift.plans import reports
 from salesift.plans.cleanup import clean_violations, judge, outcomes, split_outcomes
@@ -76,7 +76,8 @@ def follow_changes(draft: Draft, changes: RowChanges, as_of: datetime) -> Versio
     changed, order = stack(changes), F.xxhash64("order_id")
     signals = changed.select(order.alias("signal")).union(changed.select("text_hash"))
     signal = F.when(F.col("borrows_email"), order).otherwise(F.col("text_hash"))
-    listeners = _suspects(draft["export"], certain=False).withColumn("signal", signal)
+    mates = scan_for(draft["export"], changed.select("order_id"))
+    listeners = _suspects(mates, certain=False).withColumn("signal", signal)
     suspects = rows_matching(listeners, signals, spread_by="src_row").drop("signal")
     if as_of != cut_off(draft):
         suspects = suspects.unionByName(_passed_by_cut_off(draft, as_of))
@@ -157,7 +158,7 @@ def _order_emails(export: DataFrame, suspects: DataFrame, changes: RowChanges) -
         return agreed(F.when(F.col(moment) > 0, F.col("email")))
 
     in_need = stack([suspects, changes.added]).where("borrows_email").select("order_id")
-    voters = rows_matching(export, in_need, spread_by="src_row")
+    voters = rows_matching(scan_for(export, in_need), in_need, spread_by="src_row")
     cast = stack([votes(voters, 1, 1), votes(changes.added, 0, -1), votes(changes.removed, 0, 1)])
     return (
         cast.dropna()

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesift.operators.skew import find_hot_keys
+from salesift.operators.skew import find_hot_keys, is_one_of
 from salesift.sizing import can_broadcast, shuffle_width
 
 _STREAM_SALTS = 16
+_MAX_LISTED_KEYS = 1000
 # The key filter of rows_matching has at most this many 64-bit words, whatever the number of keys.
 # With twenty million keys, it lets about one unwanted row in fifteen through.
 _FILTER_WORDS = 2**21
@@ -48,6 +49,17 @@ def rows_matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFr
     return lookup(rows, keys.distinct(), key, spread_by=spread_by, how="left_semi")
 
 
+def scan_for(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows with these keys, null included, and perhaps others.
+
+    A few keys are handed to the file scan, so that Parquet skips the row groups without them. Many
+    would be in most row groups anyway.
+    """
+    (key,) = keys.columns
+    values = {value for (value,) in keys.distinct().take(_MAX_LISTED_KEYS + 1)}
+    return stored if len(values) > _MAX_LISTED_KEYS else stored.where(is_one_of(key, values))
+
+
 def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows whose key is in ``keys`` and some others, by a Bloom filter of fixed size."""
     (key,) = keys.columns

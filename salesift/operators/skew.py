@@ -4,7 +4,7 @@ Hot keys are found from a sample. That only decides which way a row travels, nev
 key that is missed or wrongly suspected still gets the exact answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -45,14 +45,16 @@ class HotKeys:
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys. A file scan can't use hashes, so it is given the values."""
         if self.leading_values:
-            first = F.col(self.columns[0])
-            is_wanted = first.isin(sorted(self.leading_values - {None}))
-            if None in self.leading_values:
-                is_wanted |= first.isNull()
-            rows = rows.where(is_wanted)
+            rows = rows.where(is_one_of(self.columns[0], self.leading_values))
         return rows.where(self.has_row)
 
 
+def is_one_of(column: str, values: Set) -> Column:
+    """A test for these values, of which null may be one, that a file scan can apply."""
+    is_listed = F.col(column).isin(sorted(values - {None}))
+    return is_listed | F.col(column).isNull() if None in values else is_listed
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Looks for hot values of ``columns``. This runs a job, so ``rows`` should be cheap to scan."""
     return find_hot_key_sets(rows, columns)[0]

@@ -17,6 +17,7 @@ import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -74,8 +75,9 @@ class TableFiles:
     schema: dict
     file_format: str
     partition_by: list[str]
+    searched_by: list[str]
     blocks: Blocks | None
-    folders: list[str]
+    folders: list[str] = field(default_factory=list)
 
     def folders_of(self, blocks: set[str]) -> list[str]:
         return [folder for folder in self.folders if folder.rpartition("/")[2] in blocks]
@@ -227,15 +229,20 @@ class Draft(Version):
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        searched_by: Sequence[str] = (),
         blocks: Blocks | None = None,
         **tables: DataFrame,
     ) -> None:
-        """Adds or replaces whole tables, in blocks and partitions if they have the columns."""
+        """Adds or replaces whole tables, each laid out by those of the columns that it has."""
 
         def write_one(name: str, rows: DataFrame) -> TableFiles:
-            partitions = [column for column in partition_by if column in rows.columns]
-            own_blocks = blocks if blocks and blocks.key in rows.columns else None
-            files = TableFiles(rows.schema.jsonValue(), file_format, partitions, own_blocks, [])
+            files = TableFiles(
+                rows.schema.jsonValue(),
+                file_format,
+                [column for column in partition_by if column in rows.columns],
+                [column for column in searched_by if column in rows.columns],
+                blocks if blocks and blocks.key in rows.columns else None,
+            )
             return replace(files, folders=self._save(name, rows, files))
 
         self._update(tables, write_one)
@@ -290,14 +297,15 @@ class Draft(Version):
         self.files.update({name: written.result() for name, written in writes.items()})
 
     def _save(self, name: str, rows: DataFrame, files: TableFiles) -> list[str]:
+        write = partial(write_table, file_format=files.file_format, searched_by=files.searched_by)
         if files.blocks is None:
             folder = unique_name(name)
-            write_table(rows, self._claim(folder).uri, files.file_format, files.partition_by)
+            write(rows, self._claim(folder).uri, partition_by=files.partition_by)
             return [folder]
         # Named like a partition, so that Spark reads blocks of different writes in one scan.
         folder, partitions = unique_name(f"write={name}"), [_BLOCK, *files.partition_by]
         blocked = rows.withColumn(_BLOCK, files.blocks.number()).hint("rebalance", *partitions)
-        write_table(blocked, self._claim(folder).uri, partition_by=partitions)
+        write(blocked, self._claim(folder).uri, partition_by=partitions)
         blocks = _block_folders(self.store.data, folder)
         for block in blocks:
             self._claim(block)

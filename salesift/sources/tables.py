@@ -7,6 +7,11 @@ from pyspark.sql.types import StructType
 
 from salesift.sources.csv import csv_writer, read_csv
 
+_BLOOM_FILTER_SIZING = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2**23,
+}
+
 
 def read_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
@@ -18,8 +23,17 @@ def read_table(
 
 
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    searched_by: Sequence[str] = (),
 ) -> None:
-    """Writes a new folder and fails if it exists. Tables are replaced through a store."""
+    """Writes a new folder and fails if it exists. Tables are replaced through a store.
+
+    The columns that it is ``searched_by`` get Parquet's Bloom filters.
+    """
     writer = csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
+    for column in searched_by:
+        writer.options(**_BLOOM_FILTER_SIZING, **{f"parquet.bloom.filter.enabled#{column}": True})
     writer.save(path, partitionBy=list(partition_by) or None)

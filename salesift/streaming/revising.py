@@ -16,7 +16,7 @@ from salesift.functions.text import blank_to_null, normalize_status
 from salesift.functions.times import parse_time
 from salesift.jobs.feed import fetch_rows, merge_messages, write_revisable_export
 from salesift.jobs.incremental import apply_delivery, start_cleanup
-from salesift.operators.joins import rows_matching
+from salesift.operators.joins import rows_matching, scan_for
 from salesift.operators.reshape import stack
 from salesift.plans.feed import latest_versions
 from salesift.plans.staging import own_email
@@ -70,7 +70,7 @@ def keep_order_conflicts(feed: DataFrame, target: StreamTarget) -> StreamingQuer
                 return
             orders = stack(changes).select("order_id").dropna()
             mates, outdated = (
-                rows_matching(draft[name], orders, spread_by="src_row").select("src_row")
+                rows_matching(scan_for(draft[name], orders), orders, spread_by="src_row")
                 for name in ("export", "conflicts")
             )
             conflicts = materialize(_conflicts(fetch_rows(draft, mates)), "conflicts")
