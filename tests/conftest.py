@@ -16,10 +16,11 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Warsaw",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    return local_session(8, "2g", settings)
+    return local_session(8, "3g", settings)
 
 
 @pytest.fixture(scope="session")
