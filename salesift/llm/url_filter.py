@@ -22,6 +22,8 @@ from salesift.operators.joins import lookup
 from salesift.sizing import shuffle_width
 from salesift.sources.scratch import materialize, materialize_result
 
+_CHUNK_TOKENS = 3
+
 
 class ListedRule(NamedTuple):
     """Fits URLs on ``host`` or its subdomains whose path starts with ``path``."""
@@ -68,15 +70,14 @@ class RuleMiner:
     A rule must fit ``min_support`` of the labelled URLs and ``min_urls`` at least, counting blocked
     ones only, and ``min_confidence`` of all that it fits must be blocked.
 
-    FP-growth lists every subset of what is frequent, which a long URL would make endless. So a URL
-    is mined by its ``tokens_per_url`` most suspicious frequent tokens, and there are at most
-    2 ** tokens_per_url / min_support rules. Support and confidence are then counted on all tokens.
+    Every such rule of up to ``max_rule_tokens`` tokens is found, however long the URLs are. The
+    work for a URL grows like the number of such combinations among its frequent tokens.
     """
 
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.9
-    tokens_per_url: int = 8
+    max_rule_tokens: int = 3
 
     def mine(self, labelled: DataFrame) -> DataFrame:
         """Rules with their ``tokens``, rarest first, their ``support`` and their ``confidence``.
@@ -101,7 +102,8 @@ class RuleMiner:
         kinds = urls.groupBy("own").agg(*named(urls=F.count("*"), hits=F.count_if("blocked")))
         counted = _fitting(kinds, candidates).groupBy("tokens")
         counted = counted.agg(*named(hits=F.sum("hits"), confidence=F.sum("hits") / F.sum("urls")))
-        strong = counted.where(F.col("confidence") >= self.min_confidence)
+        frequent = counted.where(F.col("hits") >= min_count)
+        strong = frequent.where(F.col("confidence") >= self.min_confidence)
         strong = materialize(strong, "strong", sparse=True)
         implied = _fitting(strong.select(F.col("tokens").alias("own")), strong)
         implied = implied.where("size(tokens) < size(own)").select(F.col("own").alias("tokens"))
@@ -111,10 +113,12 @@ class RuleMiner:
     def _frequent_combinations(
         self, blocked_uses: DataFrame, tokens: DataFrame, min_count: float
     ) -> DataFrame:
-        ranked = F.struct((-F.col("hits") / F.col("urls")).alias("trust"), "token")
-        chosen = F.slice(F.sort_array(F.collect_list(ranked))["token"], 1, self.tokens_per_url)
-        baskets = lookup(blocked_uses, tokens, "token", spread_by="url", how="inner")
-        baskets = materialize(baskets.groupBy("url").agg(chosen.alias("items")), "baskets")
+        """All short combinations that are frequent among blocked URLs, and some that aren't."""
+        uses = lookup(blocked_uses, tokens, "token", spread_by="url", how="inner")
+        # A token that is a rule by itself is part of no other, so it gets a basket of its own.
+        alone = F.when(F.col("hits") / F.col("urls") >= self.min_confidence, F.col("token"))
+        whole = uses.groupBy("url", alone).agg(F.sort_array(F.collect_list("token")).alias("items"))
+        baskets = materialize(_short_baskets(whole, self.max_rule_tokens), "baskets")
         if (n_baskets := baskets.count()) == 0:
             return baskets.select(F.col("items").alias("tokens"))
         # Half a URL less keeps rounding from raising the count that a combination needs.
@@ -122,7 +126,8 @@ class RuleMiner:
             minSupport=(ceil(min_count) - 0.5) / n_baskets,
             numPartitions=shuffle_width(baskets.sparkSession),
         )
-        members = growth.fit(baskets).freqItemsets.withColumn("token", F.explode("items"))
+        found = growth.fit(baskets).freqItemsets.where(F.size("items") <= self.max_rule_tokens)
+        members = found.withColumn("token", F.explode("items"))
         rarest_first = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
         combinations = lookup(materialize(members, "members"), tokens, "token", spread_by="items")
         combinations = combinations.groupBy("items").agg(rarest_first.alias("tokens"))
@@ -159,6 +164,23 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
+def _short_baskets(baskets: DataFrame, n_chunks: int) -> DataFrame:
+    """Cuts each basket's ``items`` into chunks, and returns every choice of ``n_chunks`` of them.
+
+    FP-growth lists every subset of what is frequent, which a long basket would make endless. Any
+    ``n_chunks`` items still meet in some choice, so their count may rise but never falls. A basket
+    with no more chunks than that stays as it is.
+    """
+    choices = baskets.select(*named(items=F.array().cast("array<string>"), rest=F.col("items")))
+    for chunks_to_follow in reversed(range(n_chunks)):
+        last_start = F.greatest(F.size("rest") - chunks_to_follow * _CHUNK_TOKENS, F.lit(1))
+        start = F.explode(F.sequence(F.lit(1), last_start, F.lit(_CHUNK_TOKENS)))
+        items = F.concat("items", F.slice("rest", F.col("start"), _CHUNK_TOKENS))
+        rest = F.slice("rest", F.col("start") + _CHUNK_TOKENS, F.size("rest"))
+        choices = choices.withColumn("start", start).select(*named(items=items, rest=rest))
+    return choices.select("items")
+
+
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pairs each row with the rules whose ``tokens`` are all among its ``own``."""
     index = rules.withColumn("token", F.col("tokens")[0])

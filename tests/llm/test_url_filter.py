@@ -71,6 +71,31 @@ def test_urls_with_very_many_tokens_are_mined_in_bounded_time(spark):
     assert {row["url"]: row["verdict"] == "block" for row in judged} == dict(rows)
 
 
+def test_a_rule_is_found_among_many_tokens_that_look_worse_on_their_own(spark):
+    decoys = "-".join(f"decoy{letter}" for letter in "abcdefghijkl")
+    kinds = [(f"{decoys}-free", "bets", 30), (f"{decoys}-free", "news", 10), (decoys, "bets", 10)]
+    kinds += [("free", "news", 200), ("shop", "bets", 200)]
+    rows = [
+        (f"http://{host}/{path}/{number}", "free" in host and path == "bets")
+        for host, path, count in kinds
+        for number in range(count)
+    ]
+    (rule,) = records(RuleMiner().mine(labelled(spark, rows)))
+    assert (sorted(rule["tokens"]), rule["confidence"]) == (["host:free", "path:bets"], 1)
+
+
+def test_rules_of_long_urls_equal_brute_force(spark):
+    chance, rows = random.Random(3), []
+    for number in range(400):
+        letters = chance.sample("abcdefghijklmnopqr", chance.randint(1, 16))
+        is_bad = {"a", "j", "r"} <= {*letters} or {"e", "f"} <= {*letters}
+        rows.append((f"http://{'-'.join(letters)}/page/{number}", is_bad))
+    rules = records(RuleMiner(min_urls=60, max_rule_tokens=4).mine(labelled(spark, rows)))
+    found = {frozenset(rule["tokens"]): (rule["support"], rule["confidence"]) for rule in rules}
+    assert frozenset({"host:a", "host:j", "host:r"}) in found
+    assert found == brute_force_rules(rows, 60, 0.9)
+
+
 def test_listed_rules_and_odd_urls(spark, no_rules):
     wanted = {
         None: ("", "", None, "allow"),
