@@ -5,16 +5,21 @@ travel as one row, a *cell*, with one binary value for each field.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesift.llm.arrays import run_starts
 from salesift.llm.words import flat_bytes
+from salesift.sizing import shuffle_width
 
 _BUFFER_RECORDS = 2**21
 _GROUPED_ROWS = 20_000
+# Dealt to this many buckets, a buffer still fills each cell with some tens of records.
+_MAX_DIRECT_BUCKETS = 2**15
 
 
 def buffered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -47,6 +52,58 @@ def unpack(cells: pa.Table, field: str, dtype: type) -> np.ndarray:
     return flat_bytes(cells[field].combine_chunks())[0].view(dtype)
 
 
+class Route:
+    """The way of records with these fields to ``buckets`` groups.
+
+    The number of buckets grows with the corpus and a task's buffer doesn't, so in the end a cell
+    would hold a single record. From some size on, a cell therefore stands for ``stride`` buckets,
+    the square root of their number, and :func:`delivered` deals its records out in a second step.
+    """
+
+    def __init__(self, buckets: int, **fields: type) -> None:
+        self.buckets = buckets
+        self.stride = ceil(sqrt(buckets)) if buckets > _MAX_DIRECT_BUCKETS else 1
+        self.fields = fields
+
+    @property
+    def schema(self) -> str:
+        """That of the cells which :meth:`pack` makes."""
+        return _cell_schema(self.fields if self.stride == 1 else [*self.fields, "target"])
+
+    def pack(self, buckets: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+        """Cells of the records for these buckets, given as one array per field."""
+        fields = dict(zip(self.fields, map(np.asarray, values, self.fields.values())))
+        if self.stride == 1:
+            return pack(buckets, **fields)
+        return pack(buckets // self.stride, **fields, target=buckets.astype(np.uint32))
+
+    def unpack(self, cells: pa.Table) -> tuple[np.ndarray, ...]:
+        """One array per field. A bucket's records that were packed together keep their order."""
+        return tuple(unpack(cells, name, kind) for name, kind in self.fields.items())
+
+
+def delivered(cells: DataFrame, route: Route) -> DataFrame:
+    """What tasks have packed for the route, as cells of one bucket each."""
+    if route.stride == 1:
+        return cells
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = map(pa.table, batches)
+        parts = ((unpack(table, "target", np.uint32), *route.unpack(table)) for table in tables)
+        for buckets, *values in buffered(parts):
+            yield pack(buckets.astype(np.int64), **dict(zip(route.fields, values)))
+
+    # There can be fewer strides than tasks, so several tasks share each one, by sender.
+    relays = ceil(4 * shuffle_width(cells.sparkSession) / route.stride)
+    shared = cells.withColumn("relay", F.spark_partition_id() % relays)
+    ordered = shared.repartition("bucket", "relay").sortWithinPartitions("bucket")
+    return ordered.mapInArrow(relay, _cell_schema(route.fields))
+
+
+def _cell_schema(fields: Iterable[str]) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
+
+
 def map_groups(
     rows: DataFrame,
     order: list[str],

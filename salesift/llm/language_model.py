@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesift.llm.arrays import GOLDEN, mix, run_starts, scale
 from salesift.llm.bloom_counts import Shards, build_filter, typical_counts
-from salesift.llm.exchange import buffered, pack, unpack
+from salesift.llm.exchange import Route, buffered, delivered, unpack
 from salesift.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -170,38 +170,41 @@ class LanguageModel:
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
         """Blocks of texts ask each shard for their distinct n-grams, so no n-gram is a hot key."""
         rows = enclose_with_key(docs)
-        block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(parts_for(docs, _TEXT_BYTES_PER_BLOCK)))
+        to_shards = Route(self._n_shards, key=np.uint64, asker=np.uint32)
+        n_blocks, smoothing = parts_for(docs, _TEXT_BYTES_PER_BLOCK), self._smoothing
+        to_blocks = Route(n_blocks, shard=np.uint32, level=np.uint8, count=np.int64)
+        block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks))
         texts = rows.select(*ROW_KEY, F.col("row.text").alias("text")).distinct()
         texts = stored(texts.withColumn("block", block), "texts")
-        smoothing, n_shards = self._smoothing, self._n_shards
         questions = texts.groupBy("block").applyInArrow(
-            lambda block: _ask(block, smoothing.order, n_shards),
-            "bucket long, key binary, asker long",
+            lambda block: _ask(block, smoothing.order, to_shards), to_shards.schema
         )
+        questions = delivered(questions, to_shards)
         answers = questions.groupBy("bucket").cogroup(self._shards.groupBy("bucket")).applyInArrow(
-            lambda asked, shard: _answer(asked, shard, n_shards),
-            "asker long, level binary, count binary, shard long",
+            lambda asked, shard: _answer(asked, shard, to_shards, to_blocks), to_blocks.schema
         )
-        answered = texts.groupBy("block").cogroup(stored(answers, "answers").groupBy("asker"))
-        scores = answered.applyInArrow(
-            lambda block, replies: _score_block(block, replies, smoothing),
+        answers = delivered(stored(answers, "answers"), to_blocks)
+        scores = texts.groupBy("block").cogroup(answers.groupBy("bucket")).applyInArrow(
+            lambda block, replies: _score_block(block, replies, to_blocks, smoothing),
             f"{ROW_KEY_SCHEMA}, scores struct<{_SCORES_SCHEMA}>",
         )
         return rows.join(scores, ROW_KEY)
 
 
 def _build_shards(docs: DataFrame, order: int, n_shards: int) -> DataFrame:
+    route = Route(n_shards, key=np.uint64, count=np.uint32)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = ((_Ngrams(batch["text"], order).counted(),) for batch in small_batches(batches))
         for (keys,) in buffered(parts):
             keys, counts = np.unique(keys, return_counts=True)
-            yield pack(scale(keys, n_shards), key=keys, count=counts.astype(np.uint32))
+            yield route.pack(scale(keys, n_shards), keys, counts)
 
     def build(cells: pa.Table) -> pa.Table:
-        keys = unpack(cells, "key", np.uint64)
+        keys, counts = route.unpack(cells)
         by_key = np.argsort(keys)
         starts = run_starts(keys[by_key])
-        counts = np.add.reduceat(unpack(cells, "count", np.uint32)[by_key], starts, dtype=np.int64)
+        counts = np.add.reduceat(counts[by_key], starts, dtype=np.int64)
         keys = keys[by_key[starts]]
         bits, is_token = build_filter(keys, counts), keys & 1 > 0
         arrays = dict(zip(_SHARD_ARRAYS, (bits, keys[is_token], counts[is_token])))
@@ -213,7 +216,7 @@ def _build_shards(docs: DataFrame, order: int, n_shards: int) -> DataFrame:
         }
         return pa.Table.from_pylist([shard | {name: a.tobytes() for name, a in arrays.items()}])
 
-    cells = docs.select("text").mapInArrow(count, "bucket long, key binary, count binary")
+    cells = delivered(docs.select("text").mapInArrow(count, route.schema), route)
     every_shard = docs.sparkSession.range(n_shards).select("id", F.lit(b""), F.lit(b""))
     shards = cells.union(every_shard).groupBy("bucket").applyInArrow(
         build,
@@ -235,28 +238,28 @@ def _distinct_keys(block: pa.Table, order: int) -> np.ndarray:
     return keys[run_starts(keys)]
 
 
-def _ask(block: pa.Table, order: int, n_shards: int) -> pa.Table:
+def _ask(block: pa.Table, order: int, to_shards: Route) -> pa.Table:
     keys = _distinct_keys(block, order)
-    cells = pa.table(pack(scale(keys, n_shards), key=keys))
-    return cells.append_column("asker", pa.repeat(block["block"][0], len(cells)))
+    askers = np.full(len(keys), block["block"][0].as_py())
+    return pa.table(to_shards.pack(scale(keys, to_shards.buckets), keys, askers))
 
 
-def _answer(questions: pa.Table, shard: pa.Table, n_shards: int) -> pa.Table:
+def _answer(questions: pa.Table, shard: pa.Table, to_shards: Route, to_blocks: Route) -> pa.Table:
     arrays = {name: unpack(shard, name, kind) for name, kind in _SHARD_ARRAYS.items()}
-    number = shard["bucket"][0]
-    counts = Shards(n_shards, number.as_py(), np.array([0, len(arrays["bits"])]), **arrays)
-    levels, exact = _look_up(counts, unpack(questions, "key", np.uint64))
-    asked = pc.binary_length(questions["key"]).to_numpy() // 8
-    askers = np.repeat(questions["asker"].to_numpy(), asked)
-    cells = pa.table(pack(askers, level=levels, count=exact)).rename_columns({"bucket": "asker"})
-    return cells.append_column("shard", pa.repeat(number, len(cells)))
+    number = shard["bucket"][0].as_py()
+    counts = Shards(to_shards.buckets, number, np.array([0, len(arrays["bits"])]), **arrays)
+    keys, askers = to_shards.unpack(questions)
+    answers = np.full(len(keys), number), *_look_up(counts, keys)
+    return pa.table(to_blocks.pack(askers.astype(np.int64), *answers))
 
 
-def _score_block(block: pa.Table, answers: pa.Table, smoothing: _Smoothing) -> pa.Table:
+def _score_block(
+    block: pa.Table, answers: pa.Table, to_blocks: Route, smoothing: _Smoothing
+) -> pa.Table:
     # Shards are key ranges, so their answers in order line up with the block's sorted keys.
-    answers = answers.sort_by("shard")
-    keys = _distinct_keys(block, smoothing.order)
-    levels, exact = unpack(answers, "level", np.uint8), unpack(answers, "count", np.int64)
+    shards, levels, exact = to_blocks.unpack(answers)
+    by_shard = np.argsort(shards, kind="stable")
+    keys, levels, exact = _distinct_keys(block, smoothing.order), levels[by_shard], exact[by_shard]
 
     def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = np.searchsorted(keys, wanted)

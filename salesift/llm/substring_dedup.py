@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesift.llm.arrays import codes, is_in, mix, run_starts, scale
-from salesift.llm.exchange import buffered, map_groups, pack, unpack
+from salesift.llm.exchange import Route, buffered, delivered, map_groups
 from salesift.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
@@ -62,7 +62,8 @@ def remove_repeated_passages(
     rows = enclose_with_key(docs)
     has_id = F.col("row.doc_id").isNotNull()
     texts = rows.where(has_id).select(*ROW_KEY, F.col("row.text").alias("text"))
-    search = _AnchorSearch(min_words, max_group, parts_for(docs, _TEXT_BYTES_PER_BUCKET))
+    route = Route(parts_for(docs, _TEXT_BYTES_PER_BUCKET), mark=np.uint32, doc=np.int64)
+    search = _AnchorSearch(min_words, max_group, route)
     repeats = materialize_result(docs.sparkSession, lambda: _repeats(texts, search), "repeats")
 
     rows = rows.join(repeats, ROW_KEY, "left").select(
@@ -83,10 +84,8 @@ def remove_repeated_passages(
 
 def _repeats(texts: DataFrame, search: "_AnchorSearch") -> DataFrame:
     # The sorts make a task that is run again fill the same buffers, and so salt the same rows.
-    cells = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
-        search.marks, "bucket long, mark binary, doc binary"
-    )
-    hits = cells.groupBy("bucket").applyInArrow(
+    cells = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(search.marks, search.route.schema)
+    hits = delivered(cells, search.route).groupBy("bucket").applyInArrow(
         lambda bucket: search.probe(bucket), "doc_key long, mark int"
     )
     hits = stored(hits.groupBy("doc_key").agg(F.collect_set("mark").alias("hits")), "hits")
@@ -103,7 +102,7 @@ class _AnchorSearch:
 
     min_words: int
     max_group: int
-    buckets: int
+    route: Route
 
     @property
     def block(self) -> int:
@@ -130,7 +129,7 @@ class _AnchorSearch:
             hashes[salted] = mix(hashes[salted] + doc[salted].view(np.uint64))
             sent = np.ones(len(hashes), bool)
             sent[np.delete(salted, np.unique(hashes[salted], return_index=True)[1])] = False
-            yield pack(scale(hashes[sent], self.buckets), mark=marks[sent], doc=doc[sent])
+            yield self.route.pack(scale(hashes[sent], self.route.buckets), marks[sent], doc[sent])
 
     def _windows(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words(batch["text"])
@@ -143,7 +142,7 @@ class _AnchorSearch:
 
     def probe(self, bucket: pa.Table) -> pa.Table:
         """The windows that hit an anchor of an earlier document, and the anchors that they hit."""
-        marks, doc = unpack(bucket, "mark", np.uint32), unpack(bucket, "doc", np.int64)
+        marks, doc = self.route.unpack(bucket)
         order = np.argsort(marks)
         marks, doc = marks[order], doc[order]
         starts = run_starts(marks >> 2)

@@ -5,7 +5,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from salesift.llm import queries
+from salesift.llm import exchange, queries
 from salesift.llm.arrays import mix
 from salesift.llm.bloom_counts import Shards, build_filter
 from salesift.llm.language_model import LanguageModel
@@ -75,6 +75,13 @@ def test_scores_are_near_exact_and_the_same_without_a_broadcast(cluster_like, or
     assert bag(model.score(documents(cluster_like, rows), max_broadcast_bytes=0)) == bag(scored)
 
 
+def test_relaying_the_ngrams_as_for_a_huge_corpus_changes_nothing(cluster_like, monkeypatch):
+    docs = documents(cluster_like, corpora.patchwork(1, 300, 20) + corpora.odd_rows())
+    direct = bag(LanguageModel(docs).score(docs))
+    monkeypatch.setattr(exchange, "_MAX_DIRECT_BUCKETS", 1)
+    assert bag(LanguageModel(docs).score(docs, max_broadcast_bytes=0)) == direct
+
+
 def test_word_order_counts_and_the_model_grows_with_the_corpus(spark):
     sentence = prose(1, 30)
     few = LanguageModel(documents(spark, [(i, sentence) for i in range(200)]))

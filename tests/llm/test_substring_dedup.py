@@ -3,7 +3,7 @@ from hashlib import sha256
 
 import pytest
 
-from salesift.llm import queries
+from salesift.llm import exchange, queries
 from salesift.llm.substring_dedup import remove_repeated_passages
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, records, words_of
@@ -42,6 +42,11 @@ def test_result_equals_brute_force(cluster_like, width, max_group):
     assert_exact(cluster_like, rows, width, max_group=max_group)
 
 
+def test_relaying_the_windows_as_for_a_huge_corpus_changes_nothing(cluster_like, monkeypatch):
+    monkeypatch.setattr(exchange, "_MAX_DIRECT_BUCKETS", 1)
+    assert_exact(cluster_like, corpora.patchwork(13, 200, 26) + corpora.odd_rows(), 13)
+
+
 def test_the_shortest_repeat_is_found_at_every_offset_and_a_shorter_one_is_not(spark):
     rows = []
     for offset in range(14):

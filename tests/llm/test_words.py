@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesift.llm.exchange import map_groups, pack, unpack
+from salesift.llm.exchange import Route, map_groups, pack, unpack
 from salesift.llm.words import Words, slices
 from tests.llm.corpora import lower_ascii, records, words_of
 
@@ -51,3 +51,10 @@ def test_only_oversized_groups_arrive_in_parts_and_each_part_has_their_first_row
     assert len(parts) - len(large) == 6 and len(large) > 2
     assert {part["id_min"] for part in large} == {1}
     assert sum(part["id_count"] for part in parts) == 150_000 + len(large) - 1
+
+
+def test_cells_stay_large_with_more_buckets_than_a_buffer_has_records():
+    route = Route(12_000_000, value=np.uint32)
+    buckets = np.random.default_rng(1).integers(route.buckets, size=2**21)
+    assert len(pack(buckets, value=buckets)) > 0.9 * len(buckets)
+    assert len(route.pack(buckets, buckets)) < len(buckets) / 500
