@@ -21,11 +21,12 @@ _SELF_ENDING = frozenset("li dt dd td th tr option".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Tags, and words in a class, id or role, that declare an element to be boilerplate or content.
 _BOILERPLATE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-_BOILERPLATE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
+_BOILERPLATE_WORDS = _ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
     "contentinfo copyright sidebar complementary widget related share social notice alert cookie "
-    "cookies consent popup modal dialog ad ads advert adverts advertisement sponsor sponsored "
-    "promo newsletter subscribe signup login search comment comments reply replies".split()
+    "cookies consent popup modal dialog newsletter subscribe signup login search comment comments "
+    "reply replies".split()
 )
 _CONTENT_TAGS = frozenset("article main".split())
 _CONTENT_WORDS = frozenset("article main content post entry story".split())
@@ -77,17 +78,29 @@ class _BlockParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _INLINE:
-            self._in_link |= tag == "a" and "href" in dict(attrs)
+            self._start_inline(tag, dict(attrs))
         elif tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
         else:
+            while self._current.tag in _INLINE and self._open["p"] and tag not in _INVISIBLE:
+                self.handle_endtag(self._current.tag)
             if tag not in _INVISIBLE and not self._current.is_invisible:
                 self.end_block()
             ends_paragraph = self._current.tag == "p" and tag not in _INVISIBLE
             if ends_paragraph or (tag in _SELF_ENDING and self._current.tag == tag):
                 self.handle_endtag(self._current.tag)
-            self._current = _child(self._current, tag, dict(attrs))
-            self._open[tag] += 1
+            self._enter(_child(self._current, tag, dict(attrs)))
+
+    def _start_inline(self, tag: str, attributes: dict[str, str | None]) -> None:
+        """Tracks only hidden elements and adverts, and equal tags in them to match the ends."""
+        if self._open[tag] or _is_hidden(attributes) or _is_advert(attributes):
+            self._enter(Element(tag, self._current, is_invisible=True))
+        else:
+            self._in_link |= tag == "a" and "href" in attributes
+
+    def _enter(self, element: Element) -> None:
+        self._current = element
+        self._open[element.tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -115,9 +128,7 @@ class _BlockParser(HTMLParser):
 def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
     child = Element(tag, parent, parent.region, parent.is_boilerplate)
     child.classes = attributes.get("class") or ""
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    is_hidden = tag in _INVISIBLE or "hidden" in attributes or "display:none" in style
-    child.is_invisible = parent.is_invisible or is_hidden
+    child.is_invisible = parent.is_invisible or tag in _INVISIBLE or _is_hidden(attributes)
 
     names = _names(attributes) if attributes and tag not in ("html", "body") else []
     suspect = [words for words in names if words & _BOILERPLATE_WORDS]
@@ -136,6 +147,15 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
     return child
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = (attributes.get("style") or "").replace(" ", "").lower()
+    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+
+
+def _is_advert(attributes: dict[str, str | None]) -> bool:
+    return "class" in attributes and any(words & _ADVERT_WORDS for words in _names(attributes))
+
+
 def _names(attributes: dict[str, str | None]) -> list[set[str]]:
     """The words of each class, id and role."""
     given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))

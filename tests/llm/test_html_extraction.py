@@ -76,6 +76,22 @@ def test_any_soup_of_tags_gives_tidy_text(pieces):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize(
+    ("inside", "shown"),
+    [
+        ("un<span hidden>seen</span>broken", "unbroken"),
+        ("a <span style='display: none'>b <span>c</span> d</span> e", "a e"),
+        ("a <i style='visibility:hidden'>b</i> c", "a c"),
+        ("a <a class='sponsored-link' href='/x'>Buy now</a> c", "a c"),
+        ("a <span hidden>never closed", "a"),
+        ("x = 1 <span class='comment'># one</span>", "x = 1 # one"),
+    ],
+)
+def test_hidden_text_and_adverts_inside_a_paragraph_are_left_out(inside, shown):
+    page = f"<article><p>{FIRST} {inside}<p>{SECOND}</article>"
+    assert main_text(page, {}) == f"{FIRST} {shown} {SECOND}"
+
+
 def test_neighbours_decide_on_a_doubtful_block():
     link = "<p><a href='/x'>Read the source</a></p>"
     page = f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p><div>{link * 3}</div></article>"
