@@ -2,7 +2,7 @@
 
 The normalised test items form one generalised suffix automaton, which is broadcast. Each text's
 words stream through it once, so the corpus is never shuffled. A benchmark beyond a size limit is
-cut into parts, and the corpus is read once for each.
+cut into parts. The corpus is then read once for each, and only their hits are kept in between.
 """
 
 import re
@@ -15,12 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesift.functions.records import named
+from salesift.functions.records import named, record
 from salesift.llm.frames import disclose, enclose
 from salesift.llm.spans import covered
 from salesift.llm.suffix_automaton import SuffixAutomaton
+from salesift.operators.joins import lookup
 from salesift.operators.numbering import running_total
-from salesift.sources.scratch import materialize
+from salesift.operators.reshape import stack
+from salesift.sources.scratch import materialize, materialize_result
 
 # A word is a run of digits, ASCII letters and anything beyond ASCII; A to Z count as a to z.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -84,16 +86,45 @@ def _is_contaminated(max_coverage: float) -> Column:
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, max_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
-    rows = enclose(docs, found=F.lit(None).cast(_FINDINGS_SCHEMA))
-    shared = None
-    for items in _parts(benchmark, max_bytes):
-        if shared:
-            rows = materialize(rows, "searched")
-            shared.destroy()
-        matcher = _Matcher.of(items.collect(), window)
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(matcher))
-        rows = rows.withColumn("found", _findings(shared))
-    return rows.select("row", "found.*").withColumn("n_hit", covered(F.col("hit_spans")))
+    *earlier_parts, last_part = _parts(benchmark, max_bytes)
+    if earlier_parts:
+        hits = materialize_result(
+            docs.sparkSession, lambda: _hits(docs, earlier_parts, window), "hits"
+        )
+        rows = enclose(docs, digest=_digest(), spread=F.hash(F.struct("*").cast("string")))
+        rows = lookup(rows, hits, "digest", spread_by="spread")
+    else:
+        rows = enclose(docs, earlier=F.lit(None).cast(_FINDINGS_SCHEMA))
+    found = _findings(_shared_matcher(last_part, window), F.col("row.text"), F.col("earlier"))
+    rows = rows.withColumn("found", found).select("row", "found.*")
+    return rows.withColumn("n_hit", covered(F.col("hit_spans")))
+
+
+def _hits(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """What these parts hit, as ``earlier`` findings by the text's ``digest``. No text is stored."""
+    by_part = []
+    for items in parts:
+        shared = _shared_matcher(items, window)
+        found = _findings(shared, F.col("text"), F.lit(None).cast(_FINDINGS_SCHEMA))
+        hits = docs.select(*named(digest=_digest(), found=found)).where("size(found.hit_spans) > 0")
+        hits = hits.select("digest", "found.hit_spans", "found.item_ids").distinct()
+        by_part.append(materialize(hits, "part-hits"))
+        shared.destroy()
+    earlier = record(
+        n_words=F.lit(None),
+        hit_spans=F.flatten(F.collect_list("hit_spans")),
+        item_ids=F.flatten(F.collect_list("item_ids")),
+        cut_text=F.lit(None),
+    )
+    return stack(by_part).groupBy("digest").agg(earlier.cast(_FINDINGS_SCHEMA).alias("earlier"))
+
+
+def _digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def _shared_matcher(items: DataFrame, window: int) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast(tuple(_Matcher.of(items.collect(), window)))
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
@@ -110,7 +141,7 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [parted.where(F.col("part") == part).select("item_id", "text") for part in numbers]
 
 
-def _findings(shared: Broadcast) -> Column:
+def _findings(shared: Broadcast, text: Column, earlier_findings: Column) -> Column:
     """What this part of the benchmark hits in the text, together with what earlier parts did."""
 
     @F.arrow_udf(_FINDINGS_SCHEMA)
@@ -121,7 +152,7 @@ def _findings(shared: Broadcast) -> Column:
         return pa.array(findings, earlier.type)
 
     # A deterministic function would be evaluated again for a filter on its result.
-    return search.asNondeterministic()("row.text", "found")
+    return search.asNondeterministic()(text, earlier_findings)
 
 
 class _Matcher(NamedTuple):

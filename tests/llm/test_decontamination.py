@@ -11,7 +11,7 @@ from salesift.llm.decontamination import decontaminate, find_contamination
 from salesift.llm.suffix_automaton import SuffixAutomaton
 from tests.llm import corpora
 from tests.llm.corpora import documents, lower_ascii, prose, records
-from tests.support import bag
+from tests.support import bag, recording
 
 
 def items(spark, rows):
@@ -74,6 +74,17 @@ def test_rows_at_the_coverage_limit_go_and_others_lose_only_their_hits(spark):
     assert bag(kept.select("doc_id", "text")) == Counter([(2, f"{prose(2, 248)} ()!"), *rows[2:]])
 
 
+def test_a_benchmark_in_parts_cuts_the_same_and_stores_no_copy_of_the_corpus(cluster_like):
+    questions = [prose(number, 13) for number in range(3)]
+    text = f"{prose(7, 900)} [{'] or ['.join(questions)}]"
+    docs = documents(cluster_like, [(1, text, "a"), (2, text, "a"), (3, None, "a")])
+    benchmark = items(cluster_like, list(enumerate(questions)))
+    with recording(lambda rows: rows.schema.simpleString()) as written:
+        kept = decontaminate(docs, benchmark, max_automaton_bytes=1)
+    assert not re.search("doc_id|source", "".join(written))
+    assert bag(kept.select("text")) == {(f"{prose(7, 900)} [] or [] or []",): 2, (None,): 1}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a b")])
     assert records(decontaminate(docs, items(spark, []))) == [{"doc_id": 1, "text": "a b"}]
