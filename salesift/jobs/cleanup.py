@@ -67,10 +67,14 @@ def write_clean_tables(
     """
     lines, rejects, changes = split_outcomes(row_outcomes)
     if by_month:
+        lines = lines.select("*", order_month())
+    if blocks is None:
         # Unlike repartition, this splits a month that is too large for one task.
-        lines = lines.select("*", order_month()).hint("rebalance", "month")
-    tables = CleanTables(lines, rejects.hint("rebalance"), changes)
-    draft.write(**tables._asdict(), partition_by=["month"], blocks=blocks)
+        lines = lines.hint("rebalance", "month") if by_month else lines
+        rejects = rejects.hint("rebalance")
+    gathered = blocks is not None and blocks.are_gathered(row_outcomes)
+    tables = CleanTables(lines, rejects, changes)
+    draft.write(**tables._asdict(), partition_by=["month"], blocks=blocks, gathered=gathered)
     enforce(clean_violations(clean_tables(draft), master))
 
 

@@ -5,7 +5,8 @@ Spark commits one folder at a time. A job therefore writes its tables into new f
 latest manifest, so they never see a job that stopped halfway, and a restart needs no repair.
 
 A table that will be revised is partitioned into blocks of its key. A revision writes only the
-blocks that it touches, and its manifest names the others where they already lie.
+blocks that it touches, and its manifest names the others where they already lie. Rows that already
+lie with their block go from file to file; only the others are shuffled.
 
 Nothing is overwritten. A running program frees what it wrote itself once that is superseded, and
 never anything else. A store has one writer at a time.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
@@ -25,13 +27,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesift.operators.joins import likely_matches, sure_misses
 from salesift.operators.reshape import stack
+from salesift.sizing import (
+    SORTABLE_BYTES,
+    can_broadcast,
+    fits_one_task,
+    in_small_file,
+    sortable_splits,
+)
 from salesift.sources.files import Location, OwnLocation, unique_name
 from salesift.sources.tables import read_table, write_table
 
 _BLOCK = "block"
 # Block n begins at about this many times n squared rows.
 _FIRST_BLOCK_ROWS = 1024
+# Rows in key order make one file per block and one more per task. A shuffle pays off from about
+# this many times as many files.
+_FILE_ALLOWANCE = 3
+# A revision merges the small files of which it would take more than this many to make a block.
+_FILES_PER_BLOCK = 8
+_BLOCK_OPTIONS = {"compression": "zstd", "parquet.block.size": SORTABLE_BYTES}
 
 
 class NothingPublished(LookupError):
@@ -67,6 +83,21 @@ class Blocks(NamedTuple):
         numbers = stack(rows.select(self.number().alias(_BLOCK)) for rows in tables).distinct()
         return {f"{_BLOCK}={number}" for (number,) in numbers.collect()}
 
+    def gather(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Shuffles the rows of each block together, and splits one that is too large for a task."""
+        numbered = rows.withColumn(_BLOCK, self.number())
+        return numbered.hint("rebalance", _BLOCK, *within).drop(_BLOCK)
+
+    def are_gathered(self, rows: DataFrame) -> bool:
+        """Whether a large table's rows already lie with their blocks. Reads their keys to tell."""
+        if fits_one_task(rows):
+            return False
+        places = rows.select(F.spark_partition_id().alias("task"), self.number().alias(_BLOCK))
+        counts = F.count("*"), F.count_distinct("task"), F.count_distinct(_BLOCK)
+        with sortable_splits(rows.sparkSession):
+            files, tasks, blocks = places.distinct().agg(*counts).first()
+        return files <= _FILE_ALLOWANCE * (tasks + blocks)
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -231,9 +262,13 @@ class Draft(Version):
         partition_by: Sequence[str] = (),
         searched_by: Sequence[str] = (),
         blocks: Blocks | None = None,
+        gathered: bool = False,
         **tables: DataFrame,
     ) -> None:
-        """Adds or replaces whole tables, each laid out by those of the columns that it has."""
+        """Adds or replaces whole tables, each laid out by those of the columns that it has.
+
+        ``gathered`` says that the rows already lie with their blocks, which saves their shuffle.
+        """
 
         def write_one(name: str, rows: DataFrame) -> TableFiles:
             files = TableFiles(
@@ -243,9 +278,12 @@ class Draft(Version):
                 [column for column in searched_by if column in rows.columns],
                 blocks if blocks and blocks.key in rows.columns else None,
             )
+            if files.blocks and not gathered:
+                rows = files.blocks.gather(rows, *files.partition_by)
             return replace(files, folders=self._save(name, rows, files))
 
-        self._update(tables, write_one)
+        with sortable_splits(self.store.spark) if gathered else nullcontext():
+            self._update(tables, write_one)
 
     def patch(self, dropped: DataFrame | None = None, **tables: DataFrame) -> None:
         """Takes the ``dropped`` keys out of tables with equal blocks, and adds the given rows.
@@ -258,15 +296,14 @@ class Draft(Version):
         def patch_one(name: str, rows: DataFrame) -> TableFiles:
             files = self.files[name]
             stale = files.folders_of(touched)
-            kept = self._read(files, stale)
-            columns = kept.columns
-            if dropped is not None:
-                kept = kept.join(dropped.select(blocks.key), blocks.key, "left_anti")
-            fresh = self._save(name, kept.unionByName(rows).select(*columns), files)
+            stored = self._read(files, stale)
+            patched = _patched(stored, dropped, rows, replace(files, folders=stale))
+            fresh = self._save(name, patched, files)
             return replace(files, folders=sorted({*files.folders, *fresh} - {*stale}))
 
         if touched:
-            self._update(tables, patch_one)
+            with sortable_splits(self.store.spark):
+                self._update(tables, patch_one)
 
     def publish(self, **settings: str | int) -> Version:
         """Makes every table of the draft visible at once, and then retires older versions."""
@@ -304,8 +341,9 @@ class Draft(Version):
             return [folder]
         # Named like a partition, so that Spark reads blocks of different writes in one scan.
         folder, partitions = unique_name(f"write={name}"), [_BLOCK, *files.partition_by]
-        blocked = rows.withColumn(_BLOCK, files.blocks.number()).hint("rebalance", *partitions)
-        write(blocked, self._claim(folder).uri, partition_by=partitions)
+        blocked = rows.withColumn(_BLOCK, files.blocks.number())
+        ordered = blocked.sortWithinPartitions(*partitions, files.blocks.key)
+        write(ordered, self._claim(folder).uri, partition_by=partitions, options=_BLOCK_OPTIONS)
         blocks = _block_folders(self.store.data, folder)
         for block in blocks:
             self._claim(block)
@@ -322,5 +360,29 @@ class Draft(Version):
         return own
 
 
+def _patched(
+    stored: DataFrame, dropped: DataFrame | None, added: DataFrame, files: TableFiles
+) -> DataFrame:
+    """The rows of these files without the dropped keys and with the added rows, gathered by block.
+
+    The rows of small files travel with the added ones, so that such files never pile up.
+    """
+    key, loose, settled = files.blocks.key, stored, stored.limit(0)
+    if not fits_one_task(stored):
+        is_loose = in_small_file(stored, _FILES_PER_BLOCK * len(files.folders))
+        loose, settled = stored.where(is_loose), stored.where(~is_loose)
+    if dropped is not None:
+        # Equal keys only hash alike if they have the same type.
+        keys = dropped.select(F.col(key).try_cast(stored.schema[key].dataType).alias(key))
+        parts = loose, settled
+        if can_broadcast(keys):
+            loose, settled = (rows.join(F.broadcast(keys), key, "left_anti") for rows in parts)
+        else:
+            loose, settled = (sure_misses(rows, keys) for rows in parts)
+            loose = loose.unionByName(likely_matches(stored, keys).join(keys, key, "left_anti"))
+    moved = files.blocks.gather(loose.unionByName(added), *files.partition_by)
+    return settled.unionByName(moved).select(*stored.columns)
+
+
 def _block_folders(data: Location, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in (data / folder).names() if name.startswith(_BLOCK)]

@@ -1,6 +1,6 @@
 """Reading and writing single tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +28,7 @@ def write_table(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     searched_by: Sequence[str] = (),
+    options: Mapping[str, str | int] | None = None,
 ) -> None:
     """Writes a new folder and fails if it exists. Tables are replaced through a store.
 
@@ -36,4 +37,4 @@ def write_table(
     writer = csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)
     for column in searched_by:
         writer.options(**_BLOOM_FILTER_SIZING, **{f"parquet.bloom.filter.enabled#{column}": True})
-    writer.save(path, partitionBy=list(partition_by) or None)
+    writer.save(path, partitionBy=list(partition_by) or None, **(options or {}))

@@ -181,6 +181,21 @@ def file_scans(rows):
     ]
 
 
+def rows_dealt_out(rows, column):
+    """How many rows with this column the plan repartitions or rebalances, repeats counted."""
+    spark = rows.sparkSession
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    total, nodes = 0, [rows._jdf.queryExecution().analyzed()]
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        deals_out = node.nodeName().startswith(("Rebalance", "Repartition"))
+        if deals_out and column in list(node.schema().names()):
+            total += dataset.ofRows(spark._jsparkSession, node).count()
+    return total
+
+
 def largest_partition_share(rows):
     sizes = bag(rows.select(F.spark_partition_id())).values()
     return max(sizes) / sum(sizes)
