@@ -23,15 +23,16 @@ from salesift.jobs.cleanup import (
 from salesift.jobs.feed import RowChanges, fetch_rows, merge_messages, write_revisable_export
 from salesift.operators.consensus import agreed
 from salesift.operators.constraints import enforce
-from salesift.operators.joins import rows_matching, scan_for
+from salesift.operators.joins import likely_matches, rows_matching, scan_for, sure_misses
 from salesift.operators.reshape import stack
 from salesift.plans import reports
 from salesift.plans.cleanup import clean_violations, judge, outcomes, split_outcomes
 from salesift.plans.master import master_violations, redescribed_skus
-from salesift.plans.staging import own_email, stage_with_emails
+from salesift.plans.staging import own_email, stage_alone, stage_some, stage_with_emails
 from salesift.schemas import EXPORT, TEXT_COLUMNS
+from salesift.sizing import fits_one_task, sortable_splits
 from salesift.sources.scratch import materialize, scratch_scope
-from salesift.sources.store import Draft, Store, Version
+from salesift.sources.store import Blocks, Draft, Store, Version
 
 
 @scratch_scope()
@@ -46,13 +47,40 @@ def start_cleanup(
     blocks = write_revisable_export(draft, export, master=master)
     export, master = draft["export"].select(*EXPORT.names), draft["master"]
     check_inputs(export, master)
-    row_outcomes = compute_outcomes(export, master, as_of)
+    if fits_one_task(draft["export"]):
+        row_outcomes = compute_outcomes(export, master, as_of)
+    else:
+        row_outcomes = _outcomes_by_block(draft["export"], master, as_of, blocks)
     write_clean_tables(draft, row_outcomes, master, by_month=monthly, blocks=blocks)
     if monthly:
         draft.write(monthly_kpis=reports.monthly_kpis(reports.valid_sales(draft["lines"])))
     return publish_cleanup(draft, as_of)
 
 
+def _outcomes_by_block(
+    export: DataFrame, master: DataFrame, as_of: datetime, blocks: Blocks
+) -> DataFrame:
+    """:func:`compute_outcomes` for a stored export, most of whose rows stay with their block."""
+    related, lone = _related_and_lone(export)
+    staged = stage_some(related, export, master), stage_alone(lone, master)
+    moved, settled = (outcomes(judge(rows, as_of)) for rows in staged)
+    with sortable_splits(export.sparkSession):
+        return materialize(settled.unionByName(blocks.gather(moved)), "outcomes")
+
+
+def _related_and_lone(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divides stored rows into those whose outcome may depend on other rows, and the rest.
+
+    A row depends on others only if it has a copy or borrows its email. Hashes just route the rows:
+    copies always go the same way, where their texts are compared in full.
+    """
+    ties = F.sum(F.when(F.col("borrows_email"), 2).otherwise(1)).alias("ties")
+    tied = rows.groupBy("text_hash").agg(ties).where(F.col("ties") > 1)
+    hashes = materialize(tied.select("text_hash"), "tied")
+    related = likely_matches(rows, hashes).select(*EXPORT.names)
+    return materialize(related, "related"), sure_misses(rows, hashes).select(*EXPORT.names)
+
+
 @scratch_scope()
 def apply_delivery(messages: DataFrame, store: Store, as_of: datetime | None = None) -> Version:
     """Merges messages into the export and revises the cleanup. Repeating it changes nothing.

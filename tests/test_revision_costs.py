@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from salesift.jobs import incremental
 from salesift.sources.store import Blocks, Store
+from tests.awkward_tables import awkward_tables
 from tests.support import (
     AS_OF,
+    assert_equals_rebuild,
     bag,
     export_of,
     master_of,
@@ -68,3 +70,14 @@ def test_lines_reach_their_block_and_month_in_one_shuffle(spark, store):
     with counting_shuffled("month") as shuffled:
         incremental.start_cleanup(export, master_of(spark), store, AS_OF, monthly=True)
     assert sum(shuffled) == 20
+
+
+def test_a_first_cleanup_shuffles_only_copies_and_borrowers(at_size, tmp_path):
+    awkward = awkward_tables()["sales_export"]
+    taken = {row["src_row"] for row in awkward}
+    rows = awkward + [raw_row(n) for n in range(20_000) if n not in taken]
+    inputs = export_of(at_size, rows), master_of(at_size), Store(at_size, str(tmp_path / "store"))
+    with counting_shuffled("line_total") as shuffled:
+        version = incremental.start_cleanup(*inputs, AS_OF, monthly=True)
+    assert 0 < sum(shuffled) <= len(awkward)
+    assert_equals_rebuild(version, tmp_path, rows, [])
