@@ -160,11 +160,12 @@ def _revise(
         rows_matching(suspects, stack(changes).select("text_hash"), spread_by="src_row"),
         rows_matching(suspects, turned.select("order_id"), spread_by="src_row"),
     ]
-    copies = fetch_rows(draft, stack(reached)).groupBy(*TEXT_COLUMNS, "ordered_at")
+    derived = "text_hash", "borrows_email", "ordered_at"
+    copies = fetch_rows(draft, stack(reached)).groupBy(*TEXT_COLUMNS, *derived)
     affected = materialize(copies.agg(F.min("src_row").alias("src_row")), "affected")
     before, after = stack([affected, changes.removed]), stack([affected, changes.added])
 
-    staged = stage_with_emails(after.select(*EXPORT.names), emails, draft["master"])
+    staged = _stage_revised(after, emails, draft["master"])
     revised = split_outcomes(materialize(outcomes(judge(staged, as_of)), "outcomes"))
     enforce(clean_violations(revised, draft["master"]))
     if "monthly_kpis" in draft:
@@ -175,6 +176,14 @@ def _revise(
     return publish_cleanup(draft, as_of)
 
 
+def _stage_revised(rows: DataFrame, emails: DataFrame, master: DataFrame) -> DataFrame:
+    """Stages the rows of a revision. Of many, only the related ones are shuffled."""
+    if fits_one_task(rows):
+        return stage_with_emails(rows.select(*EXPORT.names), emails, master)
+    related, lone = _related_and_lone(rows)
+    return stack([stage_with_emails(related, emails, master), stage_alone(lone, master)])
+
+
 def _order_emails(export: DataFrame, suspects: DataFrame, changes: RowChanges) -> DataFrame:
     """The email that each order with a borrower agrees on now, and the one before the changes."""
 

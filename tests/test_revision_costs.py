@@ -5,7 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from salesift.jobs import incremental
+from salesift import schemas
+from salesift.jobs import appending, incremental
+from salesift.operators.duplicates import LANE
+from salesift.plans.cleanup import DUPLICATE
 from salesift.sources.store import Blocks, Store
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -13,6 +16,7 @@ from tests.support import (
     assert_equals_rebuild,
     bag,
     export_of,
+    frame,
     master_of,
     raw_row,
     recording,
@@ -81,3 +85,17 @@ def test_a_first_cleanup_shuffles_only_copies_and_borrowers(at_size, tmp_path):
         version = incremental.start_cleanup(*inputs, AS_OF, monthly=True)
     assert 0 < sum(shuffled) <= len(awkward)
     assert_equals_rebuild(version, tmp_path, rows, [])
+
+
+def test_appended_records_are_shuffled_for_judging_only_if_related(at_size, tmp_path):
+    store = Store(at_size, str(tmp_path))
+    incremental.start_cleanup(export_of(at_size, [raw_row(0)]), master_of(at_size), store, AS_OF)
+    rows = [raw_row(0), raw_row(0, customer_email=""), *map(raw_row, range(1, 200))]
+    records = (",".join(row[column] for column in schemas.TEXT_COLUMNS) for row in rows)
+    lines = [("a.csv", 200 * n, record) for n, record in enumerate(records)]
+    with counting_shuffled(LANE) as shuffled:
+        version = appending.append_csv_lines(frame(at_size, lines, schemas.FILE_LINES), store)
+    assert max(shuffled) == 3
+    assert version["rejects"].collect() == [(1, DUPLICATE)]
+    assert version["changes"].select("src_row", "new_value").collect() == [(2, "ada@example.com")]
+    assert version["lines"].count() == 201
