@@ -28,7 +28,13 @@ def start_export(export: DataFrame, store: Store) -> Version:
 def write_revisable_export(draft: Draft, export: DataFrame, **companions: DataFrame) -> Blocks:
     """Writes ``export`` in blocks of ``src_row``, and returns those for tables that follow it."""
     blocks = Blocks.fitting(export, "src_row")
-    draft.write(export=stored_form(export), **companions, blocks=blocks, searched_by=["order_id"])
+    draft.write(
+        export=stored_form(export),
+        **companions,
+        blocks=blocks,
+        gathered=blocks.are_gathered(export),
+        searched_by=["order_id"],
+    )
     return blocks
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesift import schemas
-from salesift.jobs import appending, incremental
+from salesift.jobs import appending, feed, incremental
 from salesift.operators.duplicates import LANE
 from salesift.plans.cleanup import DUPLICATE
 from salesift.sources.store import Blocks, Store
@@ -99,3 +99,19 @@ def test_appended_records_are_shuffled_for_judging_only_if_related(at_size, tmp_
     assert version["rejects"].collect() == [(1, DUPLICATE)]
     assert version["changes"].select("src_row", "new_value").collect() == [(2, "ada@example.com")]
     assert version["lines"].count() == 201
+
+
+@pytest.mark.parametrize("layout, moved", [("repartitionByRange", 0), ("repartition", 100_000)])
+def test_an_export_is_shuffled_into_blocks_only_if_scattered(at_size, tmp_path, layout, moved):
+    texts = {name: F.lit(raw_row(1)[name]) for name in schemas.TEXT_COLUMNS}
+    rows = at_size.range(100_000).toDF("src_row").withColumns(texts)
+    getattr(rows, layout)(8, "src_row").write.parquet(str(tmp_path / "export"))
+    session = at_size.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    export = session.read.parquet(str(tmp_path / "export"))
+    with counting_shuffled("city") as shuffled:
+        stored = feed.start_export(export, Store(session, str(tmp_path / "store")))["export"]
+    assert sum(shuffled) == moved
+    assert len(stored.inputFiles()) < 20
+    assert bag(stored.select(*export.columns)) == bag(export)
